@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from versegate.functions.metrics import is_finite
+from versegate.functions.vectors import is_finite
 
 _DECIMAL = r"\A *[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
 

@@ -1,13 +1,17 @@
-"""Quality measures as expressions over the outcome counts ``tp``, ``fp``, ``fn`` and ``tn``.
+"""Quality measures as SQL formulas over the outcome counts ``tp``, ``fp``, ``fn`` and ``tn``.
 
 Explicit is the positive class. Every ratio is 0 on a zero denominator.
 """
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from versegate.functions.labels import CLEAN, EXPLICIT, LABELS
 
+Formulas = Mapping[str, str]
+
 # Each outcome as (label, prediction).
 OUTCOMES = {
     "tp": (EXPLICIT, EXPLICIT),
@@ -15,6 +19,7 @@ OUTCOMES = {
     "fn": (EXPLICIT, CLEAN),
     "tn": (CLEAN, CLEAN),
 }
+N_ROWS = "(tp + fp + fn + tn)"
 CLASS_MEASURES = ("precision", "recall", "f1")
 QUALITY_MEASURES = (
     "accuracy",
@@ -27,77 +32,87 @@ QUALITY_MEASURES = (
     "auc_roc",
 )
 PUBLISHED_DECIMALS = 4
+TOO_FEW_ROWS = "single_row_smoke_test"
 
 
-def is_finite(number: Column) -> Column:
-    """Whether a number is neither infinite nor NaN, which Spark orders above infinity."""
-    return F.abs(number) < float("inf")
+def as_columns(formulas: Formulas) -> dict[str, Column]:
+    """Formulas in the form that ``withColumns`` takes."""
+    return {name: F.expr(formula) for name, formula in formulas.items()}
 
 
-def ratio(part: Column, whole: Column) -> Column:
-    """``part / whole``, or 0 if the whole is 0."""
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+def as_structs(records: Iterable[Formulas]) -> Column:
+    """An array with one struct for each set of formulas."""
+    fields = (", ".join(f"{formula} AS {name}" for name, formula in r.items()) for r in records)
+    return F.expr(f"array({', '.join(f'struct({each})' for each in fields)})")
 
 
-def count_outcomes() -> list[Column]:
+def count_outcomes(prediction: str = "prediction") -> Formulas:
     """Aggregates that count the four outcomes. Other labels and predictions count for none."""
-    return [
-        F.count_if((F.col("label") == label) & (F.col("prediction") == prediction)).alias(name)
-        for name, (label, prediction) in OUTCOMES.items()
-    ]
-
-
-def counted_rows() -> Column:
-    """The number of rows that have one of the four outcomes."""
-    return F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")
+    return {
+        name: f"count_if(label = {label} AND {prediction} = {predicted})"
+        for name, (label, predicted) in OUTCOMES.items()
+    }
 
 
-def class_measures(label: int) -> dict[str, Column]:
+def class_measures(label: int) -> Formulas:
     """Precision, recall, F1 and support of one class."""
-    names = ("tp", "fp", "fn") if label == EXPLICIT else ("tn", "fn", "fp")
-    found, false_alarms, missed = map(F.col, names)
+    found, false_alarms, missed = ("tp", "fp", "fn") if label == EXPLICIT else ("tn", "fn", "fp")
     return {
-        "precision": ratio(found, found + false_alarms),
-        "recall": ratio(found, found + missed),
-        "f1": ratio(2 * found, 2 * found + false_alarms + missed),
-        "support": found + missed,
+        "precision": _ratio(found, f"{found} + {false_alarms}"),
+        "recall": _ratio(found, f"{found} + {missed}"),
+        "f1": _ratio(f"2 * {found}", f"2 * {found} + {false_alarms} + {missed}"),
+        "support": f"({found} + {missed})",
     }
 
 
-def macro_measures() -> dict[str, Column]:
+def macro_measures() -> Formulas:
     """The plain means of both classes' measures, with the total support."""
     clean, explicit = map(class_measures, LABELS)
-    means = {name: (clean[name] + explicit[name]) / 2 for name in CLASS_MEASURES}
-    return {**means, "support": counted_rows()}
+    means = {name: f"({clean[name]} + {explicit[name]}) / 2" for name in CLASS_MEASURES}
+    return {**means, "support": N_ROWS}
 
 
-def weighted_measures() -> dict[str, Column]:
+def weighted_measures() -> Formulas:
     """The means of both classes' measures weighted by support, with the total support."""
-    clean, explicit = map(class_measures, LABELS)
-    total = counted_rows()
+    classes = [class_measures(label) for label in LABELS]
     means = {
-        name: ratio(clean[name] * clean["support"] + explicit[name] * explicit["support"], total)
+        name: _ratio(" + ".join(f"{each[name]} * {each['support']}" for each in classes), N_ROWS)
         for name in CLASS_MEASURES
     }
-    return {**means, "support": total}
+    return {**means, "support": N_ROWS}
 
 
-def summary_measures(null_if_absent: bool = True) -> dict[str, Column]:
+def summary_measures(null_if_absent: bool = True) -> Formulas:
     """Accuracy, weighted precision and recall, and all F1s.
 
     With ``null_if_absent``, a class without rows has no F1, and a table without rows has no
     measures at all. Otherwise these are 0.
     """
 
-    def given(rows: Column, measure: Column) -> Column:
-        return F.when(rows > 0, measure) if null_if_absent else measure
+    def given(rows: str, measure: str) -> str:
+        return f"if({rows} > 0, {measure}, NULL)" if null_if_absent else measure
 
-    total, weighted = counted_rows(), weighted_measures()
+    weighted = weighted_measures()
     f1_clean, f1_explicit = (given(c["support"], c["f1"]) for c in map(class_measures, LABELS))
     return {
-        "accuracy": given(total, ratio(F.col("tp") + F.col("tn"), total)),
-        **{f"{name}_weighted": given(total, weighted[name]) for name in CLASS_MEASURES},
-        "f1_macro": (f1_clean + f1_explicit) / 2,
+        "accuracy": given(N_ROWS, _ratio("tp + tn", N_ROWS)),
+        **{f"{name}_weighted": given(N_ROWS, weighted[name]) for name in CLASS_MEASURES},
+        "f1_macro": f"({f1_clean} + {f1_explicit}) / 2",
         "f1_explicit": f1_explicit,
         "f1_not_explicit": f1_clean,
     }
+
+
+def published_measures() -> Formulas:
+    """A summary's measures at four decimals. One row is a smoke test, and gets no measures."""
+    skipped = "n_rows <= 1"
+    measures = {
+        name: f"if({skipped}, NULL, round({name}, {PUBLISHED_DECIMALS}))"
+        for name in QUALITY_MEASURES
+    }
+    reason = f"if({skipped}, '{TOO_FEW_ROWS}', NULL)"
+    return {**measures, "evaluation_skipped": skipped, "evaluation_reason": reason}
+
+
+def _ratio(part: str, whole: str) -> str:
+    return f"coalesce(try_divide({part}, {whole}), 0D)"

@@ -23,6 +23,8 @@ SECTION_TAG = r"\[[^\n\]]*+\]"
 WEB_ADDRESS = rf"(?:http|www)[^{WHITE_SPACE}]+"
 BETWEEN_WORDS = rf"[^{WORD_CHARACTERS}]+"
 
+_SQL_ESCAPES = {ord(special): rf"\u{ord(special):04x}" for special in "\\'$"}
+
 
 def clean_text(text: Column | str) -> Column:
     """Lower-case words joined by single spaces, without tags, web addresses and symbols.
@@ -67,11 +69,18 @@ def tokens(text: Column | str, limit: int | None = None) -> Column:
     return pieces if limit is None else F.slice(pieces, 1, limit)
 
 
-def without_words(words: Column | str, unwanted: Collection[str]) -> Column:
-    """An array of words without the unwanted ones; order and repeats are kept."""
-    return F.filter(words, lambda word: ~word.isin(list(unwanted)))
+def is_one_of(column: str, words: Collection[str]) -> Column:
+    """Whether a column holds one of many words. ``isin`` would call the JVM once per word."""
+    return F.expr(_membership(column, words))
+
+
+def without_words(column: str, unwanted: Collection[str]) -> Column:
+    """A column of word arrays without the unwanted words; order and repeats are kept."""
+    if not unwanted:
+        return F.col(column)
+    return F.expr(f"filter({column}, word -> NOT {_membership('word', unwanted)})")
 
 
-def terms(text: Column | str, stop_words: Collection[str]) -> Column:
-    """The tokens of a text that are not stop words."""
-    return without_words(tokens(text), stop_words)
+def _membership(name: str, words: Collection[str]) -> str:
+    literals = ", ".join(f"'{word.translate(_SQL_ESCAPES)}'" for word in words)
+    return f"({name} IN ({literals}))" if words else "false"

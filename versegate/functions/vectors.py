@@ -7,13 +7,16 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from versegate.functions.metrics import is_finite
-
 EMBEDDING_DIMENSION = 512
 
 MatrixFunction = Callable[[np.ndarray], np.ndarray]
 
 
+def is_finite(number: Column) -> Column:
+    """Whether a number is neither infinite nor NaN, which Spark orders above infinity."""
+    return F.abs(number) < float("inf")
+
+
 def is_sound_vector(vector: Column | str, dimension: int = EMBEDDING_DIMENSION) -> Column:
     """Whether an array holds exactly ``dimension`` finite numbers; false or null if not.
 
@@ -27,10 +30,9 @@ def is_sound_vector(vector: Column | str, dimension: int = EMBEDDING_DIMENSION)
 
 
 def sparse_entries(vector: Column | str) -> Column:
-    """The non-zero entries of a sparse MLlib vector as structs of ``indices`` and ``values``."""
+    """The stored entries of a sparse MLlib vector as structs of ``indices`` and ``values``."""
     parts = F.unwrap_udt(vector)
-    entries = F.arrays_zip(parts["indices"].alias("indices"), parts["values"].alias("values"))
-    return F.filter(entries, lambda entry: entry["values"] != 0)
+    return F.arrays_zip(parts["indices"].alias("indices"), parts["values"].alias("values"))
 
 
 def map_vectors(vector: Column | str, function: MatrixFunction) -> Column:
@@ -43,6 +45,17 @@ def map_vectors(vector: Column | str, function: MatrixFunction) -> Column:
     return mapped(vector)
 
 
+def signs_of(digest: Column) -> Column:
+    """The bits of binary values of equal length, as arrays of +1 and -1."""
+
+    @F.arrow_udf("array<tinyint>")
+    def signs(digests: pa.Array) -> pa.Array:
+        bits = np.unpackbits(np.frombuffer(b"".join(digests.to_pylist()), np.uint8))
+        return to_lists(2 * bits.astype(np.int8).reshape(len(digests), -1) - 1)
+
+    return signs(digest)
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Arrow lists of equal length as the rows of a matrix."""
     if isinstance(vectors, pa.ChunkedArray):
@@ -65,3 +78,13 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Every row scaled to length 1. A row of zeros has no direction and becomes NaN."""
     with np.errstate(invalid="ignore"):
         return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    """1 / (1 + exp(-x)) for every number, without overflow."""
+    return np.exp(-np.logaddexp(0, -logits))
+
+
+def softmax(logits: np.ndarray) -> np.ndarray:
+    """Every row as shares of 1 in proportion to exp(x), without overflow."""
+    return np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))

@@ -22,6 +22,12 @@ def needed_columns(raw: DataFrame) -> DataFrame:
     return songs.withColumn("song_id", F.col("song_id").try_cast("bigint"))
 
 
+def as_songs(prepared: DataFrame) -> DataFrame:
+    """``song_id``, ``text`` and ``label`` of a prepared table; the id is null if it has none."""
+    songs = select_any_case(prepared, required=("text", "label"), optional=("song_id",))
+    return songs.selectExpr("bigint(song_id) AS song_id", "text", "int(label) AS label")
+
+
 def clean_songs(raw: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``song_id``, cleaned ``text`` and ``label`` (null if unusable) of the long enough songs."""
     songs = raw.select("song_id", "text", normalize_label(F.col("explicit")).alias("label"))

@@ -4,8 +4,8 @@ An answer is a row with ``song_id``, ``model``, the true ``label`` and nested ``
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,19 +43,34 @@ def apply_threshold(
     return decided.drop("_scores")
 
 
+class Detector(ABC):
+    """Anything that decides whether songs are explicit without being trained on them."""
+
+    @abstractmethod
+    def inputs(self, table: DataFrame) -> DataFrame:
+        """The rows and columns of a table that it reads."""
+
+    @abstractmethod
+    def decide(self, rows: DataFrame) -> DataFrame:
+        """Rows with ``prediction`` and ``score`` in place of what the decision rests on."""
+
+    def settings(self) -> dict:
+        """The detector's kind and fields as JSON values."""
+        return {"detector": type(self).__name__, **vars(self)}
+
+
 @dataclass(frozen=True)
-class Rule(ABC):
+class Rule(Detector):
     """How to read the answers of one ``model``."""
 
     model: str
 
-    def decide(self, answers: DataFrame) -> DataFrame:
-        """One decision per answer of this rule's model."""
-        return self._decide(answers.where(F.col("model") == self.model))
+    def inputs(self, table: DataFrame) -> DataFrame:
+        own = table.where(F.col("model") == self.model)
+        return own.select("song_id", "model", "label", "annotations")
 
-    def settings(self) -> dict:
-        """The rule as JSON values, for ``rule_from_settings``."""
-        return {"rule": type(self).__name__, **asdict(self)}
+    def decide(self, rows: DataFrame) -> DataFrame:
+        return self._decide(self.inputs(rows))
 
     @abstractmethod
     def flags(self) -> Column:
@@ -119,13 +134,6 @@ class ThresholdRule(Rule):
 RULES = (ZeroShotRule(), ToxicityRule(), ThresholdRule())
 
 
-def rule_from_settings(settings: Mapping) -> Rule:
-    """The rule that was saved with ``Rule.settings``."""
-    values = {k: tuple(v) if isinstance(v, list) else v for k, v in settings.items()}
-    kinds = {type(rule).__name__: type(rule) for rule in RULES}
-    return kinds[values.pop("rule")](**values)
-
-
 def trigger_breakdown(decisions: DataFrame) -> DataFrame:
     """Per ``trigger_label``: how often it occurs, on which true labels, and its mean score."""
     return decisions.groupBy("trigger_label").agg(

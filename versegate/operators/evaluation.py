@@ -1,159 +1,96 @@
-"""Quality of predictions (``label``, ``prediction``, ``score``), overall or per group.
+"""Quality of decisions (``label``, ``prediction``), overall or per group.
 
-Repeated rows count again. Nothing here sorts or collects a whole group in one task.
+Repeated rows count again. Everything follows from four counts per group, taken in one pass.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from versegate.functions import metrics
-from versegate.functions.labels import CLASS_NAMES, CLEAN, EXPLICIT, is_label
-from versegate.functions.metrics import OUTCOMES, QUALITY_MEASURES
+from versegate.functions.labels import CLASS_NAMES, EXPLICIT, is_label
+from versegate.functions.metrics import OUTCOMES, QUALITY_MEASURES, as_columns, as_structs
 from versegate.functions.text import MODEL_INPUT_TOKENS, tokens
-from versegate.operators.ordering import SLICE, in_slices, sum_before, with_running_totals
+from versegate.operators.roc import area_under_curve, rankable_score
 
 SWEEP_PERCENTS = tuple(range(5, 100, 5))
-AUC_QUANTILES = 500
-AUC_SKETCH_ACCURACY = 2000
-TOO_FEW_ROWS = "single_row_smoke_test"
 
-_CLASS_COUNTS = ("n_positive", "n_negative")
 
+def decided(predictions: DataFrame) -> DataFrame:
+    """The rows whose label and prediction are each 0 or 1."""
+    return predictions.where(is_label("label") & is_label("prediction"))
+
+
+def outcome_counts(predictions: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
+    """``tp``, ``fp``, ``fn`` and ``tn`` per group. Works on streams too."""
+    counts = (F.expr(f"{count} AS {name}") for name, count in metrics.count_outcomes().items())
+    return predictions.groupBy(*by).agg(*counts)
 
-def outcome_counts(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``tp``, ``fp``, ``fn`` and ``tn`` per group, in one pass."""
-    return predictions.groupBy(*by).agg(*metrics.count_outcomes())
 
+def with_measures(counts: DataFrame, *names: str) -> DataFrame:
+    """Add summary measures, such as ``accuracy``, to outcome counts. An absent class scores 0."""
+    formulas = metrics.summary_measures(null_if_absent=False)
+    return counts.withColumns(as_columns({name: formulas[name] for name in names}))
 
-def confusion_cells(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The four cells (``label``, ``prediction``, ``n_rows``) of each group, empty ones included."""
+
+def confusion_cells(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Outcome counts as four cells (``label``, ``prediction``, ``n_rows``), empty ones included."""
     cells = (
-        _struct({"label": F.lit(label), "prediction": F.lit(prediction), "n_rows": F.col(name)})
+        {"label": str(label), "prediction": str(prediction), "n_rows": name}
         for name, (label, prediction) in OUTCOMES.items()
     )
-    return outcome_counts(predictions, by).select(*by, F.inline(F.array(*cells)))
+    return counts.select(*by, F.inline(as_structs(cells)))
 
 
-def class_report(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Precision, recall, F1 and support for each class, then their macro and weighted means."""
+def class_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Outcome counts as precision, recall, F1 and support per class, and their two means."""
     lines = {
         **{name: metrics.class_measures(label) for label, name in CLASS_NAMES.items()},
         "macro avg": metrics.macro_measures(),
         "weighted avg": metrics.weighted_measures(),
     }
-    rows = (_struct({"line": F.lit(line), **measures}) for line, measures in lines.items())
-    return outcome_counts(_decided(predictions), by).select(*by, F.inline(F.array(*rows)))
-
-
-def running_quality(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Outcome counts, accuracy and the explicit class's F1 per group. Works on streams too."""
-    measures = metrics.summary_measures(null_if_absent=False)
-    counts = outcome_counts(_decided(predictions), by)
-    return counts.withColumns({name: measures[name] for name in ("accuracy", "f1_explicit")})
+    rows = ({"line": f"'{line}'", **measures} for line, measures in lines.items())
+    return counts.select(*by, F.inline(as_structs(rows)))
 
 
 def quality_summary(
     predictions: DataFrame, by: Sequence[str] = (), null_if_absent: bool = True
 ) -> DataFrame:
-    """``n_rows``, the outcome counts and all quality measures per group, from one scan."""
-    per_score = predictions.groupBy(*by, _usable_score(is_label("prediction"))).agg(
-        *metrics.count_outcomes()
-    )
-    scored = F.col("score").isNotNull()
-    per_score = per_score.withColumns(
-        {
-            "n_positive": F.when(scored, F.col("tp") + F.col("fn")).otherwise(0),
-            "n_negative": F.when(scored, F.col("tn") + F.col("fp")).otherwise(0),
-        }
+    """``n_rows``, the outcome counts and all quality measures per group, AUC included."""
+    per_score = outcome_counts(predictions, [*by, rankable_score()]).selectExpr(
+        "*",
+        "if(score IS NULL, 0, tp + fn) AS n_positive",
+        "if(score IS NULL, 0, tn + fp) AS n_negative",
     )
-    measures = {"n_rows": metrics.counted_rows(), **metrics.summary_measures(null_if_absent)}
-    summary = _area_under_curve(per_score, by, carried=tuple(OUTCOMES)).withColumns(measures)
+    measures = {"n_rows": metrics.N_ROWS, **metrics.summary_measures(null_if_absent)}
+    summary = area_under_curve(per_score, by, tuple(OUTCOMES)).withColumns(as_columns(measures))
     return summary.select(*by, "n_rows", *OUTCOMES, *QUALITY_MEASURES)
 
 
 def for_publication(summary: DataFrame) -> DataFrame:
-    """A quality summary at four decimals. One row is a smoke test, and gets no measures."""
-    skipped = F.col("n_rows") <= 1
-    measures = {
-        name: F.when(~skipped, F.round(name, metrics.PUBLISHED_DECIMALS))
-        for name in QUALITY_MEASURES
-    }
-    remarks = {"evaluation_skipped": skipped, "evaluation_reason": F.when(skipped, TOO_FEW_ROWS)}
-    return summary.drop(*OUTCOMES).withColumns({**measures, **remarks})
-
-
-def exact_auc(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The share of (explicit, clean) pairs that the score ranks right, ties counting half."""
-    return _area_under_curve(_classes_per_score(predictions, by), by)
+    """A quality summary as it goes into metrics documents."""
+    return summary.drop(*OUTCOMES).withColumns(as_columns(metrics.published_measures()))
 
 
-def approximate_auc(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The AUC to within 0.003, shuffling one quantile sketch per class instead of the scores.
+def threshold_sweep(scored: DataFrame, percents: Sequence[int] = SWEEP_PERCENTS) -> DataFrame:
+    """The outcomes and explicit-class measures of flagging at each threshold, from one scan.
 
-    Evenly spaced quantiles stand for each class. Their distribution is nowhere further from the
-    true one than half a step plus the sketch's error, and the AUC is off by at most the sum of
-    both classes' distances, whatever the ties.
+    Rows are counted by label and by how many thresholds they reach; the rest is a few numbers.
     """
-    fractions = F.expr(
-        f"array({', '.join(f'{(step + 0.5) / AUC_QUANTILES}D' for step in range(AUC_QUANTILES))})"
-    )
-    positive = F.col("label").eqNullSafe(EXPLICIT).alias("positive")
-    sketches = (
-        predictions.select(*by, positive, _usable_score())
-        .groupBy(*by, "positive")
-        .agg(
-            F.count("score").alias("n"),
-            F.percentile_approx("score", fractions, AUC_SKETCH_ACCURACY).alias("quantiles"),
-        )
-    )
-    points = sketches.select("*", F.explode_outer("quantiles").alias("score"))
-    per_score = points.repartition(*by or [F.lit(0)]).groupBy(*by, "score").agg(
-        F.count_if("positive").alias("positives"),
-        F.count_if(~F.col("positive")).alias("negatives"),
-        F.max(F.when(F.col("positive"), F.col("n")).otherwise(0)).alias("n_positive"),
-        F.max(F.when(~F.col("positive"), F.col("n")).otherwise(0)).alias("n_negative"),
-    )
-    lower = sum_before("negatives", Window.partitionBy(*by).orderBy("score"))
-    wins = F.col("positives") * (lower + F.col("negatives") / 2)
-    totals = per_score.withColumn("wins", wins).groupBy(*by).agg(
-        *(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in _CLASS_COUNTS),
-        (F.sum("wins") / AUC_QUANTILES**2).alias("auc_roc"),
-    )
-    return totals.withColumn("auc_roc", F.when(F.least(*_CLASS_COUNTS) > 0, F.col("auc_roc")))
-
-
-def roc_points(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One ``point`` per distinct score, highest first, with the rates at that ``threshold``."""
-    per_score = _classes_per_score(predictions, by).where(F.col("score").isNotNull())
-    amounts = {"point": F.lit(1), "tp": F.col("n_positive"), "fp": F.col("n_negative")}
-    return with_running_totals(per_score, by, [F.desc("score")], **amounts).select(
-        *by,
-        "point",
-        F.col("score").alias("threshold"),
-        "tp",
-        "fp",
-        F.try_divide("tp", "tp_total").alias("tpr"),
-        F.try_divide("fp", "fp_total").alias("fpr"),
+    percents = sorted(percents)
+    reached = " + ".join(f"int(score >= {percent / 100}D)" for percent in percents)
+    levels = scored.groupBy("label", F.expr(reached).alias("reached")).count()
+    histogram = levels.where(is_label("label")).agg(F.collect_list(F.struct("*")).alias("levels"))
+    steps = histogram.select("levels", F.posexplode(F.lit(percents)).alias("step", "percent"))
+    counts = (
+        f"aggregate(levels, 0L, (n, level) -> n + if(level.label = {label}"
+        f" AND int(level.reached > step) = {prediction}, level.count, 0)) AS {name}"
+        for name, (label, prediction) in OUTCOMES.items()
     )
-
-
-def threshold_sweep(scored: DataFrame, percents: Sequence[int] = SWEEP_PERCENTS) -> DataFrame:
-    """The outcomes and explicit-class measures of flagging at each threshold, from one scan."""
-
-    def outcomes_at(percent: int) -> Column:
-        flagged = (F.col("score") >= percent / 100).cast("int")
-        counts = {
-            name: F.count_if((F.col("label") == label) & (flagged == prediction))
-            for name, (label, prediction) in OUTCOMES.items()
-        }
-        return _struct({"percent": F.lit(percent), **counts})
-
-    sweep = scored.agg(F.array(*map(outcomes_at, percents)).alias("sweep"))
     measures = metrics.class_measures(EXPLICIT)
-    return sweep.select(F.inline("sweep")).withColumns(
-        {f"{name}_explicit": measures[name] for name in metrics.CLASS_MEASURES}
+    return steps.selectExpr("percent", *counts).withColumns(
+        as_columns({f"{name}_explicit": measures[name] for name in metrics.CLASS_MEASURES})
     )
 
 
@@ -167,64 +104,11 @@ def accuracy_by_length(
     # A text with more tokens than the limit has more than twice as many bytes.
     is_long = (F.octet_length("text") > 2 * limit) & (F.size(tokens("text")) > limit)
     band = F.when(is_long, f"over_{limit}").otherwise(f"up_to_{limit}")
-    per_song = _decided(predictions).groupBy("song_id", "model").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("label") == F.col("prediction")).alias("n_correct"),
-    )
+    per_song = outcome_counts(decided(predictions), ["song_id", "model"])
     return (
         per_song.join(songs.select("song_id", band.alias("length_band")), "song_id", "left")
         .fillna("unknown", ["length_band"])
         .groupBy("model", "length_band")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_correct").alias("n_correct"))
+        .agg(F.expr(f"sum({metrics.N_ROWS}) AS n_rows"), F.expr("sum(tp + tn) AS n_correct"))
         .withColumn("accuracy", F.col("n_correct") / F.col("n_rows"))
     )
-
-
-def _decided(predictions: DataFrame) -> DataFrame:
-    return predictions.where(is_label("label") & is_label("prediction"))
-
-
-def _usable_score(condition: Column | bool = True) -> Column:
-    """The score of a row that can be ranked, else null. Keeping such rows keeps their groups."""
-    usable = is_label("label") & metrics.is_finite(F.col("score")) & condition
-    return F.when(usable, F.col("score")).alias("score")
-
-
-def _classes_per_score(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
-    scored = F.col("score").isNotNull()
-    rows = predictions.select(*by, "label", _usable_score())
-    return rows.groupBy(*by, "score").agg(
-        F.count_if(scored & (F.col("label") == EXPLICIT)).alias("n_positive"),
-        F.count_if(scored & (F.col("label") == CLEAN)).alias("n_negative"),
-    )
-
-
-def _area_under_curve(
-    per_score: DataFrame, by: Sequence[str], carried: Sequence[str] = ()
-) -> DataFrame:
-    """Sum class counts per distinct score into totals and ``auc_roc``.
-
-    Well-ranked pairs are counted inside each slice of the sorted scores. Pairs across slices
-    follow from the slices' totals alone. They are counted in doubles, as they can exceed 2^63.
-    """
-    positives, negatives = (F.col(name).cast("double") for name in _CLASS_COUNTS)
-    sums = [
-        F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*carried, *_CLASS_COUNTS, "wins")
-    ]
-    lower_in_slice = sum_before(negatives, Window.partitionBy(*by, SLICE).orderBy("score"))
-    in_lower_slices = sum_before(negatives, Window.partitionBy(*by).orderBy(SLICE))
-    return (
-        in_slices(per_score, by, [F.col("score")])
-        .withColumn("wins", positives * (lower_in_slice + negatives / 2))
-        .groupBy(*by, SLICE)
-        .agg(*sums)
-        .withColumn("wins", F.col("wins") + positives * in_lower_slices)
-        .groupBy(*by)
-        .agg(*sums)
-        .withColumn("auc_roc", F.try_divide("wins", positives * negatives))
-        .drop("wins")
-    )
-
-
-def _struct(fields: Mapping[str, Column]) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -6,8 +6,9 @@ matrix. A larger table stays distributed: songs are cut into blocks, and a join
 just the vectors that it uses, each of them once.
 """
 
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,100 +16,86 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from versegate.functions.vectors import MatrixFunction, to_lists, to_matrix
+from versegate.functions.vectors import EMBEDDING_DIMENSION, MatrixFunction, to_lists, to_matrix
 from versegate.sources.workspace import cut_lineage
 
-MAX_BROADCAST_BYTES = 128 * 1024 * 1024
-SONGS_PER_BLOCK = 10_000
-POOLED_COLUMNS = "n_known int, n_distinct int, pooled array<double>"
+MAX_BROADCAST_BYTES = 160 * 1024 * 1024
+SONGS_PER_BLOCK = 5_000
 
+_NUMPY_TYPES = {"float": np.float32, "double": np.float64}
+_NUMBER_BYTES = {"array<tinyint>": 1, "array<float>": 4, "array<double>": 8}
+_ROW_OVERHEAD_BYTES = 16
 
+
+@dataclass(frozen=True)
 class TokenVectors:
     """A table of distinct ``token`` values with a ``vector`` and, optionally, a ``weight``."""
 
-    def __init__(
+    table: DataFrame
+    dimension: int = EMBEDDING_DIMENSION
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    songs_per_block: int = SONGS_PER_BLOCK
+
+    def pool(
         self,
-        table: DataFrame,
-        max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-        songs_per_block: int = SONGS_PER_BLOCK,
-    ):
-        weight = F.col("weight") if "weight" in table.columns else F.lit(1.0)
-        self.table = table.select("token", weight.alias("weight"), "vector")
-        self._max_broadcast_bytes = max_broadcast_bytes
-        self._songs_per_block = songs_per_block
-
-    def pool(self, songs: DataFrame, finish: MatrixFunction | None = None) -> DataFrame:
-        """Replace the ``tokens`` of each song by three columns.
-
-        ``n_known`` counts its tokens that have a vector, ``n_distinct`` the different ones among
-        them, and ``pooled`` is their mean of weight times vector, null if there are none.
+        songs: DataFrame,
+        finish: MatrixFunction | None = None,
+        unknown_as_zero: bool = False,
+        number_type: str = "double",
+    ) -> DataFrame:
+        """Replace the ``tokens`` of each song by three counts and their mean vector.
+
+        Of its ``n_tokens`` tokens, ``n_known`` have a vector, and ``n_distinct`` of these differ.
+        ``pooled`` is their mean of weight times vector, or null if there are none. With
+        ``unknown_as_zero`` the other tokens take part as zero vectors, and it is never null.
         ``finish`` maps a matrix of such means to the matrix that is returned in their place.
         """
-        schema = StructType([*songs.drop("tokens").schema, *StructType.fromDDL(POOLED_COLUMNS)])
+        added = f"n_tokens int, n_known int, n_distinct int, pooled array<{number_type}>"
+        schema = StructType([*songs.drop("tokens").schema, *StructType.fromDDL(added)])
+        pool = partial(_pool, self.dimension, finish, unknown_as_zero, _NUMPY_TYPES[number_type])
         shared = self._shared
         if shared is None:
-            return self._pool_in_blocks(songs, finish, schema)
+            return self._pool_in_blocks(songs, pool, schema)
 
         def pool_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from _pool(pa.table(batch), shared.value, finish).to_batches()
+                yield from pool(pa.table(batch), shared.value).to_batches()
 
         return songs.mapInArrow(pool_batches, schema)
 
     @cached_property
     def _shared(self) -> Broadcast | None:
         """The whole table as a broadcast, or None if it is too large for that."""
-        element = self.table.schema["vector"].dataType.elementType.simpleString()
-        number_bytes = {"tinyint": 1, "float": 4}.get(element, 8)
-        row_bytes = F.octet_length("token") + number_bytes * F.size("vector") + 16
-        if (self.table.agg(F.sum(row_bytes)).first()[0] or 0) > self._max_broadcast_bytes:
+        number_bytes = _NUMBER_BYTES[self.table.schema["vector"].dataType.simpleString()]
+        row_bytes = F.octet_length("token") + (number_bytes * self.dimension + _ROW_OVERHEAD_BYTES)
+        if (self.table.agg(F.sum(row_bytes)).first()[0] or 0) > self.max_broadcast_bytes:
             return None
-        return self.table.sparkSession.sparkContext.broadcast(self.table.toArrow().combine_chunks())
+        return self.table.sparkSession.sparkContext.broadcast(_in_order(self.table.toArrow()))
 
     def _pool_in_blocks(
-        self, songs: DataFrame, finish: MatrixFunction | None, schema: StructType
+        self, songs: DataFrame, pool: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
     ) -> DataFrame:
         """Blocks go by position, not by value, so no number of copies can overfill one."""
-        block = F.expr(f"monotonically_increasing_id() div {self._songs_per_block}")
+        block = F.expr(f"monotonically_increasing_id() div {self.songs_per_block}")
         blocks = cut_lineage(songs.withColumn("_block", block))
         used = blocks.select(F.col("_block").alias("_user"), F.explode("tokens").alias("token"))
         vectors = used.distinct().join(self.table.hint("merge"), "token")
 
         def pool_block(block_songs: pa.Table, block_vectors: pa.Table) -> pa.Table:
-            return _pool(block_songs.drop_columns("_block"), block_vectors.sort_by("token"), finish)
+            return pool(block_songs.drop_columns("_block"), _in_order(block_vectors))
 
         pairs = blocks.groupBy("_block").cogroup(vectors.groupBy("_user"))
         return pairs.applyInArrow(pool_block, schema)
 
 
-def _pool(songs: pa.Table, vectors: pa.Table, finish: MatrixFunction | None) -> pa.Table:
-    """Pool one batch. Tokens are summed in table order, so their order in a song is irrelevant."""
-    song_tokens = songs["tokens"].combine_chunks()
-    found = pc.index_in(song_tokens.flatten(), vectors["token"]).fill_null(-1).to_numpy()
-    owner = np.repeat(np.arange(len(songs)), song_tokens.value_lengths().fill_null(0).to_numpy())
-    pairs, repeats = np.unique((owner << 32 | found)[found >= 0], return_counts=True)
-    song, row = pairs >> 32, pairs & 0xFFFFFFFF
-
-    n_distinct = np.bincount(song, minlength=len(songs))
-    n_known = np.bincount(song, repeats, minlength=len(songs))
-    factors = repeats * vectors["weight"].to_numpy()[row]
-    matrix, present, ends = to_matrix(vectors["vector"]), n_distinct > 0, np.cumsum(n_distinct)
-    sums = np.empty((present.sum(), matrix.shape[1]))
-    for total, start, end in zip(sums, (ends - n_distinct)[present], ends[present]):
-        np.dot(factors[start:end], matrix[row[start:end]], out=total)
-
-    means = sums / n_known[present, None]
-    pooled = finish(means) if finish and len(means) else means
-    return (
-        songs.drop_columns("tokens")
-        .append_column("n_known", pa.array(n_known.astype(np.int32)))
-        .append_column("n_distinct", pa.array(n_distinct.astype(np.int32)))
-        .append_column("pooled", to_lists(pooled, present))
-    )
+def mean_vector(column: str, number_type: str = "double") -> Column:
+    """An aggregate: the element-wise mean of a column of non-null arrays."""
+    mean = Summarizer.mean(array_to_vector(F.col(column)))
+    return vector_to_array(mean, _NUMPY_TYPES[number_type].__name__)
 
 
 def common_direction(rows: DataFrame, column: str) -> np.ndarray | None:
@@ -125,9 +112,48 @@ def common_direction(rows: DataFrame, column: str) -> np.ndarray | None:
         if np.ndim(gram):
             yield pa.record_batch({"row": np.arange(len(gram)), "numbers": to_lists(gram)})
 
-    partial = rows.select(column).mapInArrow(gram_rows, "row bigint, numbers array<double>")
+    per_task = rows.select(column).mapInArrow(gram_rows, "row bigint, numbers array<double>")
     total = vector_to_array(Summarizer.sum(array_to_vector(F.col("numbers"))))
-    gram = partial.groupBy("row").agg(total.alias("numbers")).toArrow().sort_by("row")
+    gram = per_task.groupBy("row").agg(total.alias("numbers")).toArrow().sort_by("row")
     if not gram.num_rows:
         return None
     return np.linalg.eigh(to_matrix(gram["numbers"])).eigenvectors[:, -1]
+
+
+def _in_order(vectors: pa.Table) -> pa.Table:
+    """Tokens are summed in this order, so the same tokens always give the very same numbers."""
+    return vectors.sort_by("token").combine_chunks()
+
+
+def _pool(
+    dimension: int,
+    finish: MatrixFunction | None,
+    unknown_as_zero: bool,
+    number_type: type,
+    songs: pa.Table,
+    vectors: pa.Table,
+) -> pa.Table:
+    """Pool one batch of songs with the vectors at hand."""
+    song_tokens = songs["tokens"].combine_chunks()
+    n_tokens = song_tokens.value_lengths().fill_null(0).to_numpy()
+    found = pc.index_in(song_tokens.flatten(), vectors["token"]).fill_null(-1).to_numpy()
+    owner = np.repeat(np.arange(len(songs)), n_tokens)
+    pairs, repeats = np.unique((owner << 32 | found)[found >= 0], return_counts=True)
+    song, row = pairs >> 32, pairs & 0xFFFFFFFF
+    n_distinct = np.bincount(song, minlength=len(songs))
+    n_known = np.bincount(song, repeats, minlength=len(songs))
+
+    weights = vectors["weight"].to_numpy()[row] if "weight" in vectors.column_names else 1.0
+    factors, matrix = repeats * weights, to_matrix(vectors["vector"])
+    sums, ends = np.zeros((len(songs), dimension)), np.cumsum(n_distinct)
+    for index in np.flatnonzero(n_distinct):
+        own = slice(ends[index] - n_distinct[index], ends[index])
+        sums[index] = factors[own] @ matrix[row[own]]
+
+    present = (n_known > 0) | unknown_as_zero
+    means = sums[present] / np.maximum(n_tokens if unknown_as_zero else n_known, 1)[present, None]
+    pooled = finish(means) if finish else means
+    result = songs.drop_columns("tokens")
+    for name, counts in {"n_tokens": n_tokens, "n_known": n_known, "n_distinct": n_distinct}.items():
+        result = result.append_column(name, pa.array(counts.astype(np.int32)))
+    return result.append_column("pooled", to_lists(pooled.astype(number_type), present))

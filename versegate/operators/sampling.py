@@ -1,5 +1,7 @@
 """Repeatable samples, splits and batches."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,10 +10,13 @@ from versegate.operators.ordering import first_rows
 
 SMALL_SAMPLE_FRACTION = 0.0252
 TRIAL_ROWS = 1000
+# What tells songs apart: the id where ids are unique, else the id together with the text.
+BY_ID = ("song_id",)
+BY_ID_AND_TEXT = ("song_id", "text")
 
 
 def stratified_sample(
-    songs: DataFrame, fraction: float | None, seed: int = SEED, key: str = "song_id"
+    songs: DataFrame, fraction: float | None, key: Sequence[str] = BY_ID, seed: int = SEED
 ) -> DataFrame:
     """Keep each song of each class with this probability, clamped to 0..1; None keeps all.
 
@@ -23,7 +28,7 @@ def stratified_sample(
 
 
 def sample_to_size(
-    songs: DataFrame, target: int, seed: int = SEED, key: str = "song_id"
+    songs: DataFrame, target: int, key: Sequence[str] = BY_ID, seed: int = SEED
 ) -> DataFrame:
     """A stratified sample of about ``target`` songs, or all songs if there are no more."""
     fraction = songs.agg(F.try_divide(F.lit(target), F.count("*"))).scalar()
@@ -67,11 +72,13 @@ def both_splits(train: DataFrame, test: DataFrame) -> DataFrame:
     return first.unionByName(second)
 
 
-def with_batch(rows: DataFrame, batches: int, key: str = "song_id", seed: int = SEED) -> DataFrame:
+def with_batch(
+    rows: DataFrame, batches: int, key: Sequence[str] = BY_ID, seed: int = SEED
+) -> DataFrame:
     """Add ``batch``, from 1, dividing the rows into batches of about equal size."""
-    draw = uniform_draw(key, purpose="batch", seed=seed)
+    draw = uniform_draw(*key, purpose="batch", seed=seed)
     return rows.withColumn("batch", (draw * batches).cast("int") + 1)
 
 
-def _sample_draw(key: str, seed: int) -> Column:
-    return uniform_draw("label", key, purpose="sample", seed=seed)
+def _sample_draw(key: Sequence[str], seed: int) -> Column:
+    return uniform_draw("label", *key, purpose="sample", seed=seed)

@@ -8,7 +8,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from versegate.functions.text import terms, tokens
+from versegate.functions.text import is_one_of, tokens, without_words
 from versegate.operators.layout import look_up, with_computed
 from versegate.operators.ordering import with_running_totals
 from versegate.sources.tables import collect_small
@@ -24,6 +24,12 @@ def stop_list(stop_words: DataFrame) -> list[str]:
     return sorted(set(words.column(0).to_pylist()))
 
 
+def with_terms(songs: DataFrame, stop_words: Collection[str], name: str = "terms") -> DataFrame:
+    """Replace each song's ``text`` by its tokens that are not stop words."""
+    tokenized = songs.withColumn(name, tokens("text")).drop("text")
+    return tokenized.withColumn(name, without_words(name, stop_words))
+
+
 def term_counts(songs: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """One row per song and distinct ``term`` with its count ``tf``, in place of ``text``.
 
@@ -33,7 +39,7 @@ def term_counts(songs: DataFrame, stop_words: Collection[str]) -> DataFrame:
     run_start = F.transform(
         ordered, lambda term, at: F.when(~term.eqNullSafe(F.get(ordered, at - 1)), at)
     )
-    rows = with_computed(songs, "_ordered", F.sort_array(terms("text", stop_words)))
+    rows = with_computed(with_terms(songs, stop_words), "_ordered", F.sort_array("terms"))
     rows = with_computed(rows, "_starts", F.array_compact(run_start))
     runs = F.transform(
         starts,
@@ -69,7 +75,7 @@ def vocabulary(
 def document_frequencies(songs: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """``df``, the number of songs that hold it, for every ``term``."""
     held = songs.select(F.explode(F.array_distinct(tokens("text"))).alias("term"))
-    content_words = held.where(~F.col("term").isin(list(stop_words)))
+    content_words = held.where(~is_one_of("term", stop_words))
     return content_words.groupBy("term").agg(F.count("*").alias("df"))
 
 

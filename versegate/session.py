@@ -1,15 +1,21 @@
-"""Spark sessions for the command line, and short-lived changes to a session."""
+"""Spark sessions for the command line, and ways to run work within a session."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -17,7 +23,7 @@ def build_session(
     name: str = "versegate", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. No job depends on the default settings for its results."""
-    builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -42,3 +48,20 @@ def labelled(spark: SparkSession, label: str) -> Iterator[None]:
         yield
     finally:
         context.setJobDescription(outer)
+
+
+def side_by_side(
+    spark: SparkSession, work: Callable[[str], T], names: Sequence[str], at_once: int | None = None
+) -> dict[str, T]:
+    """The result of ``work`` for each name, with all (or ``at_once``) in flight together.
+
+    An iterative training leaves the cluster idle between its iterations; another fills the gaps.
+    """
+
+    def run(name: str) -> T:
+        with labelled(spark, name):
+            return work(name)
+
+    with ThreadPoolExecutor(at_once or len(names)) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in names}
+        return {name: future.result() for name, future in running.items()}

@@ -27,6 +27,18 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return storage.getFileStatus(location).getLen()
 
 
+def fingerprint(spark: SparkSession, path: str) -> dict:
+    """What tells whether the files at a path are still those that an earlier run read."""
+    storage, location = locate(spark, path)
+    content = storage.getContentSummary(location)
+    return {
+        "path": path,
+        "files": content.getFileCount(),
+        "bytes": content.getLength(),
+        "modified": storage.getFileStatus(location).getModificationTime(),
+    }
+
+
 def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The full names of the folders that match a glob pattern, sorted."""
     storage, location = locate(spark, pattern)

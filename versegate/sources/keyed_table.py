@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from versegate.sources import filesystem
 from versegate.sources.notes import read_note, write_note
-from versegate.sources.tables import replace_partitions, store, summary_table
+from versegate.sources.tables import read_if_present, replace_partitions, store
 from versegate.sources.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -42,11 +42,15 @@ class KeyedTable:
         """The stored rows, with ``inserted_in``, ``updated_in`` and ``segment``."""
         return self._read(self.rows_path)
 
-    def upsert(self, rows: DataFrame, load: str) -> int:
-        """Merge rows with distinct keys into the table, and return how many changed it."""
+    def upsert(self, rows: DataFrame, load: str) -> None:
+        """Merge rows with distinct keys into the table."""
         self._publish_pending()
+        if not filesystem.exists(self.spark, self.rows_path):
+            self._append(rows, load)
+            return
         with scratch_folder(self.spark, "upsert") as scratch:
-            changes = store(self._changes(rows, load), f"{scratch}/changes")
+            offered = store(rows, f"{scratch}/offered")
+            changes = store(self._changes(offered, load), f"{scratch}/changes")
             per_segment = dict(changes.groupBy("segment").count().collect())
             n_inserted, n_updated = per_segment.pop(None, 0), sum(per_segment.values())
             if n_updated:
@@ -54,35 +58,31 @@ class KeyedTable:
             if n_inserted:
                 self._append(changes.where(F.col("segment").isNull()), load)
         log.info("%s, load %s: %d inserted, %d updated", self.path, load, n_inserted, n_updated)
-        return n_inserted + n_updated
 
     def _read(self, folder: str) -> DataFrame:
         schema = f"{self.schema}, inserted_in string, updated_in string, segment string"
-        if not filesystem.exists(self.spark, folder):
-            return summary_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(folder)
+        return read_if_present(self.spark, folder, schema)
 
     def _changes(self, rows: DataFrame, load: str) -> DataFrame:
-        """The rows that are new (no segment) or beat the stored row (its segment)."""
+        """The rows that are new (no segment) or beat the stored row (its segment).
+
+        Only keys and ranks are read from the table, and for a small load they are not shuffled.
+        """
         is_worst = F.isnotnull if self.highest_wins else F.isnull
         rank = F.struct(*(part for name in self.rank for part in (is_worst(name), F.col(name))))
-        stored = self.read().select(*self.key, rank.alias("to_beat"), "inserted_in", "segment")
+        rivals = self.read().join(rows.select(*self.key), list(self.key), "left_semi")
+        stored = rivals.select(*self.key, rank.alias("to_beat"), "inserted_in", "segment")
         wins = rank > F.col("to_beat") if self.highest_wins else rank < F.col("to_beat")
-        is_new = F.col("segment").isNull()
-        return (
-            rows.join(stored, list(self.key), "left")
-            .where(is_new | wins)
-            .select(
-                *rows.columns,
-                F.coalesce("inserted_in", F.lit(load)).alias("inserted_in"),
-                F.when(~is_new, load).alias("updated_in"),
-                "segment",
-            )
-        )
+        changes = rows.join(stored, list(self.key), "left").where(F.col("segment").isNull() | wins)
+        return changes.drop("to_beat").withColumn("updated_in", F.lit(load))
 
     def _append(self, inserts: DataFrame, load: str) -> None:
-        segment = F.concat_ws("-", F.url_encode(F.lit(load)), F.spark_partition_id())
-        writer = inserts.withColumn("segment", segment).write.mode("append")
+        history = {
+            "inserted_in": F.lit(load),
+            "updated_in": F.lit(None).cast("string"),
+            "segment": F.concat_ws("-", F.url_encode(F.lit(load)), F.spark_partition_id()),
+        }
+        writer = inserts.withColumns(history).write.mode("append")
         writer.partitionBy(*self.partition_by, "segment").parquet(self.rows_path)
 
     def _rewrite(self, segments: list[str], updates: DataFrame) -> None:

@@ -23,6 +23,13 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """These columns of a Parquet table that may not have been written yet."""
+    if not filesystem.exists(spark, path):
+        return summary_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).names)
+
+
 def spread(scan: DataFrame, partitions: int | None = None) -> DataFrame:
     """Share costly per-row work among the cores when the input files alone would not.
 
@@ -71,10 +78,9 @@ def select_any_case(
     missing = [name for name in required if name not in stored]
     if missing:
         raise ValueError(f"Missing columns {missing}. The table has {table.columns}.")
-    return table.select(
-        (table[stored[name]] if name in stored else F.lit(None)).alias(name)
-        for name in (*optional, *required)
-    )
+    names = (*optional, *required)
+    found = (table[stored[name]] if name in stored else F.lit(None) for name in names)
+    return table.select(*found).toDF(*names)
 
 
 def collect_small(table: DataFrame, max_rows: int, what: str) -> pa.Table:
