@@ -1,6 +1,6 @@
 """The representations and detectors that jobs know by name, and what they are built from."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import StopWordsRemover
@@ -8,15 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from versegate.functions.vectors import EMBEDDING_DIMENSION
 from versegate.models import encoders
-from versegate.models.detectors import LabelSimilarity, Lexicon, LinearHeads
+from versegate.models.detectors import LabelSimilarity, Lexicon, LinearHeads, TextDetector
 from versegate.models.encoders import DenseEncoder, PooledEncoder, StoredEncodings
-from versegate.models.pretrained import PretrainedEncoder
+from versegate.models.pretrained import PretrainedClassifier, PretrainedEncoder
 from versegate.models.word_vectors import learn_word_vectors, word_vector_encoder
 from versegate.operators.decisions import Detector, ThresholdRule, ToxicityRule, ZeroShotRule
 from versegate.operators.pooling import TokenVectors
 from versegate.operators.terms import stop_list
 from versegate.sources.tables import read_table
 
+RESOURCE_PATHS = {
+    "stop_words": "a Parquet table of word; by default MLlib's English stop words",
+    "token_vectors": "a Parquet table of token and vector",
+    "lyric_encodings": "a Parquet table of song_id and an encoder's nested sentence_embeddings",
+    "category_heads": "a Parquet table of category, bias and weights",
+    "label_terms": "a Parquet table of label_name and term",
+    "pretrained_model": "a folder with model.onnx and tokenizer.json",
+}
+
 
 @dataclass(frozen=True)
 class Resources:
@@ -52,6 +61,14 @@ class Resources:
         """The frozen token vectors."""
         return TokenVectors(self.table("token_vectors").select("token", "vector"), self.dimension)
 
+    def pretrained_encoder(self) -> PretrainedEncoder:
+        """The pretrained model, used as an encoder."""
+        return PretrainedEncoder(self.path("pretrained_model"), self.dimension)
+
+    def pretrained_classifier(self, candidate_labels: Sequence[str] = ()) -> PretrainedClassifier:
+        """The pretrained model, used as a classifier; zero-shot if labels are given."""
+        return PretrainedClassifier(self.path("pretrained_model"), candidate_labels)
+
 
 def _word2vec(train: DataFrame, given: Resources) -> DenseEncoder:
     stop_words = given.stop_list()
@@ -64,14 +81,10 @@ REPRESENTATIONS: dict[str, Callable[[DataFrame, Resources], DenseEncoder]] = {
     "pooled": lambda _, given: PooledEncoder(given.vectors()),
     "tuned": lambda train, given: encoders.sentence_encoder(train, given.vectors()),
     "projection": lambda train, given: encoders.projection_encoder(train, given.stop_list()),
-    "onnx": lambda _, given: PretrainedEncoder(given.path("pretrained_model"), given.dimension),
+    "onnx": lambda _, given: given.pretrained_encoder(),
 }
 
-# The first three read an outside classifier's answers; the others read the songs themselves.
-DETECTORS: dict[str, Callable[[Resources], Detector]] = {
-    "zero_shot_rule": lambda _: ZeroShotRule(),
-    "toxicity_rule": lambda _: ToxicityRule(),
-    "threshold_rule": lambda _: ThresholdRule(),
+TEXT_DETECTORS: dict[str, Callable[[Resources], TextDetector]] = {
     "zero_shot": lambda given: LabelSimilarity.from_terms(
         given.vectors(), given.table("label_terms")
     ),
@@ -83,3 +96,11 @@ DETECTORS: dict[str, Callable[[Resources], Detector]] = {
     ),
     "lexicon": lambda given: Lexicon.from_terms(given.table("label_terms")),
 }
+
+# The rules read an outside classifier's answers instead of the songs themselves.
+DETECTORS: dict[str, Callable[[Resources], Detector]] = {
+    **TEXT_DETECTORS,
+    "zero_shot_rule": lambda _: ZeroShotRule(),
+    "toxicity_rule": lambda _: ToxicityRule(),
+    "threshold_rule": lambda _: ThresholdRule(),
+}
