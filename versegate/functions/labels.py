@@ -1,5 +1,7 @@
 """The two classes and the ways catalogues spell them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,3 +34,9 @@ def is_label(column: str) -> Column:
 def as_prediction(is_explicit: Column) -> Column:
     """1.0 where the condition holds, 0.0 where it fails or is null."""
     return F.when(is_explicit, 1.0).otherwise(0.0)
+
+
+def name_of_largest(names: Sequence[str], scores: Column) -> Column:
+    """The first of the names whose score in an array is the largest; null for a null array."""
+    position = F.array_position(scores, F.array_max(scores)).cast("int")
+    return F.when(position > 0, F.element_at(F.lit(list(names)), position))

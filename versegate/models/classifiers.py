@@ -5,7 +5,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml import classification as ml
 from pyspark.ml.feature import SQLTransformer, VarianceThresholdSelector
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from versegate.functions.hashing import SEED
 from versegate.functions.labels import CLEAN, EXPLICIT, LABELS, as_prediction
+from versegate.sources.workspace import cut_lineage
 
 log = logging.getLogger(__name__)
 
@@ -111,14 +112,17 @@ def fit_classifier(family: Family, training: TrainingSet) -> PipelineModel:
     """
     if training.n_explicit in (0, training.n_rows):
         return constant_model(family, training)
-    rows, stages = training.in_tasks(family.min_rows_per_task), []
-    if family.skip_constant_features:
-        selector = VarianceThresholdSelector(outputCol="varying").fit(rows)
-        if not selector.selectedFeatures:
-            return constant_model(family, training)
-        stages.append(selector)
-    estimator = family.estimator(featuresCol="varying" if stages else "features", **family.settings)
-    return Pipeline(stages=[*stages, estimator]).fit(rows)
+    rows = training.in_tasks(family.min_rows_per_task)
+    estimator = family.estimator(**family.settings)
+    if not family.skip_constant_features:
+        return PipelineModel([estimator.fit(rows)])
+
+    selector = VarianceThresholdSelector(outputCol="varying").fit(rows)
+    if not selector.selectedFeatures:
+        return constant_model(family, training)
+    # Without this, the plan and a description of each feature would travel with every task.
+    varying = selector.transform(rows).select("varying", "label").withMetadata("varying", {})
+    return PipelineModel([selector, estimator.setFeaturesCol("varying").fit(cut_lineage(varying))])
 
 
 def with_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
+from versegate.functions.labels import name_of_largest
 from versegate.functions.text import MODEL_INPUT_TOKENS
 from versegate.functions.vectors import EMBEDDING_DIMENSION, sigmoid, softmax
 from versegate.models.encoders import DenseEncoder
@@ -78,12 +79,10 @@ class PretrainedClassifier:
             predict = _one_of_classes
 
         run = _model_output(spark, self.folder, self.max_tokens, predict)
-        names, probabilities = F.lit(classes), F.col("annotations")
-        best = F.array_position(probabilities, F.array_max(probabilities)).cast("int")
-        answer = F.struct(
-            F.element_at(names, best).alias("result"),
-            F.map_from_arrays(names, probabilities.cast("array<string>")).alias("metadata"),
-        )
+        probabilities = F.col("annotations")
+        metadata = F.map_from_arrays(F.lit(classes), probabilities.cast("array<string>"))
+        result = name_of_largest(classes, probabilities)
+        answer = F.struct(result.alias("result"), metadata.alias("metadata"))
         scored = songs.withColumn("annotations", run).drop("text")
         return scored.withColumn("annotations", F.array(answer))
 

@@ -1,23 +1,38 @@
-"""A logistic model over the presence of terms, whose weights people can read."""
+"""A logistic model over the presence of terms, whose weights people can read.
+
+MLlib sends every weight to every task, so only a bounded number of the most common terms are its
+features. The weights of any further terms stay in a table, and MLlib sees them as one more feature.
+Table and features are improved in turn until the whole model has converged.
+"""
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from versegate.models import classifiers
-from versegate.models.classifiers import FAMILIES, TrainingSet, with_scores
+from versegate.models.classifiers import (
+    FAMILIES,
+    TrainingSet,
+    constant_model,
+    fit_classifier,
+    with_scores,
+)
 from versegate.operators.layout import cached
+from versegate.operators.pooling import TokenVectors
 from versegate.operators.terms import MIN_DOCUMENT_FREQUENCY, with_terms
 from versegate.sources.tables import summary_table
+from versegate.sources.workspace import cut_lineage
 
 INTERCEPT = "(intercept)"
 # The objective is the mean logistic loss plus half of this times the sum of squared weights.
 PENALTY = 0.01
-MAX_JOINT_TERMS = 1_000_000
+# The table has converged when the objective's slope along none of its weights is steeper.
+MAX_SLOPE = 1e-5
+MAX_COMMON_TERMS = 1_000_000
+
 _TO_CONVERGENCE = FAMILIES["logistic_regression"].with_settings(
     regParam=PENALTY, standardization=False, maxIter=2000, tol=1e-8
 )
@@ -25,47 +40,95 @@ _TO_CONVERGENCE = FAMILIES["logistic_regression"].with_settings(
 _MIN_CLASS_SHARE = 1e-6
 
 
+@dataclass(frozen=True)
+class _Fit:
+    """What MLlib found, and the training songs with the ``score`` that it gives them."""
+
+    weights: list[float]
+    intercept: float
+    n_songs: int
+    scored: DataFrame
+
+
 def term_weights(
-    train: DataFrame, stop_words: Sequence[str], max_joint_terms: int = MAX_JOINT_TERMS
+    train: DataFrame, stop_words: Sequence[str], max_common_terms: int = MAX_COMMON_TERMS
 ) -> DataFrame:
-    """``term``, ``df`` and ``weight`` for every term in at least five songs, and the intercept.
-
-    The most common terms are fitted jointly, which bounds the weights that each task receives.
-    A term beyond them is in so few songs that it barely moves the others; its weight is a Newton
-    step from the joint model's errors on those songs.
-    """
+    """``term``, ``df`` and ``weight`` for every term in at least five songs, and the intercept."""
     spark, songs = train.sparkSession, with_terms(train.select("text", "label"), stop_words)
-    songs = songs.withColumn("terms", F.array_distinct("terms"))
-    presence = CountVectorizer(inputCol="terms", outputCol="features", minDF=MIN_DOCUMENT_FREQUENCY)
-    with cached(songs):
-        vectorizer = presence.setVocabSize(max_joint_terms).fit(songs)
-        training = TrainingSet.of(vectorizer.transform(songs))
-        vocabulary = vectorizer.vocabulary
-        fit = classifiers.fit_classifier if vocabulary else classifiers.constant_model
-        model = fit(_TO_CONVERGENCE, training)
-    weights, intercept = _parameters(model, training)
-
-    records = [{"term": term, "joint": weight} for term, weight in zip(vocabulary, weights)]
-    joint = summary_table(spark, records, "term string, joint double")
-    score = F.col("score")
-    step = F.sum(F.col("label") - score) / (F.sum(score * (1 - score)) + PENALTY * training.n_rows)
-    per_term = (
-        with_scores(model, vectorizer.transform(songs))
-        .select(F.explode("terms").alias("term"), "label", "score")
-        .groupBy("term")
-        .agg(F.count("*").alias("df"), step.alias("step"))
-        .where(F.col("df") >= MIN_DOCUMENT_FREQUENCY)
-        .join(joint, "term", "left")
-        .select("term", "df", F.coalesce("joint", "step").alias("weight"))
-    )
-    last_row = {"term": INTERCEPT, "df": training.n_rows, "weight": intercept}
-    return per_term.unionByName(summary_table(spark, [last_row], per_term.schema.toDDL()))
+    with cached(songs.withColumn("terms", F.array_distinct("terms"))) as songs:
+        held = songs.select(F.explode("terms").alias("term")).groupBy("term")
+        terms = held.agg(F.count("*").alias("df")).where(F.col("df") >= MIN_DOCUMENT_FREQUENCY)
+        terms = cut_lineage(terms)
+        presence = CountVectorizer(
+            inputCol="terms",
+            outputCol="features",
+            minDF=MIN_DOCUMENT_FREQUENCY,
+            vocabSize=max_common_terms,
+        ).fit(songs)
+        names = presence.vocabulary
+        fit = _fit(presence.transform(songs), has_features=bool(names))
 
+        common = summary_table(spark, [{"term": name} for name in names], "term string")
+        rare = terms.join(common, "term", "left_anti").withColumn("weight", F.lit(0.0))
+        if len(names) == max_common_terms:
+            rare, fit = _converge_with(rare, fit, songs, presence)
 
-def _parameters(model: PipelineModel, training: TrainingSet) -> tuple[list[float], float]:
-    """The weights and intercept of a model, also of one that had nothing to learn from."""
-    fitted = model.stages[-1]
+    records = [{"term": name, "weight": weight} for name, weight in zip(names, fit.weights)]
+    weights = terms.join(summary_table(spark, records, "term string, weight double"), "term")
+    last_row = {"term": INTERCEPT, "df": fit.n_songs, "weight": fit.intercept}
+    intercept = summary_table(spark, [last_row], weights.schema.toDDL())
+    return weights.unionByName(rare).unionByName(intercept)
+
+
+def _fit(songs: DataFrame, has_features: bool = True) -> _Fit:
+    training = TrainingSet.of(songs)
+    model = (fit_classifier if has_features else constant_model)(_TO_CONVERGENCE, training)
+    fitted, scored = model.stages[-1], with_scores(model, songs)
     if hasattr(fitted, "coefficients"):
-        return fitted.coefficients.toArray().tolist(), fitted.intercept
+        return _Fit(fitted.coefficients.toArray().tolist(), fitted.intercept, training.n_rows, scored)
     share = min(max(training.explicit_share, _MIN_CLASS_SHARE), 1 - _MIN_CLASS_SHARE)
-    return [], math.log(share / (1 - share))
+    n_features = songs.schema["features"].metadata["ml_attr"]["num_attrs"] if has_features else 0
+    return _Fit([0.0] * n_features, math.log(share / (1 - share)), training.n_rows, scored)
+
+
+def _converge_with(
+    rare: DataFrame, fit: _Fit, songs: DataFrame, presence: CountVectorizerModel
+) -> tuple[DataFrame, _Fit]:
+    """Step the table's weights downhill and refit the rest, until no slope is left.
+
+    The extra feature is a song's sum of the table's weights scaled to length 1. The penalty on its
+    coefficient is then exactly the penalty on the weights that it stands for.
+    """
+    while True:
+        sloped = cut_lineage(_with_slopes(rare, fit))
+        if sloped.where(F.abs("slope") > MAX_SLOPE).isEmpty():
+            return sloped.select(rare.columns), fit
+        stepped = F.col("weight") - F.col("slope") / F.col("curvature")
+        length = math.sqrt(sloped.agg(F.sum(stepped * stepped)).first()[0])
+        unit = sloped.select("term", "df", (stepped / length).alias("weight"))
+        fit = _fit(_with_summed_feature(songs, presence, unit))
+        rare = unit.withColumn("weight", F.col("weight") * fit.weights[-1])
+
+
+def _with_slopes(rare: DataFrame, fit: _Fit) -> DataFrame:
+    """Add the objective's ``slope`` along each weight, and a bound on its ``curvature``.
+
+    The bound holds even when all weights move at once (Collins, Schapire and Singer, 2002).
+    """
+    uses = fit.scored.selectExpr("explode(terms) AS term", "score - label AS error", "size(terms) n")
+    sums = uses.groupBy("term").agg(F.sum("error").alias("error"), F.sum("n").alias("n"))
+    return rare.join(sums, "term").select(
+        *rare.columns,
+        (F.col("error") / fit.n_songs + PENALTY * F.col("weight")).alias("slope"),
+        (F.col("n") / (4 * fit.n_songs) + PENALTY).alias("curvature"),
+    )
+
+
+def _with_summed_feature(
+    songs: DataFrame, presence: CountVectorizerModel, weights: DataFrame
+) -> DataFrame:
+    table = TokenVectors(weights.selectExpr("term AS token", "array(weight) AS vector"), 1)
+    pooled = table.pool(songs.withColumn("tokens", F.col("terms")), unknown_as_zero=True)
+    summed = pooled.selectExpr("terms", "label", "pooled[0] * n_tokens AS summed")
+    parts = presence.transform(summed).withColumnRenamed("features", "present")
+    return VectorAssembler(inputCols=["present", "summed"], outputCol="features").transform(parts)

@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from versegate.functions.annotations import class_probability, top_class
-from versegate.functions.labels import CLEAN, EXPLICIT, as_prediction
+from versegate.functions.annotations import class_probabilities, class_probability, top_class
+from versegate.functions.labels import CLEAN, EXPLICIT, as_prediction, name_of_largest
 from versegate.operators.layout import with_computed
 
 # The toxicity categories, in the order that decides between equal scores.
@@ -30,9 +30,7 @@ def apply_threshold(
 
     The highest score decides, and the first category that has it is recorded as the trigger.
     """
-    highest = F.array_max("_scores")
-    position = F.array_position("_scores", highest).cast("int")
-    trigger = F.element_at(F.lit(list(categories)), position)
+    highest, trigger = F.array_max("_scores"), name_of_largest(categories, F.col("_scores"))
     decided = with_computed(rows, "_scores", scores).withColumns(
         {
             "prediction": as_prediction(highest >= threshold),
@@ -120,13 +118,11 @@ class ThresholdRule(Rule):
     threshold: float = THRESHOLD
 
     def flags(self) -> Column:
-        return F.array_max(self._scores()) >= self.threshold
-
-    def _scores(self) -> Column:
-        return F.array([F.coalesce(class_probability(c), F.lit(0.0)) for c in self.categories])
+        return F.array_max(class_probabilities(self.categories)) >= self.threshold
 
     def _decide(self, answers: DataFrame) -> DataFrame:
-        decided = apply_threshold(answers, self._scores(), self.categories, self.threshold)
+        scores = class_probabilities(self.categories)
+        decided = apply_threshold(answers, scores, self.categories, self.threshold)
         chosen = F.lower(top_class()).alias("prediction_str")
         return decided.select("song_id", "label", "prediction", chosen, "trigger_label", "score")
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from versegate.functions.labels import CLEAN, EXPLICIT, normalize_label
 from versegate.functions.text import tokens
+from versegate.operators.ordering import sum_before
 
 LENGTH_PERCENTS = (1, 25, 50, 75, 95, 99)
-QUANTILE_ACCURACY = 10_000
 HLL_PRECISION = 15
 FREQUENT_SHARE = 0.002
 SKETCH_MERGE_GROUPS = 256
@@ -88,15 +88,26 @@ def corpus_sizes(cleaned: DataFrame) -> DataFrame:
 
 
 def length_quantiles(songs: DataFrame, percents: Sequence[int] = LENGTH_PERCENTS) -> DataFrame:
-    """Per label and percent, the token count at about that rank (within 0.01 % of the songs)."""
-    fractions = [percent / 100 for percent in percents]
-    per_label = songs.groupBy("label").agg(
-        F.count("*").alias("n_songs"),
-        F.percentile_approx(F.size(tokens("text")), fractions, QUANTILE_ACCURACY).alias("n_tokens"),
+    """Per label and percent above 0, the smallest token count that so many songs do not exceed.
+
+    Songs are counted per length first. Lengths are few, so this histogram is smaller than a
+    quantile sketch, and its parts are merged by many tasks instead of one per label.
+    """
+    per_label = Window.partitionBy("label")
+    lengths = songs.groupBy("label", F.size(tokens("text")).alias("n_tokens")).count()
+    ranked = lengths.withColumns(
+        {
+            "shorter": sum_before("count", per_label.orderBy("n_tokens")),
+            "n_songs": F.sum("count").over(per_label),
+        }
     )
-    pairs = F.arrays_zip(F.lit(list(percents)).alias("percent"), "n_tokens")
-    quantiles = per_label.select("label", "n_songs", F.inline(pairs))
-    return quantiles.select("label", "percent", "n_songs", "n_tokens")
+
+    def falls_here(percent: Column) -> Column:
+        beyond_shorter = F.col("n_songs") * percent - 100 * F.col("shorter")
+        return beyond_shorter.between(1, 100 * F.col("count"))
+
+    percent = F.explode(F.filter(F.lit(list(percents)), falls_here)).alias("percent")
+    return ranked.select("label", percent, "n_songs", "n_tokens")
 
 
 def frequent_tokens(songs: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:

@@ -61,10 +61,17 @@ def vocabulary(
     songs: DataFrame, stop_words: Collection[str], min_occurrences: int = MIN_OCCURRENCES
 ) -> DataFrame:
     """The frequent terms with their counts, numbered from 0 by falling count, then by term."""
+    both_ways = F.posexplode(F.array("tokens", F.array_distinct("tokens")))
     frequent = (
-        term_counts(songs.select("text"), stop_words)
+        songs.select(tokens("text").alias("tokens"))
+        .select(both_ways.alias("once_per_song", "tokens"))
+        .select("once_per_song", F.explode("tokens").alias("term"))
+        .where(~is_one_of("term", stop_words))
         .groupBy("term")
-        .agg(F.sum("tf").alias("n_occurrences"), F.count("*").alias("n_songs"))
+        .agg(
+            F.count_if(F.col("once_per_song") == 0).alias("n_occurrences"),
+            F.count_if(F.col("once_per_song") == 1).alias("n_songs"),
+        )
         .where(F.col("n_occurrences") >= min_occurrences)
     )
     order = [F.desc("n_occurrences"), F.asc("term")]

@@ -1,6 +1,6 @@
 """The exact profiling queries in DuckDB SQL."""
 
-from versegate.queries.shared_sql import LABEL, PREPARED, cleaning
+from versegate.queries.shared_sql import LABEL, PREPARED, TOKENS, cleaning
 
 _RAW_COLUMNS = ("song_id", "artist", "title", "genre", "text", "explicit", "added_at")
 
@@ -29,3 +29,11 @@ SELECT artist, count(*) AS n_rows,
     n_explicit / nullif(n_texts, 0) AS explicit_share
 FROM cleaned GROUP BY artist
 """
+
+APPROX_TOKEN_LENGTH_QUANTILES = f"""
+WITH classes AS (
+    SELECT label, list_sort(list(len({TOKENS})::INT)) AS lengths FROM train_lyrics GROUP BY label
+)
+SELECT label, percent, len(lengths) AS n_songs, lengths[(n_songs * percent + 99) // 100] AS n_tokens
+FROM (SELECT *, unnest([1, 25, 50, 75, 95, 99]) AS percent FROM classes)
+"""

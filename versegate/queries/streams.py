@@ -56,7 +56,7 @@ def _backfill(
     tables: Tables, name: str, schema: str, job: Callable[[Feed], DataFrame]
 ) -> DataFrame:
     history = tables.spark.read.schema(schema).parquet(tables.path(name))
-    return backfill(spread(history) if "text" in history.columns else history, _new_feed(tables), job)
+    return backfill(spread(history), _new_feed(tables), job)
 
 
 def _new_feed(tables: Tables) -> Feed:

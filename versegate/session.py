@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -38,6 +38,12 @@ def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[Non
         spark.conf.set(key, before)
 
 
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """List many files with one task per core during a block. Spark would start one per path."""
+    tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return temporary_setting(spark, tasks, str(spark.sparkContext.defaultParallelism))
+
+
 @contextmanager
 def labelled(spark: SparkSession, label: str) -> Iterator[None]:
     """Name the Spark jobs started in a block. Nested labels read ``outer | inner``."""

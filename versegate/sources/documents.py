@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from versegate.sources import filesystem
 from versegate.sources.tables import summary_table
 
+MAX_NAME_LENGTH = 100
+
 _KEEP_NULLS = {"ignoreNullFields": "false"}
+_FILES = "folder string, file_name string, content string"
 
 
 def write_document(spark: SparkSession, folder: str, document: dict | list) -> None:
@@ -20,8 +23,6 @@ def write_document(spark: SparkSession, folder: str, document: dict | list) -> N
 
 def read_document(spark: SparkSession, folder: str) -> dict | list | None:
     """The JSON document of one run's folder, or None if it is missing, empty or broken."""
-    if not filesystem.exists(spark, folder):
-        return None
     parts = sorted(_data_files(spark, folder).select("file_name", "content").collect())
     try:
         return json.loads("\n".join(part.content for part in parts))
@@ -36,8 +37,7 @@ def read_metric_files(spark: SparkSession, pattern: str) -> DataFrame:
     """
     names = filesystem.matching_folders(spark, pattern)
     entries = [{"folder": name, "file_name": "."} for name in names]
-    folders = summary_table(spark, entries, "folder string, file_name string, content string")
-    return folders.unionByName(_data_files(spark, pattern)) if names else folders
+    return summary_table(spark, entries, _FILES).unionByName(_data_files(spark, pattern))
 
 
 def write_model_documents(records: DataFrame, folder: str) -> DataFrame:
@@ -70,21 +70,22 @@ def write_model_previews(previews: DataFrame, folder: str, fields: Sequence[str]
     _write_per_model(lines.sortWithinPartitions("model", "position").drop("position"), folder)
 
 
-def read_model_previews(spark: SparkSession, folder: str) -> DataFrame:
-    """Per stored preview: ``model``, ``n_lines`` and ``first_line``. No previews give no rows."""
-    if not filesystem.exists(spark, folder):
-        return summary_table(spark, [], "model string, n_lines bigint, first_line string")
-    files = spark.read.schema("value string, model string").text(folder, wholetext=True)
-    return files.select(
-        F.url_decode(F.coalesce("model", F.lit(""))).alias("model"),
-        F.regexp_count("value", F.lit("\n")).cast("bigint").alias("n_lines"),
-        F.substring_index("value", "\n", 1).alias("first_line"),
+def read_model_previews(models: DataFrame, folder: str) -> DataFrame:
+    """Each ``model`` with the ``n_lines`` and ``first_line`` of its preview; null without one."""
+    stored = _data_files(models.sparkSession, folder, recursive=True).select(
+        F.substring_index("folder", "/model=", -1).alias("name"),
+        F.regexp_count("content", F.lit("\n")).cast("bigint").alias("n_lines"),
+        F.substring_index("content", "\n", 1).alias("first_line"),
     )
+    return models.withColumn("name", _folder_name()).join(stored, "name", "left").drop("name")
 
 
 def _folder_name() -> Column:
-    """A model's name in characters that every file system accepts."""
-    return F.url_encode("model").alias("model")
+    """A model's name if every file system accepts it, else a likeness of it and its hash."""
+    model = F.col("model")
+    plain = F.left(F.regexp_replace(model, r"[^\w.-]|^$", "_"), F.lit(MAX_NAME_LENGTH))
+    name = F.when(plain == model, model).otherwise(F.concat_ws("~", plain, F.md5(model)))
+    return name.alias("model")
 
 
 def _write_per_model(lines: DataFrame, folder: str) -> None:
@@ -94,6 +95,9 @@ def _write_per_model(lines: DataFrame, folder: str) -> None:
 
 
 def _data_files(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+    """The ``part-`` files in the folders that match a path; no rows if there is no such folder."""
+    if not filesystem.matches_anything(spark, path):
+        return summary_table(spark, [], _FILES)
     files = spark.read.text(
         path, wholetext=True, pathGlobFilter="part-*", recursiveFileLookup=recursive
     )

@@ -1,6 +1,16 @@
 """Small file operations on any storage that the session can reach (HDFS, object stores, disk)."""
 
-from pyspark.sql import SparkSession
+from contextlib import closing
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class ParquetFile(NamedTuple):
+    """What decides how many tasks can share the reading of a file."""
+
+    n_bytes: int
+    n_row_groups: int
 
 
 def locate(spark: SparkSession, path: str):
@@ -21,10 +31,17 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"{what} not found at {path}. Check the path, or create it first.")
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file named as ``DataFrame.inputFiles`` names it."""
-    storage, location = locate(spark, spark._jvm.java.net.URI(uri))
-    return storage.getFileStatus(location).getLen()
+def parquet_files(scan: DataFrame, at_most: int) -> tuple[int, list[ParquetFile]]:
+    """How many files a scan reads, and the layout of the first few of them."""
+    spark, names = scan.sparkSession, scan._jdf.inputFiles()
+    described = []
+    for index in range(min(len(names), at_most)):
+        storage, location = locate(spark, spark._jvm.java.net.URI(names[index]))
+        reader_class = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+        with closing(reader_class.open(storage.getConf(), location)) as reader:
+            size = storage.getFileStatus(location).getLen()
+            described.append(ParquetFile(size, reader.getRowGroups().size()))
+    return len(names), described
 
 
 def fingerprint(spark: SparkSession, path: str) -> dict:
@@ -39,6 +56,12 @@ def fingerprint(spark: SparkSession, path: str) -> dict:
     }
 
 
+def matches_anything(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    storage, location = locate(spark, pattern)
+    return bool(storage.globStatus(location))
+
+
 def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The full names of the folders that match a glob pattern, sorted."""
     storage, location = locate(spark, pattern)
@@ -62,18 +85,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create or replace a file."""
     storage, location = locate(spark, path)
-    stream = storage.create(location, True)
-    try:
+    with closing(storage.create(location, True)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
 
 
 def read_small_file(spark: SparkSession, path: str) -> bytes:
     """The content of a file."""
     storage, location = locate(spark, path)
-    stream = storage.open(location)
-    try:
+    with closing(storage.open(location)) as stream:
         return bytes(stream.readAllBytes())
-    finally:
-        stream.close()

@@ -1,6 +1,7 @@
 """Parquet tables."""
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -14,7 +15,9 @@ from versegate.sources import filesystem
 log = logging.getLogger(__name__)
 
 MIN_BYTES_PER_TASK = 256 * 1024
-ROW_GROUP_BYTES = 128 * 1024 * 1024
+# By default Spark cuts no file into pieces smaller than this.
+MIN_SPLIT_BYTES = 4 * 1024 * 1024
+INSPECTED_FILES = 8
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -31,20 +34,22 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def spread(scan: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Share costly per-row work among the cores when the input files alone would not.
+    """Share costly per-row work among the cores when a table's files alone would not.
 
-    Spark cannot split a Parquet row group, so a few small files keep only a few cores busy.
-    Larger inputs are returned as they are, without a shuffle, unless ``partitions`` is given.
+    Spark splits neither a row group nor a small file. If that would leave half the cores idle, the
+    rows are shuffled. Any other table is returned as it is, unless ``partitions`` is given.
     """
     if partitions is not None:
         return scan.repartition(partitions)
-    spark = scan.sparkSession
-    cores, files = spark.sparkContext.defaultParallelism, scan.inputFiles()
-    if len(files) >= cores:
+    n_files, inspected = filesystem.parquet_files(scan, INSPECTED_FILES)
+    if not inspected:
         return scan
-    size = sum(filesystem.file_size(spark, file) for file in files)
-    tasks = min(cores, size // MIN_BYTES_PER_TASK)
-    return scan.repartition(tasks) if tasks > max(len(files), size // ROW_GROUP_BYTES) else scan
+    to_all = n_files / len(inspected)
+    pieces = (min(n_groups, math.ceil(size / MIN_SPLIT_BYTES)) for size, n_groups in inspected)
+    readers, n_bytes = to_all * sum(pieces), to_all * sum(file.n_bytes for file in inspected)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, int(n_bytes / MIN_BYTES_PER_TASK))
+    return scan.repartition(tasks) if tasks >= 2 * max(readers, 1) else scan
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

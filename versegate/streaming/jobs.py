@@ -12,6 +12,7 @@ from versegate.operators.decisions import ThresholdRule, alerts
 from versegate.operators.evaluation import decided, outcome_counts, with_measures
 from versegate.operators.profiling import daily_label_counts
 from versegate.plans.preparation import corpus_table, merge_delivery
+from versegate.session import listing_in_bulk
 from versegate.sources import song_csv
 from versegate.sources.keyed_table import KeyedTable
 from versegate.sources.tables import read_if_present, store, summary_table
@@ -32,9 +33,6 @@ def ingest_csv(feed: Feed, large_bytes: int = song_csv.LARGE_FILE_BYTES) -> Data
 
     Large files go through a stream of their own, which shares each one among many tasks.
     """
-    records = song_csv.small_file_records(feed.reader(), feed.landing, large_bytes)
-    songs = song_csv.parse_records(records)
-    lines = song_csv.large_file_lines(feed.reader(), feed.landing, large_bytes)
 
     def append_songs(batch: DataFrame, number: int) -> None:
         _append(batch, feed, f"small-{number}")
@@ -43,7 +41,11 @@ def ingest_csv(feed: Feed, large_bytes: int = song_csv.LARGE_FILE_BYTES) -> Data
         if not batch.isEmpty():
             _append(song_csv.parse_records(song_csv.join_lines(batch)), feed, f"large-{number}")
 
-    wait_for(feed.start("small", songs, append_songs), feed.start("large", lines, append_lines))
+    with listing_in_bulk(feed.spark):
+        records = song_csv.small_file_records(feed.reader(), feed.landing, large_bytes)
+        songs = song_csv.parse_records(records)
+        lines = song_csv.large_file_lines(feed.reader(), feed.landing, large_bytes)
+        wait_for(feed.start("small", songs, append_songs), feed.start("large", lines, append_lines))
     return _stored(feed, songs)
 
 
