@@ -34,8 +34,8 @@ def export_previews(
     documents.write_model_previews(previews, output, PREVIEW_FIELDS)
 
     first = F.from_json("first_line", predictions.drop("model").schema)
-    stored = documents.read_model_previews(spark, output).withColumn("first", first)
-    return stored.select("model", "n_lines", "first.*")
+    stored = documents.read_model_previews(predictions.select("model").distinct(), output)
+    return stored.withColumn("first", first).select("model", "n_lines", "first.*")
 
 
 def compare_experiments(files: DataFrame, output: str) -> DataFrame:
