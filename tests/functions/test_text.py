@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import brute_force as plain
 from tests.support.comparing import evaluated, table, tuples
 from versegate.functions import text
+from versegate.operators.corpus import with_clean_text
 
 # Made-up scraps of dirty text, to be strung together at random.
 SCRAPS = [
@@ -22,6 +23,11 @@ def dirty_texts() -> list[str]:
     return ["".join(draw.choices(SCRAPS, k=draw.randrange(25))) for _ in range(4000)]
 
 
+def cleaned(spark, texts) -> list[str]:
+    rows = with_clean_text(table(spark, "position int, text string", enumerate(texts)))
+    return [result for _, result in tuples(rows)]
+
+
 def test_cleaning_removes_tags_addresses_and_symbols(spark):
     cases = {
         "[Chorus] Hey HTTP://x.example/a b": "hey b",
@@ -35,18 +41,18 @@ def test_cleaning_removes_tags_addresses_and_symbols(spark):
         "": "",
         None: "",
     }
-    assert evaluated(spark, text.clean_text("value"), cases) == list(cases.values())
+    assert cleaned(spark, cases) == list(cases.values())
 
 
 def test_cleaning_agrees_with_python_on_random_texts(spark, dirty_texts):
     expected = [plain.cleaned(each) for each in dirty_texts]
-    assert evaluated(spark, text.clean_text("value"), dirty_texts) == expected
+    assert cleaned(spark, dirty_texts) == expected
 
 
 def test_a_very_long_text_is_cleaned_whole(spark):
-    long_text = "Word, [tag] " * 100_000 + "!" * 100_000 + "end"
-    count = text.word_count(text.clean_text("value"))
-    assert evaluated(spark, count, [long_text]) == [100_001]
+    long_texts = ["Word, [tag] " * 100_000 + "!" * 100_000 + "end", "word " * 100_000 + "end"]
+    assert cleaned(spark, long_texts) == [long_texts[1]] * 2
+    assert evaluated(spark, text.word_count(F.col("value")), long_texts[1:]) == [100_001]
 
 
 @pytest.mark.parametrize("min_words", [0, 1, 5])

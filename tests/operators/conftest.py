@@ -1,10 +1,12 @@
 import pytest
 
+from versegate.operators import ordering
 from versegate.session import temporary_setting
 
 
 @pytest.fixture
-def many_slices(spark):
-    """Keep Spark from merging a small table's shuffle partitions, as it would not at scale."""
+def many_slices(spark, monkeypatch):
+    """Give a small table several shuffle partitions with several slices each, as at scale."""
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 7)
     with temporary_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         yield

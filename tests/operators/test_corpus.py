@@ -19,7 +19,8 @@ def test_the_smallest_id_and_label_survive_and_null_ids_come_last(spark):
 
 
 def test_columns_are_found_in_any_letter_case_and_the_id_is_optional(spark):
-    raw = table(spark, "`Top.Genre` string, TEXT string, Explicit boolean", [("", "A b c d e", True)])
+    schema = "`Top.Genre` string, TEXT string, Explicit boolean"
+    raw = table(spark, schema, [("", "A b c d e", True)])
     assert tuples(build_corpus(raw)) == [("a b c d e", None, 1)]
 
 

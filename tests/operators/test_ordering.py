@@ -1,10 +1,11 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support.comparing import tuples
-from versegate.operators.layout import rows_per_partition
-from versegate.operators.ordering import first_rows, in_slices, with_running_totals
+from tests.support.comparing import records, tuples
+from versegate.operators.ordering import SLICE, first_rows, in_slices, with_running_totals
 
 pytestmark = pytest.mark.usefixtures("many_slices")
 
@@ -16,10 +17,14 @@ def skewed(spark):
     return spark.range(4000, numPartitions=6).selectExpr(*columns)
 
 
-def test_a_hot_group_is_cut_into_slices_of_even_size(skewed):
-    sizes = [n for _, n in tuples(rows_per_partition(in_slices(skewed, ["key"], [F.col("rank")])))]
-    assert len(sizes) == 8
-    assert max(sizes) < 1000
+def test_a_hot_group_is_shared_evenly_among_tasks_in_slices_of_bounded_size(skewed):
+    sliced = in_slices(skewed, ["key"], [F.col("rank")]).withColumn("task", F.spark_partition_id())
+    rows = sorted(records(sliced), key=lambda row: row["rank"])
+    slices, per_task = [row[SLICE] for row in rows], Counter(row["task"] for row in rows)
+    assert slices == sorted(slices)
+    assert max(Counter(slices).values()) == 7
+    assert len(per_task) == 8
+    assert max(per_task.values()) < 1000
 
 
 def test_running_totals_equal_those_of_a_window_over_the_whole_group(skewed):

@@ -3,10 +3,11 @@ import random
 import numpy as np
 import pytest
 
-from tests.support.comparing import assert_same_rows, records, table
-from versegate.operators.pooling import TokenVectors, common_direction
+from tests.support.comparing import assert_same_rows, records, table, tuples
+from versegate.operators.pooling import Pooling, TokenVectors, common_direction
 
 VECTORS = {f"w{number}": np.array([number, 1.0, -number / 4]) for number in range(30)}
+BOTH_WAYS = pytest.mark.parametrize("max_broadcast_bytes", [10**6, 0], ids=["broadcast", "blocks"])
 
 
 @pytest.fixture(scope="module")
@@ -18,12 +19,13 @@ def songs() -> list[list[str] | None]:
 
 
 @pytest.mark.parametrize("unknown_as_zero", [False, True])
-@pytest.mark.parametrize("max_broadcast_bytes", [10**6, 0], ids=["broadcast", "in blocks"])
+@BOTH_WAYS
 def test_pooling_gives_the_weighted_mean(spark, songs, max_broadcast_bytes, unknown_as_zero):
     rows = [(token, vector.tolist(), 1 / len(token)) for token, vector in VECTORS.items()]
     stored = table(spark, "token string, vector array<float>, weight double", rows)
     vectors = TokenVectors(stored, 3, max_broadcast_bytes, songs_per_block=7)
-    frame = table(spark, "id int, tokens array<string>", enumerate(songs))
+    texts = (None if song is None else " ".join(song) for song in songs)
+    frame = table(spark, "id int, text string", enumerate(texts))
 
     expected = []
     for song_id, tokens in enumerate(song or [] for song in songs):
@@ -33,7 +35,34 @@ def test_pooling_gives_the_weighted_mean(spark, songs, max_broadcast_bytes, unkn
         counts = {"n_tokens": len(tokens), "n_known": len(known), "n_distinct": len(set(known))}
         pooled = mean.tolist() if known or unknown_as_zero else None
         expected.append({"id": song_id, **counts, "pooled": pooled})
-    assert_same_rows(records(vectors.pool(frame, unknown_as_zero=unknown_as_zero)), expected)
+    how = Pooling(unknown_as_zero=unknown_as_zero)
+    assert_same_rows(records(vectors.pool(frame, how)), expected)
+
+
+@BOTH_WAYS
+@pytest.mark.parametrize(
+    ("how", "expected"),
+    [
+        (Pooling(), (5, 4, 2, [3.0])),
+        (Pooling(max_tokens=2), (2, 2, 2, [2.0])),
+        (Pooling(stop_words=["the"]), (4, 3, 1, [4.0])),
+    ],
+    ids=["all tokens", "the first two", "no stop words"],
+)
+def test_tokens_lie_between_ascii_white_space_in_any_case(
+    spark, max_broadcast_bytes, how, expected
+):
+    stored = table(spark, "token string, vector array<double>", [("the", [0.0]), ("é", [4.0])])
+    texts = table(spark, "text string", [(" \n The \x0b\tÉ\r\né\fé\xa0é  é ",)] * 20)
+    assert tuples(TokenVectors(stored, 1, max_broadcast_bytes).pool(texts, how)) == [expected] * 20
+
+
+@BOTH_WAYS
+def test_the_bits_of_a_binary_vector_are_signs(spark, max_broadcast_bytes):
+    stored = table(spark, "token string, vector binary", [("a", b"\xf0"), ("b", b"\xcc")])
+    texts = table(spark, "text string", [("a b",), ("c",)])
+    pooled = TokenVectors(stored, 8, max_broadcast_bytes).pool(texts).select("pooled")
+    assert tuples(pooled) == [(None,), ([1, 1, 0, 0, 0, 0, -1, -1],)]
 
 
 def test_the_common_direction_is_the_first_singular_vector(spark):

@@ -8,7 +8,15 @@ import pytest
 from tests.queries.cases import running
 from tests.support import brute_force as plain
 from tests.support.comparing import assert_same_rows
-from versegate.queries import embeddings, evaluation, inference, profiling, sampling, terms, training
+from versegate.queries import (
+    embeddings,
+    evaluation,
+    inference,
+    profiling,
+    sampling,
+    terms,
+    training,
+)
 
 ALSO_EMPTY = ("small", "odd", "empty")
 
@@ -51,6 +59,14 @@ def test_frequent_terms_are_all_found_and_closely_counted(result, read, stop_wor
         assert row["is_stop_word"] == (row["token"] in stop_words)
 
 
+@running(profiling.partition_balance)
+def test_the_partitions_hold_every_song(result, read):
+    sizes = {split: len(read(f"{split}_lyrics")) for split in ("train", "test")}
+    assert {row["split"]: row["n_rows"] for row in result} == sizes
+    for row in result:
+        assert row["skew"] == pytest.approx(row["n_largest"] * row["n_partitions"] / row["n_rows"])
+
+
 @running(evaluation.auc_roc_approx, on=ALSO_EMPTY)
 def test_approximate_auc_is_close_to_that_of_all_pairs(result, read):
     predictions = read("run_predictions")
@@ -140,7 +156,8 @@ def test_songs_are_the_averages_of_the_learned_word_vectors(result, read, stop_w
         own = plain.terms(song["text"], stop_words)
         total = sum((vectors[term] for term in own if term in vectors), np.zeros(128))
         mean = (total / max(len(own), 1)).tolist()
-        expected.append({"kind": "song", "item": str(song["song_id"]), "n": len(own), "vector": mean})
+        identity = {"kind": "song", "item": str(song["song_id"])}
+        expected.append({**identity, "n": len(own), "vector": mean})
     assert_same_rows([row for row in result if row["kind"] == "song"], expected)
 
 
@@ -167,13 +184,14 @@ def test_the_first_singular_vector_is_removed(result, read, token_vectors):
 def test_projections_keep_the_cosines_of_the_weights(result, read, stop_words):
     weigh = plain.tfidf_weigher([plain.terms(s["text"], stop_words) for s in read("train_lyrics")])
     weights = {s["song_id"]: weigh(plain.terms(s["text"], stop_words)) for s in read("test_lyrics")}
-    assert {r["song_id"]: r["n_weighted"] for r in result} == {k: len(w) for k, w in weights.items()}
+    n_weighted = {song_id: len(own) for song_id, own in weights.items()}
+    assert {row["song_id"]: row["n_weighted"] for row in result} == n_weighted
     for row in result:
         assert np.linalg.norm(row["embedding"]) == pytest.approx(min(row["n_weighted"], 1))
 
     weighted = [row for row in result if row["n_weighted"]]
     vocabulary = sorted(set().union(*weights.values()))
-    exact = np.array([[weights[r["song_id"]].get(term, 0) for term in vocabulary] for r in weighted])
+    exact = np.array([[weights[r["song_id"]].get(t, 0) for t in vocabulary] for r in weighted])
     exact /= np.linalg.norm(exact, axis=1, keepdims=True)
     projected = np.array([row["embedding"] for row in weighted])
     errors = (projected @ projected.T - exact @ exact.T)[np.triu_indices(len(weighted), 1)]

@@ -1,14 +1,14 @@
 """Every query that is also stated in SQL gives the same rows as DuckDB does."""
 
-import pkgutil
 from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 
 from tests.queries.cases import running
 from tests.support.comparing import assert_same_rows
-from versegate import queries
+from versegate.queries.catalogue import TOPICS, queries_of
 from versegate.queries.embeddings import mean_pool_token_vectors
 from versegate.queries.evaluation import write_metrics_documents
 
@@ -19,12 +19,11 @@ TOLERANCES = {mean_pool_token_vectors: 1e-6, write_metrics_documents: 1.01e-4}
 def statements() -> dict:
     """The constant ``NAME`` of each module ``<topic>_sql``, by the query ``<topic>.name``."""
     found = {}
-    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        topic = module.name.removesuffix("_sql")
-        if topic != module.name and not topic.endswith("shared"):
-            constants = vars(import_module(module.name))
-            for name, query in vars(import_module(topic)).items():
-                if getattr(query, "__module__", None) == topic and name.upper() in constants:
+    for topic in TOPICS:
+        if find_spec(f"{topic.__name__}_sql"):
+            constants = vars(import_module(f"{topic.__name__}_sql"))
+            for name, query in queries_of(topic).items():
+                if name.upper() in constants:
                     found[query] = constants[name.upper()]
     return found
 

@@ -61,7 +61,7 @@ def test_the_chain_evaluates_every_model_on_its_own_test_table(result):
 
 @running(training.compare_tfidf_classifiers, on=SMALL)
 def test_five_families_are_compared_on_all_test_songs(result, held_out):
-    ranked = {row["model"] for row in result if row["auc_roc"] is not None and row["auc_roc"] >= 0.7}
+    ranked = {row["model"] for row in result if (row["auc_roc"] or 0) >= 0.7}
     unranked = {row["model"] for row in result if row["auc_roc"] is None}
     assert ranked == {"naive_bayes", "logistic_regression", "random_forest"}
     assert unranked == {"linear_svm", "boosted_trees"}

@@ -33,7 +33,8 @@ def bucket(term: str) -> int:
 
     for start in range(0, len(data), 4):
         block = data[start : start + 4]
-        state ^= rotated(int.from_bytes(block, "little") * 0xCC9E2D51 & mask, 15) * 0x1B873593 & mask
+        number = int.from_bytes(block, "little")
+        state ^= rotated(number * 0xCC9E2D51 & mask, 15) * 0x1B873593 & mask
         if len(block) == 4:
             state = rotated(state, 13) * 5 + 0xE6546B64 & mask
     state ^= len(data)

@@ -171,7 +171,8 @@ def run_predictions() -> pa.Table:
 
 
 def metric_files() -> pa.Table:
-    best, tied = {"model": "a", "f1_weighted": 0.9, "accuracy": 1}, {"model": "b", "f1_weighted": 0.9}
+    best = {"model": "a", "f1_weighted": 0.9, "accuracy": 1}
+    tied = {"model": "b", "f1_weighted": 0.9}
     mistyped = {"model": 7, "f1_weighted": "0.99", "auc_roc": True, "f1_macro": [0.5]}
     parts = {
         "single": [json.dumps(best, indent=2)],

@@ -25,7 +25,8 @@ def write_lookup_model(folder: Path, rows: dict[str, list[float]], **config) ->
 def _lookup_graph(matrix: np.ndarray) -> bytes:
     """The numbers that label the fields are those of the public schema, ``onnx.proto``."""
     node = [(1, b"table"), (1, b"input_ids"), (2, b"output"), (4, b"Gather")]
-    table = [*((1, size) for size in matrix.shape), (2, _FLOAT), (8, b"table"), (9, matrix.tobytes())]
+    shape = [(1, size) for size in matrix.shape]
+    table = [*shape, (2, _FLOAT), (8, b"table"), (9, matrix.tobytes())]
     ids = [(1, b"input_ids"), (2, [(1, [(1, _INT64)])])]
     output = [(1, b"output"), (2, [(1, [(1, _FLOAT)])])]
     graph = [(1, node), (2, b"lookup"), (5, table), (11, ids), (12, output)]

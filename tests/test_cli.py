@@ -18,7 +18,8 @@ def test_from_an_export_to_a_scored_catalogue(spark, planted, tmp_path):
     raw, train, test, model, scores = (tmp_path / n for n in ("raw", "train", "test", "nb", "out"))
     run("ingest", planted.csv, raw, "--columns-from-header")
     run("prepare", raw, tmp_path, "--split-seed", 1)
-    run("train", train, test, model, "--model", "naive_bayes")
+    run("train", train, test, model, "--model", "naive_bayes", "--set", "smoothing=0.5")
+    assert stored_document(model / "metrics")["smoothing"] == 0.5
     run("classify", raw, model, scores)
     assert read_table(spark, str(scores)).where("prediction = label").count() == N_TRAIN
 
@@ -26,7 +27,8 @@ def test_from_an_export_to_a_scored_catalogue(spark, planted, tmp_path):
 def test_a_saved_detector_is_reused_with_another_threshold(planted, tmp_path):
     given, first, second = planted.given, tmp_path / "first", tmp_path / "second"
     model = ["--token-vectors", given.token_vectors, "--category-heads", given.category_heads]
-    run("detect", planted.corpus.test, first, "--detector=threshold", f"--dimension={DIMENSION}", *model)
+    model += ["--dimension", DIMENSION]
+    run("detect", planted.corpus.test, first, "--detector", "threshold", *model)
     run("detect", planted.corpus.test, second, "--saved", first, "--threshold", 0.99)
     assert [stored_document(each / "metrics")["f1_explicit"] for each in (first, second)] == [1, 0]
 
@@ -44,6 +46,32 @@ def test_the_report_lists_unreadable_folders_and_carries_on(spark, tmp_path):
     unreadable = read_table(spark, f"{tmp_path}/unreadable").select("status")
     assert tuples(unreadable) == [("invalid",), ("missing",)]
 
+    run("leaderboard", tmp_path / "runs" / "*", tmp_path / "places")
+    places = read_table(spark, f"{tmp_path}/places").select("place", "model")
+    assert tuples(places) == [(1, "better"), (2, "worse")]
+
+
+def test_stored_predictions_are_evaluated_into_four_tables(spark, folders, tmp_path, shared_folder):
+    run("evaluate", f"{folders['odd']}/run_predictions.parquet", tmp_path)
+    stored = {path.name for path in tmp_path.iterdir()}
+    assert stored == {"confusion", "report", "roc", "thresholds"}
+    best = read_table(spark, f"{tmp_path}/thresholds").where("model = 'ordinary'")
+    assert tuples(best) == [("ordinary", 0.4, 3, 1, 0, 1, 6 / 7)]
+    assert not list(shared_folder.iterdir())
+
+
+def test_a_ready_made_query_leaves_only_its_result(spark, folders, tmp_path, shared_folder, capsys):
+    run("query", "ingest_song_csv", folders["odd"], "--output", tmp_path, "--rows", 1)
+    assert "only showing top 1 row" in capsys.readouterr().out
+    assert read_table(spark, str(tmp_path)).count() == 12
+    assert not list(shared_folder.iterdir())
+
+
+def test_the_help_says_what_each_query_is_for(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "  confusion_matrix\n      The four cells" in capsys.readouterr().out
+
 
 def test_a_missing_input_ends_with_a_message(tmp_path, job_log):
     assert main(["prepare", str(tmp_path / "absent"), str(tmp_path)]) == 1

@@ -1,6 +1,7 @@
 """The commands' arguments."""
 
-from argparse import ArgumentParser, ArgumentTypeError
+import json
+from argparse import ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
 from collections.abc import Callable, Iterable
 
 from versegate.cli import commands
@@ -11,6 +12,7 @@ from versegate.operators.sampling import SMALL_SAMPLE_FRACTION
 from versegate.plans.chain import STAGES
 from versegate.plans.comparison import COMPARED_REPRESENTATIONS, SAMPLE_FRACTIONS
 from versegate.plans.resources import DETECTORS, REPRESENTATIONS, RESOURCE_PATHS, TEXT_DETECTORS
+from versegate.queries.catalogue import QUERIES
 
 PATHS = {
     "csv": "a CSV file, or a folder of them",
@@ -86,6 +88,16 @@ def _add_training(add: AddCommand) -> None:
     on_sample.add_argument("--test-fraction", type=float)
     for command in (on_sample, add(commands.features, *paths)):
         command.add_argument("--representation", choices=REPRESENTATIONS, default="encoder")
+    for command in (train, on_sample):
+        command.add_argument(
+            "--set",
+            dest="settings",
+            type=_parameter,
+            action="append",
+            default=[],
+            metavar="KEY=VALUE",
+            help="an MLlib parameter of the classifier, such as maxIter=20",
+        )
     add(commands.weigh_terms, "train", "output")
 
     classifiers = add(commands.compare_classifiers, *paths)
@@ -95,7 +107,7 @@ def _add_training(add: AddCommand) -> None:
         "--representations", nargs="+", choices=REPRESENTATIONS, default=COMPARED_REPRESENTATIONS
     )
     for command in (classifiers, networks):
-        command.add_argument("--at-once", type=int, help="models in training at a time; default all")
+        command.add_argument("--at-once", type=int, help="models trained at a time; default all")
     sizes = add(commands.compare_sample_sizes, "train", "test")
     sizes.add_argument("--fractions", nargs="+", type=float, default=SAMPLE_FRACTIONS.values())
     sizes.add_argument("--family", choices=FAMILIES, default="logistic_regression")
@@ -123,8 +135,19 @@ def _add_inference(add: AddCommand) -> None:
 
 def _add_reports(add: AddCommand) -> None:
     add(commands.metrics, "predictions", "output")
+    add(commands.evaluate, "predictions", "output")
     add(commands.previews, "predictions", "output")
     add(commands.report, "pattern", "output")
+    add(commands.leaderboard, "pattern", "output")
+
+    query = add(commands.query)
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
+    query.add_argument("tables", help="a folder that holds each table as <table>.parquet")
+    query.add_argument("--output", metavar="PATH", help="store the whole result as Parquet")
+    query.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    query.formatter_class = RawDescriptionHelpFormatter
+    summaries = (f"  {name}\n      {run.__doc__.splitlines()[0]}" for name, run in QUERIES.items())
+    query.epilog = "\n".join(["queries:", *summaries])
 
 
 def _add_streams(add: AddCommand) -> None:
@@ -150,3 +173,12 @@ def _setting(text: str) -> tuple[str, str]:
     if not equals:
         raise ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
     return key, value
+
+
+def _parameter(text: str) -> tuple[str, object]:
+    """A setting whose value is read as JSON, or else as a plain word."""
+    key, value = _setting(text)
+    try:
+        return key, json.loads(value)
+    except ValueError:
+        return key, value

@@ -18,23 +18,27 @@ WHITE_SPACE = (
 # class of single characters by table lookup, three times as fast as the same class in ranges.
 WORD_CHARACTERS = string.ascii_lowercase + string.digits + "'" + "".join(map(chr, range(192, 256)))
 
-# What cleaning replaces with a space, in this order.
 SECTION_TAG = r"\[[^\n\]]*+\]"
 WEB_ADDRESS = rf"(?:http|www)[^{WHITE_SPACE}]+"
-BETWEEN_WORDS = rf"[^{WORD_CHARACTERS}]+"
+# Words that already stand one space apart. Matching these in one go beats matching word by word.
+RUN_OF_WORDS = rf"[{WORD_CHARACTERS}]+(?: [{WORD_CHARACTERS}]+)*+"
 
 _SQL_ESCAPES = {ord(special): rf"\u{ord(special):04x}" for special in "\\'$"}
 
 
-def clean_text(text: Column | str) -> Column:
-    """Lower-case words joined by single spaces, without tags, web addresses and symbols.
+def without_section_tags(text: Column) -> Column:
+    """A text with a space in place of each one-line tag in brackets, such as ``[Chorus]``."""
+    return _blank_out(text, SECTION_TAG, only_if=text.contains("["))
 
-    Null gives the empty string.
-    """
-    cleaned = F.lower(F.coalesce(text, F.lit("")))
-    for pattern in (SECTION_TAG, WEB_ADDRESS, BETWEEN_WORDS):
-        cleaned = F.regexp_replace(cleaned, pattern, " ")
-    return F.trim(cleaned)
+
+def without_web_addresses(text: Column) -> Column:
+    """A lower-case text with a space in place of each web address, also inside a word."""
+    return _blank_out(text, WEB_ADDRESS, only_if=text.contains("http") | text.contains("www"))
+
+
+def plain_words(text: Column) -> Column:
+    """The words of a lower-case text, joined by single spaces. Any other character parts words."""
+    return F.array_join(F.regexp_extract_all(text, F.lit(RUN_OF_WORDS), 0), " ")
 
 
 def word_count(cleaned: Column) -> Column:
@@ -60,13 +64,9 @@ def split_at_white_space(text: Column) -> Column:
     return F.when(only_white_space, F.array()).otherwise(F.split(F.lower(body), r"\s"))
 
 
-def tokens(text: Column | str, limit: int | None = None) -> Column:
-    """The non-empty lower-case pieces between ASCII white space.
-
-    ``limit`` is for models that were trained on inputs of a fixed maximum length.
-    """
-    pieces = F.array_remove(F.split(F.lower(text), r"\s"), "")
-    return pieces if limit is None else F.slice(pieces, 1, limit)
+def tokens(text: Column | str) -> Column:
+    """The non-empty lower-case pieces between ASCII white space."""
+    return F.array_remove(F.split(F.lower(text), r"\s"), "")
 
 
 def is_one_of(column: str, words: Collection[str]) -> Column:
@@ -81,6 +81,11 @@ def without_words(column: str, unwanted: Collection[str]) -> Column:
     return F.expr(f"filter({column}, word -> NOT {_membership('word', unwanted)})")
 
 
+def _blank_out(text: Column, pattern: str, only_if: Column) -> Column:
+    """A plain search is several times cheaper than the pattern, and spares many texts from it."""
+    return F.when(only_if, F.regexp_replace(text, pattern, " ")).otherwise(text)
+
+
 def _membership(name: str, words: Collection[str]) -> str:
     literals = ", ".join(f"'{word.translate(_SQL_ESCAPES)}'" for word in words)
     return f"({name} IN ({literals}))" if words else "false"

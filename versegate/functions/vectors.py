@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,23 +46,16 @@ def map_vectors(vector: Column | str, function: MatrixFunction) -> Column:
     return mapped(vector)
 
 
-def signs_of(digest: Column) -> Column:
-    """The bits of binary values of equal length, as arrays of +1 and -1."""
-
-    @F.arrow_udf("array<tinyint>")
-    def signs(digests: pa.Array) -> pa.Array:
-        bits = np.unpackbits(np.frombuffer(b"".join(digests.to_pylist()), np.uint8))
-        return to_lists(2 * bits.astype(np.int8).reshape(len(digests), -1) - 1)
-
-    return signs(digest)
-
-
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Arrow lists of equal length as the rows of a matrix."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    numbers = vectors.flatten().to_numpy(zero_copy_only=False)
-    return numbers.reshape(len(vectors), -1 if len(vectors) else 0)
+    """Arrow lists of equal length as the rows of a matrix. Binary values give +1 or -1 per bit."""
+    if not len(vectors):
+        return np.zeros((0, 0))
+    if isinstance(vectors[0], pa.BinaryScalar):
+        bits = np.unpackbits(np.frombuffer(b"".join(vectors.to_pylist()), np.uint8))
+        numbers = 2 * bits.view(np.int8) - 1
+    else:
+        numbers = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
+    return numbers.reshape(len(vectors), -1)
 
 
 def to_lists(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.ListArray:

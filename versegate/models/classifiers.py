@@ -14,10 +14,17 @@ from pyspark.sql import functions as F
 
 from versegate.functions.hashing import SEED
 from versegate.functions.labels import CLEAN, EXPLICIT, LABELS, as_prediction
-from versegate.sources.workspace import cut_lineage
 
 log = logging.getLogger(__name__)
 
+# Every task sends a whole gradient in every iteration. MLlib sums them in two levels, so with this
+# many tasks no more than 128 gradients meet in one place.
+MAX_TASKS = 128**2
+# With more tasks per core than this, uneven tasks even out without a shuffle.
+MAX_EVENED_WAVES = 4
+# Rows times weights that make a perceptron's task longer than its own scheduling.
+MIN_WEIGHT_USES_PER_TASK = 30_000_000
+
 
 @dataclass(frozen=True)
 class Family:
@@ -67,7 +74,8 @@ def perceptron(layers: Sequence[int]) -> Family:
     """A multilayer perceptron with these layer sizes, input and output included."""
     settings = {"layers": list(layers), "maxIter": 100, "blockSize": 128, "seed": SEED}
     n_weights = sum(inputs * outputs for inputs, outputs in zip(layers, layers[1:]))
-    return Family(ml.MultilayerPerceptronClassifier, settings, 30_000_000 // n_weights + 1)
+    min_rows = math.ceil(MIN_WEIGHT_USES_PER_TASK / n_weights)
+    return Family(ml.MultilayerPerceptronClassifier, settings, min_rows)
 
 
 @dataclass(frozen=True)
@@ -95,13 +103,23 @@ class TrainingSet:
         """The share of explicit rows; 0 without rows."""
         return self.n_explicit / max(self.n_rows, 1)
 
+    @property
+    def has_both_classes(self) -> bool:
+        """Whether there are explicit rows and clean ones."""
+        return 0 < self.n_explicit < self.n_rows
+
     def in_tasks(self, min_rows_per_task: int) -> DataFrame:
-        """The rows in enough partitions to use the cores, and in no more than are worth a task."""
-        worthwhile = max(2, math.ceil(self.n_rows / min_rows_per_task))
-        needed = min(worthwhile, self.rows.sparkSession.sparkContext.defaultParallelism)
-        if self.n_partitions < needed:
-            return self.rows.repartition(needed)
-        return self.rows.coalesce(worthwhile)
+        """The rows in enough partitions to use the cores, and in no more than are worth a task.
+
+        Every iteration waits for its slowest task. Where each core gets only a few, one shuffle
+        into full waves of equal tasks therefore pays off many times.
+        """
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        worthwhile = min(max(2, math.ceil(self.n_rows / min_rows_per_task)), MAX_TASKS)
+        waves = math.ceil(self.n_partitions / cores)
+        if waves > MAX_EVENED_WAVES:
+            return self.rows.coalesce(worthwhile)
+        return self.rows.repartition(min(worthwhile, waves * cores))
 
 
 def fit_classifier(family: Family, training: TrainingSet) -> PipelineModel:
@@ -110,19 +128,19 @@ def fit_classifier(family: Family, training: TrainingSet) -> PipelineModel:
     MLlib refuses data that there is nothing to learn from: no rows, one class, or no feature that
     varies. The result is then a ``constant_model``.
     """
-    if training.n_explicit in (0, training.n_rows):
-        return constant_model(family, training)
-    rows = training.in_tasks(family.min_rows_per_task)
-    estimator = family.estimator(**family.settings)
-    if not family.skip_constant_features:
-        return PipelineModel([estimator.fit(rows)])
-
-    selector = VarianceThresholdSelector(outputCol="varying").fit(rows)
-    if not selector.selectedFeatures:
+    if not training.has_both_classes:
         return constant_model(family, training)
-    # Without this, the plan and a description of each feature would travel with every task.
-    varying = selector.transform(rows).select("varying", "label").withMetadata("varying", {})
-    return PipelineModel([selector, estimator.setFeaturesCol("varying").fit(cut_lineage(varying))])
+    estimator, stages = family.estimator(**family.settings), []
+    if family.skip_constant_features:
+        selector = VarianceThresholdSelector(outputCol="varying").fit(training.rows)
+        if not selector.selectedFeatures:
+            return constant_model(family, training)
+        # The selector's description of each feature would travel with every task.
+        varying = selector.transform(training.rows).drop("features").withMetadata("varying", {})
+        training = replace(training, rows=varying)
+        estimator.setFeaturesCol("varying")
+        stages.append(selector)
+    return PipelineModel([*stages, estimator.fit(training.in_tasks(family.min_rows_per_task))])
 
 
 def with_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -145,12 +163,7 @@ def naive_bayes_log_odds(train: DataFrame, rows: DataFrame, n_features: int) ->
     Its probabilities are all but 0 or 1 on long texts; the log odds still tell such songs apart.
     An empty song of negligible weight stands in each class, so an absent class is smoothed too.
     """
-    placeholders = train.sparkSession.range(len(LABELS), numPartitions=1).select(
-        array_to_vector(F.array_repeat(F.lit(0.0), n_features)).alias("features"),
-        F.col("id").alias("label"),
-        F.lit(1e-100).alias("weight"),
-    )
-    songs = train.select("features", "label", F.lit(1.0).alias("weight")).unionByName(placeholders)
+    songs = with_fillers(train, n_features, value=0.0, weight=1e-100)
     model = ml.NaiveBayes(weightCol="weight", **FAMILIES["naive_bayes"].settings).fit(songs)
     scored = model.transform(rows).withColumn("log_joint", vector_to_array(F.col("rawPrediction")))
     log_odds = F.col("log_joint")[EXPLICIT] - F.col("log_joint")[CLEAN]
@@ -161,6 +174,16 @@ def naive_bayes_log_odds(train: DataFrame, rows: DataFrame, n_features: int) ->
     )
 
 
+def with_fillers(train: DataFrame, n_features: int, value: float, weight: float) -> DataFrame:
+    """Training rows of ``weight`` 1, and one lighter row per class with this value throughout."""
+    fillers = train.sparkSession.range(len(LABELS), numPartitions=1).select(
+        array_to_vector(F.array_repeat(F.lit(value), n_features)).alias("features"),
+        F.col("id").alias("label"),
+        F.lit(weight).alias("weight"),
+    )
+    return train.select("features", "label", F.lit(1.0).alias("weight")).unionByName(fillers)
+
+
 def constant_model(family: Family, training: TrainingSet) -> PipelineModel:
     """A model that scores every song by the share of explicit training songs."""
     share = training.explicit_share

@@ -10,10 +10,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versegate.functions.vectors import EMBEDDING_DIMENSION, signs_of, unit_rows
+from versegate.functions.vectors import EMBEDDING_DIMENSION, MatrixFunction, unit_rows
 from versegate.operators.embeddings import as_features, flatten_encodings
-from versegate.operators.pooling import TokenVectors, common_direction
-from versegate.operators.terms import inverse_document_frequencies, token_occurrences, with_terms
+from versegate.operators.pooling import TOKEN_COUNTS, Pooling, TokenVectors, common_direction
+from versegate.operators.terms import inverse_document_frequencies, token_occurrences
 from versegate.sources.tables import read_table, spread, store
 from versegate.sources.workspace import cut_lineage
 
@@ -87,14 +87,12 @@ class PooledEncoder(DenseEncoder):
         return self.vectors.dimension
 
     def embed(self, songs: DataFrame) -> DataFrame:
-        return self.embed_with_counts(songs).drop("n_tokens", "n_known", "n_distinct")
+        return self.embed_with_counts(songs).drop(*TOKEN_COUNTS)
 
     def embed_with_counts(self, songs: DataFrame, number_type: str = "float") -> DataFrame:
         """As ``embed``, with the token counts of ``TokenVectors.pool``."""
         finish = partial(_finish, self.without_direction, self.unit_length)
-        tokenized = with_terms(songs, self.stop_words, "tokens")
-        pooled = self.vectors.pool(tokenized, finish, self.unknown_as_zero, number_type)
-        return pooled.withColumnRenamed("pooled", "embedding")
+        return self._pool(songs, finish, number_type).withColumnRenamed("pooled", "embedding")
 
     def split_off_direction(self, songs: DataFrame) -> DataFrame:
         """The songs with known tokens, each with the length ``removed`` from its ``embedding``."""
@@ -103,7 +101,7 @@ class PooledEncoder(DenseEncoder):
         def both_parts(means: np.ndarray) -> np.ndarray:
             return np.column_stack([np.abs(means @ direction), _finish(direction, False, means)])
 
-        pooled = self.vectors.pool(with_terms(songs, self.stop_words, "tokens"), both_parts)
+        pooled = self._pool(songs, both_parts, "double")
         return pooled.where(F.col("n_known") > 0).select(
             *songs.drop("text").columns,
             F.col("pooled")[0].alias("removed"),
@@ -118,6 +116,15 @@ class PooledEncoder(DenseEncoder):
     def load(cls, spark: SparkSession, folder: str, **settings) -> Self:
         return cls(TokenVectors(read_table(spark, folder), **settings.pop("vectors")), **settings)
 
+    def _pool(self, songs: DataFrame, finish: MatrixFunction, number_type: str) -> DataFrame:
+        how = Pooling(
+            stop_words=self.stop_words,
+            unknown_as_zero=self.unknown_as_zero,
+            finish=finish,
+            number_type=number_type,
+        )
+        return self.vectors.pool(songs, how)
+
 
 def rarity_weighted_encoder(train: DataFrame, vectors: TokenVectors) -> PooledEncoder:
     """Pooling in which a token with the share p of the training tokens weighs a / (a + p)."""
@@ -146,7 +153,7 @@ def projection_encoder(train: DataFrame, stop_words: Sequence[str]) -> PooledEnc
     """
     weighted = inverse_document_frequencies(train, stop_words).where(F.col("idf") > 0)
     terms = weighted.select(F.col("term").alias("token"), F.col("idf").alias("weight"))
-    table = cut_lineage(terms).withColumn("vector", signs_of(F.unhex(F.sha2("token", 512))))
+    table = cut_lineage(terms).withColumn("vector", F.unhex(F.sha2("token", 512)))
     return PooledEncoder(TokenVectors(table), unknown_as_zero=True, unit_length=True)
 
 

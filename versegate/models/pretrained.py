@@ -102,7 +102,9 @@ class _Network:
         self._tokenizer.no_truncation()
         self._max_tokens = max_tokens
 
-    def run(self, texts: np.ndarray, pair: str | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+    def run(
+        self, texts: np.ndarray, pair: str | None = None
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
         """Per text: the model's output for each of its windows, and the windows' lengths."""
         per_text = [self._windows(text, pair) for text in texts]
         windows = [window for own in per_text for window in own]

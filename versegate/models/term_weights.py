@@ -9,6 +9,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +18,11 @@ from versegate.models.classifiers import (
     FAMILIES,
     TrainingSet,
     constant_model,
-    fit_classifier,
+    with_fillers,
     with_scores,
 )
 from versegate.operators.layout import cached
-from versegate.operators.pooling import TokenVectors
+from versegate.operators.pooling import Pooling, TokenVectors
 from versegate.operators.terms import MIN_DOCUMENT_FREQUENCY, with_terms
 from versegate.sources.tables import summary_table
 from versegate.sources.workspace import cut_lineage
@@ -34,8 +35,9 @@ MAX_SLOPE = 1e-5
 MAX_COMMON_TERMS = 1_000_000
 
 _TO_CONVERGENCE = FAMILIES["logistic_regression"].with_settings(
-    regParam=PENALTY, standardization=False, maxIter=2000, tol=1e-8
+    regParam=PENALTY, standardization=False, maxIter=2000, tol=1e-8, weightCol="weight"
 )
+_FILLER_VALUE = 1e9
 # Keeps the intercept finite where all songs are of one class.
 _MIN_CLASS_SHARE = 1e-6
 
@@ -66,7 +68,7 @@ def term_weights(
             vocabSize=max_common_terms,
         ).fit(songs)
         names = presence.vocabulary
-        fit = _fit(presence.transform(songs), has_features=bool(names))
+        fit = _fit(presence.transform(songs), len(names))
 
         common = summary_table(spark, [{"term": name} for name in names], "term string")
         rare = terms.join(common, "term", "left_anti").withColumn("weight", F.lit(0.0))
@@ -80,15 +82,30 @@ def term_weights(
     return weights.unionByName(rare).unionByName(intercept)
 
 
-def _fit(songs: DataFrame, has_features: bool = True) -> _Fit:
-    training = TrainingSet.of(songs)
-    model = (fit_classifier if has_features else constant_model)(_TO_CONVERGENCE, training)
-    fitted, scored = model.stages[-1], with_scores(model, songs)
-    if hasattr(fitted, "coefficients"):
-        return _Fit(fitted.coefficients.toArray().tolist(), fitted.intercept, training.n_rows, scored)
-    share = min(max(training.explicit_share, _MIN_CLASS_SHARE), 1 - _MIN_CLASS_SHARE)
-    n_features = songs.schema["features"].metadata["ml_attr"]["num_attrs"] if has_features else 0
-    return _Fit([0.0] * n_features, math.log(share / (1 - share)), training.n_rows, scored)
+def _fit(songs: DataFrame, n_features: int) -> _Fit:
+    family, training = _TO_CONVERGENCE, TrainingSet.of(songs)
+    if n_features and training.has_both_classes:
+        fitted = family.estimator(**family.settings).fit(_well_scaled(training, n_features))
+        weights, intercept = fitted.coefficients.toArray().tolist(), fitted.intercept
+        model = PipelineModel([fitted])
+    else:
+        share = min(max(training.explicit_share, _MIN_CLASS_SHARE), 1 - _MIN_CLASS_SHARE)
+        weights, intercept = [0.0] * n_features, math.log(share / (1 - share))
+        model = constant_model(family, training)
+    return _Fit(weights, intercept, training.n_rows, with_scores(model, songs))
+
+
+def _well_scaled(training: TrainingSet, n_features: int) -> DataFrame:
+    """The training rows, such that MLlib needs no more iterations as the corpus grows.
+
+    Its optimiser divides each feature by its standard deviation. That magnifies the penalty on a
+    rare term, and the more so the larger the corpus. Filler rows raise every variance by four
+    times the penalty, which makes the objective equally curved along all weights. They are so
+    light that they change no slope by as much as 1e-10.
+    """
+    weight = 2 * PENALTY * training.n_rows / _FILLER_VALUE**2
+    rows = training.in_tasks(_TO_CONVERGENCE.min_rows_per_task)
+    return with_fillers(rows, n_features, _FILLER_VALUE, weight)
 
 
 def _converge_with(
@@ -106,7 +123,7 @@ def _converge_with(
         stepped = F.col("weight") - F.col("slope") / F.col("curvature")
         length = math.sqrt(sloped.agg(F.sum(stepped * stepped)).first()[0])
         unit = sloped.select("term", "df", (stepped / length).alias("weight"))
-        fit = _fit(_with_summed_feature(songs, presence, unit))
+        fit = _fit(_with_summed_feature(songs, presence, unit), presence.getVocabSize() + 1)
         rare = unit.withColumn("weight", F.col("weight") * fit.weights[-1])
 
 
@@ -115,7 +132,9 @@ def _with_slopes(rare: DataFrame, fit: _Fit) -> DataFrame:
 
     The bound holds even when all weights move at once (Collins, Schapire and Singer, 2002).
     """
-    uses = fit.scored.selectExpr("explode(terms) AS term", "score - label AS error", "size(terms) n")
+    uses = fit.scored.selectExpr(
+        "explode(terms) AS term", "score - label AS error", "size(terms) AS n"
+    )
     sums = uses.groupBy("term").agg(F.sum("error").alias("error"), F.sum("n").alias("n"))
     return rare.join(sums, "term").select(
         *rare.columns,
@@ -128,7 +147,8 @@ def _with_summed_feature(
     songs: DataFrame, presence: CountVectorizerModel, weights: DataFrame
 ) -> DataFrame:
     table = TokenVectors(weights.selectExpr("term AS token", "array(weight) AS vector"), 1)
-    pooled = table.pool(songs.withColumn("tokens", F.col("terms")), unknown_as_zero=True)
+    texts = songs.withColumn("text", F.array_join("terms", " "))
+    pooled = table.pool(texts, Pooling(unknown_as_zero=True))
     summed = pooled.selectExpr("terms", "label", "pooled[0] * n_tokens AS summed")
     parts = presence.transform(summed).withColumnRenamed("features", "present")
     return VectorAssembler(inputCols=["present", "summed"], outputCol="features").transform(parts)

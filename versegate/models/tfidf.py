@@ -30,7 +30,7 @@ class HashedTfidf(Encoder):
 
     @classmethod
     def fit(cls, counts: DataFrame, stop_words: Sequence[str]) -> Self:
-        """Fit on ``bucket_counts``. Without songs every weight is 0, as it is for one empty song."""
+        """Fit on ``bucket_counts``. Without songs every weight is 0, as for one empty song."""
         if counts.isEmpty():
             counts = bucket_counts(counts.sparkSession.sql("SELECT '' AS text"), stop_words)
         idf = IDF(inputCol="counts", outputCol="features", minDocFreq=MIN_DOCUMENT_FREQUENCY)

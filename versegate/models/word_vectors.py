@@ -14,7 +14,7 @@ from versegate.functions.text import is_one_of
 from versegate.models.encoders import PooledEncoder
 from versegate.operators.layout import look_up
 from versegate.operators.ordering import with_running_totals
-from versegate.operators.pooling import TokenVectors, mean_vector
+from versegate.operators.pooling import Pooling, TokenVectors, mean_vector
 from versegate.operators.terms import MIN_OCCURRENCES, token_occurrences, with_terms
 from versegate.sources.workspace import cut_lineage
 
@@ -22,8 +22,10 @@ log = logging.getLogger(__name__)
 
 WORD_DIMENSION = 128
 SKIP_GRAM = {"vectorSize": WORD_DIMENSION, "windowSize": 5, "maxIter": 1, "seed": SEED}
+# Each partition learns on its own and the results are averaged, so each needs enough running terms.
 MIN_PARTITIONS = 4
-TERMS_PER_PARTITION = 50_000_000
+MIN_TERMS_PER_PARTITION = 500_000
+MAX_TERMS_PER_PARTITION = 50_000_000
 # Every skip-gram task holds all vectors twice: about 250 MB for this many words.
 MAX_SKIP_GRAM_WORDS = 250_000
 
@@ -41,7 +43,7 @@ def learn_word_vectors(
     """
     occurrences = token_occurrences(train).where(~is_one_of("token", stop_words))
     vocabulary = cut_lineage(occurrences.where(F.col("n") >= min_occurrences))
-    songs = with_terms(train.select("text"), stop_words, "tokens")
+    songs = with_terms(train.select("text"), stop_words)
     if vocabulary.count() <= max_skip_gram_words:
         return _skip_gram(songs, vocabulary)
 
@@ -62,13 +64,18 @@ def _skip_gram(songs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     if not n_terms:
         log.warning("No term is frequent enough to learn a vector for it")
         return vocabulary.withColumn("vector", F.lit(None).cast("array<float>"))
-    partitions = max(MIN_PARTITIONS, math.ceil(n_terms / TERMS_PER_PARTITION))
-    word2vec = Word2Vec(inputCol="tokens", minCount=min_count, numPartitions=partitions, **SKIP_GRAM)
+    partitions = _partitions(n_terms, songs.sparkSession.sparkContext.defaultParallelism)
+    word2vec = Word2Vec(inputCol="terms", minCount=min_count, numPartitions=partitions, **SKIP_GRAM)
     vectors = word2vec.fit(songs).getVectors().withColumnRenamed("word", "token")
     as_floats = vector_to_array(F.col("vector"), "float32")
     return cut_lineage(vocabulary.join(vectors, "token").withColumn("vector", as_floats))
 
 
+def _partitions(n_terms: int, cores: int) -> int:
+    busy_cores = min(cores, n_terms // MIN_TERMS_PER_PARTITION)
+    return max(MIN_PARTITIONS, busy_cores, math.ceil(n_terms / MAX_TERMS_PER_PARTITION))
+
+
 def _highest_count_beyond(vocabulary: DataFrame, n_words: int) -> int:
     """The count of the most frequent term after the first ``n_words``."""
     levels = vocabulary.groupBy("n").count()
@@ -79,8 +86,8 @@ def _highest_count_beyond(vocabulary: DataFrame, n_words: int) -> int:
 def _place_by_context(songs: DataFrame, rare: DataFrame, learned: DataFrame) -> DataFrame:
     """Give each rare term the mean vector of its songs (after Khodak et al., ACL 2018)."""
     vectors = TokenVectors(learned.select("token", "vector"), WORD_DIMENSION)
-    held = songs.withColumn("held", F.array_distinct("tokens"))
-    contexts = vectors.pool(held, unknown_as_zero=True, number_type="float")
+    held = songs.selectExpr("array_join(terms, ' ') AS text", "array_distinct(terms) AS held")
+    contexts = vectors.pool(held, Pooling(unknown_as_zero=True, number_type="float"))
     uses = look_up(contexts.select(F.explode("held").alias("token"), "pooled"), rare, "token")
     rare_uses = uses.where(F.col("n").isNotNull())
     return rare_uses.groupBy("token", "n").agg(mean_vector("pooled", "float").alias("vector"))

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from versegate.functions.hashing import text_digest
 from versegate.functions.labels import CLEAN, EXPLICIT, normalize_label
-from versegate.functions.text import MIN_WORDS, clean_text, has_min_words
+from versegate.functions.text import (
+    MIN_WORDS,
+    has_min_words,
+    plain_words,
+    without_section_tags,
+    without_web_addresses,
+)
 from versegate.operators.layout import with_computed
 from versegate.sources.tables import select_any_case
 
@@ -28,10 +34,24 @@ def as_songs(prepared: DataFrame) -> DataFrame:
     return songs.selectExpr("bigint(song_id) AS song_id", "text", "int(label) AS label")
 
 
+def with_clean_text(rows: DataFrame) -> DataFrame:
+    """Turn ``text`` into lower-case words without tags, web addresses and symbols.
+
+    Null gives the empty string. Each step is a column of its own, and so runs once per row.
+    """
+    text = F.col("text")
+    stripped = (
+        rows.withColumn("text", F.lower(F.coalesce(text, F.lit(""))))
+        .withColumn("text", without_section_tags(text))
+        .withColumn("text", without_web_addresses(text))
+    )
+    return with_computed(stripped, "text", plain_words(text))
+
+
 def clean_songs(raw: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``song_id``, cleaned ``text`` and ``label`` (null if unusable) of the long enough songs."""
     songs = raw.select("song_id", "text", normalize_label(F.col("explicit")).alias("label"))
-    cleaned = with_computed(songs.where(F.col("text").isNotNull()), "text", clean_text("text"))
+    cleaned = with_clean_text(songs.where(F.col("text").isNotNull()))
     return cleaned.where(has_min_words(F.col("text"), min_words))
 
 
@@ -101,17 +121,16 @@ def texts_by_artist(raw: DataFrame) -> DataFrame:
 
 def _judged(raw: DataFrame) -> DataFrame:
     """Every raw row with its ``label`` and either its ``rejection`` or its text's ``digest``."""
-    labelled = raw.withColumn("label", normalize_label(F.col("explicit")))
-    has_label = F.col("label").isNotNull()
-    rows = with_computed(labelled, "cleaned", F.when(has_label, clean_text("text")))
-    failures = (
-        F.col("text").isNull() | F.col("explicit").isNull(),
-        ~has_label,
-        ~has_min_words(F.col("cleaned")),
+    labelled = raw.withColumns(
+        {
+            "label": normalize_label(F.col("explicit")),
+            "has_null": F.col("text").isNull() | F.col("explicit").isNull(),
+        }
     )
+    failures = (F.col("has_null"), F.col("label").isNull(), ~has_min_words(F.col("text")))
     rejection = F.coalesce(*(F.when(fails, name) for fails, name in zip(failures, REJECTIONS)))
-    digest = F.when(F.col("rejection").isNull(), text_digest("cleaned"))
-    return rows.withColumn("rejection", rejection).withColumn("digest", digest)
+    digest = F.when(F.col("rejection").isNull(), text_digest("text"))
+    return with_clean_text(labelled).withColumn("rejection", rejection).withColumn("digest", digest)
 
 
 def _sum_if(condition: Column, amount: Column) -> Column:

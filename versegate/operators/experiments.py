@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from versegate.functions.json_values import as_array, as_number, as_object, as_string, parse_document
+from versegate.functions.json_values import (
+    as_array,
+    as_number,
+    as_object,
+    as_string,
+    parse_document,
+)
 from versegate.functions.metrics import QUALITY_MEASURES
 from versegate.operators.layout import with_computed
 from versegate.operators.ordering import with_running_totals
@@ -13,7 +19,14 @@ from versegate.sources.workspace import cut_lineage
 
 NUMBER_FIELDS = (*QUALITY_MEASURES, "train_time_s", "eval_time_s", "total_time_s")
 COMPARED_FIELDS = ("accuracy", "f1_weighted", "f1_macro", "auc_roc")
-LEADERBOARD_FIELDS = ("f1_weighted", "f1_macro", "f1_explicit", "accuracy", "auc_roc", "train_time_s")
+LEADERBOARD_FIELDS = (
+    "f1_weighted",
+    "f1_macro",
+    "f1_explicit",
+    "accuracy",
+    "auc_roc",
+    "train_time_s",
+)
 # The largest JSON value that Spark can hold.
 MAX_DOCUMENT_BYTES = 128 * 1024 * 1024
 
@@ -48,8 +61,8 @@ def parse_folders(
 
 def best_per_folder(folders: DataFrame) -> DataFrame:
     """Each readable folder's record with the highest weighted F1; missing measures show as 0."""
-    best = _best_records(folders, "folder")
-    return best.select("folder", "n_records", "model", *COMPARED_FIELDS).fillna(0.0, COMPARED_FIELDS)
+    best = _best_records(folders, "folder").fillna(0.0, COMPARED_FIELDS)
+    return best.select("folder", "n_records", "model", *COMPARED_FIELDS)
 
 
 def leaderboard(folders: DataFrame) -> DataFrame:
@@ -76,7 +89,7 @@ def _best_records(folders: DataFrame, key: str) -> DataFrame:
 
 def _documents(files: DataFrame, max_bytes: int) -> DataFrame:
     is_part = F.col("file_name").startswith("part-")
-    parts = files.withColumn("content", F.when(is_part & (F.col("content") != ""), F.col("content")))
+    parts = files.withColumn("content", F.when(is_part, F.nullif("content", F.lit(""))))
     sizes = parts.groupBy("folder").agg(F.sum(F.octet_length("content")).alias("oversize"))
     gathered = F.when(
         F.col("content").isNotNull() & F.col("oversize").isNull(), F.struct("file_name", "content")

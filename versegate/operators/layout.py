@@ -1,6 +1,6 @@
 """Helpers that shape a plan without changing its result."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from versegate.sources.workspace import cut_lineage
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_HOT_KEYS = 100_000
+MERGE_GROUPS = 256
 _BYTES_PER_VALUE = 16
 
 
@@ -32,6 +33,14 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def merge_group() -> Column:
+    """One of ``MERGE_GROUPS`` numbers, the same for all rows of a task.
+
+    Merging the tasks' partial results per group first keeps any one task from receiving them all.
+    """
+    return F.spark_partition_id() % MERGE_GROUPS
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,
@@ -58,6 +67,7 @@ def look_up(
     return hot_rows.unionByName(other_rows)
 
 
-def rows_per_partition(rows: DataFrame) -> DataFrame:
+def rows_per_partition(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n_rows`` for each non-empty ``partition``: shows a table's parallelism and its skew."""
-    return rows.groupBy(F.spark_partition_id().alias("partition")).agg(F.count("*").alias("n_rows"))
+    partition = F.spark_partition_id().alias("partition")
+    return rows.groupBy(*by, partition).agg(F.count("*").alias("n_rows"))

@@ -5,15 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from versegate.operators.layout import merge_group
 from versegate.sources.workspace import cut_lineage
 
 SLICE = "_slice"
-SHORTLISTS = 256
+ROWS_PER_SLICE = 100_000
 
 
 def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Cut the sorted rows into slices of even size, numbered in order in the column ``SLICE``."""
-    return rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
+    """Sort rows and cut them into slices of bounded size, numbered in order in ``SLICE``.
+
+    The keys only break ties. Each group is thus spread over all slices, however large it is, and
+    the sort compares numbers instead of group names.
+    """
+    slice_number = F.expr(f"monotonically_increasing_id() div {ROWS_PER_SLICE}")
+    return rows.orderBy(*order, *keys).withColumn(SLICE, slice_number)
 
 
 def sum_before(amount: Column | str, window: WindowSpec) -> Column:
@@ -27,11 +33,11 @@ def with_running_totals(
 ) -> DataFrame:
     """For each named amount, add its sum up to each row and, as ``<name>_total``, its group's sum.
 
-    ``order`` must have no ties within a group. Each slice is summed by a task of its own; only
-    the slices' totals meet in one place.
+    ``order`` must have no ties within a group. Slices are summed in parallel; only their totals
+    meet in one place.
     """
     sliced = cut_lineage(in_slices(rows, keys, order).withColumns(amounts))
-    place = [*keys, SLICE]
+    place = [SLICE, *keys]
     group = Window.partitionBy(*keys)
     per_slice = sliced.groupBy(place).agg(*(F.sum(name).alias(name) for name in amounts))
     offsets = per_slice.select(
@@ -51,12 +57,12 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n:
     """The first ``n`` rows of each group, with their ``position`` from 1.
 
     Groups are first thinned to shortlists in parallel, so the final ranking of a group sees at
-    most ``SHORTLISTS * n`` rows, however many tasks read the input.
+    most ``MERGE_GROUPS * n`` rows, however many tasks read the input.
     """
 
     def leading(candidates: DataFrame, *partition: str) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
         return candidates.withColumn("position", position).where(F.col("position") <= n)
 
-    salted = rows.withColumn("_shortlist", F.spark_partition_id() % SHORTLISTS)
+    salted = rows.withColumn("_shortlist", merge_group())
     return leading(leading(salted, *keys, "_shortlist").drop("_shortlist"), *keys)

@@ -6,7 +6,7 @@ matrix. A larger table stays distributed: songs are cut into blocks, and a join
 just the vectors that it uses, each of them once.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -20,52 +20,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from versegate.functions.text import tokens
 from versegate.functions.vectors import EMBEDDING_DIMENSION, MatrixFunction, to_lists, to_matrix
 from versegate.sources.workspace import cut_lineage
 
 MAX_BROADCAST_BYTES = 160 * 1024 * 1024
 SONGS_PER_BLOCK = 5_000
+# A song's tokens, those among them that have a vector, and the distinct ones among these.
+TOKEN_COUNTS = ("n_tokens", "n_known", "n_distinct")
 
-_NUMPY_TYPES = {"float": np.float32, "double": np.float64}
-_NUMBER_BYTES = {"array<tinyint>": 1, "array<float>": 4, "array<double>": 8}
+_NUMPY_TYPES = {"float": "float32", "double": "float64"}
+_NUMBER_BYTES = {"binary": 1 / 8, "array<float>": 4, "array<double>": 8}
 _ROW_OVERHEAD_BYTES = 16
 
 
+@dataclass(frozen=True)
+class Pooling:
+    """Which tokens of a text take part in its mean, and what becomes of the mean."""
+
+    stop_words: Sequence[str] = ()
+    # For models that were trained on inputs of a fixed maximum length. None reads whole texts.
+    max_tokens: int | None = None
+    # Whether tokens without a vector count as zero vectors. If not, they are skipped, and a song
+    # that has no others gets null.
+    unknown_as_zero: bool = False
+    # Maps a matrix of means to the matrix that is returned in their place.
+    finish: MatrixFunction | None = None
+    number_type: str = "double"
+
+
 @dataclass(frozen=True)
 class TokenVectors:
-    """A table of distinct ``token`` values with a ``vector`` and, optionally, a ``weight``."""
+    """A table of distinct ``token`` values with a ``vector`` and, optionally, a ``weight``.
+
+    A vector is an array of numbers, or a binary value whose bits stand for +1 and -1.
+    """
 
     table: DataFrame
     dimension: int = EMBEDDING_DIMENSION
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES
     songs_per_block: int = SONGS_PER_BLOCK
 
-    def pool(
-        self,
-        songs: DataFrame,
-        finish: MatrixFunction | None = None,
-        unknown_as_zero: bool = False,
-        number_type: str = "double",
-    ) -> DataFrame:
-        """Replace the ``tokens`` of each song by three counts and their mean vector.
+    def pool(self, songs: DataFrame, how: Pooling = Pooling()) -> DataFrame:
+        """Replace ``text`` by the ``TOKEN_COUNTS`` and ``pooled``, the mean of weight times vector.
 
-        Of its ``n_tokens`` tokens, ``n_known`` have a vector, and ``n_distinct`` of these differ.
-        ``pooled`` is their mean of weight times vector, or null if there are none. With
-        ``unknown_as_zero`` the other tokens take part as zero vectors, and it is never null.
-        ``finish`` maps a matrix of such means to the matrix that is returned in their place.
+        Texts go to the tasks unsplit, which is far cheaper than handing over token by token.
         """
-        added = f"n_tokens int, n_known int, n_distinct int, pooled array<{number_type}>"
-        schema = StructType([*songs.drop("tokens").schema, *StructType.fromDDL(added)])
-        pool = partial(_pool, self.dimension, finish, unknown_as_zero, _NUMPY_TYPES[number_type])
-        shared = self._shared
+        added = [*(f"{name} int" for name in TOKEN_COUNTS), f"pooled array<{how.number_type}>"]
+        schema = StructType([*songs.drop("text").schema, *StructType.fromDDL(", ".join(added))])
+        lowered = songs.withColumn("text", F.lower("text"))
+        pool, shared = partial(_pool, how, self.dimension), self._shared
         if shared is None:
-            return self._pool_in_blocks(songs, pool, schema)
+            return self._pool_in_blocks(lowered, pool, schema)
 
         def pool_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield from pool(pa.table(batch), shared.value).to_batches()
 
-        return songs.mapInArrow(pool_batches, schema)
+        return lowered.mapInArrow(pool_batches, schema)
 
     @cached_property
     def _shared(self) -> Broadcast | None:
@@ -74,7 +86,7 @@ class TokenVectors:
         row_bytes = F.octet_length("token") + (number_bytes * self.dimension + _ROW_OVERHEAD_BYTES)
         if (self.table.agg(F.sum(row_bytes)).first()[0] or 0) > self.max_broadcast_bytes:
             return None
-        return self.table.sparkSession.sparkContext.broadcast(_in_order(self.table.toArrow()))
+        return self.table.sparkSession.sparkContext.broadcast(self.table.toArrow())
 
     def _pool_in_blocks(
         self, songs: DataFrame, pool: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
@@ -82,11 +94,12 @@ class TokenVectors:
         """Blocks go by position, not by value, so no number of copies can overfill one."""
         block = F.expr(f"monotonically_increasing_id() div {self.songs_per_block}")
         blocks = cut_lineage(songs.withColumn("_block", block))
-        used = blocks.select(F.col("_block").alias("_user"), F.explode("tokens").alias("token"))
-        vectors = used.distinct().join(self.table.hint("merge"), "token")
+        token = F.explode(tokens("text")).alias("token")
+        used = blocks.select(F.col("_block").alias("_user"), token).distinct()
+        vectors = used.join(self.table.hint("merge"), "token")
 
         def pool_block(block_songs: pa.Table, block_vectors: pa.Table) -> pa.Table:
-            return pool(block_songs.drop_columns("_block"), _in_order(block_vectors))
+            return pool(block_songs.drop_columns("_block"), block_vectors)
 
         pairs = blocks.groupBy("_block").cogroup(vectors.groupBy("_user"))
         return pairs.applyInArrow(pool_block, schema)
@@ -95,7 +108,7 @@ class TokenVectors:
 def mean_vector(column: str, number_type: str = "double") -> Column:
     """An aggregate: the element-wise mean of a column of non-null arrays."""
     mean = Summarizer.mean(array_to_vector(F.col(column)))
-    return vector_to_array(mean, _NUMPY_TYPES[number_type].__name__)
+    return vector_to_array(mean, _NUMPY_TYPES[number_type])
 
 
 def common_direction(rows: DataFrame, column: str) -> np.ndarray | None:
@@ -120,40 +133,49 @@ def common_direction(rows: DataFrame, column: str) -> np.ndarray | None:
     return np.linalg.eigh(to_matrix(gram["numbers"])).eigenvectors[:, -1]
 
 
-def _in_order(vectors: pa.Table) -> pa.Table:
-    """Tokens are summed in this order, so the same tokens always give the very same numbers."""
-    return vectors.sort_by("token").combine_chunks()
-
-
-def _pool(
-    dimension: int,
-    finish: MatrixFunction | None,
-    unknown_as_zero: bool,
-    number_type: type,
-    songs: pa.Table,
-    vectors: pa.Table,
-) -> pa.Table:
+def _pool(how: Pooling, dimension: int, songs: pa.Table, vectors: pa.Table) -> pa.Table:
     """Pool one batch of songs with the vectors at hand."""
-    song_tokens = songs["tokens"].combine_chunks()
-    n_tokens = song_tokens.value_lengths().fill_null(0).to_numpy()
-    found = pc.index_in(song_tokens.flatten(), vectors["token"]).fill_null(-1).to_numpy()
-    owner = np.repeat(np.arange(len(songs)), n_tokens)
-    pairs, repeats = np.unique((owner << 32 | found)[found >= 0], return_counts=True)
-    song, row = pairs >> 32, pairs & 0xFFFFFFFF
-    n_distinct = np.bincount(song, minlength=len(songs))
+    owner, running = _running_tokens(songs["text"].combine_chunks(), how)
+    # Vectors are summed in this order, so the same tokens always give the very same numbers.
+    used = vectors.filter(pc.is_in(vectors["token"], running.unique())).sort_by("token")
+    found = pc.index_in(running, used["token"]).fill_null(-1).to_numpy()
+    pairs, repeats = np.unique((owner * len(used) + found)[found >= 0], return_counts=True)
+    song, row = np.divmod(pairs, len(used))
+
+    n_tokens = np.bincount(owner, minlength=len(songs))
     n_known = np.bincount(song, repeats, minlength=len(songs))
+    n_distinct = np.bincount(song, minlength=len(songs))
+    weights = used["weight"].to_numpy()[row] if "weight" in used.column_names else 1.0
+    sums = _sum_runs(to_matrix(used["vector"]), row, repeats * weights, n_distinct, dimension)
+
+    present = (n_known > 0) | how.unknown_as_zero
+    divisors = np.maximum(n_tokens if how.unknown_as_zero else n_known, 1)
+    means = sums[present] / divisors[present, None]
+    pooled = (how.finish(means) if how.finish else means).astype(_NUMPY_TYPES[how.number_type])
 
-    weights = vectors["weight"].to_numpy()[row] if "weight" in vectors.column_names else 1.0
-    factors, matrix = repeats * weights, to_matrix(vectors["vector"])
-    sums, ends = np.zeros((len(songs), dimension)), np.cumsum(n_distinct)
-    for index in np.flatnonzero(n_distinct):
-        own = slice(ends[index] - n_distinct[index], ends[index])
-        sums[index] = factors[own] @ matrix[row[own]]
-
-    present = (n_known > 0) | unknown_as_zero
-    means = sums[present] / np.maximum(n_tokens if unknown_as_zero else n_known, 1)[present, None]
-    pooled = finish(means) if finish else means
-    result = songs.drop_columns("tokens")
-    for name, counts in {"n_tokens": n_tokens, "n_known": n_known, "n_distinct": n_distinct}.items():
+    result = songs.drop_columns("text")
+    for name, counts in zip(TOKEN_COUNTS, (n_tokens, n_known, n_distinct)):
         result = result.append_column(name, pa.array(counts.astype(np.int32)))
-    return result.append_column("pooled", to_lists(pooled.astype(number_type), present))
+    return result.append_column("pooled", to_lists(pooled, present))
+
+
+def _running_tokens(texts: pa.Array, how: Pooling) -> tuple[np.ndarray, pa.Array]:
+    """For each token that takes part: the number of its text in the batch, and the token."""
+    pieces = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
+    owner, running = pieces.value_parent_indices().to_numpy(), pieces.flatten()
+    skipped = pc.is_in(running, pa.array(["", *how.stop_words])).to_numpy(zero_copy_only=False)
+    if how.max_tokens is not None:
+        place = np.arange(len(running)) - pieces.offsets.to_numpy()[owner]
+        skipped |= place >= how.max_tokens
+    return owner[~skipped], running.filter(~skipped)
+
+
+def _sum_runs(
+    matrix: np.ndarray, rows: np.ndarray, factors: np.ndarray, lengths: np.ndarray, dimension: int
+) -> np.ndarray:
+    """Sums of factor times matrix row, over consecutive runs of these lengths."""
+    sums, ends = np.zeros((len(lengths), dimension)), np.cumsum(lengths)
+    for index in np.flatnonzero(lengths):
+        run = slice(ends[index] - lengths[index], ends[index])
+        sums[index] = factors[run] @ matrix[rows[run]]
+    return sums

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from versegate.functions.labels import CLEAN, EXPLICIT, normalize_label
 from versegate.functions.text import tokens
+from versegate.operators.layout import merge_group, rows_per_partition
 from versegate.operators.ordering import sum_before
 
 LENGTH_PERCENTS = (1, 25, 50, 75, 95, 99)
 HLL_PRECISION = 15
 FREQUENT_SHARE = 0.002
-SKETCH_MERGE_GROUPS = 256
 
 
 def null_profile(table: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def corpus_sizes(cleaned: DataFrame) -> DataFrame:
         "text_hash", F.posexplode(F.split("text", " ")).alias("position", "word")
     )
     opens_text = F.col("position") == 0
-    sketches = words.groupBy(_merge_group()).agg(
+    sketches = words.groupBy(merge_group()).agg(
         F.count_if(opens_text).alias("n_rows"),
         F.count("*").alias("n_words"),
         F.hll_sketch_agg(F.when(opens_text, F.col("text_hash")), HLL_PRECISION).alias("texts"),
@@ -118,7 +118,7 @@ def frequent_tokens(songs: DataFrame, share: float = FREQUENT_SHARE) -> DataFram
     """
     tracked, candidates = math.ceil(20 / share), math.ceil(2 / share)
     words = songs.select(F.explode(tokens("text")).alias("token"))
-    sketches = words.groupBy(_merge_group()).agg(
+    sketches = words.groupBy(merge_group()).agg(
         F.count("*").alias("n_tokens"),
         F.expr(f"approx_top_k_accumulate(token, {tracked})").alias("sketch"),
     )
@@ -131,6 +131,34 @@ def frequent_tokens(songs: DataFrame, share: float = FREQUENT_SHARE) -> DataFram
     return estimates.where(F.col("n_estimate") >= 0.75 * share * F.col("n_tokens")).drop("n_tokens")
 
 
-def _merge_group() -> Column:
-    """Sketches are merged in two levels, so that no task receives one from every scan task."""
-    return F.spark_partition_id() % SKETCH_MERGE_GROUPS
+def partition_balance(songs: DataFrame) -> DataFrame:
+    """Per ``split``: its non-empty partitions, and the ``skew`` of the largest against the mean."""
+    sizes = rows_per_partition(songs, ["split"]).groupBy("split")
+    return sizes.agg(
+        F.count("*").alias("n_partitions"),
+        F.sum("n_rows").alias("n_rows"),
+        F.max("n_rows").alias("n_largest"),
+        (F.max("n_rows") / F.avg("n_rows")).alias("skew"),
+    )
+
+
+def vector_coverage(songs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Per ``split`` and ``label``: the running and the distinct tokens, and those with a vector.
+
+    Tokens are counted before they are looked up, so a common word cannot skew the join.
+    """
+    running = songs.select("split", "label", F.explode(tokens("text")).alias("token"))
+    known = vectors.select("token", F.lit(True).alias("is_known"))
+    totals = (
+        running.groupBy("split", "label", "token")
+        .count()
+        .join(known, "token", "left")
+        .groupBy("split", "label")
+        .agg(
+            F.sum("count").alias("n_tokens"),
+            F.sum(F.when(F.col("is_known"), F.col("count")).otherwise(0)).alias("n_known"),
+            F.count("*").alias("n_distinct"),
+            F.count("is_known").alias("n_distinct_known"),
+        )
+    )
+    return totals.withColumn("coverage", F.col("n_known") / F.col("n_tokens"))

@@ -9,8 +9,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from versegate.functions.labels import CLEAN, EXPLICIT, is_label
+from versegate.functions.metrics import OUTCOMES, class_measures
 from versegate.functions.vectors import is_finite
-from versegate.operators.ordering import SLICE, in_slices, sum_before, with_running_totals
+from versegate.operators.layout import merge_group
+from versegate.operators.ordering import (
+    SLICE,
+    first_rows,
+    in_slices,
+    sum_before,
+    with_running_totals,
+)
 
 AUC_QUANTILES = 500
 AUC_SKETCH_ACCURACY = 2000
@@ -34,68 +42,45 @@ def area_under_curve(
     """Sum ``n_positive``, ``n_negative`` and other counts per distinct score, adding ``auc_roc``.
 
     Well-ranked pairs are counted inside each slice of the sorted scores. Pairs across slices
-    follow from the slices' totals alone. They are counted in doubles, as they can exceed 2^63.
+    follow from the slices' totals alone.
     """
-    positives, negatives = (F.col(name).cast("double") for name in _CLASS_COUNTS)
-    sums = [F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in (*carried, *_CLASS_COUNTS, "wins")]
-    lower_in_slice = sum_before(negatives, Window.partitionBy(*by, SLICE).orderBy("score"))
-    in_lower_slices = sum_before(negatives, Window.partitionBy(*by).orderBy(SLICE))
-    return (
-        in_slices(per_score, by, [F.col("score")])
-        .withColumn("wins", positives * (lower_in_slice + negatives / 2))
-        .groupBy(*by, SLICE)
-        .agg(*sums)
-        .withColumn("wins", F.col("wins") + positives * in_lower_slices)
-        .groupBy(*by)
-        .agg(*sums)
-        .withColumn("auc_roc", F.try_divide("wins", positives * negatives))
-        .drop("wins")
-    )
+    sliced = in_slices(per_score, by, [F.col("score")])
+    per_slice = _merge_rising(_with_tied_pairs(sliced), [SLICE, *by], "score", carried)
+    return _with_auc(_merge_rising(per_slice, by, SLICE, carried))
 
 
 def approximate_auc(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The AUC to within 0.003, shuffling one quantile sketch per class instead of the scores.
+    """The AUC to within 0.003, shuffling quantile sketches instead of the scores.
 
-    Evenly spaced quantiles stand for each class. Their distribution is nowhere further from the
-    true one than half a step plus the sketch's error, and the AUC is off by at most the sum of
-    both classes' distances, whatever the ties.
+    Each class is sketched in a bounded number of parts, and evenly spaced quantiles stand for a
+    part, each weighted by its size. Their distribution is nowhere further from the true one than
+    half a step plus the sketch's error. The AUC is off by at most the sum of both classes'
+    distances, whatever the ties.
     """
     midpoints = ", ".join(f"{(step + 0.5) / AUC_QUANTILES}D" for step in range(AUC_QUANTILES))
     quantiles = F.percentile_approx("score", F.expr(f"array({midpoints})"), AUC_SKETCH_ACCURACY)
     positive = F.col("label").eqNullSafe(EXPLICIT).alias("positive")
     per_score = (
-        predictions.select(*by, positive, rankable_score())
-        .groupBy(*by, "positive")
+        predictions.select(*by, positive, rankable_score(), merge_group().alias("part"))
+        .groupBy(*by, "positive", "part")
         .agg(F.count("score").alias("n"), quantiles.alias("quantiles"))
         .select(*by, "positive", "n", F.explode_outer("quantiles").alias("score"))
         .groupBy(*by, "score")
         .agg(
-            F.expr("count_if(positive) AS positives"),
-            F.expr("count_if(NOT positive) AS negatives"),
-            F.expr("max(if(positive, n, 0)) AS n_positive"),
-            F.expr("max(if(positive, 0, n)) AS n_negative"),
-        )
-    )
-    lower = sum_before("negatives", Window.partitionBy(*by).orderBy("score"))
-    totals = (
-        per_score.withColumn("wins", F.col("positives") * (lower + F.col("negatives") / 2))
-        .groupBy(*by)
-        .agg(
-            *(F.expr(f"coalesce(max({name}), 0) AS {name}") for name in _CLASS_COUNTS),
-            (F.sum("wins") / AUC_QUANTILES**2).alias("auc_roc"),
+            F.expr("sum(if(positive, n, 0)) AS n_positive"),
+            F.expr("sum(if(positive, 0, n)) AS n_negative"),
         )
     )
-    return totals.withColumn("auc_roc", F.when(F.least(*_CLASS_COUNTS) > 0, F.col("auc_roc")))
+    totals = _with_auc(_merge_rising(_with_tied_pairs(per_score), by, "score"))
+    return totals.withColumns({n: F.expr(f"{n} div {AUC_QUANTILES}") for n in _CLASS_COUNTS})
 
 
 def roc_points(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One ``point`` per distinct score, highest first, with the rates at that ``threshold``."""
-    per_score = _classes_per_score(predictions, by).where(F.col("score").isNotNull())
-    amounts = {"point": F.lit(1), "tp": F.col("n_positive"), "fp": F.col("n_negative")}
-    return with_running_totals(per_score, by, [F.desc("score")], **amounts).select(
+    return _outcomes_per_threshold(predictions, by).select(
         *by,
         "point",
-        F.col("score").alias("threshold"),
+        "threshold",
         "tp",
         "fp",
         F.try_divide("tp", "tp_total").alias("tpr"),
@@ -103,6 +88,27 @@ def roc_points(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def best_thresholds(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``threshold`` from which flagging gives the highest ``f1_explicit``, with its outcomes.
+
+    Among equally good thresholds the highest wins, as it flags the fewest songs.
+    """
+    candidates = (
+        _outcomes_per_threshold(predictions, by)
+        .withColumns({"fn": F.expr("tp_total - tp"), "tn": F.expr("fp_total - fp")})
+        .withColumn("f1_explicit", F.expr(class_measures(EXPLICIT)["f1"]))
+    )
+    best = first_rows(candidates, by, [F.desc("f1_explicit"), F.desc("threshold")], 1)
+    return best.select(*by, "threshold", *OUTCOMES, "f1_explicit")
+
+
+def _outcomes_per_threshold(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+    per_score = _classes_per_score(predictions, by).where(F.col("score").isNotNull())
+    amounts = {"point": F.lit(1), "tp": F.col("n_positive"), "fp": F.col("n_negative")}
+    flagged = with_running_totals(per_score, by, [F.desc("score")], **amounts)
+    return flagged.withColumnRenamed("score", "threshold")
+
+
 def _classes_per_score(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     scored = F.col("score").isNotNull()
     rows = predictions.select(*by, "label", rankable_score())
@@ -110,3 +116,23 @@ def _classes_per_score(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
         F.count_if(scored & (F.col("label") == EXPLICIT)).alias("n_positive"),
         F.count_if(scored & (F.col("label") == CLEAN)).alias("n_negative"),
     )
+
+
+def _with_tied_pairs(per_score: DataFrame) -> DataFrame:
+    """Add ``wins``, the well-ranked pairs. They are counted in doubles, as they can exceed 2^63."""
+    return per_score.withColumn("wins", F.expr("n_positive * (n_negative / 2)"))
+
+
+def _merge_rising(
+    parts: DataFrame, keys: Sequence[str], order: str, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Sum parts whose scores do not overlap: their positives beat the negatives of lower parts."""
+    lower = sum_before(F.expr("double(n_negative)"), Window.partitionBy(*keys).orderBy(order))
+    wins = F.col("wins") + F.col("n_positive") * lower
+    sums = (F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in (*carried, *_CLASS_COUNTS, "wins"))
+    return parts.withColumn("wins", wins).groupBy(*keys).agg(*sums)
+
+
+def _with_auc(totals: DataFrame) -> DataFrame:
+    pairs = F.expr("double(n_positive) * n_negative")
+    return totals.withColumn("auc_roc", F.try_divide("wins", pairs)).drop("wins")

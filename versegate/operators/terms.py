@@ -24,10 +24,10 @@ def stop_list(stop_words: DataFrame) -> list[str]:
     return sorted(set(words.column(0).to_pylist()))
 
 
-def with_terms(songs: DataFrame, stop_words: Collection[str], name: str = "terms") -> DataFrame:
-    """Replace each song's ``text`` by its tokens that are not stop words."""
-    tokenized = songs.withColumn(name, tokens("text")).drop("text")
-    return tokenized.withColumn(name, without_words(name, stop_words))
+def with_terms(songs: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """Replace each song's ``text`` by ``terms``, its tokens that are not stop words."""
+    tokenized = songs.withColumn("terms", tokens("text")).drop("text")
+    return tokenized.withColumn("terms", without_words("terms", stop_words))
 
 
 def term_counts(songs: DataFrame, stop_words: Collection[str]) -> DataFrame:

@@ -5,13 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versegate.operators import experiments
-from versegate.operators.evaluation import for_publication, quality_summary
+from versegate.operators import evaluation, experiments, roc
 from versegate.operators.layout import cached
 from versegate.operators.ordering import first_rows
 from versegate.plans.inference import PREVIEW_LINES
 from versegate.sources import documents
 from versegate.sources.tables import read_table, store
+from versegate.sources.workspace import job_scratch
 
 log = logging.getLogger(__name__)
 
@@ -20,8 +20,22 @@ PREVIEW_FIELDS = ("song_id", "label", "prediction", "score")
 
 def publish_metrics(spark: SparkSession, predictions_path: str, output: str) -> DataFrame:
     """Write one metrics document for each model of a predictions table; return them as stored."""
-    summary = quality_summary(read_table(spark, predictions_path), ["model"])
-    return documents.write_model_documents(for_publication(summary), output)
+    summary = evaluation.quality_summary(read_table(spark, predictions_path), ["model"])
+    return documents.write_model_documents(evaluation.for_publication(summary), output)
+
+
+def store_evaluation(spark: SparkSession, predictions_path: str, output: str) -> DataFrame:
+    """Overwrite ``confusion``, ``report``, ``roc`` and ``thresholds`` below a folder.
+
+    Each table covers every model of a predictions table. The per-class report is returned.
+    """
+    predictions, per_model = read_table(spark, predictions_path), ["model"]
+    with job_scratch(spark, "evaluation") as scratch:
+        counts = store(evaluation.outcome_counts(predictions, per_model), f"{scratch}/counts")
+        store(evaluation.confusion_cells(counts, per_model), f"{output}/confusion")
+        store(roc.roc_points(predictions, per_model), f"{output}/roc")
+        store(roc.best_thresholds(predictions, per_model), f"{output}/thresholds")
+        return store(evaluation.class_report(counts, per_model), f"{output}/report")
 
 
 def export_previews(
@@ -50,3 +64,10 @@ def compare_experiments(files: DataFrame, output: str) -> DataFrame:
     if n_unreadable:
         log.warning("%d folders have no readable metrics: see %s/unreadable", n_unreadable, output)
     return comparison
+
+
+def store_leaderboard(files: DataFrame, output: str) -> DataFrame:
+    """Overwrite a table with each model's best record across all experiments, and its place."""
+    with job_scratch(files.sparkSession, "leaderboard"):
+        folders = experiments.parse_folders(files, experiments.LEADERBOARD_FIELDS)
+        return store(experiments.leaderboard(folders), output)

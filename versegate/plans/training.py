@@ -1,7 +1,11 @@
-"""Jobs that train one model, evaluate it on the test table, and store model and metrics."""
+"""Jobs that train one model, evaluate it on the test table, and store model and metrics.
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+Each overwrites ``predictions``, ``model`` and ``metrics`` below its output folder. Its ``settings``
+change MLlib parameters of the classifier, such as ``{"maxIter": 20}``.
+"""
+
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +14,7 @@ from versegate.functions.hashing import SPLITS
 from versegate.functions.labels import LABELS
 from versegate.models.classifiers import (
     FAMILIES,
+    Family,
     TrainingSet,
     fit_classifier,
     perceptron,
@@ -28,26 +33,44 @@ from versegate.operators.sampling import (
 from versegate.plans.resources import REPRESENTATIONS, Resources
 from versegate.plans.runs import Corpus, Outputs, Result, Stopwatch, evaluate
 from versegate.sources.tables import store
-from versegate.sources.workspace import scratch_folder
+from versegate.sources.workspace import job_scratch
+
+
+class _Embedded(NamedTuple):
+    """An encoder fitted on the training songs, and the checked features of both tables."""
+
+    encoder: DenseEncoder
+    train: DataFrame
+    test: DataFrame
 
 
 def build_features(corpus: Corpus, output: str, representation: str, given: Resources) -> DataFrame:
     """Overwrite ``train`` and ``test`` below a folder with checked features, ready for MLlib."""
-    train, test = corpus.read(given.spark)
-    with _embedded(train, test, representation, given, Stopwatch(given.spark)) as (_, *features):
-        stored = [store(rows, f"{output}/{split}") for split, rows in zip(SPLITS, features)]
-    return both_splits(*stored)
+    with job_scratch(given.spark, "features") as scratch:
+        embedded = _embed(*corpus.read(given.spark), representation, given, scratch)
+        train = store(embedded.train, f"{output}/train")
+        test = store(embedded.test, f"{output}/test")
+    return both_splits(train, test)
 
 
-def train_network(corpus: Corpus, output: str, representation: str, given: Resources) -> Result:
+def train_network(
+    corpus: Corpus,
+    output: str,
+    representation: str,
+    given: Resources,
+    settings: Mapping[str, object] | None = None,
+) -> Result:
     """Train a perceptron on one of the ``REPRESENTATIONS`` of all training songs."""
     outputs, clock = Outputs(output), Stopwatch(given.spark)
-    songs = corpus.read(given.spark)
-    with _embedded(*songs, representation, given, clock) as (encoder, train, test):
-        model, facts = _fit_network(encoder, train, clock)
+    train, test = corpus.read(given.spark)
+    with job_scratch(given.spark, "training") as scratch:
+        with clock.step("embed"):
+            embedded = _embed(train, test, representation, given, scratch)
+        with clock.step("train"):
+            model, facts = _fit_network(embedded, settings or {})
         with clock.step("infer"):
-            predictions = store(with_scores(model.classifier, test), outputs.predictions)
-    return _conclude(f"{representation}_mlp", model, predictions, outputs, clock, facts)
+            predictions = store(with_scores(model.classifier, embedded.test), outputs.predictions)
+        return _conclude(f"{representation}_mlp", model, predictions, outputs, clock, facts)
 
 
 def train_network_on_sample(
@@ -57,76 +80,91 @@ def train_network_on_sample(
     given: Resources,
     train_fraction: float | None = SMALL_SAMPLE_FRACTION,
     test_fraction: float | None = None,
+    settings: Mapping[str, object] | None = None,
 ) -> Result:
     """Train a perceptron on a stratified sample, and judge it by the class names that it gives.
 
     Classes travel as the strings ``label_str`` and ``prediction_str``; the score is the decision.
     """
     outputs, clock = Outputs(output), Stopwatch(given.spark)
-    songs = [
+    train, test = (
         stratified_sample(table, share, BY_ID_AND_TEXT).withColumn("label_str", _name_of("label"))
         for table, share in zip(corpus.read(given.spark), (train_fraction, test_fraction))
-    ]
-    with _embedded(*songs, representation, given, clock) as (encoder, train, test):
-        model, facts = _fit_network(encoder, train, clock)
-        decisions = with_scores(model.classifier, test).select(
-            "song_id",
-            "label",
-            _name_of("prediction").alias("prediction_str"),
-            "prediction",
-            F.col("prediction").alias("score"),
-        )
+    )
+    with job_scratch(given.spark, "training") as scratch:
+        with clock.step("embed"):
+            embedded = _embed(train, test, representation, given, scratch)
+        with clock.step("train"):
+            model, facts = _fit_network(embedded, settings or {})
         with clock.step("infer"):
+            decisions = _hard_decisions(with_scores(model.classifier, embedded.test))
             predictions = store(decisions, outputs.predictions)
-    fractions = {"train_fraction": train_fraction, "test_fraction": test_fraction}
-    facts = {**facts, "test_rows": predictions.count(), **fractions}
-    return _conclude(f"sampled_{representation}_mlp", model, predictions, outputs, clock, facts)
+        facts["test_rows"] = predictions.count()
+        facts.update(train_fraction=train_fraction, test_fraction=test_fraction)
+        name = f"sampled_{representation}_mlp"
+        return _conclude(name, model, predictions, outputs, clock, facts)
 
 
-def train_on_tfidf(corpus: Corpus, output: str, family: str, given: Resources) -> Result:
+def train_on_tfidf(
+    corpus: Corpus,
+    output: str,
+    family: str,
+    given: Resources,
+    settings: Mapping[str, object] | None = None,
+) -> Result:
     """Train one of the classifier ``FAMILIES`` on hashed TF-IDF features."""
     outputs, clock = Outputs(output), Stopwatch(given.spark)
     train, test = corpus.read(given.spark)
+    chosen = FAMILIES[family].with_settings(**(settings or {}))
     with clock.step("train"):
-        model = fit_tfidf_model(train, given.stop_list(), family)
+        model = fit_tfidf_model(train, given.stop_list(), chosen)
     with clock.step("infer"):
         predictions = store(model.predict(test), outputs.predictions)
-    return _conclude(family, model, predictions, outputs, clock, dict(FAMILIES[family].settings))
+    return _conclude(family, model, predictions, outputs, clock, chosen.settings)
 
 
-def fit_tfidf_model(train: DataFrame, stop_words: Sequence[str], family: str) -> SongModel:
-    """Fit hashed TF-IDF features and one of the classifier ``FAMILIES``, without storing them."""
+def fit_tfidf_model(train: DataFrame, stop_words: Sequence[str], family: Family) -> SongModel:
+    """Fit hashed TF-IDF features and a classifier on them, without storing anything."""
     with fitted_tfidf(train, stop_words) as (encoder, features):
-        return SongModel(encoder, fit_classifier(FAMILIES[family], TrainingSet.of(features)))
+        return SongModel(encoder, fit_classifier(family, TrainingSet.of(features)))
 
 
-@contextmanager
-def _embedded(
-    train: DataFrame, test: DataFrame, representation: str, given: Resources, clock: Stopwatch
-) -> Iterator[tuple[DenseEncoder, DataFrame, DataFrame]]:
-    """The encoder fitted on the training songs, and both tables' features.
+def _embed(
+    train: DataFrame, test: DataFrame, representation: str, given: Resources, scratch: str
+) -> _Embedded:
+    """The flat embeddings are stored and read back before their length is checked.
 
-    The embeddings are stored for the duration of the block, so the encoder runs once per song
-    however often they are read and whichever executors are lost.
+    So the encoder runs once per song, however often they are read and whichever executors are lost.
     """
-    with scratch_folder(given.spark, "embeddings") as scratch:
-        with clock.step("embed"):
-            encoder = REPRESENTATIONS[representation](train, given)
-            stored = store(encoder.embed(both_splits(train, test)), f"{scratch}/songs", ["split"])
-        features = as_features(stored, encoder.dimension)
-        yield encoder, *(features.where(F.col("split") == split).drop("split") for split in SPLITS)
-
-
-def _fit_network(
-    encoder: DenseEncoder, features: DataFrame, clock: Stopwatch
-) -> tuple[SongModel, dict]:
-    """Each of the two hidden layers is half as wide as the layer before it."""
-    width = encoder.dimension
-    layers = [width, width // 2, width // 4, len(LABELS)]
-    with clock.step("train"):
-        training = TrainingSet.of(features)
-        model = SongModel(encoder, fit_classifier(perceptron(layers), training))
-    return model, {"embedding_dim": width, "mlp_layers": layers, "train_rows": training.n_rows}
+    encoder = REPRESENTATIONS[representation](train, given)
+    stored = store(encoder.embed(both_splits(train, test)), f"{scratch}/embeddings", ["split"])
+    features = as_features(stored, encoder.dimension)
+    sides = (features.where(F.col("split") == split).drop("split") for split in SPLITS)
+    return _Embedded(encoder, *sides)
+
+
+def _fit_network(embedded: _Embedded, settings: Mapping[str, object]) -> tuple[SongModel, dict]:
+    """By default each of the two hidden layers is half as wide as the layer before it."""
+    width = embedded.encoder.dimension
+    layers = settings.get("layers", [width, width // 2, width // 4, len(LABELS)])
+    training = TrainingSet.of(embedded.train)
+    classifier = fit_classifier(perceptron(layers).with_settings(**settings), training)
+    facts = {"embedding_dim": width, "mlp_layers": layers, "train_rows": training.n_rows}
+    return SongModel(embedded.encoder, classifier), {**settings, **facts}
+
+
+def _hard_decisions(scored: DataFrame) -> DataFrame:
+    return scored.select(
+        "song_id",
+        "label",
+        _name_of("prediction").alias("prediction_str"),
+        "prediction",
+        F.col("prediction").alias("score"),
+    )
+
+
+def _name_of(class_number: str) -> Column:
+    return F.col(class_number).cast("int").cast("string")
 
 
 def _conclude(
@@ -135,14 +173,10 @@ def _conclude(
     predictions: DataFrame,
     outputs: Outputs,
     clock: Stopwatch,
-    facts: dict,
+    facts: Mapping[str, object],
 ) -> Result:
     """The metrics go last: where they exist, the model is complete."""
     model.save(outputs.model)
     result = evaluate(name, predictions, clock, facts)
     result.publish(outputs)
     return result
-
-
-def _name_of(class_number: str) -> Column:
-    return F.col(class_number).cast("int").cast("string")

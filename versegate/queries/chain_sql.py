@@ -6,7 +6,8 @@ from versegate.queries.shared_sql import cleaning
 RESUME_AFTER_STOP = rf"""
 WITH ingested AS (
     SELECT text, explicit,
-        if(regexp_full_match(song_id, '\s*[+-]?\d+\s*'), try_cast(song_id AS BIGINT), NULL) AS song_id
+        if(regexp_full_match(song_id, '\s*[+-]?\d+\s*'), try_cast(song_id AS BIGINT), NULL)
+            AS song_id
     FROM ({INGEST_SONG_CSV})
 ), {cleaning("ingested")}
 SELECT text, label, split FROM corpus

@@ -12,7 +12,11 @@ from versegate.queries.tables import Tables
 
 
 def word2vec_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Word vectors learned from the training songs, and the test songs as their averages."""
+    """Word vectors learned from the training songs, and the test songs as their averages.
+
+    Rows of ``kind`` word give a term (``item``), its count ``n`` and its 128-number ``vector``.
+    Rows of kind song give an id, the number of its terms, and their mean, unknown ones as zeros.
+    """
     tables = Tables(spark, sf_dir)
     stop_words = tables.stop_list()
     words = learn_word_vectors(tables.spread("train_lyrics"), stop_words)
@@ -24,19 +28,32 @@ def word2vec_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def extract_sentence_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The outside encoder's nested output as one plain vector per song, with its length."""
+    """The outside encoder's nested output as one plain vector per song, with its length.
+
+    ``embeddings`` are the first sentence's numbers, unchecked; they and their ``dimension`` are
+    null where there are none.
+    """
     flat = flatten_encodings(Tables(spark, sf_dir).read("lyric_encodings"))
-    return flat.selectExpr("song_id", "embedding AS embeddings", "array_size(embedding) AS dimension")
+    return flat.selectExpr(
+        "song_id", "embedding AS embeddings", "array_size(embedding) AS dimension"
+    )
 
 
 def embedding_dimension_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per split and class, the songs that the 512-dimension guard keeps or drops."""
+    """Per split and class, the songs that the 512-dimension guard keeps or drops.
+
+    ``n_songs`` per vector length ``dimension``, which is -1 for no vector, and whether that length
+    is ``accepted``.
+    """
     tables = Tables(spark, sf_dir)
     return dimension_audit(tables.prepared_songs(), tables.read("lyric_encodings"))
 
 
 def build_feature_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store checked, labelled vectors for train and test, for reuse without the encoder."""
+    """Store checked, labelled vectors for train and test, for reuse without the encoder.
+
+    Gives the stored ``features`` of every song that has exactly 512 finite numbers.
+    """
     tables = Tables(spark, sf_dir)
     output = tables.new_output("features")
     stored = build_features(tables.corpus, output, "encoder", tables.resources)
@@ -44,14 +61,22 @@ def build_feature_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mean_pool_token_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each training song as the plain average of its frozen token vectors."""
+    """Each training song as the plain average of its frozen token vectors.
+
+    Of a song's ``n_tokens`` tokens, the ``n_known`` with a vector make its ``embedding``. It is
+    null if there are none.
+    """
     tables = Tables(spark, sf_dir)
     encoder = encoders.PooledEncoder(tables.resources.vectors())
     return encoder.embed_with_counts(tables.spread("train_lyrics")).drop("n_distinct")
 
 
 def weighted_pool_token_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each test song as an average in which the training corpus's frequent words weigh less."""
+    """Each test song as an average in which the training corpus's frequent words weigh less.
+
+    A token with the share p of the training text weighs 0.001 / (0.001 + p). The ``embedding`` is
+    the mean over the ``n_known`` tokens with a vector, or null.
+    """
     tables = Tables(spark, sf_dir)
     train, vectors = tables.spread("train_lyrics"), tables.resources.vectors()
     encoder = encoders.rarity_weighted_encoder(train, vectors)
@@ -60,7 +85,11 @@ def weighted_pool_token_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def remove_common_direction(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rarity-weighted training songs without the direction that they share, and how much went."""
+    """Rarity-weighted training songs without the direction that they share, and how much went.
+
+    That direction is the first singular vector of all song vectors. ``removed`` is a song's length
+    along it, and ``embedding`` the rest. Songs without a known token are left out.
+    """
     tables = Tables(spark, sf_dir)
     train = tables.spread("train_lyrics")
     encoder = encoders.sentence_encoder(train, tables.resources.vectors())
@@ -68,7 +97,11 @@ def remove_common_direction(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def encode_by_projection(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Test songs as unit vectors that keep their TF-IDF similarities, with nothing pretrained."""
+    """Test songs as unit vectors that keep their TF-IDF similarities, with nothing pretrained.
+
+    The 512-number ``embedding`` is a fixed random projection of a song's ``n_weighted`` term
+    weights, or zeros without any.
+    """
     tables = Tables(spark, sf_dir)
     encoder = encoders.projection_encoder(tables.spread("train_lyrics"), tables.stop_list())
     songs = encoder.embed_with_counts(tables.spread("test_lyrics"))

@@ -11,45 +11,82 @@ _PER_MODEL = ["model"]
 
 
 def confusion_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The four cells of every model's confusion matrix."""
+    """The four cells of every model's confusion matrix.
+
+    ``n_rows`` per ``model``, ``label`` and ``prediction``, empty cells included.
+    """
     counts = outcome_counts(Tables(spark, sf_dir).read("run_predictions"), _PER_MODEL)
     return evaluation.confusion_cells(counts, _PER_MODEL)
 
 
 def classification_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every model's precision, recall, F1 and support per class, with both averages."""
+    """Every model's precision, recall, F1 and support per class, with both averages.
+
+    Four values of ``line`` per model: Clean, Explicit, macro avg and weighted avg. A ratio without
+    a denominator is 0.
+    """
     counts = outcome_counts(decided(Tables(spark, sf_dir).read("run_predictions")), _PER_MODEL)
     return evaluation.class_report(counts, _PER_MODEL)
 
 
 def auc_roc_exact(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every model's exact area under the ROC curve; tied scores count half."""
+    """Every model's exact area under the ROC curve; tied scores count half.
+
+    ``n_positive`` and ``n_negative`` count the labelled rows with a finite score. ``auc_roc`` is
+    null unless there are some of each.
+    """
     return roc.exact_auc(Tables(spark, sf_dir).read("run_predictions"), _PER_MODEL)
 
 
 def auc_roc_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every model's area under the ROC curve from sketches, for tables too large to sort."""
+    """Every model's area under the ROC curve from sketches, for tables too large to sort.
+
+    The columns are those of ``auc_roc_exact``. The counts are exact, and the area is within 0.003.
+    """
     return roc.approximate_auc(Tables(spark, sf_dir).read("run_predictions"), _PER_MODEL)
 
 
 def roc_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every point of each model's ROC curve, for choosing an operating threshold."""
+    """Every point of each model's ROC curve, for choosing an operating threshold.
+
+    Each distinct score is a ``threshold``, numbered as ``point`` from the highest. ``tp`` and
+    ``fp`` count the rows that reach it; ``tpr`` and ``fpr`` are their rates.
+    """
     return roc.roc_points(Tables(spark, sf_dir).read("run_predictions"), _PER_MODEL)
 
 
+def best_f1_thresholds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The score from which each model should flag songs to reach its best explicit-class F1.
+
+    One row per model with scores: that ``threshold``, its outcome counts and ``f1_explicit``.
+    """
+    return roc.best_thresholds(Tables(spark, sf_dir).read("run_predictions"), _PER_MODEL)
+
+
 def accuracy_by_lyric_length(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether models do worse on lyrics that are longer than the 512-token input limit."""
+    """Whether models do worse on lyrics that are longer than the 512-token input limit.
+
+    ``n_correct`` of ``n_rows``, and the ``accuracy``, per ``model`` and ``length_band``. Songs
+    outside the corpus have the band unknown.
+    """
     tables = Tables(spark, sf_dir)
     return evaluation.accuracy_by_length(tables.read("run_predictions"), tables.prepared_songs())
 
 
 def write_metrics_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish each model's summary metrics as a JSON document, and read the documents back."""
+    """Publish each model's summary metrics as a JSON document, and read the documents back.
+
+    Measures have four decimals. A model with fewer than two usable rows gets none, and is marked
+    ``evaluation_skipped``.
+    """
     tables = Tables(spark, sf_dir)
     return publish_metrics(spark, tables.path("run_predictions"), tables.new_output("metrics"))
 
 
 def prediction_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Export a small JSON preview of each model's predictions, and read its first line back."""
+    """Export a small JSON preview of each model's predictions, and read its first line back.
+
+    A preview holds a model's first ``n_lines`` rows by song id, at most 1,000.
+    """
     tables = Tables(spark, sf_dir)
     return export_previews(spark, tables.path("run_predictions"), tables.new_output("previews"))

@@ -2,7 +2,9 @@
 
 from versegate.queries.shared_sql import MEASURES, OUTCOMES, PREPARED, TOKENS, ranking, ratio
 
-DECIDED = "decided AS (SELECT * FROM run_predictions WHERE label IN (0, 1) AND prediction IN (0, 1))"
+DECIDED = """decided AS (
+    SELECT * FROM run_predictions WHERE label IN (0, 1) AND prediction IN (0, 1)
+)"""
 
 CONFUSION_MATRIX = f"""
 SELECT model, unnest([1, 0, 1, 0]) AS label, unnest([1, 1, 0, 0]) AS prediction,
@@ -45,6 +47,14 @@ FROM per_score
 WINDOW whole AS (PARTITION BY model), falling AS (PARTITION BY model ORDER BY score DESC)
 """
 
+BEST_F1_THRESHOLDS = f"""
+SELECT DISTINCT ON (model) *, {ratio("2 * tp", "2 * tp + fp + fn")} AS f1_explicit
+FROM (
+    SELECT model, threshold, tp, fp, max(tp) OVER whole - tp AS fn, max(fp) OVER whole - fp AS tn
+    FROM ({ROC_CURVE}) WINDOW whole AS (PARTITION BY model)
+) ORDER BY model, f1_explicit DESC, threshold DESC
+"""
+
 ACCURACY_BY_LYRIC_LENGTH = f"""
 WITH {DECIDED}, {PREPARED}, bands AS (
     SELECT song_id, if(len({TOKENS}) > 512, 'over_512', 'up_to_512') AS band FROM prepared

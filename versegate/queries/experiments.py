@@ -8,18 +8,29 @@ from versegate.queries.tables import Tables
 
 
 def read_metrics_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which experiments have usable results, and what is wrong with the others."""
+    """Which experiments have usable results, and what is wrong with the others.
+
+    Per ``folder``: its ``n_files`` data files, its ``status`` (ok, missing, empty or invalid) and
+    its ``n_records``.
+    """
     folders = parse_folders(Tables(spark, sf_dir).read("metric_files"), fields=())
     return folders.selectExpr("folder", "n_files", "status", "bigint(size(records)) AS n_records")
 
 
 def report_model_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The final comparison table: the best model of every experiment with readable metrics."""
+    """The final comparison table: the best model of every experiment with readable metrics.
+
+    Per ``folder``, the best of its ``n_records`` by weighted F1. Missing measures show as 0.
+    """
     tables = Tables(spark, sf_dir)
     return compare_experiments(tables.read("metric_files"), tables.new_output("report"))
 
 
 def model_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Models ranked across all experiments by their best weighted F1."""
+    """Models ranked across all experiments by their best weighted F1.
+
+    Per ``model``: its ``place``, shared on ties, its ``n_records``, and the ``folder`` and measures
+    of the best one.
+    """
     files = Tables(spark, sf_dir).read("metric_files")
     return leaderboard(parse_folders(files, LEADERBOARD_FIELDS))

@@ -22,7 +22,8 @@ RECORDS = f"""documents AS (
     END AS items FROM documents
 ), records AS (
     SELECT folder, position,
-        if(json_type(record, '$.model') = 'VARCHAR', record ->> '$.model', NULL) AS model, {_NUMBERS}
+        if(json_type(record, '$.model') = 'VARCHAR', record ->> '$.model', NULL) AS model,
+        {_NUMBERS}
     FROM (
         SELECT folder, unnest(items) AS record, generate_subscripts(items, 1) AS position
         FROM candidates

@@ -17,64 +17,109 @@ BATCHES = 4
 
 
 def zero_shot_decisions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Explicit or clean for each answer of the zero-shot model."""
+    """Explicit or clean for each answer of the zero-shot model.
+
+    The top class, ``prediction_str``, decides. The ``score`` is the probability given for explicit,
+    or 0.5 where none is readable.
+    """
     return ZeroShotRule().decide(Tables(spark, sf_dir).read("class_annotations"))
 
 
 def binary_toxicity_decisions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Explicit or clean for each answer of the binary toxicity model."""
+    """Explicit or clean for each answer of the binary toxicity model.
+
+    The lower-cased top class, ``prediction_str``, decides. The ``score`` is the probability given
+    for toxic, or the prediction where none is readable.
+    """
     return ToxicityRule().decide(Tables(spark, sf_dir).read("class_annotations"))
 
 
 def toxic_threshold_decisions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Flag each answer whose highest toxicity category reaches 0.5, and name that category."""
+    """Flag each answer whose highest toxicity category reaches 0.5, and name that category.
+
+    The ``score`` is that highest probability, and ``trigger_label`` its category or
+    ``clean_below_threshold``. The model's own top class is shown but decides nothing.
+    """
     return ThresholdRule().decide(Tables(spark, sf_dir).read("class_annotations"))
 
 
 def infer_zero_shot(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the zero-shot model's decisions on the labelled songs, and give their quality."""
+    """Store the zero-shot model's decisions on the labelled songs, and give their quality.
+
+    One row: ``n_rows``, accuracy, weighted precision and recall, all F1s and the AUC.
+    """
     return _quality_of(ZeroShotRule(), Tables(spark, sf_dir))
 
 
 def infer_binary_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the toxicity model's decisions on the labelled songs, and give their quality."""
+    """Store the toxicity model's decisions on the labelled songs, and give their quality.
+
+    One row, as for ``infer_zero_shot``.
+    """
     return _quality_of(ToxicityRule(), Tables(spark, sf_dir))
 
 
 def infer_toxic_threshold(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the traceable threshold decisions on the labelled songs, and give their quality."""
+    """Store the traceable threshold decisions on the labelled songs, and give their quality.
+
+    One row, as for ``infer_zero_shot``.
+    """
     return _quality_of(ThresholdRule(), Tables(spark, sf_dir))
 
 
 def trigger_label_breakdown(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How often each toxicity category triggers the flag, and how often rightly."""
+    """How often each toxicity category triggers the flag, and how often rightly.
+
+    Per ``trigger_label``: ``n_rows``, the truly explicit and clean ones among them, and their
+    ``mean_score``.
+    """
     return decisions.trigger_breakdown(toxic_threshold_decisions(spark, sf_dir))
 
 
 def toxic_threshold_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The threshold rule's quality from 5 % to 95 %, to choose among values such as 0.5 and 0.6."""
+    """The threshold rule's quality from 5 % to 95 %, to choose among values such as 0.5 and 0.6.
+
+    Per ``percent``, in steps of five: the outcome counts, and precision, recall and F1 of the
+    explicit class.
+    """
     return threshold_sweep(toxic_threshold_decisions(spark, sf_dir))
 
 
 def detector_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where the zero-shot, toxicity and threshold detectors agree and differ, song by song."""
+    """Where the zero-shot, toxicity and threshold detectors agree and differ, song by song.
+
+    Each detector's verdict is explicit, clean or missing. Per combination of verdicts: ``n_songs``,
+    and the ``n_explicit`` that truly are explicit.
+    """
     return decisions.agreement(Tables(spark, sf_dir).read("class_annotations"))
 
 
 def zero_shot_by_similarity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Classify the test songs without training, by their closeness to each label's word list."""
+    """Classify the test songs without training, by their closeness to each label's word list.
+
+    ``prediction_str`` is the closer label, and the ``score`` a softmax over both cosines. A song
+    without a vector gets no label and the score 0.5.
+    """
     tables = Tables(spark, sf_dir)
     return DETECTORS["zero_shot"](tables.resources).decide(tables.spread("test_lyrics"))
 
 
 def lexicon_threshold_decisions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Flag the test songs by the share of their words on a category's list, and name it."""
+    """Flag the test songs by the share of their words on a category's list, and name it.
+
+    The ``score`` is the largest share and flags from 2 % on. Like the models that it is a yardstick
+    for, the lexicon sees 512 tokens of a song.
+    """
     tables = Tables(spark, sf_dir)
     return DETECTORS["lexicon"](tables.resources).decide(tables.spread("test_lyrics"))
 
 
 def score_with_supplied_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each test song's probability for six toxicity categories, by a model trained elsewhere."""
+    """Each test song's probability for six toxicity categories, by a model trained elsewhere.
+
+    One row per song and ``category``. The model was trained on inputs of up to 512 tokens, and gets
+    the same here.
+    """
     tables = Tables(spark, sf_dir)
     heads = DETECTORS["threshold"](tables.resources)
     per_category = F.explode(F.map_from_arrays(F.lit(list(heads.categories)), "pooled"))
@@ -83,7 +128,11 @@ def score_with_supplied_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def batched_inference_append(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Score the test songs in four batches appended to one table, so a long run can resume."""
+    """Score the test songs in four batches appended to one table, so a long run can resume.
+
+    Gives each song's ``batch``, its highest category probability as ``score``, and the
+    ``prediction`` at 0.5.
+    """
     tables = Tables(spark, sf_dir)
     predictions = predict_in_batches(
         tables.spread("test_lyrics"),

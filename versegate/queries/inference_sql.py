@@ -29,7 +29,8 @@ SELECT {MEASURES}, (SELECT auc_roc FROM ranking) AS auc_roc FROM (SELECT {OUTCOM
 def category_probabilities(songs: str) -> str:
     """Defines ``probabilities``: each song's ``probability`` under each ``category`` head."""
     return f"""{words("all_words", songs)},
-model_input AS (SELECT * FROM all_words WHERE place <= 512), {mean_vectors("pooled", "model_input")},
+model_input AS (SELECT * FROM all_words WHERE place <= 512),
+{mean_vectors("pooled", "model_input")},
 probabilities AS (
     SELECT song_id, head.category,
         1 / (1 + exp(-head.bias - coalesce(list_dot_product(head.weights::DOUBLE[], vector), 0)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versegate.functions.text import MIN_WORDS, clean_text, word_count
+from versegate.functions.text import MIN_WORDS, word_count
 from versegate.operators import corpus
 from versegate.operators.sampling import with_split
 from versegate.plans.preparation import corpus_table, ingest_csv, merge_delivery, prepare_corpus
@@ -17,52 +17,84 @@ DELIVERY_START = "2024-03-01"
 
 
 def ingest_song_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the CSV exports into a raw Parquet table, skipping records with too many fields."""
+    """Load the CSV exports into a raw Parquet table, skipping records with too many fields.
+
+    Gives every kept record as six untrimmed strings with its export's ``file_id``. Short records
+    are padded with nulls, and an empty field is null.
+    """
     tables = Tables(spark, sf_dir)
     return with_file_id(ingest_csv(spark, tables.csv_folder(), tables.new_output("raw")))
 
 
 def csv_bad_record_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per CSV export, the records that the ingest keeps, pads or would silently skip."""
+    """Per CSV export, the records that the ingest keeps, pads or would silently skip.
+
+    One row per ``file_id``. ``n_records`` is ``n_complete`` (six fields) plus ``n_padded`` (fewer)
+    plus ``n_skipped`` (more). The header and empty lines are not records.
+    """
     exports = Tables(spark, sf_dir).spread("song_csv_files")
     record = F.explode_outer(records_of(F.col("content"))).alias("record")
     return count_records(exports.select("file_id", record), "file_id")
 
 
 def etl_train_test(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Copy the raw songs to the lake and store clean, deduplicated train and test tables."""
+    """Copy the raw songs to the lake and store clean, deduplicated train and test tables.
+
+    Gives each stored ``text`` with its ``song_id``, ``label`` and ``split``. A song needs a usable
+    flag and five cleaned words. Four texts in five go to train, decided by the text alone.
+    """
     tables = Tables(spark, sf_dir)
     return prepare_corpus(spark, tables.path("songs_raw"), tables.new_output("prepared"))
 
 
 def prepared_split_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The songs per split and label that preparing the catalogue would give, without storing it."""
+    """The songs per split and label that preparing the catalogue would give, without storing it.
+
+    One row per ``split`` and ``label`` that occurs, with ``n_songs``.
+    """
     songs = with_split(corpus.build_corpus(Tables(spark, sf_dir).spread("songs_raw")))
     return songs.groupBy("split", "label").agg(F.count("*").alias("n_songs"))
 
 
 def clean_lyrics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every lyric without tags, web addresses and symbols, and whether it is long enough to use."""
+    """Every lyric without tags, web addresses and symbols, and whether it is long enough to use.
+
+    One row per raw row: ``clean_text`` (empty for a missing text), its ``n_words``, and
+    ``long_enough`` from five words on.
+    """
     raw = Tables(spark, sf_dir).spread("songs_raw")
     return (
-        raw.select("song_id", clean_text("text").alias("clean_text"))
+        corpus.with_clean_text(raw.select("song_id", "text"))
+        .withColumnRenamed("text", "clean_text")
         .withColumn("n_words", word_count(F.col("clean_text")))
         .withColumn("long_enough", F.col("n_words") >= MIN_WORDS)
     )
 
 
 def dedup_clean_lyrics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One song per cleaned text, the rows it stands for and whether their labels conflict."""
+    """One song per cleaned text, the rows it stands for and whether their labels conflict.
+
+    The smallest ``song_id`` survives, and under one id the clean label. ``n_rows`` counts the
+    usable copies, and ``conflict`` marks a text that was flagged both ways.
+    """
     return corpus.deduplicate(corpus.usable_songs(Tables(spark, sf_dir).spread("songs_raw")))
 
 
 def etl_drop_reasons(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Account for every raw row: kept, or dropped by which preparation rule."""
+    """Account for every raw row: kept, or dropped by which preparation rule.
+
+    ``n_rows`` for each of five outcomes, in the order in which the rules apply: ``null_field``,
+    ``unknown_label``, ``too_short``, ``duplicate`` and ``kept``.
+    """
     return corpus.drop_reasons(Tables(spark, sf_dir).spread("songs_raw"))
 
 
 def merge_new_songs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Upsert the new delivery into the stored first load, and say what it did to each song."""
+    """Upsert the new delivery into the stored first load, and say what it did to each song.
+
+    The corpus ends up as a rebuild from all rows would leave it. Each text's ``action`` is
+    ``inserted``, ``updated`` (another copy now survives) or ``unchanged``.
+    """
     tables = Tables(spark, sf_dir)
     raw, folder = tables.read("songs_raw"), tables.new_output("corpus")
     is_early = F.col("added_at") < DELIVERY_START

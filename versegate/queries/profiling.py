@@ -4,41 +4,89 @@ from pyspark.sql import DataFrame, SparkSession
 
 from versegate.functions.text import is_one_of
 from versegate.operators import corpus, profiling
+from versegate.operators.sampling import both_splits
 from versegate.queries.tables import Tables
 
 
 def profile_raw_songs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The raw table's columns, each with the row count and its missing values."""
+    """The raw table's columns, each with the row count and its missing values.
+
+    One row per ``column_name``, with its ``position``, ``n_rows`` and ``n_null``. A blank string is
+    a value.
+    """
     return profiling.null_profile(Tables(spark, sf_dir).read("songs_raw"))
 
 
 def normalize_label_spellings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every spelling of the explicit flag, the label that it gives, if any, and its row count."""
+    """Every spelling of the explicit flag, the label that it gives, if any, and its row count.
+
+    One row per raw ``spelling``, null included. A null ``label`` shows which rows preparation will
+    drop for their flag.
+    """
     return profiling.label_spellings(Tables(spark, sf_dir).read("songs_raw"))
 
 
 def label_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The size and class balance of the train table, the test table and both together."""
+    """The size and class balance of the train table, the test table and both together.
+
+    ``n_songs`` per ``split`` (train, test or all) and ``label``, and their ``share`` of that split.
+    """
     return profiling.class_balance(Tables(spark, sf_dir).prepared_songs())
 
 
 def label_distribution_by_artist(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which artists supply the usable lyrics, and how explicit these are."""
+    """Which artists supply the usable lyrics, and how explicit these are.
+
+    Per ``artist`` as spelled: all ``n_rows``, the ``n_texts`` distinct usable texts, the
+    ``n_explicit`` of these that were ever flagged explicit, and their ``explicit_share``.
+    """
     return corpus.texts_by_artist(Tables(spark, sf_dir).spread("songs_raw"))
 
 
 def approx_corpus_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """About how many distinct lyrics and words the raw table holds, to size later jobs."""
+    """About how many distinct lyrics and words the raw table holds, to size later jobs.
+
+    One row over the songs of five or more cleaned words. ``n_rows`` and ``n_words`` are exact;
+    ``distinct_texts`` and ``distinct_words`` come from sketches, typically within 1 %.
+    """
     return profiling.corpus_sizes(corpus.clean_songs(Tables(spark, sf_dir).spread("songs_raw")))
 
 
 def approx_token_length_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Lyric length quantiles per class, to judge the five-word minimum and the 512-token limit."""
+    """Lyric length quantiles per class, to judge the five-word minimum and the 512-token limit.
+
+    The length ``n_tokens`` per ``label`` at 1, 25, 50, 75, 95 and 99 ``percent`` of its
+    ``n_songs``.
+    """
     return profiling.length_quantiles(Tables(spark, sf_dir).spread("train_lyrics"))
 
 
 def approx_frequent_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The tokens common enough to dominate averaged vectors, and whether the stop list has them."""
+    """The tokens common enough to dominate averaged vectors, and whether the stop list has them.
+
+    Lists every ``token`` with 0.2 % of the training text and none under 0.1 %, with a sketched
+    count ``n_estimate`` and ``is_stop_word``.
+    """
     tables = Tables(spark, sf_dir)
     frequent = profiling.frequent_tokens(tables.spread("train_lyrics"))
     return frequent.withColumn("is_stop_word", is_one_of("token", tables.stop_list()))
+
+
+def partition_balance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How evenly the train and test songs are shared among tasks when a job reads them.
+
+    Per ``split``: ``n_partitions``, ``n_rows``, the ``n_largest`` rows of the fullest partition,
+    and ``skew``, that number over the mean. It depends on the files and the cluster.
+    """
+    return profiling.partition_balance(both_splits(*Tables(spark, sf_dir).corpus.read(spark)))
+
+
+def token_vector_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each class's text the frozen token vectors know, and pooling can see.
+
+    Per ``split`` and ``label``: ``n_known`` of ``n_tokens`` running tokens have a vector, which is
+    the ``coverage``, and so have ``n_distinct_known`` of ``n_distinct`` different ones.
+    """
+    tables = Tables(spark, sf_dir)
+    songs = both_splits(tables.spread("train_lyrics"), tables.spread("test_lyrics"))
+    return profiling.vector_coverage(songs, tables.read("token_vectors"))

@@ -16,7 +16,8 @@ SELECT explicit AS spelling, {LABEL} AS label, count(*) AS n_rows FROM songs_raw
 
 LABEL_DISTRIBUTION = f"""
 WITH {PREPARED}
-SELECT split, label, count(*) AS n_songs, count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
+SELECT split, label, count(*) AS n_songs,
+    count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
 FROM (SELECT split, label FROM prepared UNION ALL SELECT 'all', label FROM prepared)
 GROUP BY split, label
 """
@@ -37,3 +38,11 @@ WITH classes AS (
 SELECT label, percent, len(lengths) AS n_songs, lengths[(n_songs * percent + 99) // 100] AS n_tokens
 FROM (SELECT *, unnest([1, 25, 50, 75, 95, 99]) AS percent FROM classes)
 """
+
+TOKEN_VECTOR_COVERAGE = f"""
+WITH {PREPARED}, running AS (SELECT split, label, unnest({TOKENS}) AS word FROM prepared)
+SELECT split, label, count(*) AS n_tokens, count(token) AS n_known,
+    count(DISTINCT word) AS n_distinct, count(DISTINCT token) AS n_distinct_known,
+    n_known / n_tokens AS coverage
+FROM running LEFT JOIN token_vectors ON word = token GROUP BY split, label
+"""

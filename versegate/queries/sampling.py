@@ -13,13 +13,20 @@ FRACTIONS = {"train_lyrics": sampling.SMALL_SAMPLE_FRACTION, "test_lyrics": None
 
 
 def split_by_text_hash(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Split all prepared songs 80 to 20 so that a text keeps its side as the corpus grows."""
+    """Split all prepared songs 80 to 20 so that a text keeps its side as the corpus grows.
+
+    Gives each song's new ``split``, which follows from the MD5 of its text. Copies of a text can
+    therefore never stand on both sides.
+    """
     songs = sampling.with_split(Tables(spark, sf_dir).prepared_songs())
     return songs.select("song_id", "label", "split")
 
 
 def sample_to_target(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Class-preserving samples of the training songs in three sizes, for quicker experiments."""
+    """Class-preserving samples of the training songs in three sizes, for quicker experiments.
+
+    One row per ``target`` and kept song. A target beyond the table's size keeps every song.
+    """
     train = Tables(spark, sf_dir).read("train_lyrics").select("song_id", "label")
     samples = (
         sampling.sample_to_size(train, size).select(F.lit(size).cast("long").alias("target"), "*")
@@ -29,13 +36,19 @@ def sample_to_target(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sample_by_fraction(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A fixed fraction of each training class; the test table has none set and passes whole."""
+    """A fixed fraction of each training class; the test table has none set and passes whole.
+
+    Gives the kept songs with their ``split`` and ``label``.
+    """
     tables = Tables(spark, sf_dir)
     samples = (sampling.stratified_sample(tables.read(t), share) for t, share in FRACTIONS.items())
     return sampling.both_splits(*samples).select("split", "song_id", "label")
 
 
 def limit_trial_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A repeatable trial set of 1,000 test songs, for models too costly to run on all."""
+    """A repeatable trial set of 1,000 test songs, for models too costly to run on all.
+
+    The songs whose texts have the smallest MD5, with their ``position`` in that order.
+    """
     trial = sampling.trial_rows(Tables(spark, sf_dir).read("test_lyrics"))
     return trial.select("song_id", "position", "text", "label")

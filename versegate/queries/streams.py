@@ -15,31 +15,48 @@ from versegate.streaming.runner import Feed
 
 
 def stream_ingest_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Ingest CSV exports as they land, each file exactly once."""
+    """Ingest CSV exports as they land, each file exactly once.
+
+    The stored table ends up with the rows of ``ingest_song_csv``.
+    """
     tables = Tables(spark, sf_dir)
     exports = tables.spread("song_csv_files")
     return with_file_id(backfill(exports, _new_feed(tables), jobs.ingest_csv, unpack_exports))
 
 
 def stream_etl_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Keep clean, deduplicated train and test tables current while raw songs keep arriving."""
+    """Keep clean, deduplicated train and test tables current while raw songs keep arriving.
+
+    The stored tables end up with the rows of ``etl_train_test``, in whatever order songs arrive.
+    """
     corpus = _backfill(Tables(spark, sf_dir), "songs_raw", jobs.RAW_SONGS, jobs.maintain_corpus)
     return corpus.select("text", "song_id", "label", "split")
 
 
 def stream_daily_label_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Watch the class balance and unusable flags of arriving songs per day."""
+    """Watch the class balance and unusable flags of arriving songs per day.
+
+    Per ``day`` of ``added_at``: ``n_explicit``, ``n_clean``, ``n_unlabelled``, and the
+    ``explicit_share`` of the labelled ones. A late row still counts on its own day.
+    """
     return _backfill(Tables(spark, sf_dir), "songs_raw", jobs.DATED_FLAGS, jobs.watch_daily_labels)
 
 
 def stream_toxic_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One alert per song and triggering category, despite repeated and late toxicity scores."""
+    """One alert per song and triggering category, despite repeated and late toxicity scores.
+
+    An alert's ``max_score`` rises when a higher score for it arrives.
+    """
     alerts = _backfill(Tables(spark, sf_dir), "class_annotations", jobs.ANSWERS, jobs.raise_alerts)
     return alerts.select("song_id", "trigger_label", "max_score")
 
 
 def stream_score_new_songs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Clean and classify songs as they arrive, with a model trained elsewhere."""
+    """Clean and classify songs as they arrive, with a model trained elsewhere.
+
+    Every arrival of five or more cleaned words gets one ``prediction`` and ``score``, as in
+    ``batched_inference_append``.
+    """
     tables = Tables(spark, sf_dir)
     job = partial(jobs.score_songs, detector=DETECTORS["threshold"](tables.resources))
     predictions = _backfill(tables, "songs_raw", jobs.RAW_SONGS, job)
@@ -47,7 +64,10 @@ def stream_score_new_songs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_running_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Keep each model's quality current while its predictions are still being appended."""
+    """Keep each model's quality current while its predictions are still being appended.
+
+    Per ``model``: the outcome counts so far, ``accuracy`` and ``f1_explicit``.
+    """
     tables = Tables(spark, sf_dir)
     return _backfill(tables, "run_predictions", jobs.PREDICTIONS, jobs.watch_model_quality)
 

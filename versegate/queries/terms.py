@@ -12,13 +12,20 @@ from versegate.queries.tables import Tables
 
 
 def tokenize_lyrics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every raw lyric as lower-case tokens, cut at each white space character."""
+    """Every raw lyric as lower-case tokens, cut at each white space character.
+
+    ``tokens`` are what MLlib's tokenizer makes of the uncleaned text, empty pieces included. A
+    missing text gives null.
+    """
     raw = Tables(spark, sf_dir).spread("songs_raw")
     return raw.select("song_id", split_at_white_space(F.col("text")).alias("tokens"))
 
 
 def remove_stop_words(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each training song's tokens without English function words, and how many went."""
+    """Each training song's tokens without English function words, and how many went.
+
+    ``terms`` keeps order and repeats; ``n_removed`` counts the rest.
+    """
     tables = Tables(spark, sf_dir)
     songs = tables.spread("train_lyrics").withColumn("tokens", tokens("text"))
     return songs.withColumn("terms", without_words("tokens", tables.stop_list())).select(
@@ -27,7 +34,10 @@ def remove_stop_words(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def truncate_model_input(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What a model with a 512-token input would see of each test song, and which lose text."""
+    """What a model with a 512-token input would see of each test song, and which lose text.
+
+    Gives that ``model_input``, the whole song's ``n_tokens``, and whether it was ``truncated``.
+    """
     songs = Tables(spark, sf_dir).spread("test_lyrics").withColumn("tokens", tokens("text"))
     return songs.select(
         "song_id",
@@ -38,19 +48,30 @@ def truncate_model_input(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def word_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The numbered terms that are frequent enough to get a word vector."""
+    """The numbered terms that are frequent enough to get a word vector.
+
+    Each ``term`` with ten or more ``n_occurrences`` in the training songs, the ``n_songs`` that
+    hold it, and a ``term_index`` from 0 for the most frequent.
+    """
     tables = Tables(spark, sf_dir)
     return terms.vocabulary(tables.spread("train_lyrics"), tables.stop_list())
 
 
 def term_idf(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each training term's inverse document frequency, muted if it is in fewer than five songs."""
+    """Each training term's inverse document frequency, muted if it is in fewer than five songs.
+
+    ``df`` counts the songs that hold the ``term``, and ``idf`` is ln((songs + 1) / (df + 1)).
+    """
     tables = Tables(spark, sf_dir)
     return terms.inverse_document_frequencies(tables.spread("train_lyrics"), tables.stop_list())
 
 
 def tfidf_by_term(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Readable TF-IDF weights for the terms of the test songs, fitted on the training songs."""
+    """Readable TF-IDF weights for the terms of the test songs, fitted on the training songs.
+
+    One row per song and ``term``: its count ``tf``, the training ``df``, and ``tfidf``. Rare and
+    unseen terms stay, with weight 0.
+    """
     tables = Tables(spark, sf_dir)
     stop_words = tables.stop_list()
     idf = terms.inverse_document_frequencies(tables.spread("train_lyrics"), stop_words)
@@ -58,7 +79,10 @@ def tfidf_by_term(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def hashed_term_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each training song's terms counted in 20,000 hash buckets, which takes no vocabulary."""
+    """Each training song's terms counted in 20,000 hash buckets, which takes no vocabulary.
+
+    ``n_terms`` per song and used ``bucket``. Buckets are those of MLlib's ``HashingTF``.
+    """
     tables = Tables(spark, sf_dir)
     counts = bucket_counts(tables.spread("train_lyrics"), tables.stop_list())
     entries = counts.select("song_id", F.inline(sparse_entries("counts")).alias("bucket", "n"))
@@ -66,7 +90,11 @@ def hashed_term_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def hashed_tfidf_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The sparse TF-IDF features that the classic classifiers share, for train and test songs."""
+    """The sparse TF-IDF features that the classic classifiers share, for train and test songs.
+
+    Per song, its rising ``buckets`` of non-zero weight and their ``weights``. Only training songs
+    shape the weights.
+    """
     tables = Tables(spark, sf_dir)
     train, stop_words = tables.spread("train_lyrics"), tables.stop_list()
     encoder = HashedTfidf.fit(bucket_counts(train, stop_words), stop_words)

@@ -1,9 +1,15 @@
-"""Training classifiers on the prepared corpus, comparing them and reusing them."""
+"""Training classifiers on the prepared corpus, comparing them and reusing them.
+
+Unless it says otherwise, a ``train_`` query gives each test song's ``song_id``, ``label``,
+``prediction`` and ``score``: the probability of being explicit, which predicts 1.0 above 0.5.
+Test songs never influence a model.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from versegate.models.classifiers import naive_bayes_log_odds
+from versegate.models.classifiers import FAMILIES, naive_bayes_log_odds
+from versegate.models.song_model import SongModel
 from versegate.models.term_weights import term_weights
 from versegate.models.tfidf import BUCKETS, fitted_tfidf
 from versegate.operators.evaluation import confusion_cells, outcome_counts
@@ -13,27 +19,44 @@ from versegate.queries.tables import Tables
 
 
 def train_word2vec_mlp(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The baseline: word vectors learned on the corpus and averaged per song feed a perceptron."""
+    """The baseline: word vectors learned on the corpus and averaged per song feed a perceptron.
+
+    The layers are 128, 64, 32 and 2 wide. Every test song is scored.
+    """
     return _network_predictions(Tables(spark, sf_dir), "word2vec")
 
 
 def train_sentence_encoder_mlp(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A perceptron on the stored output of a frozen sentence encoder."""
+    """A perceptron on the stored output of a frozen sentence encoder.
+
+    The layers are 512, 256, 128 and 2 wide. Songs without a sound stored vector take no part.
+    """
     return _network_predictions(Tables(spark, sf_dir), "encoder")
 
 
 def train_pooled_token_mlp(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A perceptron on the plain averages of frozen token vectors."""
+    """A perceptron on the plain averages of frozen token vectors.
+
+    The layers are 512, 256, 128 and 2 wide. Songs without a known token take no part.
+    """
     return _network_predictions(Tables(spark, sf_dir), "pooled")
 
 
 def train_tuned_encoder_mlp(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A perceptron on sentence-level embeddings that frequent words do not dominate."""
+    """A perceptron on sentence-level embeddings that frequent words do not dominate.
+
+    Songs are embedded as in ``remove_common_direction``, with weights and direction taken from the
+    training songs alone.
+    """
     return _network_predictions(Tables(spark, sf_dir), "tuned")
 
 
 def train_sampled_deep_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Hard decisions on all test songs by a network that saw only a small stratified sample."""
+    """Hard decisions on all test songs by a network that saw only a small stratified sample.
+
+    The sample is 2.52 % of each class. ``prediction_str`` names the class, and the ``score`` is the
+    ``prediction`` itself. Songs without a sound stored vector take no part.
+    """
     tables = Tables(spark, sf_dir)
     output = tables.new_output("sampled")
     result = training.train_network_on_sample(tables.corpus, output, "encoder", tables.resources)
@@ -41,73 +64,113 @@ def train_sampled_deep_classifier(spark: SparkSession, sf_dir: str) -> DataFrame
 
 
 def train_naive_bayes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The test songs' log odds under multinomial naive Bayes on TF-IDF features."""
+    """The test songs' log odds under multinomial naive Bayes on TF-IDF features.
+
+    Positive ``log_odds`` predict explicit.
+    """
     tables = Tables(spark, sf_dir)
     with fitted_tfidf(tables.spread("train_lyrics"), tables.stop_list()) as (encoder, train):
         return naive_bayes_log_odds(train, encoder.features(tables.spread("test_lyrics")), BUCKETS)
 
 
 def train_logistic_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The test songs' probabilities under logistic regression on TF-IDF features."""
+    """The test songs' probabilities under logistic regression on TF-IDF features.
+
+    The L2 penalty is 0.01.
+    """
     return _tfidf_predictions(Tables(spark, sf_dir), "logistic_regression")
 
 
 def train_linear_svm(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The test songs' margins under a linear support vector machine on TF-IDF features."""
+    """The test songs' margins under a linear support vector machine on TF-IDF features.
+
+    The L2 penalty is 0.01. The ``score`` is signed, and predicts explicit above 0.
+    """
     return _tfidf_predictions(Tables(spark, sf_dir), "linear_svm")
 
 
 def train_random_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The test songs' probabilities under a random forest on TF-IDF features."""
+    """The test songs' probabilities under a random forest on TF-IDF features.
+
+    It has 100 trees, at most 10 deep.
+    """
     return _tfidf_predictions(Tables(spark, sf_dir), "random_forest")
 
 
 def train_boosted_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The test songs' probabilities under gradient-boosted trees on TF-IDF features."""
+    """The test songs' probabilities under gradient-boosted trees on TF-IDF features.
+
+    There are 50 trees, at most 5 deep.
+    """
     return _tfidf_predictions(Tables(spark, sf_dir), "boosted_trees")
 
 
 def logistic_term_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which words make a song explicit: the weights of a logistic model fitted to convergence."""
+    """Which words make a song explicit: the weights of a logistic model fitted to convergence.
+
+    The ``weight`` of each ``term`` that is in five or more songs (``df``) is what its presence adds
+    to the log odds. One more row holds the intercept.
+    """
     tables = Tables(spark, sf_dir)
     return term_weights(tables.spread("train_lyrics"), tables.stop_list())
 
 
 def compare_tfidf_classifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The test quality of five classifier families trained on the same TF-IDF features."""
+    """The test quality of five classifier families trained on the same TF-IDF features.
+
+    One row per ``model`` with its outcome counts, accuracy, F1s and, unless it is trained on
+    margins, its AUC. Training times go to the stored metrics document.
+    """
     tables = Tables(spark, sf_dir)
     output = tables.new_output("classifiers")
     return comparison.compare_classifiers(tables.corpus, output, tables.resources)
 
 
 def compare_representations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether the dearer frozen embeddings beat word vectors learned on the corpus."""
+    """Whether the dearer frozen embeddings beat word vectors learned on the corpus.
+
+    One row per ``representation``, judged on the ``n_test`` songs that all four can score.
+    ``f1_gain`` is its lead in weighted F1 over the word vectors.
+    """
     tables = Tables(spark, sf_dir)
     output = tables.new_output("representations")
     return comparison.compare_representations(tables.corpus, output, tables.resources)
 
 
 def sample_size_tradeoff(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The quality lost by training on a stratified sample instead of the whole corpus."""
+    """The quality lost by training on a stratified sample instead of the whole corpus.
+
+    Test outcomes and weighted F1 of logistic regression fitted on 2.52 %, 20 % and all of the
+    training songs.
+    """
     tables = Tables(spark, sf_dir)
     return comparison.compare_sample_sizes(tables.corpus, tables.resources)
 
 
 def classify_raw_songs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Score the whole raw catalogue, also songs without a usable flag, by logistic regression."""
+    """Score the whole raw catalogue, also songs without a usable flag, by logistic regression.
+
+    Every raw row of five or more cleaned words is scored. Its ``label`` is null where the flag is
+    unusable.
+    """
     tables = Tables(spark, sf_dir)
-    train = tables.spread("train_lyrics")
-    model = training.fit_tfidf_model(train, tables.stop_list(), "logistic_regression")
-    return classify_catalogue(model, tables.read("songs_raw"))
+    return classify_catalogue(_tfidf_model(tables, "logistic_regression"), tables.read("songs_raw"))
 
 
 def rescore_saved_text_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The word-vector classifier's confusion matrix, as trained and after saving and loading."""
+    """The word-vector classifier's confusion matrix, as trained and after saving and loading.
+
+    Four cells, in which ``n_before`` and ``n_songs`` must agree. ``support`` counts the scored
+    songs of the cell's label.
+    """
     return _before_and_after_saving(Tables(spark, sf_dir), "word2vec")
 
 
 def rescore_saved_embedding_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The sentence-embedding classifier's confusion matrix, as trained and as loaded again."""
+    """The sentence-embedding classifier's confusion matrix, as trained and as loaded again.
+
+    The cells are laid out as in ``rescore_saved_text_model``.
+    """
     return _before_and_after_saving(Tables(spark, sf_dir), "encoder")
 
 
@@ -117,9 +180,13 @@ def _network_predictions(tables: Tables, representation: str) -> DataFrame:
     return result.predictions
 
 
+def _tfidf_model(tables: Tables, family: str) -> SongModel:
+    train = tables.spread("train_lyrics")
+    return training.fit_tfidf_model(train, tables.stop_list(), FAMILIES[family])
+
+
 def _tfidf_predictions(tables: Tables, family: str) -> DataFrame:
-    model = training.fit_tfidf_model(tables.spread("train_lyrics"), tables.stop_list(), family)
-    return model.predict(tables.spread("test_lyrics"))
+    return _tfidf_model(tables, family).predict(tables.spread("test_lyrics"))
 
 
 def _before_and_after_saving(tables: Tables, representation: str) -> DataFrame:

@@ -7,10 +7,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from versegate.sources import filesystem
+from versegate.sources.tables import store
+
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,8 +31,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
-    """Create an empty folder with a unique name, in the shared folder unless told otherwise."""
-    folder = f"{parent or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """Create an empty folder with a unique name.
+
+    Unless told otherwise it lies in the current ``job_scratch``, or else in the shared folder.
+    """
+    folder = f"{parent or _job_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
     filesystem.make_folder(spark, folder)
     return folder
 
@@ -49,7 +56,26 @@ def scratch_folder(
             storage.delete(location, True)
 
 
+@contextmanager
+def job_scratch(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A ``scratch_folder`` that also takes all that ``cut_lineage`` keeps during the block.
+
+    A job that stores its results within the block leaves nothing else behind.
+    """
+    with scratch_folder(spark, purpose) as folder:
+        outer = _job_folder.set(folder)
+        try:
+            yield folder
+        finally:
+            _job_folder.reset(outer)
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a reliable checkpoint, for plans that read them several times."""
+    """Compute rows once into the shared folder, for plans that read them several times.
+
+    Within a ``job_scratch`` they become a table of that job, otherwise a reliable checkpoint.
+    """
+    if folder := _job_folder.get():
+        return store(rows, f"{folder}/{uuid.uuid4().hex}")
     shared_folder(rows.sparkSession)
     return rows.checkpoint()

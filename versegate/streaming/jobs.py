@@ -16,6 +16,7 @@ from versegate.session import listing_in_bulk
 from versegate.sources import song_csv
 from versegate.sources.keyed_table import KeyedTable
 from versegate.sources.tables import read_if_present, store, summary_table
+from versegate.sources.workspace import job_scratch
 from versegate.streaming.runner import Feed, wait_for
 
 # The columns that the jobs read from arriving Parquet files.
@@ -38,7 +39,9 @@ def ingest_csv(feed: Feed, large_bytes: int = song_csv.LARGE_FILE_BYTES) -> Data
         _append(batch, feed, f"small-{number}")
 
     def append_lines(batch: DataFrame, number: int) -> None:
-        if not batch.isEmpty():
+        if batch.isEmpty():
+            return
+        with job_scratch(batch.sparkSession, "ingest"):
             _append(song_csv.parse_records(song_csv.join_lines(batch)), feed, f"large-{number}")
 
     with listing_in_bulk(feed.spark):
