@@ -1,8 +1,11 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.ml.functions import array_to_vector
 
 from tests.support.comparing import table, tuples
 from versegate.models.classifiers import FAMILIES, TrainingSet, fit_classifier, with_scores
+from versegate.operators.layout import rows_per_partition
 
 
 def features(spark, rows):
@@ -31,4 +34,13 @@ def test_training_rows_are_in_as_many_tasks_as_are_worthwhile(spark, stored, min
     rows = spark.range(1000, numPartitions=stored).selectExpr("id AS features", "id % 2 AS label")
     training = TrainingSet.of(rows)
     assert (training.n_rows, training.n_explicit, training.n_partitions) == (1000, 500, stored)
-    assert tasks <= training.in_tasks(min_rows).rdd.getNumPartitions() <= 1000 // min_rows
+    family = replace(FAMILIES["boosted_trees"], min_rows_per_task=min_rows)
+    assert tasks <= training.in_tasks(family).rdd.getNumPartitions() <= 1000 // min_rows
+
+
+@pytest.mark.parametrize(("family", "evened"), [("random_forest", True), ("naive_bayes", False)])
+def test_uneven_partitions_are_shuffled_only_for_a_costly_training(spark, family, evened):
+    uneven = spark.range(4000, numPartitions=2).where("id < 1900 OR id >= 3900")
+    training = TrainingSet.of(uneven.selectExpr("id AS features", "id % 2 AS label"))
+    sizes = {n for _, n in tuples(rows_per_partition(training.in_tasks(FAMILIES[family])))}
+    assert (len(sizes) == 1) == evened

@@ -34,6 +34,8 @@ class Family:
     settings: Mapping[str, object]
     # Fewer rows than this make a task shorter than its own scheduling, in every iteration.
     min_rows_per_task: int = 20_000
+    # Whether its iterations are so few and cheap that equal tasks are not worth a shuffle.
+    is_light: bool = False
     # Whether to spare it the features that never vary. Trees unpack every feature of every row.
     skip_constant_features: bool = False
     # Whether its score is a signed margin instead of a probability.
@@ -45,9 +47,15 @@ class Family:
 
 
 FAMILIES = {
-    "naive_bayes": Family(ml.NaiveBayes, {"modelType": "multinomial", "smoothing": 1.0}),
+    "naive_bayes": Family(
+        ml.NaiveBayes,
+        {"modelType": "multinomial", "smoothing": 1.0},
+        is_light=True,
+    ),
     "logistic_regression": Family(
-        ml.LogisticRegression, {"maxIter": 100, "regParam": 0.01, "elasticNetParam": 0.0}
+        ml.LogisticRegression,
+        {"maxIter": 100, "regParam": 0.01, "elasticNetParam": 0.0},
+        is_light=True,
     ),
     "linear_svm": Family(
         ml.LinearSVC,
@@ -108,16 +116,16 @@ class TrainingSet:
         """Whether there are explicit rows and clean ones."""
         return 0 < self.n_explicit < self.n_rows
 
-    def in_tasks(self, min_rows_per_task: int) -> DataFrame:
+    def in_tasks(self, family: Family) -> DataFrame:
         """The rows in enough partitions to use the cores, and in no more than are worth a task.
 
         Every iteration waits for its slowest task. Where each core gets only a few, one shuffle
         into full waves of equal tasks therefore pays off many times.
         """
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(max(2, math.ceil(self.n_rows / min_rows_per_task)), MAX_TASKS)
+        worthwhile = min(max(2, math.ceil(self.n_rows / family.min_rows_per_task)), MAX_TASKS)
         waves = math.ceil(self.n_partitions / cores)
-        if waves > MAX_EVENED_WAVES:
+        if family.is_light or waves > MAX_EVENED_WAVES:
             return self.rows.coalesce(worthwhile)
         return self.rows.repartition(min(worthwhile, waves * cores))
 
@@ -140,7 +148,7 @@ def fit_classifier(family: Family, training: TrainingSet) -> PipelineModel:
         training = replace(training, rows=varying)
         estimator.setFeaturesCol("varying")
         stages.append(selector)
-    return PipelineModel([*stages, estimator.fit(training.in_tasks(family.min_rows_per_task))])
+    return PipelineModel([*stages, estimator.fit(training.in_tasks(family))])
 
 
 def with_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:

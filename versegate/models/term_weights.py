@@ -104,8 +104,7 @@ def _well_scaled(training: TrainingSet, n_features: int) -> DataFrame:
     light that they change no slope by as much as 1e-10.
     """
     weight = 2 * PENALTY * training.n_rows / _FILLER_VALUE**2
-    rows = training.in_tasks(_TO_CONVERGENCE.min_rows_per_task)
-    return with_fillers(rows, n_features, _FILLER_VALUE, weight)
+    return with_fillers(training.in_tasks(_TO_CONVERGENCE), n_features, _FILLER_VALUE, weight)
 
 
 def _converge_with(

@@ -13,7 +13,7 @@ from versegate.functions.json_values import (
     parse_document,
 )
 from versegate.functions.metrics import QUALITY_MEASURES
-from versegate.operators.layout import with_computed
+from versegate.operators.layout import look_up, with_computed
 from versegate.operators.ordering import with_running_totals
 from versegate.sources.workspace import cut_lineage
 
@@ -95,7 +95,7 @@ def _documents(files: DataFrame, max_bytes: int) -> DataFrame:
         F.col("content").isNotNull() & F.col("oversize").isNull(), F.struct("file_name", "content")
     )
     return (
-        parts.join(sizes.where(F.col("oversize") > max_bytes), "folder", "left")
+        look_up(parts, sizes.where(F.col("oversize") > max_bytes), "folder")
         .groupBy("folder")
         .agg(
             F.count_if(is_part).alias("n_files"),

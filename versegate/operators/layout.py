@@ -48,11 +48,11 @@ def look_up(
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     max_hot_keys: int = MAX_HOT_KEYS,
 ) -> DataFrame:
-    """Left-join a table of numbers per word to rows whose words are heavily skewed.
+    """Left-join a table of a few numbers per string key to rows whose keys are heavily skewed.
 
-    A table of measured small size is broadcast. Otherwise only the entries of hot words are:
+    A table of measured small size is broadcast. Otherwise only the entries of hot keys are:
     those with more than a ``1 / max_hot_keys`` share of the rows, which bounds their number.
-    The remaining rows, among which no word is hot, are joined by a shuffle.
+    The remaining rows, among which no key is hot, are joined by a shuffle.
     """
     table = cut_lineage(table)
     row_bytes = F.octet_length(key) + _BYTES_PER_VALUE * len(table.columns)
