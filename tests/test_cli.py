@@ -1,4 +1,5 @@
 import json
+import shutil
 
 import pytest
 
@@ -76,3 +77,39 @@ def test_the_help_says_what_each_query_is_for(capsys):
 def test_a_missing_input_ends_with_a_message(tmp_path, job_log):
     assert main(["prepare", str(tmp_path / "absent"), str(tmp_path)]) == 1
     assert "Parquet table not found" in job_log.text
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "ingest {0}/exports {0}",
+        "prepare {0}/train {0}",
+        "prepare {0}/lake/old {0}",
+        "features {0}/train {0}/test {0}/",
+        "weigh-terms {0}/train file://{0}/train",
+        "classify {0}/raw {0}/trained {0}/trained",
+        "embed {0}/train {0}/test {0}/x/.. --pretrained-model elsewhere",
+        "annotate {0}/test {0}/test --pretrained-model elsewhere --name toxicity",
+        "leaderboard {0}/*/metrics {0}",
+        "query clean_lyrics {0} --output {0}",
+    ],
+)
+def test_an_output_that_would_destroy_the_input_is_refused(folders, tmp_path, job_log, command):
+    (tmp_path / "lake").mkdir()
+    raw = shutil.copyfile(f"{folders['odd']}/songs_raw.parquet", tmp_path / "lake" / "old")
+    assert main([word.format(tmp_path) for word in command.split()]) == 1
+    assert "would destroy the input" in job_log.text
+    assert raw.exists()
+
+
+@pytest.mark.parametrize(
+    ("options", "message"),
+    [
+        (["--model", "naive_bayes", "--set", "maxIter=3"], "no parameters ['maxIter']"),
+        (["--model", "pooled", "--dimension", "300"], "12 token vectors do not have 300 numbers"),
+    ],
+)
+def test_unfit_settings_end_with_a_message(planted, tmp_path, job_log, options, message):
+    paths = [planted.corpus.train, planted.corpus.test, str(tmp_path)]
+    assert main(["train", *paths, "--token-vectors", planted.given.token_vectors, *options]) == 1
+    assert message in job_log.text

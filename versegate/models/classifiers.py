@@ -4,6 +4,7 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from inspect import signature
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml import classification as ml
@@ -43,6 +44,8 @@ class Family:
 
     def with_settings(self, **settings: object) -> "Family":
         """The same family with some of MLlib's parameters changed."""
+        if unknown := settings.keys() - signature(self.estimator).parameters.keys():
+            raise ValueError(f"{self.estimator.__name__} has no parameters {sorted(unknown)}.")
         return replace(self, settings={**self.settings, **settings})
 
 

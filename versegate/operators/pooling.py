@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from versegate.functions.text import tokens
 from versegate.functions.vectors import EMBEDDING_DIMENSION, MatrixFunction, to_lists, to_matrix
@@ -82,12 +82,22 @@ class TokenVectors:
     @cached_property
     def _shared(self) -> Broadcast | None:
         """The whole table as a broadcast, or None if it is too large for that."""
-        number_bytes = _NUMBER_BYTES[self.table.schema["vector"].dataType.simpleString()]
-        row_bytes = F.octet_length("token") + (number_bytes * self.dimension + _ROW_OVERHEAD_BYTES)
-        if (self.table.agg(F.sum(row_bytes)).first()[0] or 0) > self.max_broadcast_bytes:
+        if self._measure() > self.max_broadcast_bytes:
             return None
         return self.table.sparkSession.sparkContext.broadcast(self.table.toArrow())
 
+    def _measure(self) -> float:
+        """The table's size in bytes. Fails if any vector is not of the stated length."""
+        kind = self.table.schema["vector"].dataType
+        length = F.bit_length("vector") if kind == BinaryType() else F.array_size("vector")
+        row_bytes = F.octet_length("token") + length * _NUMBER_BYTES[kind.simpleString()]
+        n_bytes, n_misfits = self.table.agg(
+            F.sum(row_bytes + _ROW_OVERHEAD_BYTES), F.count_if(~length.eqNullSafe(self.dimension))
+        ).first()
+        if n_misfits:
+            raise ValueError(f"{n_misfits} token vectors do not have {self.dimension} numbers.")
+        return n_bytes or 0
+
     def _pool_in_blocks(
         self, songs: DataFrame, pool: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
     ) -> DataFrame:

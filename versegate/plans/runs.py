@@ -18,6 +18,11 @@ from versegate.sources.tables import log_shape, read_table, spread
 log = logging.getLogger(__name__)
 
 
+def read_songs(spark: SparkSession, path: str) -> DataFrame:
+    """A prepared table as songs, ready for costly work on each."""
+    return spread(as_songs(read_table(spark, path)))
+
+
 @dataclass(frozen=True)
 class Corpus:
     """The paths of a prepared train table and test table."""

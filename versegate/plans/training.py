@@ -22,6 +22,7 @@ from versegate.models.classifiers import (
 )
 from versegate.models.encoders import DenseEncoder
 from versegate.models.song_model import SongModel
+from versegate.models.term_weights import term_weights
 from versegate.models.tfidf import fitted_tfidf
 from versegate.operators.embeddings import as_features
 from versegate.operators.sampling import (
@@ -31,7 +32,8 @@ from versegate.operators.sampling import (
     stratified_sample,
 )
 from versegate.plans.resources import REPRESENTATIONS, Resources
-from versegate.plans.runs import Corpus, Outputs, Result, Stopwatch, evaluate
+from versegate.plans.runs import Corpus, Outputs, Result, Stopwatch, evaluate, read_songs
+from versegate.sources import filesystem
 from versegate.sources.tables import store
 from versegate.sources.workspace import job_scratch
 
@@ -46,6 +48,8 @@ class _Embedded(NamedTuple):
 
 def build_features(corpus: Corpus, output: str, representation: str, given: Resources) -> DataFrame:
     """Overwrite ``train`` and ``test`` below a folder with checked features, ready for MLlib."""
+    for split in SPLITS:
+        filesystem.require_apart(given.spark, f"{output}/{split}", corpus.train, corpus.test)
     with job_scratch(given.spark, "features") as scratch:
         embedded = _embed(*corpus.read(given.spark), representation, given, scratch)
         train = store(embedded.train, f"{output}/train")
@@ -123,6 +127,13 @@ def train_on_tfidf(
     return _conclude(family, model, predictions, outputs, clock, chosen.settings)
 
 
+def store_term_weights(train_path: str, output: str, given: Resources) -> DataFrame:
+    """Overwrite a table with the weight that a readable logistic model gives each term."""
+    filesystem.require_apart(given.spark, output, train_path)
+    with job_scratch(given.spark, "terms"):
+        return store(term_weights(read_songs(given.spark, train_path), given.stop_list()), output)
+
+
 def fit_tfidf_model(train: DataFrame, stop_words: Sequence[str], family: Family) -> SongModel:
     """Fit hashed TF-IDF features and a classifier on them, without storing anything."""
     with fitted_tfidf(train, stop_words) as (encoder, features):
@@ -175,7 +186,7 @@ def _conclude(
     clock: Stopwatch,
     facts: Mapping[str, object],
 ) -> Result:
-    """The metrics go last: where they exist, the model is complete."""
+    """The metrics go last, so that a run that fails to save its model publishes none."""
     model.save(outputs.model)
     result = evaluate(name, predictions, clock, facts)
     result.publish(outputs)

@@ -31,6 +31,20 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"{what} not found at {path}. Check the path, or create it first.")
 
 
+def full_name(spark: SparkSession, path: str) -> str:
+    """A path in the one spelling by which it can be compared with others."""
+    storage, location = locate(spark, path)
+    return storage.makeQualified(location).toString().rstrip("/")
+
+
+def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
+    """Fail if overwriting an output would destroy an input. Spark deletes before it reads."""
+    folder = f"{full_name(spark, output)}/"
+    for path in inputs:
+        if f"{full_name(spark, path)}/".startswith(folder):
+            raise ValueError(f"Writing {output} would destroy the input {path}.")
+
+
 def parquet_files(scan: DataFrame, at_most: int) -> tuple[int, list[ParquetFile]]:
     """How many files a scan reads, and the layout of the first few of them."""
     spark, names = scan.sparkSession, scan._jdf.inputFiles()
