@@ -51,3 +51,11 @@ def test_a_load_that_failed_while_swapping_files_can_be_repeated(spark, words, m
 
     words.upsert(table(spark, SCHEMA, SECOND), "second")
     assert tuples(words.read().drop("segment")) == MERGED
+
+
+def test_what_a_killed_load_left_uncommitted_never_joins_the_table(spark, words, tmp_path):
+    # As if the process had died after a task had written its rows, but before the job's commit.
+    orphan = tmp_path / "rows" / "_temporary" / "0" / "task_0_0000_m_000000" / "segment=killed"
+    table(spark, SCHEMA, [("new", 2)]).write.parquet(str(orphan))
+    words.upsert(table(spark, SCHEMA, SECOND), "second")
+    assert tuples(words.read().drop("segment")) == MERGED

@@ -102,6 +102,9 @@ def _add_training(add: AddCommand) -> None:
 
     classifiers = add(commands.compare_classifiers, *paths)
     classifiers.add_argument("--families", nargs="+", choices=FAMILIES, default=list(FAMILIES))
+    classifiers.add_argument(
+        "--all-aucs", action="store_true", help="also for the models that are trained on margins"
+    )
     networks = add(commands.compare_representations, *paths)
     networks.add_argument(
         "--representations", nargs="+", choices=REPRESENTATIONS, default=COMPARED_REPRESENTATIONS

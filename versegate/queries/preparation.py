@@ -23,7 +23,8 @@ def ingest_song_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     are padded with nulls, and an empty field is null.
     """
     tables = Tables(spark, sf_dir)
-    return with_file_id(ingest_csv(spark, tables.csv_folder(), tables.new_output("raw")))
+    with tables.csv_files() as csv_folder:
+        return with_file_id(ingest_csv(spark, csv_folder, tables.new_output("raw")))
 
 
 def csv_bad_record_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The streaming jobs, backfilled from stored tables in several deliveries with stops between."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from versegate.plans.resources import DETECTORS
 from versegate.queries.tables import Tables
 from versegate.sources.exports import unpack_exports, with_file_id
 from versegate.sources.tables import spread
+from versegate.sources.workspace import scratch_folder
 from versegate.streaming import jobs
 from versegate.streaming.backfill import backfill
 from versegate.streaming.runner import Feed
@@ -21,7 +23,8 @@ def stream_ingest_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     tables = Tables(spark, sf_dir)
     exports = tables.spread("song_csv_files")
-    return with_file_id(backfill(exports, _new_feed(tables), jobs.ingest_csv, unpack_exports))
+    with _new_feed(tables) as feed:
+        return with_file_id(backfill(exports, feed, jobs.ingest_csv, unpack_exports))
 
 
 def stream_etl_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,9 +79,12 @@ def _backfill(
     tables: Tables, name: str, schema: str, job: Callable[[Feed], DataFrame]
 ) -> DataFrame:
     history = tables.spark.read.schema(schema).parquet(tables.path(name))
-    return backfill(spread(history), _new_feed(tables), job)
+    with _new_feed(tables) as feed:
+        return backfill(spread(history), feed, job)
 
 
-def _new_feed(tables: Tables) -> Feed:
-    folder = tables.new_output("stream")
-    return Feed(tables.spark, f"{folder}/landing", f"{folder}/output")
+@contextmanager
+def _new_feed(tables: Tables) -> Iterator[Feed]:
+    """The landed files are only a copy of a table, so they go when the block ends."""
+    with scratch_folder(tables.spark, "landing") as landing:
+        yield Feed(tables.spark, landing, tables.new_output("stream"))

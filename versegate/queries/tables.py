@@ -1,5 +1,7 @@
 """The tables of one data folder."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +11,7 @@ from versegate.plans.resources import Resources
 from versegate.plans.runs import Corpus
 from versegate.sources.exports import unpack_exports
 from versegate.sources.tables import read_table, spread
-from versegate.sources.workspace import new_folder
+from versegate.sources.workspace import new_folder, scratch_folder
 
 _RESOURCES = ("stop_words", "token_vectors", "lyric_encodings", "category_heads", "label_terms")
 
@@ -41,11 +43,12 @@ class Tables:
         """The stop words."""
         return self.resources.stop_list()
 
-    def csv_folder(self) -> str:
-        """Restore the archived CSV exports as files in a new folder, and return its path."""
-        folder = f"{self.new_output('exports')}/csv"
-        unpack_exports(self.spread("song_csv_files"), folder)
-        return folder
+    @contextmanager
+    def csv_files(self) -> Iterator[str]:
+        """A folder that holds the archived CSV exports as files for the duration of a block."""
+        with scratch_folder(self.spark, "exports") as scratch:
+            unpack_exports(self.spread("song_csv_files"), f"{scratch}/csv")
+            yield f"{scratch}/csv"
 
     def new_output(self, purpose: str) -> str:
         """A new folder for what a query stores."""

@@ -1,6 +1,7 @@
 """Upserts into a plain Parquet table that holds the best row seen for each key."""
 
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -77,13 +78,13 @@ class KeyedTable:
         return changes.drop("to_beat").withColumn("updated_in", F.lit(load))
 
     def _append(self, inserts: DataFrame, load: str) -> None:
+        """Add new segments. Spark's append mode would also commit what a killed load left over."""
         history = {
             "inserted_in": F.lit(load),
             "updated_in": F.lit(None).cast("string"),
-            "segment": F.concat_ws("-", F.url_encode(F.lit(load)), F.spark_partition_id()),
+            "segment": F.concat_ws("-", F.lit(uuid.uuid4().hex), F.spark_partition_id()),
         }
-        writer = inserts.withColumns(history).write.mode("append")
-        writer.partitionBy(*self.partition_by, "segment").parquet(self.rows_path)
+        self._write_segments(inserts.withColumns(history))
 
     def _rewrite(self, segments: list[str], updates: DataFrame) -> None:
         """Replace segments by way of a complete copy, from which a failed swap is finished."""
@@ -98,6 +99,8 @@ class KeyedTable:
         pending = read_note(self.spark, f"{self.path}/pending.json")
         if pending:
             filesystem.require(self.spark, pending["rows"], "The copy of an unfinished upsert")
-            partitions = (*self.partition_by, "segment")
-            replace_partitions(self._read(pending["rows"]), self.rows_path, partitions)
+            self._write_segments(self._read(pending["rows"]))
             write_note(self.spark, f"{self.path}/pending.json", {})
+
+    def _write_segments(self, rows: DataFrame) -> None:
+        replace_partitions(rows, self.rows_path, (*self.partition_by, "segment"))

@@ -10,6 +10,8 @@ from versegate.session import temporary_setting
 from versegate.sources import filesystem
 
 MAX_BYTES_PER_BATCH = 256 * 1024**3
+# By default Spark skips a file that is more than a week older than the newest one it has seen.
+MAX_FILE_AGE = "36500d"
 # The only state is one row per day or per model, and each task sums its rows up before it.
 STATE_PARTITIONS = 2
 
@@ -35,9 +37,10 @@ class Feed:
         return f"{self.output}/table"
 
     def reader(self) -> DataStreamReader:
-        """A reader that takes a backlog in batches of bounded size."""
+        """A reader that takes a backlog in batches of bounded size, and skips no late file."""
         filesystem.require(self.spark, self.landing, "Landing folder")
-        return self.spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+        options = {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH, "maxFileAge": MAX_FILE_AGE}
+        return self.spark.readStream.options(**options)
 
     def rows(self, schema: str) -> DataFrame:
         """These columns of the Parquet files that land."""
