@@ -22,16 +22,20 @@ def top_class(annotations: Column | str = "annotations") -> Column:
 
 def class_probability(name: str, annotations: Column | str = "annotations") -> Column:
     """The first sentence's probability of a class; null unless written as a finite decimal."""
-    return _as_decimal(F.get(annotations, 0)["metadata"][name])
+    return _if_finite(_as_decimal(F.get(annotations, 0)["metadata"][name]))
 
 
 def class_probabilities(names: Sequence[str], annotations: Column | str = "annotations") -> Column:
     """An array with the first sentence's probability of each class, and 0 where it has none."""
-    written = F.array([F.get(annotations, 0)["metadata"][name] for name in names])
-    return F.transform(written, lambda text: F.coalesce(_as_decimal(text), F.lit(0.0)))
+    metadata = F.get(annotations, 0)["metadata"]
+    numbers = F.transform(F.array([metadata[name] for name in names]), _as_decimal)
+    return F.transform(numbers, lambda number: F.coalesce(_if_finite(number), F.lit(0.0)))
 
 
 def _as_decimal(written: Column) -> Column:
     """The pattern is checked first, because a failed cast costs an exception."""
-    number = written.try_cast("double")
-    return F.when(written.rlike(_DECIMAL), F.when(is_finite(number), number))
+    return F.when(written.rlike(_DECIMAL), written.try_cast("double"))
+
+
+def _if_finite(number: Column) -> Column:
+    return F.when(is_finite(number), number)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from versegate.functions.hashing import SEED
 from versegate.functions.text import is_one_of
 from versegate.models.encoders import PooledEncoder
-from versegate.operators.layout import look_up
 from versegate.operators.ordering import with_running_totals
 from versegate.operators.pooling import Pooling, TokenVectors, mean_vector
 from versegate.operators.terms import MIN_OCCURRENCES, token_occurrences, with_terms
@@ -84,10 +83,17 @@ def _highest_count_beyond(vocabulary: DataFrame, n_words: int) -> int:
 
 
 def _place_by_context(songs: DataFrame, rare: DataFrame, learned: DataFrame) -> DataFrame:
-    """Give each rare term the mean vector of its songs (after Khodak et al., ACL 2018)."""
+    """Give each rare term the mean vector of its songs (after Khodak et al., ACL 2018).
+
+    The learned terms, which are few but make up most of the text, are dropped before the shuffle.
+    """
     vectors = TokenVectors(learned.select("token", "vector"), WORD_DIMENSION)
     held = songs.selectExpr("array_join(terms, ' ') AS text", "array_distinct(terms) AS held")
     contexts = vectors.pool(held, Pooling(unknown_as_zero=True, number_type="float"))
-    uses = look_up(contexts.select(F.explode("held").alias("token"), "pooled"), rare, "token")
-    rare_uses = uses.where(F.col("n").isNotNull())
-    return rare_uses.groupBy("token", "n").agg(mean_vector("pooled", "float").alias("vector"))
+    means = (
+        contexts.select(F.explode("held").alias("token"), "pooled")
+        .join(F.broadcast(learned.select("token")), "token", "left_anti")
+        .groupBy("token")
+        .agg(mean_vector("pooled", "float").alias("vector"))
+    )
+    return rare.join(means, "token")

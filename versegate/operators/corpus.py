@@ -93,7 +93,7 @@ def build_corpus(raw: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 def drop_reasons(raw: DataFrame) -> DataFrame:
     """``n_rows`` per ``outcome``: the first rule that rejects a row, or duplicate, or kept."""
-    groups = _judged(raw).groupBy("rejection", "digest").agg(F.count("*").alias("n"))
+    groups = _with_rejections(raw).groupBy("rejection", "digest").agg(F.count("*").alias("n"))
     usable = F.col("rejection").isNull()
     totals = groups.agg(
         *(_sum_if(F.col("rejection") == name, F.col("n")).alias(name) for name in REJECTIONS),
@@ -106,7 +106,7 @@ def drop_reasons(raw: DataFrame) -> DataFrame:
 def texts_by_artist(raw: DataFrame) -> DataFrame:
     """Per artist: all rows, distinct usable texts, and those flagged explicit at least once."""
     texts = (
-        _judged(raw)
+        _with_rejections(raw)
         .groupBy("artist", "digest")
         .agg(F.count("*").alias("n"), F.max("label").alias("label"))
     )
@@ -119,7 +119,7 @@ def texts_by_artist(raw: DataFrame) -> DataFrame:
     return artists.withColumn("explicit_share", F.try_divide("n_explicit", "n_texts"))
 
 
-def _judged(raw: DataFrame) -> DataFrame:
+def _with_rejections(raw: DataFrame) -> DataFrame:
     """Every raw row with its ``label`` and either its ``rejection`` or its text's ``digest``."""
     labelled = raw.withColumns(
         {
