@@ -1,13 +1,16 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support.comparing import table, tuples
 from tests.support.onnx_models import write_lookup_model
 from versegate.models import pretrained
+from versegate.models.detectors import PretrainedDetector, load_detector
 from versegate.models.pretrained import PretrainedClassifier, PretrainedEncoder
 from versegate.operators.decisions import ThresholdRule, ToxicityRule, ZeroShotRule
+from versegate.plans.inference import run_detector
+from versegate.plans.resources import DETECTORS, Resources
+from versegate.plans.runs import Outputs, read_songs
 
 pytest.importorskip("onnxruntime")
 pytest.importorskip("tokenizers")
@@ -19,8 +22,7 @@ def songs(spark, *texts):
 
 
 def decided(network, rule, rows) -> list[tuple]:
-    answers = network.annotate(rows).withColumn("model", F.lit(rule.model))
-    return [row[2:] for row in tuples(rule.decide(answers))]
+    return [row[2:] for row in tuples(PretrainedDetector(network, rule).decide(rows))]
 
 
 def probability(logit: float):
@@ -63,6 +65,26 @@ def test_zero_shot_pairs_every_window_with_each_hypothesis(spark, tmp_path):
     assert decisions == [(1.0, "explicit", probability((16 - 8) / 8))] * 2
 
 
+@pytest.mark.parametrize("name", ["zero_shot_onnx", "toxicity_onnx", "threshold_onnx"])
+def test_a_trial_in_batches_decides_as_the_saved_detector_does(spark, planted, tmp_path, name):
+    classes = {"id2label": {0: "entailment", 1: "toxic"}}
+    folder = write_lookup_model(tmp_path, {"sun0": [2, -2], "grr0": [0, 2]}, **classes)
+    detector, output = DETECTORS[name](Resources(spark, pretrained_model=folder)), f"{folder}/run"
+    trial = run_detector(spark, planted.corpus.test, output, detector, name, limit=20, batches=2)
+    assert (trial.document["n_rows"], trial.document["network"]["folder"]) == (20, folder)
+
+    saved = load_detector(spark, Outputs(output).model)
+    on_all_songs = saved.decide(read_songs(spark, planted.corpus.test))
+    assert set(tuples(trial.predictions)) < set(tuples(on_all_songs))
+
+
+def test_a_new_threshold_goes_to_the_rule():
+    network = PretrainedClassifier("anywhere")
+    assert PretrainedDetector(network, ThresholdRule()).with_threshold(0.6).rule.threshold == 0.6
+    with pytest.raises(ValueError, match="ToxicityRule has no threshold"):
+        PretrainedDetector(network, ToxicityRule()).with_threshold(0.6)
+
+
 def test_a_missing_model_file_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="model.onnx"):
         PretrainedEncoder(str(tmp_path)).embed(songs(spark, "la"))

@@ -57,6 +57,15 @@ def test_tokens_lie_between_ascii_white_space_in_any_case(
     assert tuples(TokenVectors(stored, 1, max_broadcast_bytes).pool(texts, how)) == [expected] * 20
 
 
+@BOTH_WAYS
+@pytest.mark.parametrize(("text", "n_tokens"), [("all unknown", 2), ("", 0), (None, 0)])
+def test_a_batch_may_use_no_vector_at_all(spark, max_broadcast_bytes, text, n_tokens):
+    stored = table(spark, "token string, vector array<float>, weight double", [("a", [1.0], 1.0)])
+    texts = table(spark, "text string", [(text,)])
+    pooled = TokenVectors(stored, 1, max_broadcast_bytes).pool(texts)
+    assert tuples(pooled) == [(n_tokens, 0, 0, None)]
+
+
 @BOTH_WAYS
 def test_the_bits_of_a_binary_vector_are_signs(spark, max_broadcast_bytes):
     stored = table(spark, "token string, vector binary", [("a", b"\xf0"), ("b", b"\xcc")])

@@ -62,6 +62,18 @@ def test_feature_tables_are_ready_for_mllib(spark, planted, tmp_path, shared_fol
     assert not list(shared_folder.iterdir())
 
 
+def test_stored_features_give_a_model_that_reads_texts(spark, planted, tmp_path):
+    features, output = f"{tmp_path}/features", f"{tmp_path}/trained"
+    training.build_features(planted.corpus, features, "projection", planted.given)
+    settings = {"layers": [512, 4, 2], "maxIter": 10}
+    result = training.train_on_features(spark, features, output, settings)
+    assert (result.document["mlp_layers"], result.document["accuracy"]) == ([512, 4, 2], 1)
+
+    model = SongModel.load(spark, Outputs(output).model)
+    again = model.predict(read_table(spark, planted.corpus.test))
+    assert_same_rows(records(again), records(result.predictions))
+
+
 def test_a_comparison_publishes_one_array_with_training_times(planted, tmp_path):
     families = ["naive_bayes", "logistic_regression"]
     comparison.compare_classifiers(planted.corpus, str(tmp_path), planted.given, families)

@@ -21,6 +21,7 @@ PATHS = {
     "test": "a Parquet table of prepared test songs, with text and label",
     "input": "a Parquet table of prepared songs or, for a rule, of a classifier's answers",
     "predictions": "a Parquet table with model, song_id, label, prediction and score",
+    "features": "the output folder of the features command",
     "trained": "the output folder of a training",
     "pattern": "a glob that matches metrics folders",
     "landing": "the folder in which new files land",
@@ -66,6 +67,9 @@ def _shared_options() -> ArgumentParser:
 def _add_preparation(add: AddCommand) -> None:
     chain = add(commands.chain, "csv", "output")
     chain.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
+    chain.add_argument(
+        "--retry-delay", type=float, default=0, metavar="SECONDS", help="the wait before a retry"
+    )
     chain.add_argument("--afresh", action="store_true", help="do not resume a stopped run")
     for command in (chain, add(commands.ingest, "csv", "output")):
         command.add_argument(
@@ -88,7 +92,7 @@ def _add_training(add: AddCommand) -> None:
     on_sample.add_argument("--test-fraction", type=float)
     for command in (on_sample, add(commands.features, *paths)):
         command.add_argument("--representation", choices=REPRESENTATIONS, default="encoder")
-    for command in (train, on_sample):
+    for command in (train, on_sample, add(commands.train_on_features, "features", "output")):
         command.add_argument(
             "--set",
             dest="settings",

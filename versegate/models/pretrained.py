@@ -11,7 +11,7 @@ import json
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import Self
 
 import numpy as np
@@ -66,7 +66,19 @@ class PretrainedClassifier:
 
         These are the answers that the rules of ``operators.decisions`` read.
         """
-        spark = songs.sparkSession
+        classes, run = self._classes_and_output
+        probabilities = F.col("annotations")
+        metadata = F.map_from_arrays(F.lit(classes), probabilities.cast("array<string>"))
+        result = name_of_largest(classes, probabilities)
+        answer = F.struct(result.alias("result"), metadata.alias("metadata"))
+        scored = songs.withColumn("annotations", run).drop("text")
+        return scored.withColumn("annotations", F.array(answer))
+
+    @cached_property
+    def _classes_and_output(self) -> tuple[list[str], Column]:
+        """Kept, so that the model is sent and loaded once however many batches it is given."""
+        spark = SparkSession.active()
+        filesystem.require(spark, f"{self.folder}/config.json", "Model file")
         config = json.loads(filesystem.read_small_file(spark, f"{self.folder}/config.json"))
         classes = [config["id2label"][str(index)] for index in range(len(config["id2label"]))]
         if self.candidate_labels:
@@ -77,14 +89,7 @@ class PretrainedClassifier:
             predict = _any_window
         else:
             predict = _one_of_classes
-
-        run = _model_output(spark, self.folder, self.max_tokens, predict)
-        probabilities = F.col("annotations")
-        metadata = F.map_from_arrays(F.lit(classes), probabilities.cast("array<string>"))
-        result = name_of_largest(classes, probabilities)
-        answer = F.struct(result.alias("result"), metadata.alias("metadata"))
-        scored = songs.withColumn("annotations", run).drop("text")
-        return scored.withColumn("annotations", F.array(answer))
+        return classes, _model_output(spark, self.folder, self.max_tokens, predict)
 
 
 class _Network:

@@ -31,15 +31,23 @@ class SongModel:
     def save(self, folder: str) -> None:
         """Overwrite a folder. It is an MLlib pipeline's folder with the encoder added last."""
         self.classifier.write().overwrite().save(folder)
-        settings = self.encoder.save(f"{folder}/encoder")
-        note = {"kind": type(self.encoder).__name__, "settings": settings}
-        write_note(SparkSession.active(), f"{folder}/encoder.json", note)
+        save_encoder(SparkSession.active(), self.encoder, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """The model saved in a folder."""
-        note = read_note(spark, f"{folder}/encoder.json")
-        if not note:
-            raise FileNotFoundError(f"No completely saved model at {folder}.")
-        encoder = _ENCODERS[note["kind"]].load(spark, f"{folder}/encoder", **note["settings"])
-        return cls(encoder, PipelineModel.load(folder))
+        return cls(load_encoder(spark, folder), PipelineModel.load(folder))
+
+
+def save_encoder(spark: SparkSession, encoder: Encoder, folder: str) -> None:
+    """Store an encoder below a folder, replacing an earlier one."""
+    note = {"kind": type(encoder).__name__, "settings": encoder.save(f"{folder}/encoder")}
+    write_note(spark, f"{folder}/encoder.json", note)
+
+
+def load_encoder(spark: SparkSession, folder: str) -> Encoder:
+    """The encoder that ``save_encoder`` stored."""
+    note = read_note(spark, f"{folder}/encoder.json")
+    if not note:
+        raise FileNotFoundError(f"No completely saved model or features at {folder}.")
+    return _ENCODERS[note["kind"]].load(spark, f"{folder}/encoder", **note["settings"])

@@ -5,7 +5,8 @@ An answer is a row with ``song_id``, ``model``, the true ``label`` and nested ``
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +57,12 @@ class Detector(ABC):
         """The detector's kind and fields as JSON values."""
         return {"detector": type(self).__name__, **vars(self)}
 
+    def with_threshold(self, threshold: float) -> Self:
+        """The same detector, flagging from another category score."""
+        if not hasattr(self, "threshold"):
+            raise ValueError(f"{type(self).__name__} has no threshold.")
+        return replace(self, threshold=threshold)
+
 
 @dataclass(frozen=True)
 class Rule(Detector):

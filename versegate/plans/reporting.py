@@ -57,7 +57,10 @@ def compare_experiments(files: DataFrame, output: str) -> DataFrame:
 
     Experiments without readable metrics are listed in ``unreadable`` and do not stop the others.
     """
-    with cached(experiments.parse_folders(files, experiments.COMPARED_FIELDS)) as folders:
+    with (
+        job_scratch(files.sparkSession, "report"),
+        cached(experiments.parse_folders(files, experiments.COMPARED_FIELDS)) as folders,
+    ):
         comparison = store(experiments.best_per_folder(folders), f"{output}/comparison")
         unreadable = folders.where(F.size("records") == 0).drop("records")
         n_unreadable = store(unreadable, f"{output}/unreadable").count()

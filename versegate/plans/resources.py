@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from versegate.functions.vectors import EMBEDDING_DIMENSION
 from versegate.models import encoders
-from versegate.models.detectors import LabelSimilarity, Lexicon, LinearHeads, TextDetector
+from versegate.models.detectors import LabelSimilarity, Lexicon, LinearHeads, PretrainedDetector
 from versegate.models.encoders import DenseEncoder, PooledEncoder, StoredEncodings
 from versegate.models.pretrained import PretrainedClassifier, PretrainedEncoder
 from versegate.models.word_vectors import learn_word_vectors, word_vector_encoder
-from versegate.operators.decisions import Detector, ThresholdRule, ToxicityRule, ZeroShotRule
+from versegate.operators.decisions import (
+    CANDIDATE_LABELS,
+    Detector,
+    ThresholdRule,
+    ToxicityRule,
+    ZeroShotRule,
+)
 from versegate.operators.pooling import TokenVectors
 from versegate.operators.terms import stop_list
 from versegate.sources.tables import read_table
@@ -84,7 +90,7 @@ REPRESENTATIONS: dict[str, Callable[[DataFrame, Resources], DenseEncoder]] = {
     "onnx": lambda _, given: given.pretrained_encoder(),
 }
 
-TEXT_DETECTORS: dict[str, Callable[[Resources], TextDetector]] = {
+TEXT_DETECTORS: dict[str, Callable[[Resources], Detector]] = {
     "zero_shot": lambda given: LabelSimilarity.from_terms(
         given.vectors(), given.table("label_terms")
     ),
@@ -95,6 +101,15 @@ TEXT_DETECTORS: dict[str, Callable[[Resources], TextDetector]] = {
         given.vectors(), given.table("category_heads")
     ),
     "lexicon": lambda given: Lexicon.from_terms(given.table("label_terms")),
+    "zero_shot_onnx": lambda given: PretrainedDetector(
+        given.pretrained_classifier(CANDIDATE_LABELS), ZeroShotRule()
+    ),
+    "toxicity_onnx": lambda given: PretrainedDetector(
+        given.pretrained_classifier(), ToxicityRule()
+    ),
+    "threshold_onnx": lambda given: PretrainedDetector(
+        given.pretrained_classifier(), ThresholdRule()
+    ),
 }
 
 # The rules read an outside classifier's answers instead of the songs themselves.

@@ -7,7 +7,7 @@ change MLlib parameters of the classifier, such as ``{"maxIter": 20}``.
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versegate.functions.hashing import SPLITS
@@ -21,7 +21,7 @@ from versegate.models.classifiers import (
     with_scores,
 )
 from versegate.models.encoders import DenseEncoder
-from versegate.models.song_model import SongModel
+from versegate.models.song_model import SongModel, load_encoder, save_encoder
 from versegate.models.term_weights import term_weights
 from versegate.models.tfidf import fitted_tfidf
 from versegate.operators.embeddings import as_features
@@ -34,7 +34,7 @@ from versegate.operators.sampling import (
 from versegate.plans.resources import REPRESENTATIONS, Resources
 from versegate.plans.runs import Corpus, Outputs, Result, Stopwatch, evaluate, read_songs
 from versegate.sources import filesystem
-from versegate.sources.tables import store
+from versegate.sources.tables import read_table, store
 from versegate.sources.workspace import job_scratch
 
 
@@ -47,13 +47,17 @@ class _Embedded(NamedTuple):
 
 
 def build_features(corpus: Corpus, output: str, representation: str, given: Resources) -> DataFrame:
-    """Overwrite ``train`` and ``test`` below a folder with checked features, ready for MLlib."""
+    """Overwrite ``train`` and ``test`` below a folder with checked features, ready for MLlib.
+
+    The fitted encoder is saved beside them, for ``train_on_features``.
+    """
     for split in SPLITS:
         filesystem.require_apart(given.spark, f"{output}/{split}", corpus.train, corpus.test)
     with job_scratch(given.spark, "features") as scratch:
         embedded = _embed(*corpus.read(given.spark), representation, given, scratch)
         train = store(embedded.train, f"{output}/train")
         test = store(embedded.test, f"{output}/test")
+        save_encoder(given.spark, embedded.encoder, output)
     return both_splits(train, test)
 
 
@@ -70,11 +74,17 @@ def train_network(
     with job_scratch(given.spark, "training") as scratch:
         with clock.step("embed"):
             embedded = _embed(train, test, representation, given, scratch)
-        with clock.step("train"):
-            model, facts = _fit_network(embedded, settings or {})
-        with clock.step("infer"):
-            predictions = store(with_scores(model.classifier, embedded.test), outputs.predictions)
-        return _conclude(f"{representation}_mlp", model, predictions, outputs, clock, facts)
+        return _train_and_score(f"{representation}_mlp", embedded, settings or {}, outputs, clock)
+
+
+def train_on_features(
+    spark: SparkSession, features: str, output: str, settings: Mapping[str, object] | None = None
+) -> Result:
+    """Train a perceptron on what ``build_features`` stored, without encoding any song again."""
+    tables = (read_table(spark, f"{features}/{split}") for split in SPLITS)
+    embedded = _Embedded(load_encoder(spark, features), *tables)
+    outputs, clock = Outputs(output), Stopwatch(spark)
+    return _train_and_score("stored_features_mlp", embedded, settings or {}, outputs, clock)
 
 
 def train_network_on_sample(
@@ -154,6 +164,20 @@ def _embed(
     return _Embedded(encoder, *sides)
 
 
+def _train_and_score(
+    name: str,
+    embedded: _Embedded,
+    settings: Mapping[str, object],
+    outputs: Outputs,
+    clock: Stopwatch,
+) -> Result:
+    with clock.step("train"):
+        model, facts = _fit_network(embedded, settings)
+    with clock.step("infer"):
+        predictions = store(with_scores(model.classifier, embedded.test), outputs.predictions)
+    return _conclude(name, model, predictions, outputs, clock, facts)
+
+
 def _fit_network(embedded: _Embedded, settings: Mapping[str, object]) -> tuple[SongModel, dict]:
     """By default each of the two hidden layers is half as wide as the layer before it."""
     width = embedded.encoder.dimension

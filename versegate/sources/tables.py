@@ -33,14 +33,12 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).names)
 
 
-def spread(scan: DataFrame, partitions: int | None = None) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Share costly per-row work among the cores when a table's files alone would not.
 
     Spark splits neither a row group nor a small file. If that would leave half the cores idle, the
-    rows are shuffled. Any other table is returned as it is, unless ``partitions`` is given.
+    rows are shuffled. Any other table is returned as it is.
     """
-    if partitions is not None:
-        return scan.repartition(partitions)
     n_files, inspected = filesystem.parquet_files(scan, INSPECTED_FILES)
     if not inspected:
         return scan

@@ -6,9 +6,8 @@ every text seen so far, lives in the stored table instead.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from versegate.models.detectors import TextDetector
 from versegate.operators.corpus import clean_songs
-from versegate.operators.decisions import ThresholdRule, alerts
+from versegate.operators.decisions import Detector, ThresholdRule, alerts
 from versegate.operators.evaluation import decided, outcome_counts, with_measures
 from versegate.operators.profiling import daily_label_counts
 from versegate.plans.preparation import corpus_table, merge_delivery
@@ -59,7 +58,7 @@ def maintain_corpus(feed: Feed) -> DataFrame:
     return corpus_table(feed.spark, feed.table).read()
 
 
-def score_songs(feed: Feed, detector: TextDetector) -> DataFrame:
+def score_songs(feed: Feed, detector: Detector) -> DataFrame:
     """Clean arriving raw songs and append the detector's decision on each that is long enough."""
 
     def decisions(raw: DataFrame) -> DataFrame:
