@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 MAX_TASKS = 128**2
 # With more tasks per core than this, uneven tasks even out without a shuffle.
 MAX_EVENED_WAVES = 4
+# Tasks count as even if the largest has at most this many times the rows of the mean.
+MAX_SKEW = 1.1
 # Rows times weights that make a perceptron's task longer than its own scheduling.
 MIN_WEIGHT_USES_PER_TASK = 30_000_000
 
@@ -35,7 +37,7 @@ class Family:
     settings: Mapping[str, object]
     # Fewer rows than this make a task shorter than its own scheduling, in every iteration.
     min_rows_per_task: int = 20_000
-    # Whether its iterations are so few and cheap that equal tasks are not worth a shuffle.
+    # Whether its iterations are so cheap that equal tasks are not worth a shuffle.
     is_light: bool = False
     # Whether to spare it the features that never vary. Trees unpack every feature of every row.
     skip_constant_features: bool = False
@@ -63,6 +65,7 @@ FAMILIES = {
     "linear_svm": Family(
         ml.LinearSVC,
         {"maxIter": 100, "regParam": 0.01},
+        is_light=True,
         skip_constant_features=True,
         gives_margin=True,
     ),
@@ -97,6 +100,7 @@ class TrainingSet:
     n_rows: int
     n_explicit: int
     n_partitions: int
+    n_largest: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> "TrainingSet":
@@ -104,9 +108,9 @@ class TrainingSet:
         per_partition = rows.groupBy(F.spark_partition_id()).agg(
             F.count("*").alias("n"), F.count_if(F.col("label") == EXPLICIT).alias("n_explicit")
         )
-        size = per_partition.agg(F.sum("n"), F.sum("n_explicit"), F.count("*")).first()
+        size = per_partition.agg(F.sum("n"), F.sum("n_explicit"), F.count("*"), F.max("n")).first()
         counts = [count or 0 for count in size]
-        log.info("Training set: %d rows, %d of them explicit, in %d partitions", *counts)
+        log.info("Training set: %d rows, %d explicit, in %d partitions of up to %d", *counts)
         return cls(rows.select("features", "label"), *counts)
 
     @property
@@ -128,9 +132,11 @@ class TrainingSet:
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         worthwhile = min(max(2, math.ceil(self.n_rows / family.min_rows_per_task)), MAX_TASKS)
         waves = math.ceil(self.n_partitions / cores)
-        if family.is_light or waves > MAX_EVENED_WAVES:
+        tasks = min(worthwhile, waves * cores)
+        is_even = self.n_partitions == tasks and self.n_largest * tasks <= MAX_SKEW * self.n_rows
+        if is_even or family.is_light or waves > MAX_EVENED_WAVES:
             return self.rows.coalesce(worthwhile)
-        return self.rows.repartition(min(worthwhile, waves * cores))
+        return self.rows.repartition(tasks)
 
 
 def fit_classifier(family: Family, training: TrainingSet) -> PipelineModel:
