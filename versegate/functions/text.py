@@ -18,6 +18,7 @@ WHITE_SPACE = (
 # class of single characters by table lookup, three times as fast as the same class in ranges.
 WORD_CHARACTERS = string.ascii_lowercase + string.digits + "'" + "".join(map(chr, range(192, 256)))
 
+# What cleaning takes out of a lyric.
 SECTION_TAG = r"\[[^\n\]]*+\]"
 WEB_ADDRESS = rf"(?:http|www)[^{WHITE_SPACE}]+"
 # Words that already stand one space apart. Matching these in one go beats matching word by word.
