@@ -13,7 +13,7 @@ from versegate.plans.resources import DETECTORS, Resources
 from versegate.plans.runs import Outputs, read_songs
 
 pytest.importorskip("onnxruntime")
-pytest.importorskip("tokenizers")
+tokenizers = pytest.importorskip("tokenizers")
 
 
 def songs(spark, *texts):
@@ -39,6 +39,15 @@ def test_an_encoder_averages_over_all_windows_of_a_text(spark, tmp_path, monkeyp
     assert [vector for *_, vector in embedded] == [pytest.approx(pair * 16) for pair in expected]
 
 
+def test_every_window_is_framed_by_the_special_tokens(spark, tmp_path):
+    folder = write_lookup_model(tmp_path, {"[CLS]": [1, 0, 0], "[SEP]": [0, 1, 0], "a": [0, 0, 1]})
+    tokenizer = tokenizers.Tokenizer.from_file(f"{folder}/tokenizer.json")
+    tokenizer.post_processor = tokenizers.processors.BertProcessing(("[SEP]", 2), ("[CLS]", 1))
+    tokenizer.save(f"{folder}/tokenizer.json")
+    embedded = PretrainedEncoder(folder, dimension=3, max_tokens=4).embed(songs(spark, "a " * 10))
+    assert tuples(embedded.select("embedding")) == [([0.25, 0.25, 0.5],)]
+
+
 def test_a_binary_classifier_feeds_the_toxicity_rule(spark, tmp_path):
     classes = {"id2label": {0: "neutral", 1: "toxic"}}
     folder = write_lookup_model(tmp_path, {"sun": [2, 0], "grr": [0, 2]}, **classes)
