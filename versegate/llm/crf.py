@@ -45,7 +45,7 @@ class ChainCrf:
         label, labels = best_1 > best_0, []
         for origin in reversed(origins):
             labels.append(int(label))
-            label = origin[label]
+            label = origin[labels[-1]]
         return labels[::-1]
 
 
@@ -53,7 +53,7 @@ class _Likelihood:
     """The negative log likelihood and its gradient, by forward-backward over all sequences."""
 
     def __init__(self, sequences: pa.ListArray, n_steps: int, penalty: float):
-        features, steps, labels = sequences.flatten().flatten()
+        features, steps, labels = map(sequences.flatten().field, ("features", "step", "label"))
         coded = pc.dictionary_encode(features.flatten())
         self.names, self._columns = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         self._items = np.arange(len(features)).repeat(np.diff(offsets_of(features)))
