@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from versegate.llm.batches import Memo, as_lists, bound_batches, chain_lists, offsets_of
 
 TERM_LENGTHS = (4, 5, 6, 7, 24)
+PASSAGE_WORDS = 1000
 MAX_MARKERS = 20_000
 MIN_EVIDENCE = 8.0
 MIN_LIFT = 4.0
@@ -52,8 +53,9 @@ class SparseRows:
 class Markers:
     """Turns texts into two features per marker: how often it occurs, and how densely.
 
-    Both level off, and both are scaled by the marker's evidence, so that a penalised model leans on
-    the markers that are certain.
+    The density is that of the marker's densest passage, so a long text does not dilute it. Both
+    features level off, and both are scaled by the marker's evidence, so that a penalised model
+    leans on the markers that are certain.
     """
 
     FEATURES = "array<struct<column: int, value: double>>"
@@ -85,9 +87,18 @@ class Markers:
     def features(self, texts: pa.Array) -> pa.ListArray:
         """The features of each whole text, as ``FEATURES``."""
         tokens = pc.utf8_split_whitespace(texts)
-        found = chain_lists(offsets_of(tokens), self._markers_of_tokens(tokens.flatten()))
-        rows, markers, counts = _distinct_pairs(_owners(found), found.flatten().to_numpy())
-        per_hundred_words = 100 * counts / np.diff(offsets_of(tokens))[rows]
+        starts, found = offsets_of(tokens), self._markers_of_tokens(tokens.flatten())
+        places, hits = _owners(found), found.flatten().to_numpy()
+        owners = starts.searchsorted(places, "right") - 1
+        rows, markers, counts = _distinct_pairs(owners, hits)
+
+        passage_starts = places - (places - starts[owners]) % PASSAGE_WORDS
+        passages, held, local_counts = _distinct_pairs(passage_starts, hits)
+        pairs = (starts.searchsorted(passages, "right") - 1) << 32 | held
+        densest = np.zeros_like(counts)
+        np.maximum.at(densest, (rows << 32 | markers).searchsorted(pairs), local_counts)
+        per_hundred_words = 100 * densest / np.minimum(np.diff(starts)[rows], PASSAGE_WORDS)
+
         values = np.column_stack([np.tanh(counts / 2), 2 * np.tanh(per_hundred_words)])
         values *= self._scales[markers, None]
         columns = (2 * markers[:, None] + [0, 1]).astype(np.int32)
