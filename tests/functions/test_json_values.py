@@ -1,19 +1,18 @@
-from pyspark.sql import functions as F
-
 from tests.support.comparing import evaluated
-from versegate.functions.json_values import as_number, as_string, parse_document
+from versegate.functions.json_values import metric_records
 
 
-def test_a_document_is_exactly_one_json_value(spark):
-    # Made-up broken documents follow the three sound ones.
-    sound = [' {"a": 1}\n', "[]", "3"]
-    broken = ["", "{} {}", "{},{}", "[1]]", '{}, "x"] trailing', '{"a": NaN}', '{"a": 1,}', None]
-    parsed = evaluated(spark, parse_document(F.col("value")).isNotNull(), sound + broken)
+def test_a_document_is_exactly_one_json_object_or_array(spark):
+    # Made-up broken documents follow the two sound ones.
+    sound = [' {"a": 1}\n', "[]"]
+    broken = ["", "3", "{} {}", "{},{}", "[1]]", '{"a": NaN}', '{"a": 1,}', "[" * 10**5, None]
+    parsed = evaluated(spark, metric_records("value", ()).isNotNull(), sound + broken)
     assert parsed == [True] * len(sound) + [False] * len(broken)
 
 
-def test_values_of_another_type_read_as_null(spark):
-    value = parse_document(F.col("value"))
-    texts = ["1", "0.25", "2e-1", "1" + "0" * 40, '"0.5"', "true", "null", "[1]"]
-    assert evaluated(spark, as_number(value), texts) == [1.0, 0.25, 0.2, 1e40, *[None] * 4]
-    assert evaluated(spark, as_string(value), texts) == [*[None] * 4, "0.5", *[None] * 3]
+def test_values_of_another_type_read_as_null_and_the_last_of_a_key_counts(spark):
+    values = ["1", "0.25", "2e-1", "1" + "0" * 40, '"0.5"', "true", "null", "[1]", '"\\ud800"']
+    texts = [f'{{"x": 7, "model": {value}, "x": {value}}}' for value in values]
+    records = [record for (record,) in evaluated(spark, metric_records("value", ["x"]), texts)]
+    assert [record["x"] for record in records] == [1.0, 0.25, 0.2, 1e40, *[None] * 5]
+    assert [record["model"] for record in records] == [*[None] * 4, "0.5", *[None] * 3, "?"]

@@ -8,10 +8,18 @@ from versegate.operators.experiments import leaderboard, parse_folders
 FILES = "folder string, file_name string, content string"
 
 
-def test_a_folder_too_large_for_a_json_value_does_not_affect_the_others(spark):
-    rows = [("large", f"part-{n}", "[" * 30) for n in range(4)] + [("small", "part-0", "{}")]
-    folders = parse_folders(table(spark, FILES, rows), max_bytes=100)
-    assert tuples(folders.drop("records")) == [("large", 4, "invalid"), ("small", 1, "ok")]
+def test_a_document_is_read_however_large_it_is(spark):
+    padded = """concat('{"model": "m", "notes": "', repeat(string(id), 140000000), '"}')"""
+    files = spark.range(1).selectExpr("'large'", "'part-0'", padded)
+    folders = parse_folders(files.toDF("folder", "file_name", "content"), fields=())
+    assert tuples(folders) == [("large", 1, "ok", [{"model": "m"}])]
+
+
+def test_repeated_keys_cost_no_record_in_any_session(spark):
+    document = '[{"model": "a", "f1_weighted": 0.5}, {"model": "b", "p": {"k": 1, "k": 1}}]'
+    files = table(spark.newSession(), FILES, [("run", "part-0", document)])
+    places = leaderboard(parse_folders(files)).select("model", "place")
+    assert tuples(places) == [("a", 1), ("b", 2)]
 
 
 @pytest.mark.usefixtures("many_slices")

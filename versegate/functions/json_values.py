@@ -1,40 +1,58 @@
-"""Strict, typed access to JSON text through Spark's variant type."""
+"""Strict, typed reading of JSON metrics documents.
 
+Spark's own parsers will not do: ``from_json`` ignores what follows the first value and reads
+numbers as strings, and a variant has a size limit and refuses repeated keys.
+"""
+
+import json
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 
-def parse_document(text: Column) -> Column:
-    """The JSON value that is the whole text, else null. An object may not repeat a key.
+def metric_records(text: Column | str, fields: Sequence[str]) -> Column:
+    """The records of a document; null unless the text is exactly one JSON object or array.
 
-    Spark's parser ignores whatever follows the first value. So the text is parsed as the first
-    element of an array that must end with a mark which the text cannot contain: its own hash.
+    They are the objects in the array, or in the object's array ``results``, or else the object.
+    Each has the string ``model`` and the numeric ``fields``, null where missing or of another type.
+    Of a repeated key, the last value counts.
     """
-    mark = F.md5(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
-    complete = F.filter(
-        F.array(as_array(pair)),
-        lambda items: (F.size(items) == 2) & (F.get(items, 1).try_cast("string") == mark),
-    )
-    return F.get(F.get(complete, 0), 0)
+    numbers = [(name, pa.float64()) for name in fields]
+    kind = pa.list_(pa.struct([("model", pa.string()), *numbers]))
+
+    def parse(texts: pa.Array) -> pa.Array:
+        return pa.array([_records(document, fields) for document in texts.to_pylist()], kind)
+
+    return F.arrow_udf(parse, from_arrow_type(kind))(F.make_valid_utf8(text))
 
 
-def as_array(value: Column) -> Column:
-    """The elements of a JSON array; null for any other value."""
-    return value.try_cast("array<variant>")
+def _records(text: str | None, fields: Sequence[str]) -> list[tuple] | None:
+    try:
+        value = json.loads(text or "", parse_int=float, parse_constant=_refuse)
+    except (ValueError, RecursionError):
+        return None
+    if isinstance(value, dict):
+        value = value["results"] if isinstance(value.get("results"), list) else [value]
+    if not isinstance(value, list):
+        return None
+    return [
+        (_string(item.get("model")), *(_number(item.get(name)) for name in fields))
+        for item in value
+        if isinstance(item, dict)
+    ]
 
 
-def as_object(value: Column) -> Column:
-    """The fields of a JSON object; null for any other value."""
-    return value.try_cast("map<string,variant>")
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON.")
 
 
-def as_string(value: Column) -> Column:
-    """A JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def _string(value: object) -> str | None:
+    """JSON can spell half a surrogate pair, which UTF-8 cannot hold."""
+    return value.encode(errors="replace").decode() if isinstance(value, str) else None
 
 
-def as_number(value: Column) -> Column:
-    """A JSON number; null for any other value, also for a number in quotes."""
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, value.try_cast("double"))
+def _number(value: object) -> float | None:
+    return value if isinstance(value, float) else None

@@ -2,18 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from versegate.functions.json_values import (
-    as_array,
-    as_number,
-    as_object,
-    as_string,
-    parse_document,
-)
+from versegate.functions.json_values import metric_records
 from versegate.functions.metrics import QUALITY_MEASURES
-from versegate.operators.layout import look_up, with_computed
+from versegate.operators.layout import with_computed
 from versegate.operators.ordering import with_running_totals
 from versegate.sources.workspace import cut_lineage
 
@@ -27,35 +21,23 @@ LEADERBOARD_FIELDS = (
     "auc_roc",
     "train_time_s",
 )
-# The largest JSON value that Spark can hold.
-MAX_DOCUMENT_BYTES = 128 * 1024 * 1024
 
 
-def parse_folders(
-    files: DataFrame, fields: Sequence[str] = NUMBER_FIELDS, max_bytes: int = MAX_DOCUMENT_BYTES
-) -> DataFrame:
+def parse_folders(files: DataFrame, fields: Sequence[str] = NUMBER_FIELDS) -> DataFrame:
     """Per folder: ``n_files``, ``status`` (missing, empty, invalid or ok) and its ``records``.
 
     A folder's ``part-`` files together hold one JSON document: a record, an array of records or
     an object with an array ``results``. Each record has ``model`` and the numeric ``fields``,
-    null where missing or of another type. A folder that is too large to be parsed is reported as
-    invalid without being gathered in a task, so it cannot bring the job down.
+    null where missing or of another type.
     """
-    documents = with_computed(_documents(files, max_bytes), "json", parse_document(F.col("text")))
-    value = F.col("json")
-    candidates = F.coalesce(as_array(value), as_array(as_object(value)["results"]), F.array(value))
-
-    def typed(record: Column) -> Column:
-        numbers = (as_number(record[name]).alias(name) for name in fields)
-        return F.struct(as_string(record["model"]).alias("model"), *numbers)
-
+    documents = with_computed(_documents(files), "records", metric_records("text", fields))
     status = (
         F.when(F.col("n_files") == 0, "missing")
-        .when(~F.col("has_content"), "empty")
-        .when(as_array(value).isNull() & as_object(value).isNull(), "invalid")
+        .when(~F.col("text").rlike(r"\S"), "empty")
+        .when(F.col("records").isNull(), "invalid")
         .otherwise("ok")
     )
-    records = F.transform(F.array_compact(F.transform(candidates, as_object)), typed)
+    records = F.coalesce("records", F.array())
     return documents.select("folder", "n_files", status.alias("status"), records.alias("records"))
 
 
@@ -87,19 +69,9 @@ def _best_records(folders: DataFrame, key: str) -> DataFrame:
     return chosen.select(key, "n_records", "best.*")
 
 
-def _documents(files: DataFrame, max_bytes: int) -> DataFrame:
+def _documents(files: DataFrame) -> DataFrame:
     is_part = F.col("file_name").startswith("part-")
-    parts = files.withColumn("content", F.when(is_part, F.nullif("content", F.lit(""))))
-    sizes = parts.groupBy("folder").agg(F.sum(F.octet_length("content")).alias("oversize"))
-    gathered = F.when(
-        F.col("content").isNotNull() & F.col("oversize").isNull(), F.struct("file_name", "content")
-    )
-    return (
-        look_up(parts, sizes.where(F.col("oversize") > max_bytes), "folder")
-        .groupBy("folder")
-        .agg(
-            F.count_if(is_part).alias("n_files"),
-            (F.count_if(F.col("content").rlike(r"\S")) > 0).alias("has_content"),
-            F.array_join(F.sort_array(F.collect_list(gathered))["content"], "\n").alias("text"),
-        )
+    parts = F.sort_array(F.collect_list(F.when(is_part, F.struct("file_name", "content"))))
+    return files.groupBy("folder").agg(
+        F.count_if(is_part).alias("n_files"), F.array_join(parts["content"], "\n").alias("text")
     )
