@@ -48,6 +48,14 @@ def test_choices_do_not_depend_on_the_layout(songs, choose):
     assert tuples(choose(songs)) == tuples(choose(songs.repartition(3, "text")))
 
 
+def test_a_large_limit_sorts_no_table(songs, capsys):
+    limited = sampling.limit_repeatably(songs.selectExpr("*", "array(map(1, 2)) AS answers"), 3000)
+    limited.explain()
+    plan = capsys.readouterr().out
+    assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
+    assert limited.count() == 3000
+
+
 def test_each_seed_gives_another_split_of_the_same_shares(songs):
     splits = [sampling.with_split(songs, seed=seed) for seed in (None, 1, 2)]
     trains = [frozenset(tuples(split.where("split = 'train'"))) for split in splits]

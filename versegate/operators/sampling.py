@@ -45,9 +45,9 @@ def limit_repeatably(rows: DataFrame, n: int | None, seed: int = SEED) -> DataFr
     """Any ``n`` rows, but the same ones on every run; None keeps all."""
     if n is None:
         return rows
-    draw = uniform_draw(F.to_json(F.struct("*")), purpose="limit", seed=seed)
-    chosen = first_rows(rows.withColumn("_draw", draw), [], [F.col("_draw")], n)
-    return chosen.select(rows.columns)
+    # Spark hashes every type but maps.
+    values = (F.to_json(name) if "map<" in kind else name for name, kind in rows.dtypes)
+    return rows.orderBy(uniform_draw(*values, purpose="limit", seed=seed)).limit(n)
 
 
 def with_split(
