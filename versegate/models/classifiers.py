@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 
 from versegate.functions.hashing import SEED
 from versegate.functions.labels import CLEAN, EXPLICIT, LABELS, as_prediction
+from versegate.models.trees import BoostedTrees, RandomForest
 
 log = logging.getLogger(__name__)
 
 # Every task sends a whole gradient in every iteration. MLlib sums them in two levels, so with this
 # many tasks no more than 128 gradients meet in one place.
 MAX_TASKS = 128**2
-# With more tasks per core than this, uneven tasks even out without a shuffle.
-MAX_EVENED_WAVES = 4
+# Costly trainings run in multiples of this many tasks, each up to so many times the shortest worth
+# scheduling. The numbers follow from the rows alone, so a model is the same on any cluster.
+TASK_MULTIPLE = 8
+MAX_TASK_STRETCH = 16
 # Tasks count as even if the largest has at most this many times the rows of the mean.
 MAX_SKEW = 1.1
 # Rows times weights that make a perceptron's task longer than its own scheduling.
@@ -39,7 +42,7 @@ class Family:
     min_rows_per_task: int = 20_000
     # Whether its iterations are so cheap that equal tasks are not worth a shuffle.
     is_light: bool = False
-    # Whether to spare it the features that never vary. Trees unpack every feature of every row.
+    # Whether to spare it the features that never vary.
     skip_constant_features: bool = False
     # Whether its score is a signed margin instead of a probability.
     gives_margin: bool = False
@@ -70,16 +73,14 @@ FAMILIES = {
         gives_margin=True,
     ),
     "random_forest": Family(
-        ml.RandomForestClassifier,
+        RandomForest,
         {"numTrees": 100, "maxDepth": 10, "seed": SEED},
         min_rows_per_task=1_000,
-        skip_constant_features=True,
     ),
     "boosted_trees": Family(
-        ml.GBTClassifier,
+        BoostedTrees,
         {"maxIter": 50, "maxDepth": 5, "stepSize": 0.1, "seed": SEED},
-        min_rows_per_task=1_000,
-        skip_constant_features=True,
+        min_rows_per_task=2_000,
     ),
 }
 
@@ -124,19 +125,18 @@ class TrainingSet:
         return 0 < self.n_explicit < self.n_rows
 
     def in_tasks(self, family: Family) -> DataFrame:
-        """The rows in enough partitions to use the cores, and in no more than are worth a task.
+        """The rows in no more partitions than are worth a task.
 
-        Every iteration waits for its slowest task. Where each core gets only a few, one shuffle
-        into full waves of equal tasks therefore pays off many times.
+        Every iteration waits for its slowest task, so where iterations are costly, one shuffle into
+        equal tasks pays off many times.
         """
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
         worthwhile = min(max(2, math.ceil(self.n_rows / family.min_rows_per_task)), MAX_TASKS)
-        waves = math.ceil(self.n_partitions / cores)
-        tasks = min(worthwhile, waves * cores)
-        is_even = self.n_partitions == tasks and self.n_largest * tasks <= MAX_SKEW * self.n_rows
-        if is_even or family.is_light or waves > MAX_EVENED_WAVES:
+        if family.is_light:
             return self.rows.coalesce(worthwhile)
-        return self.rows.repartition(tasks)
+        longest = family.min_rows_per_task * MAX_TASK_STRETCH
+        tasks = min(worthwhile, TASK_MULTIPLE * math.ceil(self.n_rows / longest / TASK_MULTIPLE))
+        is_even = self.n_partitions == tasks and self.n_largest * tasks <= MAX_SKEW * self.n_rows
+        return self.rows if is_even else self.rows.repartition(max(tasks, 1))
 
 
 def fit_classifier(family: Family, training: TrainingSet) -> PipelineModel:
