@@ -12,13 +12,13 @@ def fitted(spark, songs, **options) -> dict[str, float]:
     return {term: weight for term, _, weight in tuples(term_weights(train, [], **options))}
 
 
-def test_terms_beyond_the_common_ones_converge_too(spark):
+def test_common_and_rare_terms_converge_together(spark):
     draw, songs = random.Random(5), []
     for number in range(600):
         common, rare = draw.randrange(3), number % 100
         is_explicit = draw.random() < 0.1 + 0.2 * common + 0.4 * (rare % 2)
         songs.append(({f"common{common}", f"rare{rare}"}, int(is_explicit)))
-    weights = fitted(spark, songs, max_common_terms=3)
+    weights = fitted(spark, songs)
     assert len(weights) == 3 + 100 + 1
     assert steepest_slope(songs, weights) < 2e-5
 
@@ -30,3 +30,11 @@ def test_terms_beyond_the_common_ones_converge_too(spark):
 )
 def test_the_intercept_alone_fits_a_corpus_with_nothing_to_learn(spark, songs):
     assert steepest_slope(songs, fitted(spark, songs)) < 1e-5
+
+
+def test_a_vocabulary_too_large_for_the_optimiser_is_refused(spark, monkeypatch):
+    monkeypatch.setattr("versegate.models.term_weights.MAX_TERMS", 1)
+    songs = [({"la", "di"}, 1), ({"la"}, 0)] * 5
+    with pytest.raises(ValueError, match="at most 1 terms in 5 songs"):
+        fitted(spark, songs)
+    assert fitted(spark, songs, min_df=6).keys() == {"la", "(intercept)"}

@@ -1,38 +1,27 @@
-"""A logistic model over the presence of terms, whose weights people can read.
-
-MLlib sends every weight to every task, so only a bounded number of the most common terms are its
-features. The weights of any further terms stay in a table, and MLlib sees them as one more feature.
-Table and features are improved in turn until the whole model has converged.
-"""
+"""A logistic model over the presence of terms, whose weights people can read."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from versegate.models.classifiers import (
-    FAMILIES,
-    TrainingSet,
-    constant_model,
-    with_fillers,
-    with_scores,
-)
+from versegate.models.classifiers import FAMILIES, TrainingSet, with_fillers
 from versegate.operators.layout import cached
-from versegate.operators.pooling import Pooling, TokenVectors
-from versegate.operators.terms import MIN_DOCUMENT_FREQUENCY, with_terms
-from versegate.sources.tables import summary_table
-from versegate.sources.workspace import cut_lineage
+from versegate.operators.terms import MIN_DOCUMENT_FREQUENCY, document_frequencies, with_terms
+from versegate.sources.tables import collect_small, summary_table
 
 INTERCEPT = "(intercept)"
 # The objective is the mean logistic loss plus half of this times the sum of squared weights.
 PENALTY = 0.01
-# The table has converged when the objective's slope along none of its weights is steeper.
-MAX_SLOPE = 1e-5
-MAX_COMMON_TERMS = 1_000_000
+# MLlib sends every weight to every task, and its optimiser keeps some twenty copies: 1.6 GB here.
+MAX_TERMS = 10_000_000
 
 _TO_CONVERGENCE = FAMILIES["logistic_regression"].with_settings(
     regParam=PENALTY, standardization=False, maxIter=2000, tol=1e-8, weightCol="weight"
@@ -42,57 +31,48 @@ _FILLER_VALUE = 1e9
 _MIN_CLASS_SHARE = 1e-6
 
 
-@dataclass(frozen=True)
-class _Fit:
-    """What MLlib found, and the training songs with the ``score`` that it gives them."""
-
-    weights: list[float]
-    intercept: float
-    n_songs: int
-    scored: DataFrame
-
-
 def term_weights(
-    train: DataFrame, stop_words: Sequence[str], max_common_terms: int = MAX_COMMON_TERMS
+    train: DataFrame, stop_words: Sequence[str], min_df: int = MIN_DOCUMENT_FREQUENCY
 ) -> DataFrame:
-    """``term``, ``df`` and ``weight`` for every term in at least five songs, and the intercept."""
-    spark, songs = train.sparkSession, with_terms(train.select("text", "label"), stop_words)
-    with cached(songs.withColumn("terms", F.array_distinct("terms"))) as songs:
-        held = songs.select(F.explode("terms").alias("term")).groupBy("term")
-        terms = held.agg(F.count("*").alias("df")).where(F.col("df") >= MIN_DOCUMENT_FREQUENCY)
-        terms = cut_lineage(terms)
-        presence = CountVectorizer(
-            inputCol="terms",
-            outputCol="features",
-            minDF=MIN_DOCUMENT_FREQUENCY,
-            vocabSize=max_common_terms,
-        ).fit(songs)
-        names = presence.vocabulary
-        fit = _fit(presence.transform(songs), len(names))
-
-        common = summary_table(spark, [{"term": name} for name in names], "term string")
-        rare = terms.join(common, "term", "left_anti").withColumn("weight", F.lit(0.0))
-        if len(names) == max_common_terms:
-            rare, fit = _converge_with(rare, fit, songs, presence)
-
-    records = [{"term": name, "weight": weight} for name, weight in zip(names, fit.weights)]
-    weights = terms.join(summary_table(spark, records, "term string, weight double"), "term")
-    last_row = {"term": INTERCEPT, "df": fit.n_songs, "weight": fit.intercept}
-    intercept = summary_table(spark, [last_row], weights.schema.toDDL())
-    return weights.unionByName(rare).unionByName(intercept)
-
-
-def _fit(songs: DataFrame, n_features: int) -> _Fit:
-    family, training = _TO_CONVERGENCE, TrainingSet.of(songs)
+    """``term``, ``df`` and ``weight`` for every term in ``min_df`` songs, and the intercept.
+
+    One optimiser fits all terms. More than ``MAX_TERMS`` are refused; raise ``min_df`` then.
+    """
+    frequent = document_frequencies(train, stop_words).where(F.col("df") >= min_df)
+    terms = collect_small(frequent, MAX_TERMS, f"terms in {min_df} songs").sort_by("term")
+    songs = with_terms(train.select("text", "label"), stop_words)
+    with cached(_presence(songs, terms["term"].combine_chunks())) as features:
+        training = TrainingSet.of(features)
+        weights, intercept = _fit(training, len(terms))
+    weighted = train.sparkSession.createDataFrame(terms.append_column("weight", [weights]))
+    last_row = {"term": INTERCEPT, "df": training.n_rows, "weight": intercept}
+    return weighted.union(summary_table(train.sparkSession, [last_row], weighted.schema.toDDL()))
+
+
+def _presence(songs: DataFrame, terms: pa.Array) -> DataFrame:
+    """Each song's ``label`` and, as sparse ``features``, which of the terms it holds."""
+    shared = songs.sparkSession.sparkContext.broadcast(terms)
+    schema = StructType([songs.schema["label"]]).add("features", VectorUDT())
+    layout = to_arrow_schema(schema)
+
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pc.index_in(batch["terms"].flatten(), shared.value).fill_null(-1).to_numpy()
+            lengths = batch["terms"].value_lengths().fill_null(0).to_numpy()
+            held = (np.unique(own[own >= 0]) for own in np.split(places, lengths.cumsum())[:-1])
+            sparse = [(0, len(shared.value), indices, np.ones(len(indices))) for indices in held]
+            yield pa.record_batch([batch["label"], pa.array(sparse, layout[1].type)], layout)
+
+    return songs.mapInArrow(vectors, schema)
+
+
+def _fit(training: TrainingSet, n_features: int) -> tuple[np.ndarray, float]:
     if n_features and training.has_both_classes:
-        fitted = family.estimator(**family.settings).fit(_well_scaled(training, n_features))
-        weights, intercept = fitted.coefficients.toArray().tolist(), fitted.intercept
-        model = PipelineModel([fitted])
-    else:
-        share = min(max(training.explicit_share, _MIN_CLASS_SHARE), 1 - _MIN_CLASS_SHARE)
-        weights, intercept = [0.0] * n_features, math.log(share / (1 - share))
-        model = constant_model(family, training)
-    return _Fit(weights, intercept, training.n_rows, with_scores(model, songs))
+        estimator = _TO_CONVERGENCE.estimator(**_TO_CONVERGENCE.settings)
+        fitted = estimator.fit(_well_scaled(training, n_features))
+        return fitted.coefficients.toArray(), fitted.intercept
+    share = min(max(training.explicit_share, _MIN_CLASS_SHARE), 1 - _MIN_CLASS_SHARE)
+    return np.zeros(n_features), math.log(share / (1 - share))
 
 
 def _well_scaled(training: TrainingSet, n_features: int) -> DataFrame:
@@ -105,49 +85,3 @@ def _well_scaled(training: TrainingSet, n_features: int) -> DataFrame:
     """
     weight = 2 * PENALTY * training.n_rows / _FILLER_VALUE**2
     return with_fillers(training.in_tasks(_TO_CONVERGENCE), n_features, _FILLER_VALUE, weight)
-
-
-def _converge_with(
-    rare: DataFrame, fit: _Fit, songs: DataFrame, presence: CountVectorizerModel
-) -> tuple[DataFrame, _Fit]:
-    """Step the table's weights downhill and refit the rest, until no slope is left.
-
-    The extra feature is a song's sum of the table's weights scaled to length 1. The penalty on its
-    coefficient is then exactly the penalty on the weights that it stands for.
-    """
-    while True:
-        sloped = cut_lineage(_with_slopes(rare, fit))
-        if sloped.where(F.abs("slope") > MAX_SLOPE).isEmpty():
-            return sloped.select(rare.columns), fit
-        stepped = F.col("weight") - F.col("slope") / F.col("curvature")
-        length = math.sqrt(sloped.agg(F.sum(stepped * stepped)).first()[0])
-        unit = sloped.select("term", "df", (stepped / length).alias("weight"))
-        fit = _fit(_with_summed_feature(songs, presence, unit), presence.getVocabSize() + 1)
-        rare = unit.withColumn("weight", F.col("weight") * fit.weights[-1])
-
-
-def _with_slopes(rare: DataFrame, fit: _Fit) -> DataFrame:
-    """Add the objective's ``slope`` along each weight, and a bound on its ``curvature``.
-
-    The bound holds even when all weights move at once (Collins, Schapire and Singer, 2002).
-    """
-    uses = fit.scored.selectExpr(
-        "explode(terms) AS term", "score - label AS error", "size(terms) AS n"
-    )
-    sums = uses.groupBy("term").agg(F.sum("error").alias("error"), F.sum("n").alias("n"))
-    return rare.join(sums, "term").select(
-        *rare.columns,
-        (F.col("error") / fit.n_songs + PENALTY * F.col("weight")).alias("slope"),
-        (F.col("n") / (4 * fit.n_songs) + PENALTY).alias("curvature"),
-    )
-
-
-def _with_summed_feature(
-    songs: DataFrame, presence: CountVectorizerModel, weights: DataFrame
-) -> DataFrame:
-    table = TokenVectors(weights.selectExpr("term AS token", "array(weight) AS vector"), 1)
-    texts = songs.withColumn("text", F.array_join("terms", " "))
-    pooled = table.pool(texts, Pooling(unknown_as_zero=True))
-    summed = pooled.selectExpr("terms", "label", "pooled[0] * n_tokens AS summed")
-    parts = presence.transform(summed).withColumnRenamed("features", "present")
-    return VectorAssembler(inputCols=["present", "summed"], outputCol="features").transform(parts)
