@@ -1,23 +1,33 @@
 import numpy as np
+import pytest
 
 from tests.support import planted
 from tests.support.comparing import table, tuples
 from versegate.functions.vectors import unit_rows
-from versegate.models.word_vectors import learn_word_vectors
+from versegate.models.word_vectors import SkipGram, learn_word_vectors
 
 
-def test_words_lie_near_those_of_their_songs_also_beyond_the_skip_gram_vocabulary(spark):
-    rare = {0: "rarekind", 1: "rarerude"}
-    songs = planted.songs(range(1500))
-    texts = [(f"{text} {rare[label]}" if n < 60 else text,) for n, text, label in songs]
-    train = table(spark, "text string", texts)
+@pytest.fixture(scope="module")
+def train(spark):
+    texts = [(f"{text} rare" if n < 7 else text,) for n, text, _ in planted.songs(range(1500))]
+    return table(spark, "text string", texts)
 
-    learned = tuples(learn_word_vectors(train, ["the", "unheard"], max_skip_gram_words=12))
-    tokens, counts, vectors = zip(*learned)
-    assert set(tokens) == {*planted.RUDE, *planted.KIND, *rare.values()}
-    assert counts[tokens.index("rarerude")] == 20
 
-    directions = unit_rows(np.array(vectors))
-    is_rude = np.isin(tokens, [*planted.RUDE, "rarerude"])
+def test_words_lie_near_those_of_their_songs(train):
+    tokens, _, vectors = zip(*tuples(learn_word_vectors(train, ["the", "unheard"])))
+    assert set(tokens) == {*planted.RUDE, *planted.KIND}
+
+    directions, is_rude = unit_rows(np.array(vectors)), np.isin(tokens, planted.RUDE)
     for cosines, own_side in zip(directions @ directions.T, is_rude):
         assert cosines[is_rude == own_side].min() > cosines[is_rude != own_side].max()
+
+
+def test_the_settings_decide_the_vocabulary_and_the_size(train):
+    learned = learn_word_vectors(train, [], SkipGram(size=8, min_count=7, partitions=1))
+    ((_, n, vector),) = tuples(learned.where("token = 'rare'"))
+    assert (n, len(vector)) == (7, 8) and any(vector)
+
+
+def test_a_model_too_large_for_a_task_is_refused(train):
+    with pytest.raises(ValueError, match="Raise the minimum count"):
+        learn_word_vectors(train, [], SkipGram(size=10**8))

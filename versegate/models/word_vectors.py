@@ -3,6 +3,7 @@
 import logging
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
@@ -10,90 +11,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from versegate.functions.hashing import SEED
-from versegate.functions.text import is_one_of
 from versegate.models.encoders import PooledEncoder
-from versegate.operators.ordering import with_running_totals
-from versegate.operators.pooling import Pooling, TokenVectors, mean_vector
-from versegate.operators.terms import MIN_OCCURRENCES, token_occurrences, with_terms
+from versegate.operators.layout import cached
+from versegate.operators.pooling import TokenVectors
+from versegate.operators.terms import MIN_OCCURRENCES, with_terms
 from versegate.sources.workspace import cut_lineage
 
 log = logging.getLogger(__name__)
 
-WORD_DIMENSION = 128
-SKIP_GRAM = {"vectorSize": WORD_DIMENSION, "windowSize": 5, "maxIter": 1, "seed": SEED}
 # Each partition learns on its own and the results are averaged, so each needs enough running terms.
 MIN_PARTITIONS = 4
-MIN_TERMS_PER_PARTITION = 500_000
-MAX_TERMS_PER_PARTITION = 50_000_000
-# Every skip-gram task holds all vectors twice: about 250 MB for this many words.
-MAX_SKIP_GRAM_WORDS = 250_000
+TERMS_PER_PARTITION = 5_000_000
+# MLlib's limit on terms times dimensions. Every task holds all weights twice, 2 GB at this size.
+MAX_WEIGHTS = 2**31 // 8 - 1
 
 
-def learn_word_vectors(
-    train: DataFrame,
-    stop_words: Sequence[str],
-    min_occurrences: int = MIN_OCCURRENCES,
-    max_skip_gram_words: int = MAX_SKIP_GRAM_WORDS,
-) -> DataFrame:
-    """``token``, its count ``n`` and its ``vector`` for every term that occurs often enough.
+class SkipGram(NamedTuple):
+    """The settings of word vectors. Unless given, ``partitions`` follow from the corpus."""
 
-    The vocabulary is measured first. If it is too large for a task, skip-gram learns the most
-    frequent terms, and each of the others is placed by the songs that it occurs in.
-    """
-    occurrences = token_occurrences(train).where(~is_one_of("token", stop_words))
-    vocabulary = cut_lineage(occurrences.where(F.col("n") >= min_occurrences))
-    songs = with_terms(train.select("text"), stop_words)
-    if vocabulary.count() <= max_skip_gram_words:
-        return _skip_gram(songs, vocabulary)
+    size: int = 128
+    window: int = 5
+    passes: int = 1
+    min_count: int = MIN_OCCURRENCES
+    partitions: int | None = None
 
-    is_frequent = F.col("n") > _highest_count_beyond(vocabulary, max_skip_gram_words)
-    learned = _skip_gram(songs, vocabulary.where(is_frequent))
-    placed = _place_by_context(songs, vocabulary.where(~is_frequent), learned)
-    return cut_lineage(learned.unionByName(placed))
-
-
-def word_vector_encoder(word_vectors: DataFrame, stop_words: Sequence[str]) -> PooledEncoder:
-    """The sum of a song's word vectors over the number of all its terms; zeros without any."""
-    vectors = TokenVectors(word_vectors.select("token", "vector"), WORD_DIMENSION)
-    return PooledEncoder(vectors, stop_words, unknown_as_zero=True)
 
+def learn_word_vectors(
+    train: DataFrame, stop_words: Sequence[str], settings: SkipGram = SkipGram()
+) -> DataFrame:
+    """``token``, its count ``n`` and its skip-gram ``vector`` for every term frequent enough.
 
-def _skip_gram(songs: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    min_count, n_terms = vocabulary.agg(F.min("n"), F.sum("n")).first()
-    if not n_terms:
-        log.warning("No term is frequent enough to learn a vector for it")
-        return vocabulary.withColumn("vector", F.lit(None).cast("array<float>"))
-    partitions = _partitions(n_terms, songs.sparkSession.sparkContext.defaultParallelism)
-    word2vec = Word2Vec(inputCol="terms", minCount=min_count, numPartitions=partitions, **SKIP_GRAM)
-    vectors = word2vec.fit(songs).getVectors().withColumnRenamed("word", "token")
+    The vocabulary is measured first, and one that is too large for a task is refused.
+    """
+    if not all(value > 0 for value in settings if value is not None):
+        raise ValueError(f"All word vector settings must be positive, but they are {settings}.")
+    with cached(with_terms(train.select("text"), stop_words)) as songs:
+        tokens = songs.select(F.explode("terms").alias("token"))
+        counts = tokens.groupBy("token").agg(F.count("*").alias("n"))
+        vocabulary = cut_lineage(counts.where(F.col("n") >= settings.min_count))
+        n_terms, n_running = vocabulary.agg(F.count("*"), F.sum("n")).first()
+        if not n_terms:
+            log.warning("No term is frequent enough to learn a vector for it")
+            return vocabulary.withColumn("vector", F.lit(None).cast("array<float>"))
+        if n_terms * settings.size >= MAX_WEIGHTS:
+            raise ValueError(
+                f"{n_terms} terms of {settings.size} numbers each do not fit into a task."
+                " Raise the minimum count or lower the size."
+            )
+        by_corpus = max(MIN_PARTITIONS, math.ceil(n_running / TERMS_PER_PARTITION))
+        model = Word2Vec(
+            inputCol="terms",
+            vectorSize=settings.size,
+            windowSize=settings.window,
+            maxIter=settings.passes,
+            minCount=settings.min_count,
+            numPartitions=settings.partitions or by_corpus,
+            seed=SEED,
+        ).fit(songs)
+    vectors = model.getVectors().withColumnRenamed("word", "token")
     as_floats = vector_to_array(F.col("vector"), "float32")
     return cut_lineage(vocabulary.join(vectors, "token").withColumn("vector", as_floats))
 
 
-def _partitions(n_terms: int, cores: int) -> int:
-    busy_cores = min(cores, n_terms // MIN_TERMS_PER_PARTITION)
-    return max(MIN_PARTITIONS, busy_cores, math.ceil(n_terms / MAX_TERMS_PER_PARTITION))
-
-
-def _highest_count_beyond(vocabulary: DataFrame, n_words: int) -> int:
-    """The count of the most frequent term after the first ``n_words``."""
-    levels = vocabulary.groupBy("n").count()
-    ranked = with_running_totals(levels, [], [F.desc("n")], words=F.col("count"))
-    return ranked.where(F.col("words") > n_words).agg(F.max("n")).first()[0]
-
-
-def _place_by_context(songs: DataFrame, rare: DataFrame, learned: DataFrame) -> DataFrame:
-    """Give each rare term the mean vector of its songs (after Khodak et al., ACL 2018).
-
-    The learned terms, which are few but make up most of the text, are dropped before the shuffle.
-    """
-    vectors = TokenVectors(learned.select("token", "vector"), WORD_DIMENSION)
-    held = songs.selectExpr("array_join(terms, ' ') AS text", "array_distinct(terms) AS held")
-    contexts = vectors.pool(held, Pooling(unknown_as_zero=True, number_type="float"))
-    means = (
-        contexts.select(F.explode("held").alias("token"), "pooled")
-        .join(F.broadcast(learned.select("token")), "token", "left_anti")
-        .groupBy("token")
-        .agg(mean_vector("pooled", "float").alias("vector"))
-    )
-    return rare.join(means, "token")
+def word_vector_encoder(
+    word_vectors: DataFrame, stop_words: Sequence[str], settings: SkipGram = SkipGram()
+) -> PooledEncoder:
+    """The sum of a song's word vectors over the number of all its terms; zeros without any."""
+    vectors = TokenVectors(word_vectors.select("token", "vector"), settings.size)
+    return PooledEncoder(vectors, stop_words, unknown_as_zero=True)
