@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tests.support.comparing import table, tuples
@@ -24,38 +26,56 @@ def words(spark, tmp_path) -> KeyedTable:
 
 
 def data_files(folder) -> set:
-    return set(folder.glob("rows/**/*.parquet"))
-
+    return set(folder.glob("**/*.parquet"))
 
-def test_the_lowest_rank_wins_and_unchanged_files_stay(spark, words, tmp_path, shared_folder):
-    before = data_files(tmp_path)
-    words.upsert(table(spark, SCHEMA, SECOND), "second")
-    merged = data_files(tmp_path)
-    assert tuples(words.read().drop("segment")) == MERGED
-    assert before & merged
 
-    words.upsert(table(spark, SCHEMA, SECOND), "repeated")
-    assert data_files(tmp_path) == merged
+def test_the_lowest_rank_wins_and_a_repeated_load_changes_nothing(spark, words, shared_folder):
+    for load in ("second", "repeated"):
+        words.upsert(table(spark, SCHEMA, SECOND), load)
+        assert tuples(words.read()) == MERGED
     assert not list(shared_folder.iterdir())
 
 
-def test_a_load_that_failed_while_swapping_files_can_be_repeated(spark, words, monkeypatch):
-    def lose_the_old_files(rows, path, partition_by):
-        swap(rows.limit(1).withColumn("word", rows.word.substr(1, 1)), path, partition_by)
+def test_scattered_updates_rewrite_no_base_file_and_folders_stay_few(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_SEGMENTS", 3)
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["word"], ["rank"], highest_wins=True)
+    rows = spark.range(40_000, numPartitions=40).selectExpr("string(id) AS word", "0 AS rank")
+    stored.upsert(rows, "0")
+    base, few = data_files(tmp_path), rows.where("word % 1000 = 0")
+    for load in range(1, 8):
+        stored.upsert(few.selectExpr("word", f"{load} AS rank"), str(load))
+
+    assert len(base) == 40 and base < data_files(tmp_path)
+    assert len(list(tmp_path.glob("segment-*"))) <= 3 + 2
+    outcomes = stored.read().groupBy("rank", "inserted_in", "updated_in").count()
+    assert tuples(outcomes) == [(0, "0", None, 39_960), (7, "0", "7", 40)]
+
+
+def test_compacting_everything_keeps_each_rows_history(spark, words, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_SEGMENTS", 1)
+    words.upsert(table(spark, SCHEMA, SECOND), "second")
+    assert tuples(words.read()) == MERGED
+    assert len({Path(file).parent for file in words.read().inputFiles()}) == 1
+
+
+def test_a_load_that_failed_while_it_was_recorded_can_be_repeated(spark, words, monkeypatch):
+    def break_off(spark, path, note):
+        Path(path).write_text('{"version": ')
         raise OSError("storage went away")
 
-    swap = keyed_table.replace_partitions
+    before = tuples(words.read())
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(keyed_table, "replace_partitions", lose_the_old_files)
-        words.upsert(table(spark, SCHEMA, SECOND), "second")
+        patch.setattr(keyed_table, "write_note", break_off)
+        words.upsert(table(spark, SCHEMA, [("never committed", 0)]), "failed")
+    assert tuples(words.read()) == before
 
     words.upsert(table(spark, SCHEMA, SECOND), "second")
-    assert tuples(words.read().drop("segment")) == MERGED
+    assert tuples(words.read()) == MERGED
 
 
 def test_what_a_killed_load_left_uncommitted_never_joins_the_table(spark, words, tmp_path):
     # As if the process had died after a task had written its rows, but before the job's commit.
-    orphan = tmp_path / "rows" / "_temporary" / "0" / "task_0_0000_m_000000" / "segment=killed"
-    table(spark, SCHEMA, [("new", 2)]).write.parquet(str(orphan))
+    orphan = tmp_path / "segment-1" / "_temporary" / "0" / "task_0_0000_m_000000"
+    table(spark, SCHEMA, [("killed", 2)]).write.parquet(str(orphan))
     words.upsert(table(spark, SCHEMA, SECOND), "second")
-    assert tuples(words.read().drop("segment")) == MERGED
+    assert tuples(words.read()) == MERGED

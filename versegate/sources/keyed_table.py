@@ -1,29 +1,45 @@
-"""Upserts into a plain Parquet table that holds the best row seen for each key."""
+"""Upserts into Parquet folders that together hold the best row seen for each key.
+
+A load is only appended, as a new *segment*, so it costs what its own rows cost. Readers settle
+which row wins. When there are too many segments the newest are compacted into one, and an older
+segment joins them only once they have grown to about its size. A large table is thus rewritten when
+it has doubled, not whenever one of its rows changes.
+"""
 
 import logging
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versegate.sources import filesystem
 from versegate.sources.notes import read_note, write_note
-from versegate.sources.tables import read_if_present, replace_partitions, store
-from versegate.sources.workspace import scratch_folder
+from versegate.sources.tables import read_columns, store, summary_table
 
 log = logging.getLogger(__name__)
 
+MAX_SEGMENTS = 12
+
+_LOAD = "struct<version: bigint, name: string>"
+
+
+class Segment(NamedTuple):
+    """A folder of rows with distinct keys. Its ``slot`` is used again once it is compacted."""
+
+    slot: int
+    n_rows: int
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table in which the row with the lowest (or highest) ``rank`` wins its key.
 
-    The winner does not depend on the order of loads, so a load can be repeated after a failure.
-    Rows remember the loads that inserted and last updated them. New keys are appended as new
-    segments (folders); only segments that hold an updated row are rewritten. The table expects
-    one writer at a time.
+    The winner does not depend on the order of loads, so a load can be repeated after a failure. A
+    segment counts only once a note lists it, so a load that fails changes nothing. The table
+    expects one writer at a time.
     """
 
     spark: SparkSession
@@ -34,73 +50,67 @@ class KeyedTable:
     highest_wins: bool = False
     partition_by: Sequence[str] = ()
 
-    @property
-    def rows_path(self) -> str:
-        """The Parquet folder itself, for readers that do not use this class."""
-        return f"{self.path}/rows"
-
     def read(self) -> DataFrame:
-        """The stored rows, with ``inserted_in``, ``updated_in`` and ``segment``."""
-        return self._read(self.rows_path)
+        """The winning rows, with the loads that they were ``inserted_in`` and ``updated_in``."""
+        first, own = F.col("first_load"), F.col("own_load")
+        history = {"inserted_in": first["name"], "updated_in": F.when(own != first, own["name"])}
+        return self._winners(self._state()[1]).withColumns(history).drop("first_load", "own_load")
 
     def upsert(self, rows: DataFrame, load: str) -> None:
-        """Merge rows with distinct keys into the table."""
-        self._publish_pending()
-        if not filesystem.exists(self.spark, self.rows_path):
-            self._append(rows, load)
-            return
-        with scratch_folder(self.spark, "upsert") as scratch:
-            offered = store(rows, f"{scratch}/offered")
-            changes = store(self._changes(offered, load), f"{scratch}/changes")
-            per_segment = dict(changes.groupBy("segment").count().collect())
-            n_inserted, n_updated = per_segment.pop(None, 0), sum(per_segment.values())
-            if n_updated:
-                self._rewrite(list(per_segment), changes.where(F.col("segment").isNotNull()))
-            if n_inserted:
-                self._append(changes.where(F.col("segment").isNull()), load)
-        log.info("%s, load %s: %d inserted, %d updated", self.path, load, n_inserted, n_updated)
-
-    def _read(self, folder: str) -> DataFrame:
-        schema = f"{self.schema}, inserted_in string, updated_in string, segment string"
-        return read_if_present(self.spark, folder, schema)
-
-    def _changes(self, rows: DataFrame, load: str) -> DataFrame:
-        """The rows that are new (no segment) or beat the stored row (its segment).
-
-        Only keys and ranks are read from the table, and for a small load they are not shuffled.
-        """
-        is_worst = F.isnotnull if self.highest_wins else F.isnull
-        rank = F.struct(*(part for name in self.rank for part in (is_worst(name), F.col(name))))
-        rivals = self.read().join(rows.select(*self.key), list(self.key), "left_semi")
-        stored = rivals.select(*self.key, rank.alias("to_beat"), "inserted_in", "segment")
-        wins = rank > F.col("to_beat") if self.highest_wins else rank < F.col("to_beat")
-        changes = rows.join(stored, list(self.key), "left").where(F.col("segment").isNull() | wins)
-        return changes.drop("to_beat").withColumn("updated_in", F.lit(load))
-
-    def _append(self, inserts: DataFrame, load: str) -> None:
-        """Add new segments. Spark's append mode would also commit what a killed load left over."""
-        history = {
-            "inserted_in": F.lit(load),
-            "updated_in": F.lit(None).cast("string"),
-            "segment": F.concat_ws("-", F.lit(uuid.uuid4().hex), F.spark_partition_id()),
-        }
-        self._write_segments(inserts.withColumns(history))
-
-    def _rewrite(self, segments: list[str], updates: DataFrame) -> None:
-        """Replace segments by way of a complete copy, from which a failed swap is finished."""
-        touched = self.read().where(F.col("segment").isin(segments))
-        kept = touched.join(updates.select(*self.key), list(self.key), "left_anti")
-        with scratch_folder(self.spark, "staged", self.path, keep_on_error=True) as staged:
-            store(kept.unionByName(updates).hint("rebalance", "segment"), f"{staged}/rows")
-            write_note(self.spark, f"{self.path}/pending.json", {"rows": f"{staged}/rows"})
-            self._publish_pending()
-
-    def _publish_pending(self) -> None:
-        pending = read_note(self.spark, f"{self.path}/pending.json")
-        if pending:
-            filesystem.require(self.spark, pending["rows"], "The copy of an unfinished upsert")
-            self._write_segments(self._read(pending["rows"]))
-            write_note(self.spark, f"{self.path}/pending.json", {})
-
-    def _write_segments(self, rows: DataFrame) -> None:
-        replace_partitions(rows, self.rows_path, (*self.partition_by, "segment"))
+        """Offer rows with distinct keys to the table. No stored row is read unless it compacts."""
+        version, segments = self._state()
+        stamp = F.struct(F.lit(version), F.lit(load)).cast(_LOAD)
+        added = self._write(rows.withColumns({"first_load": stamp, "own_load": stamp}), segments)
+        log.info("%s, load %s: %d rows", self.path, load, added.n_rows)
+        if added.n_rows:
+            segments = self._publish(version + 1, [*segments, added])
+            if len(segments) > MAX_SEGMENTS:
+                start = _first_to_compact(segments)
+                merged = self._winners(segments[start:]).hint("rebalance", *self.key)
+                self._publish(version + 2, [*segments[:start], self._write(merged, segments)])
+
+    def _state(self) -> tuple[int, list[Segment]]:
+        """Two notes take turns, so that one is whole even if the writing of the other broke off."""
+        notes = (read_note(self.spark, f"{self.path}/segments-{turn}.json") for turn in (0, 1))
+        latest = max(notes, key=lambda note: note.get("version", 0))
+        return latest.get("version", 0), [Segment(*each) for each in latest.get("segments", [])]
+
+    def _publish(self, version: int, segments: list[Segment]) -> list[Segment]:
+        note = {"version": version, "segments": segments}
+        write_note(self.spark, f"{self.path}/segments-{version % 2}.json", note)
+        return segments
+
+    def _write(self, rows: DataFrame, in_use: Sequence[Segment]) -> Segment:
+        taken = {segment.slot for segment in in_use}
+        slot = next(number for number in count() if number not in taken)
+        return Segment(slot, store(rows, self._folder(slot), self.partition_by).count())
+
+    def _folder(self, slot: int) -> str:
+        return f"{self.path}/segment-{slot}"
+
+    def _winners(self, segments: Sequence[Segment]) -> DataFrame:
+        """Of the oldest and largest segment, only rows that a later one contests are grouped."""
+        schema = f"{self.schema}, first_load {_LOAD}, own_load {_LOAD}"
+        stored = [read_columns(self.spark, self._folder(slot), schema) for slot, _ in segments]
+        base, *later = stored or [summary_table(self.spark, [], schema)]
+        if not later:
+            return base
+        rivals, key = reduce(DataFrame.union, later), list(self.key)
+        same_key = [base[name].eqNullSafe(rivals[name]) for name in key]
+        contested = base.join(rivals, same_key, "left_semi").union(rivals)
+
+        is_worst, best_by, sign = (F.isnull, F.min_by, 1)
+        if self.highest_wins:
+            is_worst, best_by, sign = (F.isnotnull, F.max_by, -1)
+        ranks = (part for name in self.rank for part in (is_worst(name), F.col(name)))
+        row = F.struct(*base.drop(*key, "first_load").columns)
+        winner = best_by(row, F.struct(*ranks, sign * F.col("own_load.version"))).alias("row")
+        winners = contested.groupBy(key).agg(winner, F.min("first_load").alias("first_load"))
+        settled = winners.select(*key, "row.*", "first_load")
+        return base.join(rivals, same_key, "left_anti").unionByName(settled)
+
+
+def _first_to_compact(segments: Sequence[Segment]) -> int:
+    """The oldest segment that the later ones have caught up with, else the one they are nearest."""
+    sizes = [segment.n_rows for segment in segments]
+    return min(range(len(sizes) - 1), key=lambda at: max(sizes[at] / sum(sizes[at + 1 :]), 1))

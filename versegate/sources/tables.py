@@ -26,11 +26,16 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_columns(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """These columns of a Parquet table, in this order."""
+    return spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).names)
+
+
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """These columns of a Parquet table that may not have been written yet."""
     if not filesystem.exists(spark, path):
         return summary_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).names)
+    return read_columns(spark, path, schema)
 
 
 def spread(scan: DataFrame) -> DataFrame:
