@@ -4,7 +4,6 @@ import pytest
 
 from tests.support.comparing import table, tuples
 from tests.support.onnx_models import write_lookup_model
-from versegate.models import pretrained
 from versegate.models.detectors import PretrainedDetector, load_detector
 from versegate.models.pretrained import PretrainedClassifier, PretrainedEncoder
 from versegate.operators.decisions import ThresholdRule, ToxicityRule, ZeroShotRule
@@ -29,10 +28,9 @@ def probability(logit: float):
     return pytest.approx(1 / (1 + math.exp(-logit)), abs=1e-6)
 
 
-@pytest.mark.parametrize("max_bytes", [10**6, 300], ids=["broadcast", "by path"])
-def test_an_encoder_averages_over_all_windows_of_a_text(spark, tmp_path, monkeypatch, max_bytes):
-    monkeypatch.setattr(pretrained, "MAX_BROADCAST_BYTES", max_bytes)
-    folder = write_lookup_model(tmp_path, {"a": [1, 0] * 16, "b": [0, 1] * 16})
+@pytest.mark.parametrize("scheme", ["", "file://"], ids=["path", "URI"])
+def test_an_encoder_averages_over_all_windows_of_a_text(spark, tmp_path, scheme):
+    folder = scheme + write_lookup_model(tmp_path, {"a": [1, 0] * 16, "b": [0, 1] * 16})
     rows = songs(spark, "A b", "a " * 99 + "b", "a unknown", "", None)
     embedded = tuples(PretrainedEncoder(folder, dimension=32, max_tokens=3).embed(rows))
     expected = [[0.5, 0.5], [0.99, 0.01], [0.5, 0], [0, 0], [0, 0]]

@@ -1,8 +1,9 @@
 """A user's pretrained transformers, run on the executors with ONNX Runtime.
 
 A model is a folder with ``model.onnx`` and ``tokenizer.json``. A classifier also has a
-``config.json`` whose ``id2label`` names its classes. The packages ``onnxruntime`` and
-``tokenizers`` must be installed on the executors; nothing else in the library needs them.
+``config.json`` whose ``id2label`` names its classes, and an entailment model may name its
+``hypothesis_template`` there. The packages ``onnxruntime`` and ``tokenizers`` must be installed on
+the executors.
 
 A text longer than the model's input is cut into windows, and all of them are run.
 """
@@ -15,7 +16,7 @@ from functools import cached_property, partial
 from typing import Self
 
 import numpy as np
-from pyspark import Broadcast
+from pyspark import SparkFiles
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +27,9 @@ from versegate.functions.text import MODEL_INPUT_TOKENS
 from versegate.functions.vectors import EMBEDDING_DIMENSION, sigmoid, softmax
 from versegate.models.encoders import DenseEncoder
 from versegate.sources import filesystem
+from versegate.sources.workspace import ship_file
 
 HYPOTHESIS = "This example is {}."
-MAX_BROADCAST_BYTES = 512 * 1024 * 1024
 SONGS_PER_BATCH = 256
 WINDOWS_PER_RUN = 16
 
@@ -84,7 +85,8 @@ class PretrainedClassifier:
         if self.candidate_labels:
             entailment = [name.lower() for name in classes].index("entailment")
             classes = list(self.candidate_labels)
-            predict = partial(_zero_shot, [HYPOTHESIS.format(name) for name in classes], entailment)
+            template = config.get("hypothesis_template", HYPOTHESIS)
+            predict = partial(_zero_shot, [template.format(name) for name in classes], entailment)
         elif config.get("problem_type") == "multi_label_classification":
             predict = _any_window
         else:
@@ -95,14 +97,14 @@ class PretrainedClassifier:
 class _Network:
     """A tokenizer and a model, loaded once per Python worker."""
 
-    def __init__(self, model: bytes | str, tokenizer: bytes, max_tokens: int):
+    def __init__(self, model: str, tokenizer: str, max_tokens: int):
         import onnxruntime
         import tokenizers
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = int(os.environ.get("OMP_NUM_THREADS", 1))
         self._session = onnxruntime.InferenceSession(model, options)
-        self._tokenizer = tokenizers.Tokenizer.from_buffer(tokenizer)
+        self._tokenizer = tokenizers.Tokenizer.from_file(tokenizer)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._max_tokens = max_tokens
@@ -127,8 +129,7 @@ class _Network:
         second = tokenizer.encode(pair, add_special_tokens=False) if pair else None
         reserved = tokenizer.num_special_tokens_to_add(bool(pair)) + len(second or ())
         first.truncate(self._max_tokens - reserved)
-        framed = tokenizer.post_process(first, second)
-        return [framed, *framed.overflowing]
+        return [tokenizer.post_process(window, second) for window in (first, *first.overflowing)]
 
     def _run_windows(self, windows: list) -> np.ndarray:
         inputs = np.zeros((3, len(windows), max(1, *map(len, windows))), np.int64)
@@ -148,27 +149,19 @@ Prediction = Callable[[_Network, np.ndarray], np.ndarray]
 
 def _model_output(spark: SparkSession, folder: str, max_tokens: int, predict: Prediction) -> Column:
     """An array of numbers for the lower-cased ``text`` of each row."""
-    model = _share(spark, f"{folder}/model.onnx")
-    tokenizer = _share(spark, f"{folder}/tokenizer.json")
+    model = ship_file(spark, f"{folder}/model.onnx", "Model file")
+    tokenizer = ship_file(spark, f"{folder}/tokenizer.json", "Model file")
 
     def load() -> Callable[[np.ndarray], np.ndarray]:
-        network = _Network(model.value, tokenizer.value, max_tokens)
+        network = _Network(SparkFiles.get(model), SparkFiles.get(tokenizer), max_tokens)
         return lambda texts: predict(network, texts)
 
     run = predict_batch_udf(load, return_type=ArrayType(FloatType()), batch_size=SONGS_PER_BATCH)
     return run(F.lower(F.coalesce("text", F.lit(""))))
 
 
-def _share(spark: SparkSession, path: str) -> Broadcast:
-    """A file's bytes or, if they are too many, its path, which executors must then have mounted."""
-    filesystem.require(spark, path, "Model file")
-    file = spark.read.format("binaryFile").load(path)
-    small = file.where(F.col("length") <= MAX_BROADCAST_BYTES).select("content").first()
-    return spark.sparkContext.broadcast(bytes(small.content) if small else path)
-
-
-def _mean_output(network: _Network, texts: np.ndarray, pair: str | None = None) -> np.ndarray:
-    results = network.run(texts, pair)
+def _mean_output(network: _Network, texts: np.ndarray) -> np.ndarray:
+    results = network.run(texts)
     return np.stack([np.average(outputs, axis=0, weights=lengths) for outputs, lengths in results])
 
 
@@ -184,5 +177,7 @@ def _any_window(network: _Network, texts: np.ndarray) -> np.ndarray:
 def _zero_shot(
     hypotheses: Sequence[str], entailment: int, network: _Network, texts: np.ndarray
 ) -> np.ndarray:
-    support = [_mean_output(network, texts, hypothesis)[:, entailment] for hypothesis in hypotheses]
-    return softmax(np.stack(support, axis=1))
+    """The labels' shares in the passage that supports the first of them most."""
+    answers = zip(*(network.run(texts, hypothesis) for hypothesis in hypotheses))
+    support = (np.column_stack([outputs[:, entailment] for outputs, _ in own]) for own in answers)
+    return np.stack([shares[shares[:, 0].argmax()] for shares in map(softmax, support)])

@@ -4,6 +4,9 @@ from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from versegate.session import listing_in_bulk
 
 
 class ParquetFile(NamedTuple):
@@ -59,15 +62,14 @@ def parquet_files(scan: DataFrame, at_most: int) -> tuple[int, list[ParquetFile]
 
 
 def fingerprint(spark: SparkSession, path: str) -> dict:
-    """What tells whether the files at a path are still those that an earlier run read."""
-    storage, location = locate(spark, path)
-    content = storage.getContentSummary(location)
-    return {
-        "path": path,
-        "files": content.getFileCount(),
-        "bytes": content.getLength(),
-        "modified": storage.getFileStatus(location).getModificationTime(),
-    }
+    """What tells whether the files at a path are still those that an earlier run read.
+
+    It covers each file's name, length and time of modification; no content is read.
+    """
+    with listing_in_bulk(spark):
+        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return dict(zip(("path", "files", "digest"), (path, *files.agg(F.count("*"), digest).first())))
 
 
 def matches_anything(spark: SparkSession, pattern: str) -> bool:
@@ -96,6 +98,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file of any size, also from one kind of storage to another."""
+    places = (*locate(spark, source), *locate(spark, target))
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*places, False, spark._jsc.hadoopConfiguration())
+
+
 def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create or replace a file."""
     storage, location = locate(spark, path)

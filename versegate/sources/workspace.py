@@ -3,7 +3,10 @@
 Every executor can reach that folder, so nothing stored there is lost with an executor.
 """
 
+import atexit
+import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,6 +18,7 @@ from versegate.sources import filesystem
 from versegate.sources.tables import store
 
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+_shipping = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,9 +26,10 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="versegate-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -79,3 +84,19 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
         return store(rows, f"{folder}/{uuid.uuid4().hex}")
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def ship_file(spark: SparkSession, path: str, what: str) -> str:
+    """Have Spark fetch a file of any size to every executor; return its name for ``SparkFiles``.
+
+    Spark knows such files by name alone, and executors that join later fetch them too. So it is
+    given a lasting copy in the shared folder, named after the file's path, length and time.
+    """
+    filesystem.require(spark, path, what)
+    name = f"{filesystem.fingerprint(spark, path)['digest'] % 2**64:x}-{path.rpartition('/')[2]}"
+    with _shipping:
+        if not any(known.endswith(f"/{name}") for known in spark.sparkContext.listFiles):
+            copy = f"{new_folder(spark, 'shipped', shared_folder(spark))}/{name}"
+            filesystem.copy(spark, path, copy)
+            spark.sparkContext.addFile(filesystem.full_name(spark, copy))
+    return name
