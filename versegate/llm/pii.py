@@ -103,8 +103,8 @@ def _is_ssn(value: str) -> bool:
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
 
 
-def _mixes_letters_and_digits(value: str) -> bool:
-    return any(map(str.isalpha, value)) and any(map(str.isdigit, value))
+def _is_no_word_or_date(value: str) -> bool:
+    return any(map(str.isdigit, value)) and (len(value) > 12 or any(map(str.isalpha, value)))
 
 
 _DIGITS = "0123456789"
@@ -206,7 +206,7 @@ RECOGNISERS = (
         "secret",
         "=:",
         re.compile(r"""[=:] {0,3}["']?(?!//)(?P<value>[A-Za-z0-9_+/-]{8,}+)"""),
-        _mixes_letters_and_digits,
+        _is_no_word_or_date,
         0.35,
         "password passwd pwd secret token key apikey".split(),
     ),
