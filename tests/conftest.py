@@ -32,13 +32,15 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
-    """Two sizes of the given tables, hand-written odd rows, and tables without any songs."""
+    """Three sizes of the given tables, hand-written odd rows, and tables without any songs."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     given = Path(os.environ["TEST_DATA_DIR"])
     odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
     odd_tables.write(odd)
     odd_tables.write(empty, with_songs=False)
-    paths = {"tiny": given / "sf0.001", "small": given / "sf0.01", "odd": odd, "empty": empty}
-    return {name: str(path) for name, path in paths.items()}
+    sizes = {"tiny": given / "sf0.001", "small": given / "sf0.01", "large": given / "sf0.1"}
+    return {name: str(path) for name, path in (sizes | {"odd": odd, "empty": empty}).items()}
 
 
 @pytest.fixture(scope="session")

@@ -1,14 +1,16 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from tests.support.brute_force import is_plausible_draw
-from tests.support.comparing import assert_same_rows, records, stored_document, tuples
-from tests.support.planted import N_TEST, N_TRAIN
+from tests.support.comparing import assert_same_rows, records, stored_document, table, tuples
+from tests.support.planted import DIMENSION, N_TEST, N_TRAIN
 from versegate.functions.metrics import QUALITY_MEASURES
 from versegate.models.song_model import SongModel
 from versegate.plans import comparison, training
-from versegate.plans.inference import rescore
+from versegate.plans.inference import rescore, store_classified
+from versegate.plans.resources import Resources
 from versegate.plans.runs import Outputs
 from versegate.sources.tables import read_table
 
@@ -80,6 +82,30 @@ def test_a_comparison_publishes_one_array_with_training_times(planted, tmp_path)
     document = stored_document(Outputs(str(tmp_path)).metrics)
     assert [record["model"] for record in document] == families
     assert all(record["f1_weighted"] == 1 and "train_time_s" in record for record in document)
+    assert {record["trained_at_once"] for record in document} == {1}
+
+
+def test_a_model_on_stored_encodings_scores_new_songs_by_their_own(spark, planted, tmp_path):
+    def encodings(name: str, sides: dict[int, int]) -> Resources:
+        rows = [(n, [{"embeddings": [side - 0.5] * DIMENSION}]) for n, side in sides.items()]
+        schema = "song_id bigint, sentence_embeddings array<struct<embeddings: array<float>>>"
+        table(spark, schema, rows).write.parquet(f"{tmp_path}/{name}")
+        return replace(planted.given, lyric_encodings=f"{tmp_path}/{name}")
+
+    trained, raw, output = (f"{tmp_path}/{name}" for name in ("trained", "raw", "output"))
+    old = encodings("old", {n: n % 3 == 0 for n in range(N_TRAIN + N_TEST)})
+    training.train_network(planted.corpus, trained, "encoder", old)
+    texts = ["a b c d e", "a b c d e", "a b c d e", "a b", None]
+    songs = [(song_id, text, "no") for song_id, text in enumerate(texts)]
+    table(spark, "song_id bigint, text string, explicit string", songs).write.parquet(raw)
+
+    scored = store_classified(raw, trained, output, encodings("new", {0: 0, 1: 1}))
+    for given, message in ((planted.given, "lyric_encodings"), (encodings("none", {}), "None of")):
+        with pytest.raises(ValueError, match=message):
+            store_classified(raw, trained, output, given)
+    outcomes = [row[1:] for row in tuples(scored.select("song_id", "status", "prediction"))]
+    unscored = [(status, None) for status in ("not_encoded", "too_short", "no_text")]
+    assert outcomes == [("scored", 0.0), ("scored", 1.0), *unscored]
 
 
 def test_a_job_names_the_resource_that_it_lacks(planted, tmp_path):

@@ -1,18 +1,21 @@
 """The training queries, with their full settings, judged on held-out songs."""
 
+import hashlib
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.queries.cases import running
 from tests.support import brute_force as plain
+from versegate.functions.vectors import unit_rows
 from versegate.plans.chain import STAGES
-from versegate.queries import chain, training
+from versegate.queries import chain, embeddings, training
 
 pytestmark = pytest.mark.slow
 
-SMALL = ("small",)
+SMALL, LARGE = ("small",), ("large",)
 OUTCOMES = ("tp", "fp", "fn", "tn")
 
 
@@ -48,7 +51,7 @@ def assert_ranks_well(result, held_out, song_ids, cut=0.5):
     assert plain.auc(result) >= 0.7
 
 
-@running(chain.run_end_to_end, on=SMALL)
+@running(chain.run_end_to_end, on=LARGE)
 def test_the_chain_evaluates_every_model_on_its_own_test_table(result):
     assert [(row["stage"], row["position"]) for row in result] == list(zip(STAGES, range(1, 10)))
     ingest, etl, *models = result
@@ -56,7 +59,7 @@ def test_the_chain_evaluates_every_model_on_its_own_test_table(result):
     assert ingest["accuracy"] is etl["auc_roc"] is None
     (n_test,) = {row["n_rows"] for row in models}
     assert plain.is_plausible_draw(n_test, etl["n_rows"], 0.2)
-    assert all(0.6 < row["auc_roc"] <= 1 and 0 < row["accuracy"] <= 1 for row in models)
+    assert all(0.7 <= row["auc_roc"] <= 1 and 0 < row["accuracy"] <= 1 for row in models)
 
 
 @running(training.compare_tfidf_classifiers, on=SMALL)
@@ -144,3 +147,55 @@ def test_a_loaded_model_decides_as_it_did_before_saving(result):
         assert row["support"] == cells[label, 0]["n_songs"] + cells[label, 1]["n_songs"]
     recalls = [cells[label, label]["n_songs"] / cells[label, label]["support"] for label in (0, 1)]
     assert sum(recalls) / 2 >= 0.6
+
+
+@running(embeddings.word2vec_vectors, on=LARGE)
+def test_explicit_words_lie_nearer_to_each_other_than_to_clean_ones(result, read):
+    learned = {row["item"]: row["vector"] for row in result if row["kind"] == "word"}
+
+    def directions(name: str) -> np.ndarray:
+        terms = {(r["term"] or "").lower() for r in read("label_terms") if r["label_name"] == name}
+        return unit_rows(np.array([learned[term] for term in terms & learned.keys()]))
+
+    explicit, clean = directions("explicit"), directions("clean")
+    among = (explicit @ explicit.T)[np.triu_indices(len(explicit), 1)]
+    assert among.mean() - (explicit @ clean.T).mean() >= 0.1
+
+
+@running(training.train_sampled_deep_classifier, on=LARGE)
+def test_the_sampled_network_recalls_both_classes(result):
+    hits = [[row["prediction"] == n for row in result if row["label"] == n] for n in (0, 1)]
+    assert np.mean([np.mean(own) for own in hits]) >= 0.65
+
+
+@running(training.compare_representations, training.sample_size_tradeoff, on=LARGE)
+def test_models_on_the_whole_corpus_reach_a_weighted_f1_of_three_quarters(result):
+    whole = [row for row in result if row.get("sample_name", "full") == "full"]
+    assert whole and all(plain.weighted_f1(row) >= 0.75 for row in whole)
+
+
+@running(training.select_word2vec_settings, on=LARGE)
+def test_the_best_word_vector_settings_are_chosen(result, read, stop_words):
+    def is_fitted(song: dict) -> bool:
+        return int(hashlib.md5(song["text"].encode()).hexdigest()[:8], 16) % 100 < 80
+
+    fitted = list(filter(is_fitted, read("train_lyrics")))
+    counts = Counter(t for s in fitted for t in plain.tokens(s["text"]) if t not in stop_words)
+    for row, (size, min_count) in zip(result, [(64, 20), (128, 10), (128, 5)], strict=True):
+        n_terms = sum(n >= min_count for n in counts.values())
+        assert (row["n_terms"], row["n_weights"]) == (n_terms, n_terms * size)
+        assert row["n_fit"] == len(fitted) == len(read("train_lyrics")) - row["n_held_out"]
+        assert row["chosen"] == (row is max(result, key=plain.weighted_f1))
+    assert max(row["f1_weighted"] for row in result) >= 0.75
+
+
+@running(training.score_newly_encoded_songs, on=SMALL)
+def test_every_raw_row_is_scored_or_accounted_for(result, read):
+    def status(text: str | None) -> str:
+        is_short = len(plain.cleaned(text).split()) < 5
+        return "no_text" if text is None else "too_short" if is_short else "scored"
+
+    expected = Counter((song["song_id"], status(song["text"])) for song in read("songs_raw"))
+    assert Counter((row["song_id"], row["status"]) for row in result) == expected
+    assert all((row["score"] is None) == (row["status"] != "scored") for row in result)
+    assert plain.auc([row for row in result if row["status"] == "scored"]) >= 0.7

@@ -17,7 +17,7 @@ def run(*arguments) -> None:
 
 def test_from_an_export_to_a_scored_catalogue(spark, planted, tmp_path):
     raw, train, test, model, scores = (tmp_path / n for n in ("raw", "train", "test", "nb", "out"))
-    run("ingest", planted.csv, raw, "--columns-from-header")
+    run("ingest", planted.csv, raw)
     run("prepare", raw, tmp_path, "--split-seed", 1)
     run("train", train, test, model, "--model", "naive_bayes", "--set", "smoothing=0.5")
     assert stored_document(model / "metrics")["smoothing"] == 0.5
@@ -25,6 +25,20 @@ def test_from_an_export_to_a_scored_catalogue(spark, planted, tmp_path):
     assert read_table(spark, str(scores)).where("prediction = label").count() == N_TRAIN
 
 
+def test_a_merged_corpus_is_written_out_as_train_and_test(spark, planted, tmp_path):
+    run("ingest", planted.csv, tmp_path / "raw", "--by-position")
+    for delivery in ("first", "again"):
+        run("merge", tmp_path / "raw", tmp_path / "corpus", "--delivery", delivery)
+    run("snapshot", tmp_path / "corpus", tmp_path)
+    assert sum(read_table(spark, f"{tmp_path}/{n}").count() for n in ("train", "test")) == N_TRAIN
+
+
+def test_word_vector_settings_reach_the_training(planted, tmp_path):
+    options = ["--skip-gram", "size=16,window=2,passes=3", "--set", "maxIter=5"]
+    run("train", planted.corpus.train, planted.corpus.test, tmp_path, *options)
+    assert stored_document(tmp_path / "metrics")["embedding_dim"] == 16
+
+
 def test_a_saved_detector_is_reused_with_another_threshold(planted, tmp_path):
     given, first, second = planted.given, tmp_path / "first", tmp_path / "second"
     model = ["--token-vectors", given.token_vectors, "--category-heads", given.category_heads]

@@ -3,6 +3,8 @@
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import StreamingQueryException
+
 from versegate.cli.parser import build_parser
 from versegate.plans.resources import RESOURCE_PATHS, Resources
 from versegate.session import build_session
@@ -17,10 +19,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("versegate").setLevel(logging.INFO)
 
     spark = build_session(f"versegate {args.job}", args.master, dict(args.conf))
-    paths = {name: getattr(args, name) for name in RESOURCE_PATHS}
+    given = (*RESOURCE_PATHS, "dimension", "max_tokens", "skip_gram")
     try:
-        args.run(Resources(spark, dimension=args.dimension, **paths), args)
-    except (FileNotFoundError, ValueError) as error:
+        args.run(Resources(spark, **{name: getattr(args, name) for name in given}), args)
+    except (FileNotFoundError, ValueError, StreamingQueryException) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -7,8 +7,10 @@ from collections.abc import Callable, Iterable
 from versegate.cli import commands
 from versegate.functions.vectors import EMBEDDING_DIMENSION
 from versegate.models.classifiers import FAMILIES
+from versegate.models.word_vectors import SkipGram
 from versegate.operators.decisions import RULES
 from versegate.operators.sampling import SMALL_SAMPLE_FRACTION
+from versegate.operators.terms import MIN_DOCUMENT_FREQUENCY
 from versegate.plans.chain import STAGES
 from versegate.plans.comparison import COMPARED_REPRESENTATIONS, SAMPLE_FRACTIONS
 from versegate.plans.resources import DETECTORS, REPRESENTATIONS, RESOURCE_PATHS, TEXT_DETECTORS
@@ -17,6 +19,7 @@ from versegate.queries.catalogue import QUERIES
 PATHS = {
     "csv": "a CSV file, or a folder of them",
     "raw": "a Parquet table of raw songs, with text and explicit",
+    "corpus": "the output of merge, or the table of a corpus stream",
     "train": "a Parquet table of prepared training songs, with text and label",
     "test": "a Parquet table of prepared test songs, with text and label",
     "input": "a Parquet table of prepared songs or, for a rule, of a classifier's answers",
@@ -61,6 +64,16 @@ def _shared_options() -> ArgumentParser:
     resources.add_argument(
         "--dimension", type=int, default=EMBEDDING_DIMENSION, help="the length of supplied vectors"
     )
+    resources.add_argument(
+        "--max-tokens", type=int, help="cut songs for heads or word lists set for such inputs"
+    )
+    resources.add_argument(
+        "--skip-gram",
+        type=_skip_gram,
+        default=SkipGram(),
+        metavar="KEY=VALUE,...",
+        help=f"the settings of learned word vectors: {', '.join(SkipGram._fields)}",
+    )
     return shared
 
 
@@ -72,15 +85,14 @@ def _add_preparation(add: AddCommand) -> None:
     )
     chain.add_argument("--afresh", action="store_true", help="do not resume a stopped run")
     for command in (chain, add(commands.ingest, "csv", "output")):
-        command.add_argument(
-            "--columns-from-header", action="store_true", help="for exports of another layout"
-        )
+        _add_csv_options(command)
 
     prepare = add(commands.prepare, "raw", "output")
     prepare.add_argument("--sample-size", type=int, help="keep about this many songs")
     prepare.add_argument("--split-seed", type=int, help="draw another 80 to 20 split")
     merge = add(commands.merge, "raw", "output")
     merge.add_argument("--delivery", required=True, help="the name recorded with changed rows")
+    add(commands.snapshot, "corpus", "output")
 
 
 def _add_training(add: AddCommand) -> None:
@@ -102,7 +114,18 @@ def _add_training(add: AddCommand) -> None:
             metavar="KEY=VALUE",
             help="an MLlib parameter of the classifier, such as maxIter=20",
         )
-    add(commands.weigh_terms, "train", "output")
+    add(commands.weigh_terms, "train", "output").add_argument(
+        "--min-songs", type=int, default=MIN_DOCUMENT_FREQUENCY, help="leave out rarer terms"
+    )
+    add(commands.select_word_vectors, "train", "output").add_argument(
+        "--candidate",
+        dest="candidates",
+        type=lambda text: (text, _skip_gram(text)),
+        action="append",
+        default=[],
+        metavar="KEY=VALUE,...",
+        help="settings to try, as for --skip-gram",
+    )
 
     classifiers = add(commands.compare_classifiers, *paths)
     classifiers.add_argument("--families", nargs="+", choices=FAMILIES, default=list(FAMILIES))
@@ -114,7 +137,7 @@ def _add_training(add: AddCommand) -> None:
         "--representations", nargs="+", choices=REPRESENTATIONS, default=COMPARED_REPRESENTATIONS
     )
     for command in (classifiers, networks):
-        command.add_argument("--at-once", type=int, help="models trained at a time; default all")
+        command.add_argument("--at-once", type=int, default=1, help="models trained at a time")
     sizes = add(commands.compare_sample_sizes, "train", "test")
     sizes.add_argument("--fractions", nargs="+", type=float, default=SAMPLE_FRACTIONS.values())
     sizes.add_argument("--family", choices=FAMILIES, default="logistic_regression")
@@ -160,6 +183,7 @@ def _add_reports(add: AddCommand) -> None:
 def _add_streams(add: AddCommand) -> None:
     stream = add(commands.stream, "landing", "output")
     stream.add_argument("--table", required=True, choices=commands.STREAMS)
+    _add_csv_options(stream)
     scores = add(commands.stream_scores, "landing", "output")
     _add_detector_options(scores, TEXT_DETECTORS)
     for command in (stream, scores):
@@ -168,6 +192,12 @@ def _add_streams(add: AddCommand) -> None:
         )
 
 
+def _add_csv_options(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--by-position", action="store_true", help="read six standard columns, whatever the header"
+    )
+
+
 def _add_detector_options(command: ArgumentParser, names: Iterable[str]) -> None:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--detector", choices=names)
@@ -182,6 +212,10 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _skip_gram(text: str) -> SkipGram:
+    return SkipGram(**{key: int(value) for key, value in map(_setting, text.split(","))})
+
+
 def _parameter(text: str) -> tuple[str, object]:
     """A setting whose value is read as JSON, or else as a plain word."""
     key, value = _setting(text)

@@ -53,21 +53,27 @@ class DenseEncoder(Encoder):
 
 @dataclass(frozen=True)
 class StoredEncodings(DenseEncoder):
-    """The nested output that an outside sentence encoder left in a table, by ``song_id``."""
+    """The nested output that an outside sentence encoder left in a table, by ``song_id``.
 
-    path: str
+    Ids mean nothing beyond the songs that the table was made for, so a saved model does not keep
+    the path. Whoever scores songs with it names the table of their encodings.
+    """
+
+    path: str | None
     dimension: int = EMBEDDING_DIMENSION
 
     def embed(self, songs: DataFrame) -> DataFrame:
+        if self.path is None:
+            raise ValueError("This model needs the path of the lyric_encodings of these songs.")
         embeddings = flatten_encodings(spread(read_table(songs.sparkSession, self.path)))
-        return songs.drop("text").join(embeddings, "song_id")
+        return songs.drop("text").join(embeddings, "song_id", "left")
 
     def save(self, folder: str) -> dict:
-        return {"path": self.path, "dimension": self.dimension}
+        return {"dimension": self.dimension}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, **settings) -> Self:
-        return cls(**settings)
+        return cls(None, settings["dimension"])
 
 
 @dataclass(frozen=True)

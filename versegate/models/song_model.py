@@ -5,12 +5,16 @@ from typing import Self
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from versegate.functions.vectors import is_sound_vector
 from versegate.models.classifiers import with_scores
-from versegate.models.encoders import Encoder, PooledEncoder, StoredEncodings
+from versegate.models.encoders import DenseEncoder, Encoder, PooledEncoder, StoredEncodings
 from versegate.models.pretrained import PretrainedEncoder
 from versegate.models.tfidf import HashedTfidf
+from versegate.operators.embeddings import as_features
 from versegate.sources.notes import read_note, write_note
+from versegate.sources.workspace import cut_lineage
 
 _ENCODERS = {
     kind.__name__: kind for kind in (HashedTfidf, PooledEncoder, PretrainedEncoder, StoredEncodings)
@@ -28,6 +32,16 @@ class SongModel:
         """Replace ``text`` by ``prediction`` and ``score`` for the songs that can be encoded."""
         return with_scores(self.classifier, self.encoder.features(songs))
 
+    def predict_all(self, songs: DataFrame) -> DataFrame:
+        """As ``predict``, but songs that cannot be encoded stay, with nulls."""
+        if not isinstance(self.encoder, DenseEncoder):
+            return self.predict(songs)
+        embedded, dimension = cut_lineage(self.encoder.embed(songs)), self.encoder.dimension
+        is_sound = F.coalesce(is_sound_vector("embedding", dimension), F.lit(False))
+        scored = with_scores(self.classifier, as_features(embedded, dimension))
+        unscored = embedded.where(~is_sound).drop("embedding")
+        return scored.unionByName(unscored, allowMissingColumns=True)
+
     def save(self, folder: str) -> None:
         """Overwrite a folder. It is an MLlib pipeline's folder with the encoder added last."""
         self.classifier.write().overwrite().save(folder)

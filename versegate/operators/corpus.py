@@ -55,6 +55,14 @@ def clean_songs(raw: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return cleaned.where(has_min_words(F.col("text"), min_words))
 
 
+def with_status(raw: DataFrame) -> DataFrame:
+    """All raw rows as by ``clean_songs``. ``status`` is ``no_text``, ``too_short`` or null."""
+    text, label = F.col("text"), normalize_label(F.col("explicit")).alias("label")
+    songs = raw.select("song_id", "text", label, F.when(text.isNull(), "no_text").alias("status"))
+    status = F.coalesce("status", F.when(~has_min_words(text), "too_short"))
+    return with_clean_text(songs).withColumn("status", status)
+
+
 def usable_songs(raw: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The cleaned songs that also have a label."""
     flagged = raw.where(F.col("explicit").isNotNull())

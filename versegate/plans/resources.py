@@ -1,7 +1,7 @@
 """The representations and detectors that jobs know by name, and what they are built from."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +11,11 @@ from versegate.models import encoders
 from versegate.models.detectors import LabelSimilarity, Lexicon, LinearHeads, PretrainedDetector
 from versegate.models.encoders import DenseEncoder, PooledEncoder, StoredEncodings
 from versegate.models.pretrained import PretrainedClassifier, PretrainedEncoder
-from versegate.models.word_vectors import learn_word_vectors, word_vector_encoder
+from versegate.models.song_model import SongModel
+from versegate.models.word_vectors import SkipGram, learn_word_vectors, word_vector_encoder
 from versegate.operators.decisions import (
     CANDIDATE_LABELS,
+    CATEGORIES,
     Detector,
     ThresholdRule,
     ToxicityRule,
@@ -46,6 +48,9 @@ class Resources:
     pretrained_model: str | None = None
     # The length of the token vectors, the stored encodings and the pretrained model's output.
     dimension: int = EMBEDDING_DIMENSION
+    # The input length that the category heads or word lists were set for; None reads whole texts.
+    max_tokens: int | None = None
+    skip_gram: SkipGram = SkipGram()
 
     def path(self, name: str) -> str:
         """The path of one resource, which must have been given."""
@@ -75,10 +80,24 @@ class Resources:
         """The pretrained model, used as a classifier; zero-shot if labels are given."""
         return PretrainedClassifier(self.path("pretrained_model"), candidate_labels)
 
+    def trained_model(self, folder: str) -> SongModel:
+        """A saved model, with the encodings or the pretrained encoder that are given here."""
+        model = SongModel.load(self.spark, folder)
+        if isinstance(model.encoder, StoredEncodings):
+            return replace(model, encoder=replace(model.encoder, path=self.lyric_encodings))
+        if isinstance(model.encoder, PretrainedEncoder) and self.pretrained_model:
+            return replace(model, encoder=replace(model.encoder, folder=self.pretrained_model))
+        return model
+
 
 def _word2vec(train: DataFrame, given: Resources) -> DenseEncoder:
-    stop_words = given.stop_list()
-    return word_vector_encoder(learn_word_vectors(train, stop_words), stop_words)
+    settings = given.stop_list(), given.skip_gram
+    return word_vector_encoder(learn_word_vectors(train, *settings), *settings)
+
+
+def _heads(given: Resources, categories: Sequence[str] = CATEGORIES) -> LinearHeads:
+    heads = given.table("category_heads")
+    return LinearHeads.from_table(given.vectors(), heads, categories, max_tokens=given.max_tokens)
 
 
 REPRESENTATIONS: dict[str, Callable[[DataFrame, Resources], DenseEncoder]] = {
@@ -94,13 +113,11 @@ TEXT_DETECTORS: dict[str, Callable[[Resources], Detector]] = {
     "zero_shot": lambda given: LabelSimilarity.from_terms(
         given.vectors(), given.table("label_terms")
     ),
-    "toxicity": lambda given: LinearHeads.from_table(
-        given.vectors(), given.table("category_heads"), categories=["toxic"]
-    ),
-    "threshold": lambda given: LinearHeads.from_table(
-        given.vectors(), given.table("category_heads")
+    "toxicity": lambda given: _heads(given, ["toxic"]),
+    "threshold": _heads,
+    "lexicon": lambda given: Lexicon.from_terms(
+        given.table("label_terms"), max_tokens=given.max_tokens
     ),
-    "lexicon": lambda given: Lexicon.from_terms(given.table("label_terms")),
     "zero_shot_onnx": lambda given: PretrainedDetector(
         given.pretrained_classifier(CANDIDATE_LABELS), ZeroShotRule()
     ),

@@ -31,6 +31,7 @@ from versegate.operators.sampling import (
     both_splits,
     stratified_sample,
 )
+from versegate.operators.terms import MIN_DOCUMENT_FREQUENCY
 from versegate.plans.resources import REPRESENTATIONS, Resources
 from versegate.plans.runs import Corpus, Outputs, Result, Stopwatch, evaluate, read_songs
 from versegate.sources import filesystem
@@ -77,6 +78,14 @@ def train_network(
         return _train_and_score(f"{representation}_mlp", embedded, settings or {}, outputs, clock)
 
 
+def save_network(train_path: str, output: str, representation: str, given: Resources) -> None:
+    """Train a perceptron on all songs of one table and store only the model, without a test."""
+    train = read_songs(given.spark, train_path)
+    with job_scratch(given.spark, "training") as scratch:
+        model, _ = _fit_network(_embed(train, train.limit(0), representation, given, scratch), {})
+        model.save(Outputs(output).model)
+
+
 def train_on_features(
     spark: SparkSession, features: str, output: str, settings: Mapping[str, object] | None = None
 ) -> Result:
@@ -137,11 +146,13 @@ def train_on_tfidf(
     return _conclude(family, model, predictions, outputs, clock, chosen.settings)
 
 
-def store_term_weights(train_path: str, output: str, given: Resources) -> DataFrame:
+def store_term_weights(
+    train_path: str, output: str, given: Resources, min_df: int = MIN_DOCUMENT_FREQUENCY
+) -> DataFrame:
     """Overwrite a table with the weight that a readable logistic model gives each term."""
     filesystem.require_apart(given.spark, output, train_path)
-    with job_scratch(given.spark, "terms"):
-        return store(term_weights(read_songs(given.spark, train_path), given.stop_list()), output)
+    train = read_songs(given.spark, train_path)
+    return store(term_weights(train, given.stop_list(), min_df), output)
 
 
 def fit_tfidf_model(train: DataFrame, stop_words: Sequence[str], family: Family) -> SongModel:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from versegate.models import encoders
 from versegate.models.word_vectors import learn_word_vectors, word_vector_encoder
 from versegate.operators.embeddings import dimension_audit, flatten_encodings
+from versegate.plans.inference import embed_corpus
 from versegate.plans.training import build_features
 from versegate.queries.tables import Tables
 
@@ -106,3 +107,13 @@ def encode_by_projection(spark: SparkSession, sf_dir: str) -> DataFrame:
     encoder = encoders.projection_encoder(tables.spread("train_lyrics"), tables.stop_list())
     songs = encoder.embed_with_counts(tables.spread("test_lyrics"))
     return songs.selectExpr("song_id", "label", "n_distinct AS n_weighted", "embedding")
+
+
+def pretrained_encoder_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store one embedding for every train and test song, from a pretrained transformer.
+
+    The 512-number ``embedding`` is the mean of the model's output over all windows of the song.
+    """
+    tables = Tables(spark, sf_dir)
+    encoder = tables.with_pretrained("encoder").pretrained_encoder()
+    return embed_corpus(spark, tables.corpus, tables.new_output("embeddings"), encoder)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from versegate.functions.annotations import class_probability, top_class
 from versegate.functions.metrics import QUALITY_MEASURES
 from versegate.operators import decisions
 from versegate.operators.decisions import Rule, ThresholdRule, ToxicityRule, ZeroShotRule
 from versegate.operators.evaluation import threshold_sweep
-from versegate.plans.inference import predict_in_batches, run_detector
+from versegate.plans.inference import annotate_songs, predict_in_batches, run_detector
 from versegate.plans.resources import DETECTORS
 from versegate.queries.tables import Tables
 from versegate.sources import filesystem
@@ -111,7 +112,7 @@ def lexicon_threshold_decisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     for, the lexicon sees 512 tokens of a song.
     """
     tables = Tables(spark, sf_dir)
-    return DETECTORS["lexicon"](tables.resources).decide(tables.spread("test_lyrics"))
+    return DETECTORS["lexicon"](tables.fixed_length_resources).decide(tables.spread("test_lyrics"))
 
 
 def score_with_supplied_model(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -121,7 +122,7 @@ def score_with_supplied_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     the same here.
     """
     tables = Tables(spark, sf_dir)
-    heads = DETECTORS["threshold"](tables.resources)
+    heads = DETECTORS["threshold"](tables.fixed_length_resources)
     per_category = F.explode(F.map_from_arrays(F.lit(list(heads.categories)), "pooled"))
     scored = heads.category_scores(tables.spread("test_lyrics").select("song_id", "text"))
     return scored.select("song_id", per_category.alias("category", "probability"))
@@ -138,12 +139,36 @@ def batched_inference_append(spark: SparkSession, sf_dir: str) -> DataFrame:
         tables.spread("test_lyrics"),
         filesystem.fingerprint(spark, tables.path("test_lyrics")),
         tables.new_output("batches"),
-        DETECTORS["threshold"](tables.resources),
+        DETECTORS["threshold"](tables.fixed_length_resources),
         BATCHES,
     )
     return predictions.select("song_id", "label", "batch", "prediction", "score")
 
 
+def pretrained_classifier_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store each test song's toxicity categories as a pretrained transformer sees them.
+
+    Gives the ``top_class`` and one probability per category: the highest in any window of the song.
+    """
+    tables = Tables(spark, sf_dir)
+    network = tables.with_pretrained("categories").pretrained_classifier()
+    output = tables.new_output("annotations")
+    answers = annotate_songs(spark, tables.path("test_lyrics"), output, network, "categories")
+    probabilities = (class_probability(name).alias(name) for name in decisions.CATEGORIES)
+    return answers.select("song_id", "label", top_class().alias("top_class"), *probabilities)
+
+
+def pretrained_zero_shot_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Classify the test songs by asking a pretrained entailment model which label each supports.
+
+    The ``score`` is the share of explicit against clean in the song's most explicit window, and
+    ``prediction_str`` is explicit from 0.5 on. Predictions and metrics are stored.
+    """
+    tables, name = Tables(spark, sf_dir), "zero_shot_onnx"
+    detector, output = DETECTORS[name](tables.with_pretrained("zero_shot")), tables.new_output(name)
+    return run_detector(spark, tables.path("test_lyrics"), output, detector, name).predictions
+
+
 def _quality_of(rule: Rule, tables: Tables) -> DataFrame:
     answers, output = tables.path("class_annotations"), tables.new_output(rule.model)
     result = run_detector(tables.spark, answers, output, rule, rule.model)

@@ -24,7 +24,8 @@ def ingest_song_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     tables = Tables(spark, sf_dir)
     with tables.csv_files() as csv_folder:
-        return with_file_id(ingest_csv(spark, csv_folder, tables.new_output("raw")))
+        raw = ingest_csv(spark, csv_folder, tables.new_output("raw"), by_header=False)
+    return with_file_id(raw)
 
 
 def csv_bad_record_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -34,8 +35,9 @@ def csv_bad_record_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     plus ``n_skipped`` (more). The header and empty lines are not records.
     """
     exports = Tables(spark, sf_dir).spread("song_csv_files")
-    record = F.explode_outer(records_of(F.col("content"))).alias("record")
-    return count_records(exports.select("file_id", record), "file_id")
+    records = exports.select("file_id", F.posexplode_outer(records_of(F.col("content"))))
+    after_header = F.when(F.col("pos") > 0, F.col("col"))
+    return count_records(records.withColumn("record", after_header), "file_id")
 
 
 def etl_train_test(spark: SparkSession, sf_dir: str) -> DataFrame:

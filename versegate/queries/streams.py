@@ -22,9 +22,9 @@ def stream_ingest_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     The stored table ends up with the rows of ``ingest_song_csv``.
     """
     tables = Tables(spark, sf_dir)
-    exports = tables.spread("song_csv_files")
+    exports, job = tables.spread("song_csv_files"), partial(jobs.ingest_csv, by_header=False)
     with _new_feed(tables) as feed:
-        return with_file_id(backfill(exports, feed, jobs.ingest_csv, unpack_exports))
+        return with_file_id(backfill(exports, feed, job, unpack_exports))
 
 
 def stream_etl_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def stream_score_new_songs(spark: SparkSession, sf_dir: str) -> DataFrame:
     ``batched_inference_append``.
     """
     tables = Tables(spark, sf_dir)
-    job = partial(jobs.score_songs, detector=DETECTORS["threshold"](tables.resources))
+    job = partial(jobs.score_songs, detector=DETECTORS["threshold"](tables.fixed_length_resources))
     predictions = _backfill(tables, "songs_raw", jobs.RAW_SONGS, job)
     return predictions.select("song_id", "prediction", "score")
 

@@ -2,14 +2,15 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from versegate.functions.text import MODEL_INPUT_TOKENS
 from versegate.operators.sampling import both_splits
 from versegate.plans.resources import Resources
 from versegate.plans.runs import Corpus
-from versegate.sources.exports import unpack_exports
+from versegate.sources.exports import unpack_exports, unpack_model
 from versegate.sources.tables import read_table, spread
 from versegate.sources.workspace import new_folder, scratch_folder
 
@@ -63,3 +64,14 @@ class Tables:
     def resources(self) -> Resources:
         """The tables that models are built from."""
         return Resources(self.spark, **{name: self.path(name) for name in _RESOURCES})
+
+    @property
+    def fixed_length_resources(self) -> Resources:
+        """The same, for detectors that are to see the input length of the supplied heads."""
+        return replace(self.resources, max_tokens=MODEL_INPUT_TOKENS)
+
+    def with_pretrained(self, name: str) -> Resources:
+        """The resources together with one of the models in ``model_files``, unpacked."""
+        folder = self.new_output(name)
+        unpack_model(self.read("model_files"), name, folder)
+        return replace(self.resources, pretrained_model=folder)

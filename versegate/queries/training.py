@@ -14,7 +14,7 @@ from versegate.models.term_weights import term_weights
 from versegate.models.tfidf import BUCKETS, fitted_tfidf
 from versegate.operators.evaluation import confusion_cells, outcome_counts
 from versegate.plans import comparison, training
-from versegate.plans.inference import classify_catalogue, rescore
+from versegate.plans.inference import classify_catalogue, rescore, store_classified
 from versegate.queries.tables import Tables
 
 
@@ -147,6 +147,29 @@ def sample_size_tradeoff(spark: SparkSession, sf_dir: str) -> DataFrame:
     return comparison.compare_sample_sizes(tables.corpus, tables.resources)
 
 
+def select_word2vec_settings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Choose among lean, baseline and broad word vectors on held-out training songs.
+
+    Per ``setting``: the songs fitted and held out, the ``n_terms`` and ``n_weights`` learned, the
+    outcome counts, the weighted F1, and whether it is ``chosen`` and saved.
+    """
+    tables = Tables(spark, sf_dir)
+    output = tables.new_output("selection")
+    return comparison.select_skip_gram(tables.corpus.train, output, tables.resources)
+
+
+def score_newly_encoded_songs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode the raw catalogue with the pretrained encoder and score it with a saved classifier.
+
+    One row per raw row. Its ``status`` is ``scored``, or says why ``prediction`` and ``score`` are
+    null: ``no_text`` or ``too_short``.
+    """
+    tables = Tables(spark, sf_dir)
+    given, trained = tables.with_pretrained("encoder"), tables.new_output("classifier")
+    training.save_network(tables.corpus.train, trained, "onnx", given)
+    return store_classified(tables.path("songs_raw"), trained, tables.new_output("scores"), given)
+
+
 def classify_raw_songs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score the whole raw catalogue, also songs without a usable flag, by logistic regression.
 
@@ -193,7 +216,7 @@ def _before_and_after_saving(tables: Tables, representation: str) -> DataFrame:
     output = tables.new_output(representation)
     trained = training.train_network(tables.corpus, output, representation, tables.resources)
     before = confusion_cells(outcome_counts(trained.predictions))
-    after = rescore(tables.spark, tables.corpus.test, output)
+    after = rescore(tables.spark, tables.corpus.test, output, tables.resources)
     return before.join(after, ["label", "prediction"]).select(
         "label",
         "prediction",

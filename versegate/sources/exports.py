@@ -1,10 +1,12 @@
-"""Archived CSV exports: a table with one row (``file_id``, ``content``) per file."""
+"""Archived files: tables with one row per CSV export, or per file of a model."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from versegate.sources import filesystem
+
 
 def unpack_exports(exports: DataFrame, folder: str, group_by: Sequence[str] = ()) -> None:
     """Restore each export as a CSV file of its own, below a new folder, at ``file_id=<id>/``."""
@@ -16,3 +18,11 @@ def with_file_id(songs: DataFrame) -> DataFrame:
     """Replace the ``source_file`` of songs ingested from unpacked exports by the export's id."""
     file_id = F.regexp_extract("source_file", r"file_id=(-?\d+)/[^/]+$", 1).cast("bigint")
     return songs.withColumn("source_file", file_id).withColumnRenamed("source_file", "file_id")
+
+
+def unpack_model(files: DataFrame, name: str, folder: str) -> None:
+    """Restore the rows (``path``, ``content``) whose path is ``<name>/<file>`` into a folder."""
+    file = F.substring_index("path", "/", -1)
+    own = files.where(F.col("path") == F.concat(F.lit(f"{name}/"), file)).select(file, "content")
+    for file_name, content in own.toLocalIterator():
+        filesystem.write_small_file(files.sparkSession, f"{folder}/{file_name}", content)

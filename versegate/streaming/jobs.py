@@ -12,7 +12,7 @@ from versegate.operators.evaluation import decided, outcome_counts, with_measure
 from versegate.operators.profiling import daily_label_counts
 from versegate.plans.preparation import corpus_table, merge_delivery
 from versegate.session import listing_in_bulk
-from versegate.sources import song_csv
+from versegate.sources import filesystem, song_csv
 from versegate.sources.keyed_table import KeyedTable
 from versegate.sources.tables import read_if_present, store, summary_table
 from versegate.streaming.runner import Feed, wait_for
@@ -27,25 +27,35 @@ ANSWERS = (
 )
 
 
-def ingest_csv(feed: Feed, large_bytes: int = song_csv.LARGE_FILE_BYTES) -> DataFrame:
+def ingest_csv(
+    feed: Feed, by_header: bool = True, large_bytes: int = song_csv.LARGE_FILE_BYTES
+) -> DataFrame:
     """Append the records of each CSV file to a raw table, once, with their ``source_file``.
 
+    By header, a new layout adds its columns to the table, and an unfit header stops the stream.
     Large files go through a stream of their own, which shares each one among many tasks.
     """
 
-    def append_songs(batch: DataFrame, number: int) -> None:
-        _append(batch, feed, f"small-{number}")
+    def append(records: DataFrame, batch: str) -> None:
+        with song_csv.parsed(records, by_header) as songs:
+            _append(songs, feed, batch)
+
+    def append_records(batch: DataFrame, number: int) -> None:
+        append(batch, f"small-{number}")
 
     def append_lines(batch: DataFrame, number: int) -> None:
         if not batch.isEmpty():
-            _append(song_csv.parse_records(song_csv.join_lines(batch)), feed, f"large-{number}")
+            append(song_csv.join_lines(batch), f"large-{number}")
 
     with listing_in_bulk(feed.spark):
         records = song_csv.small_file_records(feed.reader(), feed.landing, large_bytes)
-        songs = song_csv.parse_records(records)
         lines = song_csv.large_file_lines(feed.reader(), feed.landing, large_bytes)
-        wait_for(feed.start("small", songs, append_songs), feed.start("large", lines, append_lines))
-    return _stored(feed, songs)
+        small = feed.start("small", records, append_records)
+        wait_for(small, feed.start("large", lines, append_lines))
+    if filesystem.exists(feed.spark, feed.table):
+        return feed.spark.read.parquet(feed.table, mergeSchema=True, recursiveFileLookup=True)
+    columns = (f"{name} string" for name in ("source_file", *song_csv.SONG_COLUMNS))
+    return summary_table(feed.spark, [], ", ".join(columns))
 
 
 def maintain_corpus(feed: Feed) -> DataFrame:
