@@ -54,7 +54,7 @@ def model(spark) -> ChainCrf:
     ("markup", "blocks"),
     [
         ("<title>t</title><script>a='</p>'</script><style>p{}</style><!-- <p>c -->x", ["x"]),
-        ("<p><b>a<br>b<p>c <i>d</i>e</b></p></p>f", ["a b", "c de", "f"]),
+        ("<p><b>a<br>b<p>c <i>d</i>e</b></p></p>f", ["a", "b", "c de", "f"]),
         ("<P title='a>b'>1 &lt; 2 &amp;amp; 3 < 4&#x21;&nbsp;\n ok", ["1 < 2 &amp; 3 < 4! ok"]),
         ("<ul><li>a<ul><li>b</ul>c<li>d</ul>", ["a", "b", "c", "d"]),
         ("<b><div>one</b> block</div>", ["one block"]),

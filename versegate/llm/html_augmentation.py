@@ -22,7 +22,8 @@ _PARTS = {
     "main": ("main", ["main", "content", "container", "page"]),
     "article": ("article", ["article", "post", "entry-content", "story"]),
 }
-_STYLES = ("semantic", "named", "anonymous")
+_STYLES = (*["semantic", "named", "anonymous"] * 3, "tabular")
+_PARAGRAPHS = (*["<p>{}</p>"] * 6, "<div>{}</div>", "{}<br>", "<div><p>{}</p></div>")
 
 
 def laid_out_anew(words: Sequence[str], seed: int) -> tuple[str, str]:
@@ -35,46 +36,53 @@ class _PageWriter:
     def __init__(self, words: Sequence[str], chance: random.Random):
         self._words = [word.strip(".!?") or word for word in words]
         self._chance, self._style = chance, chance.choice(_STYLES)
+        self._paragraph = chance.choice(_PARAGRAPHS)
         self.main_text: list[str] = []
 
     def page(self) -> str:
         """Furniture above, beside and below an article, which one page in twenty lacks."""
         above = self._some(self._notice, self._header, self._menu, self._advert)
-        beside = self._sidebar() if self._maybe(0.2) else ""
+        left = self._sidebar() if self._maybe(0.25) else ""
         middle = self._article() if self._maybe(0.95) else ""
         middle += self._some(self._share, self._comments, self._form)
+        right = self._some(self._sidebar)
+        below = self._some(self._advert, self._footer, self._notice)
+        if self._style == "tabular":
+            return f"<table><tr><td>{above}<tr><td>{left}<td>{middle}<td>{right}<tr><td>{below}"
         if self._maybe(0.5):
             middle = self._part("main", middle)
-        below = self._some(self._sidebar, self._advert, self._footer, self._notice)
-        body = above + beside + middle + below
-        return f"<div>{body}</div>" if self._maybe(0.3) else body
+        return self._perhaps_boxed(above + self._perhaps_boxed(left + middle + right) + below)
 
     def _article(self) -> str:
-        headline = self._content(self._chance.choice(["h1"] * 5 + ["h2"]), self._phrase(2, 10))
-        if self._maybe(0.1):
-            headline = ""
-            self.main_text.clear()
-        elif self._style == "semantic" and self._maybe(0.3):
-            byline = self._some(lambda: _tag("p", self._phrase(2, 5)))
-            headline = f"<header>{headline}{byline}</header>"
-        sections = [self._section() for _ in range(self._chance.choice([1, 1, 2, 3]))]
-        if self._maybe(0.3):
-            tag = "section" if self._style == "semantic" else "div"
-            sections = [f"<{tag}>{section}</{tag}>" for section in sections]
+        """A headline and sections, with furniture between them and with or without a container."""
+        headline = self._headline() if self._maybe(0.9) else ""
+        box = self._chance.choice(["{}", "{}", "{}", "<div>{}</div>", "<section>{}</section>"])
         inserts = [self._advert, self._share, self._form]
-        if self._style != "anonymous":
-            inserts += [self._sidebar, self._notice, self._comments]
-        body = "".join(part + self._some(self._chance.choice(inserts)) for part in sections)
+        if self._style in ("semantic", "named"):
+            inserts += [self._sidebar, self._sidebar, self._notice, self._comments, self._footer]
+        sections = [self._section() for _ in range(self._chance.choice([1, 1, 2, 3]))]
         if self._maybe(0.3):
-            body = f"<div>{body}</div>"
+            headline, sections[0] = "", headline + sections[0]
+        body = "".join(box.format(s) + self._some(self._chance.choice(inserts)) for s in sections)
+        body = self._perhaps_boxed(body) + (self._comments() if self._maybe(0.15) else "")
+        if self._maybe(0.25):
+            return headline + (body if self._maybe(0.7) else self._part("article", body))
         return self._part("article", headline + body)
 
+    def _headline(self) -> str:
+        tag = self._chance.choice(["h1"] * 8 + ["h2", "b"])
+        headline = self._content(tag, self._phrase(2, 10)) + "<br>"
+        if self._style == "semantic" and tag != "b" and self._maybe(0.3):
+            byline = self._some(lambda: _tag("p", self._phrase(2, 5)))
+            return f'<header class="entry-header">{headline}{byline}</header>'
+        return self._perhaps_boxed(headline)
+
     def _section(self) -> str:
-        heading = self._content("h2", self._phrase(1, 7)) if self._maybe(0.3) else ""
-        tag = "div" if self._maybe(0.1) else "p"
-        return heading + "".join(self._passage(tag) for _ in range(self._chance.randint(1, 6)))
+        has_heading = len(self.main_text) > 1 and self._maybe(0.5)
+        heading = self._content("h2", self._phrase(1, 7)) if has_heading else ""
+        return heading + "".join(self._passage() for _ in range(self._chance.randint(1, 6)))
 
-    def _passage(self, paragraph_tag: str) -> str:
+    def _passage(self) -> str:
         def items(tag: str, longest: int) -> str:
             return "".join(self._content(tag, self._phrase(1, longest)) for _ in self._times(2, 4))
 
@@ -93,9 +101,10 @@ class _PageWriter:
         if kind < 8:
             linked, rest = self._phrase(1, 6), self._sentence(1, 40)
             self.main_text.append(f"{linked} {rest}")
-            return f"<{paragraph_tag}>{_tag('a', linked)} {html.escape(rest)}</{paragraph_tag}>"
+            return self._paragraph.format(f"{_tag('a', linked)} {html.escape(rest)}")
         text = self._sentence(1, self._chance.choice([8, 40, 120]))
-        return self._content(paragraph_tag, text if self._maybe(0.9) else self._phrase(1, 60))
+        self.main_text.append(text if self._maybe(0.9) else self._phrase(1, 60))
+        return self._paragraph.format(html.escape(self.main_text[-1]))
 
     def _header(self) -> str:
         tag = self._chance.choice(["div", "p", "h1"])
@@ -115,7 +124,11 @@ class _PageWriter:
         return self._part("advert", text)
 
     def _sidebar(self) -> str:
+        if self._maybe(0.3):
+            return self._part("sidebar", html.escape(self._sentence(5, 50)))
         teaser = self._some(lambda: _tag("p", self._sentence(8, 70)))
+        if self._maybe(0.15):
+            teaser = f"<article><h3>{self._link(2, 8)}</h3>{teaser}</article>"
         return self._part("sidebar", _tag("h3", self._phrase(1, 3)) + teaser + self._links(9))
 
     def _share(self) -> str:
@@ -148,11 +161,16 @@ class _PageWriter:
         tag, names = _PARTS[part]
         if self._style == "semantic" and tag not in ("div", "section"):
             return f"<{tag}>{inner}</{tag}>"
+        if self._style == "tabular" and part in ("sidebar", "article", "footer"):
+            return f"{inner}<br>"
         tag = tag if self._style == "semantic" else "div"
-        if self._style == "anonymous" or self._maybe(0.15):
+        if self._style in ("anonymous", "tabular") or self._maybe(0.15):
             return f"<{tag}>{inner}</{tag}>"
         return f'<{tag} class="{self._chance.choice(names)}">{inner}</{tag}>'
 
+    def _perhaps_boxed(self, inner: str) -> str:
+        return f"<div>{inner}</div>" if self._maybe(0.3) else inner
+
     def _links(self, longest: int) -> str:
         links = [self._link(1, longest) for _ in self._times(2, 6)]
         if self._maybe(0.4):

@@ -1,4 +1,4 @@
-"""The visible text of a page as *leaf blocks*: the runs of text between block-level tags.
+"""The visible text of a page as *leaf blocks*: its runs between block tags and line breaks.
 
 Markup is read as browsers read it where that matters for text: end tags may be missing or stray,
 scripts may hold tags, and a page may be cut off anywhere. The time is linear in the page's length.
@@ -107,12 +107,10 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS:
             self._end_implied(tag)
-            if not self._stack[-1].is_unseen:
-                self._finish_block()
-        elif tag == "br":
-            self._add_text(" ")
         elif tag == "a":
             self._end(tag)
+        if (tag in BLOCK_TAGS or tag == "br") and not self._stack[-1].is_unseen:
+            self._finish_block()
         if tag in _VOID_TAGS or attributes.endswith("/") and tag in _UNSEEN_TAGS:
             return
         parent = self._stack[-1]

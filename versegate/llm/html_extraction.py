@@ -30,7 +30,7 @@ _LONGEST_WORD = 30
 def extract(pages: DataFrame, model: ChainCrf, html_col: str = "html") -> DataFrame:
     """Add the main ``text`` of each whole page: its article blocks, joined by line feeds.
 
-    Character references are decoded, and white space within a block, ``<br>`` included, becomes one
+    Character references are decoded, ``<br>`` ends a block, and white space within one becomes one
     space. Null or empty HTML, or a page without an article, gives an empty text. Repeated rows get
     the same text, and an empty table stays empty.
     """

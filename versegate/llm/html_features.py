@@ -39,32 +39,40 @@ class Layout:
         page = Page(markup)
         self.blocks, self._elements = page.blocks, page.elements
         self._zones, self._ancestors = self._describe_elements()
-        candidates = [block for block in self.blocks if self._zone(block) != "furniture"]
-        zones = {self._zone(block) for block in candidates}
+        self._n_blocks = self._totals((block.element, 1) for block in self.blocks)
+        self._candidates = [block for block in self.blocks if self._zone(block) != "furniture"]
+        zones = {self._zone(block) for block in self._candidates}
         self._best_zone = next((z for z in ("article", "main", "named") if z in zones), "plain")
-        self._headline = next(filter(_is_headline, reversed(candidates)), None)
-        self._in_densest = self._inside(self._densest(candidates))
-        self._in_story = self._inside(self._story(candidates))
+        self._densest_container = self._densest()
+        self._in_densest = self._inside(self._densest_container)
+        self._headline, self._opening = self._headline_and_opening()
+        self._in_story = self._inside(self._story())
 
     def features(self) -> Iterator[list[str]]:
         """The names of each block's features."""
-        side = "before" if self._headline else "none"
+        side, paths = "before" if self._headline else "none", self._tag_paths()
+        opening = self._opening.element if self._opening else self._elements[0]
         for place, block in enumerate(self.blocks):
             side = "at" if block is self._headline else "after" if side == "at" else side
             element, text, zone = block.element, block.text, self._zone(block)
             kind = "heading" if element.tag in HEADINGS else element.tag
-            standing = "best" if zone == self._best_zone else "other"
             links = f"links={bisect_right(_LINK_SHARES, block.link_share)}"
             length = bisect_right(_LENGTHS, len(text))
-            region = f"region={self._in_densest[element.place]},{self._in_story[element.place]}"
+            story = f"story={self._in_story[element.place]}"
+            region = f"{story},densest={self._in_densest[element.place]}"
+            deeper = max(-1, min(element.depth - opening.depth, 2))
+            level = "same" if paths[element.place] == paths[opening.place] else deeper
             yield [
                 *self._ancestors[element.place],
-                f"tag={element.tag}",
-                f"zone={zone},{standing}",
+                f"zone={zone}",
+                f"zone={zone},best={zone == self._best_zone}",
                 f"zone={zone},tag={kind}",
                 f"zone={zone},{links}",
                 f"zone={zone},{region}",
                 f"headline={side},{region}",
+                f"level={level},{story}",
+                f"level={level},tag={kind}",
+                f"blocks={min(self._n_blocks[self._container(block).place], 4)},level={level}",
                 links,
                 f"length={length},sentence={text.endswith(_SENTENCE_ENDS)}",
                 f"copyright={'©' in text}",
@@ -77,16 +85,21 @@ class Layout:
         return [0, *later][: len(self.blocks)]
 
     def declared_text(self) -> str | None:
-        """The main text if the page itself declares it, by exactly one ``<article>``."""
+        """The main text if the page declares it beyond doubt.
+
+        That takes exactly one ``<article>``, with nothing outside it but furniture and links.
+        """
         articles = (element for element in self._elements if element.tag == "article")
         if sum(self._zones[element.place] == "article" for element in articles) != 1:
             return None
-
-        def is_declared(block: Block) -> bool:
+        declared = []
+        for block in self._candidates:
             zone = self._zone(block)
-            return zone == "article" or zone == "lead" and block.element.tag in HEADINGS
-
-        return "\n".join(block.text for block in self.blocks if is_declared(block))
+            if zone == "article" or zone == "lead" and block.element.tag in HEADINGS:
+                declared.append(block.text)
+            elif zone != "lead" and not _is_link(block):
+                return None
+        return "\n".join(declared)
 
     def _zone(self, block: Block) -> str:
         return self._zones[block.holder.place]
@@ -105,25 +118,50 @@ class Layout:
             ancestors.append((*above, own) if is_new else above)
         return zones, ancestors
 
-    def _densest(self, candidates: list[Block]) -> Element:
-        """The element with the most unlinked text in its children and, by half, grandchildren."""
+    def _tag_paths(self) -> list[int]:
+        """For each element, a number that is equal where all tags from the root down are."""
+        paths, numbers = [0], {}
+        for element in self._elements[1:]:
+            key = paths[element.parent.place], element.tag
+            paths.append(numbers.setdefault(key, len(numbers) + 1))
+        return paths
+
+    def _container(self, block: Block) -> Element:
+        """The element in which a block stands beside others."""
+        element = block.element
+        return element if self._n_blocks[element.place] > 1 else element.parent or element
+
+    def _densest(self) -> Element:
+        """The container of the most unlinked text, counting that of its containers by half."""
         scores = [0.0] * len(self._elements)
-        for block in candidates:
-            parent = block.element.parent or block.element
-            scores[parent.place] += _own_length(block)
-            if parent.parent:
-                scores[parent.parent.place] += _own_length(block) / 2
+        for block in self._candidates:
+            container = self._container(block)
+            scores[container.place] += _own_length(block)
+            if container.parent:
+                scores[container.parent.place] += _own_length(block) / 2
         return self._elements[scores.index(max(scores))]
 
-    def _story(self, candidates: list[Block]) -> Element | None:
-        """The smallest element around the headline that also holds a sentence."""
-        if not self._headline:
-            return None
-        prose = self._totals((block.element, 1) for block in candidates if _is_prose(block))
-        element = self._headline.element
-        while element.parent and not prose[element.place]:
-            element = element.parent
-        return element
+    def _headline_and_opening(self) -> tuple[Block | None, Block | None]:
+        """The likeliest headline among the h1 or else h2 blocks, and the first prose after it."""
+        blocks = [block for block in self._candidates if not _is_link(block)]
+        tags = [block.element.tag for block in blocks]
+        firsts, seconds = ([n for n, own in enumerate(tags) if own == tag] for tag in ("h1", "h2"))
+        dense = [n for n in firsts if self._container(blocks[n]) is self._densest_container]
+        if places := dense[:1] or firsts[-1:] or seconds[:1]:
+            headline, following = blocks[places[0]], blocks[places[0] + 1 :]
+        else:
+            headline, following = None, [b for b in blocks if self._in_densest[b.element.place]]
+        return headline, next(filter(_is_prose, following), None)
+
+    def _story(self) -> Element | None:
+        """The smallest container around the opening and the headline."""
+        if not self._opening:
+            return self._headline and self._container(self._headline)
+        one = self._container(self._opening)
+        other = self._headline.element if self._headline else one
+        while one is not other:
+            one, other = (one.parent, other) if one.depth >= other.depth else (one, other.parent)
+        return one
 
     def _totals(self, amounts: Iterator[tuple[Element, float]]) -> list[float]:
         """For each element, the sum of the amounts at or below it."""
@@ -163,8 +201,8 @@ def _own_length(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)
 
 
-def _is_headline(block: Block) -> bool:
-    return block.element.tag == "h1" and block.link_share < _LINK_SHARES[-1]
+def _is_link(block: Block) -> bool:
+    return block.link_share >= _LINK_SHARES[-1]
 
 
 def _is_prose(block: Block) -> bool:
