@@ -18,8 +18,8 @@ from versegate.llm.batches import text_or_empty, with_batch_fields, with_row_fie
 from versegate.llm.fitting import sigmoid
 from versegate.llm.text_measures import Measured
 
-POOLING = 0.02
-SHRINKAGE = 0.05
+POOLING = 0.01
+SHRINKAGE = 0.02
 
 # Each statistic is a count, the count that it is a share of, and the share in ordinary prose.
 SHARES = (
