@@ -19,8 +19,8 @@ from versegate.llm import (
     url_filter,
 )
 from versegate.llm.pivot_search import PivotIndex, quantise
+from versegate.llm.recipe import table
 from versegate.llm.url_filter import ALLOW, BLOCK, UrlRule
-from versegate.sources.tables import read_table, spread
 from versegate.sources.workspace import cut_lineage
 
 VECTOR_SCALE = 1024
@@ -43,7 +43,7 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Per ``doc_id``: ``n_tokens``, and the SHA-256 of the ids and of the decoded text.
     """
-    return recipe.tokenise(_table(spark, sf_dir, "documents")).drop("ids")
+    return recipe.tokenise(table(spark, sf_dir, "documents")).drop("ids")
 
 
 def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Per ``page_id``: ``url``, ``text`` and ``n_chars``.
     """
-    pages = _table(spark, sf_dir, "pages")
+    pages = table(spark, sf_dir, "pages")
     model = html_extraction.train(html_extraction.self_labelled(pages))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return html_extraction.extract(pages, model).select("page_id", "url", "text", n_chars)
@@ -62,8 +62,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Per ``doc_id``: whether it is ``toxic``, its ``score`` and the chain's ``category_scores``.
     """
-    docs = _table(spark, sf_dir, "documents")
-    scored = recipe.toxicity_chain(docs, _table(spark, sf_dir, "labels")).score(docs)
+    docs = table(spark, sf_dir, "documents")
+    scored = recipe.toxicity_chain(docs, table(spark, sf_dir, "labels")).score(docs)
     return scored.select("doc_id", "toxic", F.col("toxicity").alias("score"), "category_scores")
 
 
@@ -72,7 +72,7 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Per ``query_id`` and ``rank``: the neighbour's ``vec_id`` and the integer ``score``.
     """
-    vectors = quantise(_table(spark, sf_dir, "embeddings"), "vec_id", "embedding", VECTOR_SCALE)
+    vectors = quantise(table(spark, sf_dir, "embeddings"), "vec_id", "embedding", VECTOR_SCALE)
     index = PivotIndex.build(vectors)
     hits = index.search(index.rows.where(F.col("id") % QUERY_EVERY == 0), NEIGHBOURS)
     return hits.withColumnRenamed("id", "vec_id")
@@ -84,7 +84,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     Per ``doc_id``, in words: its ``size``, its ``source_size``, the source's ``target`` and what is
     ``taken`` of the document, repeats counted.
     """
-    planned = mixing.plan_mix(_table(spark, sf_dir, "documents"), **recipe.MIX)
+    planned = mixing.plan_mix(table(spark, sf_dir, "documents"), **recipe.MIX)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "rate", "copies")
 
@@ -95,7 +95,7 @@ def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     Per ``doc_id``: the ``REPORTED_MEASURES``, ``base_failed`` (too short or too repetitive) and
     whether it is ``kept`` by all rules.
     """
-    judged = quality_rules.judge(_table(spark, sf_dir, "documents"), report=REPORTED_MEASURES)
+    judged = quality_rules.judge(table(spark, sf_dir, "documents"), report=REPORTED_MEASURES)
     base = (rule.compute(*map(F.col, rule.needs)) for rule in quality_rules.BASE_RULES.values())
     base_failed = F.greatest(*base).alias("base_failed")
     return judged.select("doc_id", *REPORTED_MEASURES, base_failed, "kept")
@@ -107,7 +107,7 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     Per ``doc_id``: its ``fingerprint`` in hexadecimal, and its group's smallest id as
     ``component_id``.
     """
-    groups = simhash.near_duplicate_groups(_table(spark, sf_dir, "documents"))
+    groups = simhash.near_duplicate_groups(table(spark, sf_dir, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
@@ -117,7 +117,7 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     Per ``page_id``: ``host``, ``path``, the site ``rule`` that decided, the ``verdict``, and the
     ``unwanted_pattern`` that blocked a URL which no site rule fits.
     """
-    judged = url_filter.judge(_table(spark, sf_dir, "pages"), (*SITE_RULES, *url_filter.UNWANTED))
+    judged = url_filter.judge(table(spark, sf_dir, "pages"), (*SITE_RULES, *url_filter.UNWANTED))
     winner = F.col("rule")
     is_site_rule = winner.isin([rule.pattern for rule in SITE_RULES])
     return judged.select(
@@ -145,7 +145,7 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.array_join(each, ",")
 
     base = [recogniser.kind for recogniser in pii.BASE_RECOGNISERS]
-    return pii.find(_table(spark, sf_dir, "documents")).select(
+    return pii.find(table(spark, sf_dir, "documents")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(written(of_kinds(*base)), 256).alias("base_sha256"),
@@ -159,14 +159,10 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     Per ``doc_id``: whether it is ``held_out`` from learning, its ``score`` and the ``predicted``
     label.
     """
-    described = quality_classifier.with_statistics(_table(spark, sf_dir, "documents"))
+    described = quality_classifier.with_statistics(table(spark, sf_dir, "documents"))
     held_out = (F.crc32(F.col("doc_id").cast("string")) % QUALITY_FOLDS == 0).alias("held_out")
     docs = cut_lineage(described.select("doc_id", held_out, "statistics"))
-    labels = _table(spark, sf_dir, "labels").select("doc_id", "quality")
+    labels = table(spark, sf_dir, "labels").select("doc_id", "quality")
     examples = docs.where(~F.col("held_out")).join(labels, "doc_id")
     model = quality_classifier.train(examples, "quality")
     return model.score(docs, QUALITY_THRESHOLD).drop("statistics")
-
-
-def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    return spread(read_table(spark, f"{sf_dir}/{name}.parquet"))

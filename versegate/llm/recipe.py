@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from itertools import cycle, islice
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versegate.llm import bpe, toxicity
 from versegate.llm.bpe_vocabulary import Vocabulary
+from versegate.sources.tables import read_table, spread
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 TOXIC_KINDS = 4
@@ -24,6 +25,11 @@ def source_weights(sources: Sequence[str | None]) -> list[int]:
 MIX = {"weights": source_weights, "budget": 1.5, "max_copies": 2}
 
 
+def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """A whole table of a data folder, ready for costly work on each row."""
+    return spread(read_table(spark, f"{sf_dir}/{name}.parquet"))
+
+
 def toxicity_chain(docs: DataFrame, labels: DataFrame) -> toxicity.ClassifierChain:
     """A chain for labels that say only ``toxic`` or not: kinds of wording, then the verdict."""
     return toxicity.train(docs, labels, ("toxic",), TOXIC_KINDS)
