@@ -3,21 +3,29 @@
 Each stage is a function of ``(spark, docs, sf_dir)`` and works on all that the stage before it
 kept. All but the last return the columns of ``documents``. ``sf_dir`` is the folder that holds
 ``documents.parquet`` and ``labels.parquet``.
+
+Every stage reads whole texts, takes a null text for an empty one, and carries other columns along
+untouched, whatever their names. Rows without an id are never taken for copies, repeated rows become
+one in the second stage, and a null source is a source of its own.
 """
 
+import logging
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versegate.llm import mixing, pii, recipe, simhash
-from versegate.session import labelled
-from versegate.sources.tables import read_table, spread, store
+from versegate.session import build_session, labelled
+from versegate.sources.filesystem import require_apart
+from versegate.sources.tables import log_shape, read_table, spread, store
 from versegate.sources.workspace import job_scratch, new_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop all that the model rejects."""
-    docs, labels = spread(docs), read_table(spark, f"{sf_dir}/labels.parquet")
-    return recipe.toxicity_chain(docs, labels).drop_toxic(docs)
+    """Learn toxicity from the folder's labelled documents, and drop all that the model rejects."""
+    known, labels = (recipe.table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return recipe.toxicity_chain(known, labels).drop_toxic(spread(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,14 +63,30 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run ``write_stages`` into a new folder below ``spark.checkpoint.dir``."""
+    return write_stages(spark, sf_dir, new_folder(spark, "corpus"))
+
+
+def write_stages(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
     """Apply all stages to ``documents``, and return what the last one wrote.
 
-    Each stage's result is stored as Parquet under its name, in a new folder below
-    ``spark.checkpoint.dir``, and read back by the next stage. An empty table stays empty.
+    Each stage overwrites the Parquet table of its name below ``output``, and the next stage reads
+    that table. An empty table stays empty.
     """
-    folder = new_folder(spark, "corpus")
     docs = read_table(spark, f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
+        require_apart(spark, f"{output}/{name}", sf_dir)
         with labelled(spark, name), job_scratch(spark, name):
-            docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+            docs = store(stage(spark, docs, sf_dir), f"{output}/{name}")
+            log_shape(name, docs)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder that gets one table per stage")
+    arguments = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("versegate").setLevel(logging.INFO)
+    write_stages(build_session("corpus pipeline"), arguments.tables, arguments.output)
