@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from versegate.llm.batches import (
     Memo,
@@ -44,21 +45,23 @@ def encode(
     keep: Sequence[str] = ("doc_id",),
     text_col: str = "text",
     leaf_bytes: int = TASK_LEAF_BYTES,
+    round_trip: bool = False,
 ) -> DataFrame:
     """The ``keep`` columns of every row, with the token ``ids`` of its whole text.
 
     The ids are those that the tokenizers library gives without added special tokens; the text of a
     special token becomes its id. A null or empty text has no ids, repeated rows stay repeated, null
     keys are kept, and other columns are ignored. Texts of up to ``leaf_bytes`` are encoded where
-    they are read; only longer ones are shuffled.
+    they are read; only longer ones are shuffled. ``round_trip`` adds ``decoded`` as ``decode``
+    would, without a second Python worker for each task.
     """
-    encoder = _TreeEncoder(vocabulary, leaf_bytes)
+    encoder = _TreeEncoder(vocabulary, leaf_bytes, round_trip)
     texts = docs.select(F.struct(*keep).alias("key"), text_or_empty(text_col).alias("text"))
     is_long = F.octet_length("text") > leaf_bytes
-    ids = per_batch(encoder.whole, "text", _TOKENS).alias("ids")
-    long = _encode_across_tasks(texts.where(is_long), encoder)
-    kept = (F.col("key")[name].alias(name) for name in keep if name != "ids")
-    return texts.where(~is_long).select("key", ids).unionByName(long).select(*kept, "ids")
+    short = texts.where(~is_long).select("key", per_batch(encoder.whole, "text", encoder.result))
+    encoded = short.union(_encode_across_tasks(texts.where(is_long), encoder)).toDF("key", "result")
+    kept = (F.col("key")[name].alias(name) for name in keep if name not in encoder.result.names)
+    return encoded.select(*kept, "result.*")
 
 
 def decode(
@@ -87,23 +90,24 @@ def _encode_across_tasks(texts: DataFrame, encoder: "_TreeEncoder") -> DataFrame
     )
     in_order = F.sort_array(F.collect_list(F.struct("place", "tokens")))["tokens"]
     gathered = merged.groupBy("text").agg(in_order.alias("leaves"))
-    joined = gathered.select("text", per_batch(encoder.join, "leaves", _TOKENS).alias("ids"))
-    repeated = joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "text.copies")))
-    return repeated.select("text.key", "ids")
+    result = per_batch(encoder.join, "leaves", encoder.result).alias("result")
+    copies = F.explode(F.sequence(F.lit(1), "text.copies"))
+    return gathered.select("text", result).withColumn("copy", copies).select("text.key", "result")
 
 
 class _TreeEncoder:
     """The steps of tree concatenation, each over a batch."""
 
-    def __init__(self, vocabulary: Vocabulary, leaf_bytes: int):
+    def __init__(self, vocabulary: Vocabulary, leaf_bytes: int, round_trip: bool):
         if leaf_bytes < 1:
             raise ValueError("A leaf must hold at least one byte.")
-        self._vocabulary, self._leaf_bytes = vocabulary, leaf_bytes
+        self._vocabulary, self._leaf_bytes, self._round_trip = vocabulary, leaf_bytes, round_trip
         self._tokens_of_pieces = Memo(self._merge_pieces)
+        self.result = StructType.fromDDL(f"ids {_TOKENS}" + ", decoded string" * round_trip)
 
-    def whole(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of texts that are one leaf."""
-        return _ids(self.merge(self._vocabulary.symbols(texts)))
+    def whole(self, texts: pa.Array) -> pa.StructArray:
+        """The ``result`` of texts that are one leaf."""
+        return self._finish(self.merge(self._vocabulary.symbols(texts)))
 
     def leaves(self, texts: pa.Array) -> pa.ListArray:
         """The one-byte tokens of each text, halved into leaves."""
@@ -117,10 +121,15 @@ class _TreeEncoder:
         offsets, pieces = cut(offsets_of(leaves), symbols, np.roll(symbols & 1 == 1, 1))
         return chain_lists(offsets, self._tokens_of_pieces(pieces))
 
-    def join(self, trees: pa.ListArray) -> pa.ListArray:
-        """The ids of each text, from the tokens of its leaves."""
+    def join(self, trees: pa.ListArray) -> pa.StructArray:
+        """The ``result`` of each text, from the tokens of its leaves."""
         sizes = np.diff(offsets_of(trees))
-        return _ids(self._concatenate(_unpacked(trees.flatten()), sizes))
+        return self._finish(self._concatenate(_unpacked(trees.flatten()), sizes))
+
+    def _finish(self, tokens: pa.ListArray) -> pa.StructArray:
+        ids = as_lists(offsets_of(tokens), tokens.flatten().to_numpy() >> 1)
+        columns = [ids, self._vocabulary.decode(ids)] if self._round_trip else [ids]
+        return pa.StructArray.from_arrays(columns, self.result.names)
 
     def _merge_pieces(self, pieces: pa.Array) -> pa.ListArray:
         byte_offsets, data = bytes_of(pieces)
@@ -167,10 +176,6 @@ def _halved(symbols: np.ndarray, at_most: int) -> list[np.ndarray]:
     return _halved(symbols[:middle], at_most) + _halved(symbols[middle:], at_most)
 
 
-def _ids(tokens: pa.ListArray) -> pa.ListArray:
-    return as_lists(offsets_of(tokens), tokens.flatten().to_numpy() >> 1)
-
-
 def _packed(sequences: list[np.ndarray]) -> pa.ListArray:
     items = np.concatenate([np.empty(0, np.int32), *sequences])
     return as_lists(np.cumsum([0, *map(len, sequences)]), items)

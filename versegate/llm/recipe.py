@@ -45,7 +45,7 @@ def tokenise(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     if not folder:
         raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}.")
     vocabulary = Vocabulary(Path(folder) / TOKENIZER_FILE)
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.encode(docs, vocabulary, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
