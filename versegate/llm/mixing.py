@@ -196,8 +196,9 @@ class _Balancer:
         waiting = _with_plans(self._docs, plans).select("place", "missing", "size", turn).dropna()
         queue = waiting.groupBy("place", "missing", "turn").agg(F.sum("size").alias("words"))
         queue = with_running_totals(queue, ["place"], [F.col("turn")], so_far=F.col("words"))
-        too_late = queue.where(F.col("so_far") > F.col("missing"))
-        candidates = first_rows(too_late, ["place"], [F.col("turn")], FILL_CANDIDATES)
+        overshoot = F.col("so_far") - F.col("missing")
+        sides = queue.withColumn("fits", overshoot <= 0)
+        candidates = first_rows(sides, ["place", "fits"], [F.abs(overshoot)], FILL_CANDIDATES)
         schema = "place long, cut_off double, fillers array<double>"
         return candidates.groupBy("place").applyInPandas(_fill_gap, schema)
 
@@ -218,19 +219,29 @@ def _turn(rate: Column, draw: Column) -> Column:
 
 
 def _fill_gap(candidates: pd.DataFrame) -> pd.DataFrame:
-    """After the first turn that does not fit, take the later ones that do, and the nearest miss."""
-    queue = list(candidates.sort_values("turn").itertuples())
-    first, fillers = queue[0], []
-    gap = first.missing - (first.so_far - first.words)
-    for doc in queue:
-        if doc.words <= gap:
-            fillers.append(doc)
-            gap -= doc.words
-    smallest = min((doc for doc in queue if doc not in fillers), key=lambda doc: doc.words)
-    if smallest.words < 2 * gap:
-        fillers.append(smallest)
-    turns = [doc.turn for doc in fillers]
-    return pd.DataFrame({"place": [first.place], "cut_off": [first.turn], "fillers": [turns]})
+    """Choose among the turns around the point where a source's missing words are used up.
+
+    Turns are taken in order as long as they fit. If letting one that does not fit go first comes
+    nearer to the target, that is done instead.
+    """
+    queue = candidates.sort_values("turn")
+    turns, words, first = queue["turn"].tolist(), queue["words"].tolist(), next(queue.itertuples())
+
+    def filled(favoured: set[int]) -> tuple[float, set[int]]:
+        gap = first.missing - first.so_far + first.words - sum(words[at] for at in favoured)
+        taken = set(favoured)
+        for at, size in enumerate(words):
+            if at not in taken and size <= gap:
+                taken.add(at)
+                gap -= size
+        return abs(gap), taken
+
+    plain = filled(set())
+    others = (filled({at}) for at in range(len(words)) if at not in plain[1])
+    _, taken = min([plain, *others], key=lambda outcome: outcome[0])
+    cut_off = next((turn for at, turn in enumerate(turns) if at not in taken), math.inf)
+    fillers = [turns[at] for at in sorted(taken) if turns[at] > cut_off]
+    return pd.DataFrame({"place": [first.place], "cut_off": [cut_off], "fillers": [fillers]})
 
 
 def _with_plans(rows: DataFrame, plans: DataFrame) -> DataFrame:
