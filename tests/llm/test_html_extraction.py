@@ -116,3 +116,10 @@ def test_the_field_learns_what_only_neighbours_can_tell():
     crf = ChainCrf.fit(pa.array([sequence("on", 1), sequence("off", 0), []] * 20), n_steps=2)
     for first, label in (("on", 1), ("off", 0)):
         assert crf.decode([[first], *[["same"]] * 5], [0, *[1] * 5]) == [label] * 6
+
+
+def test_a_saved_model_is_loaded_unchanged(model, tmp_path):
+    with pytest.raises(FileNotFoundError, match="ChainCrf"):
+        ChainCrf.load(f"{tmp_path}/model.json")
+    model.save(f"{tmp_path}/model.json")
+    assert ChainCrf.load(f"{tmp_path}/model.json") == model

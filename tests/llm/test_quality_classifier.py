@@ -66,3 +66,10 @@ def test_without_both_classes_all_score_the_prior_and_a_tie_predicts_1(spark, nu
     lopsided = quality_classifier.train(labelled(spark, numbers), "quality")
     scored = lopsided.score(labelled(spark, range(5))).select("score", "predicted")
     assert tuples(scored) == [(pytest.approx(score), 1)] * 5
+
+
+def test_a_loaded_model_scores_as_before(spark, model, tmp_path):
+    model.save(f"{tmp_path}/model.json")
+    loaded = quality_classifier.QuadraticDiscriminant.load(f"{tmp_path}/model.json")
+    docs = labelled(spark, range(6))
+    assert records(loaded.score(docs)) == records(model.score(docs))

@@ -75,3 +75,10 @@ def test_a_link_does_not_trust_what_the_one_before_it_only_memorised():
         for features in (one_feature_per_row, telling_feature)
     )
     assert memorised < 0.1 and learned > 3
+
+
+def test_a_loaded_chain_scores_as_before(spark, chain, tmp_path):
+    chain.save(f"{tmp_path}/model.json")
+    loaded = toxicity.ClassifierChain.load(f"{tmp_path}/model.json")
+    docs = texts(spark, *(example(number)[0] for number in range(8)))
+    assert records(loaded.score(docs)) == records(chain.score(docs))

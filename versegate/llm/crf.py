@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from versegate.llm.batches import offsets_of
-from versegate.llm.fitting import minimise
+from versegate.llm.fitting import load_model, minimise, save_model
 
 PENALTY = 1.0
 MAX_STEPS = 80
@@ -33,6 +33,15 @@ class ChainCrf:
         weights, transitions = likelihood.split(best)
         return cls(dict(zip(likelihood.names, weights.tolist())), transitions.tolist())
 
+    def save(self, path: str) -> None:
+        """Create or replace a file."""
+        save_model(path, type(self).__name__, **vars(self))
+
+    @classmethod
+    def load(cls, path: str) -> "ChainCrf":
+        """The model that ``save`` wrote."""
+        return cls(**load_model(path, cls.__name__))
+
     def decode(self, features: Sequence[Sequence[str]], steps: Sequence[int]) -> list[int]:
         """The most likely labels, by the Viterbi algorithm. Ties go to label 0."""
         best_0, best_1, origins = 0.0, -np.inf, []

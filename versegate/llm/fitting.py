@@ -1,12 +1,14 @@
-"""What the operators that learn from a bounded sample have in common."""
+"""What the operators that learn have in common: samples, an optimiser and saved models."""
 
+import json
 from collections import deque
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from versegate.functions.hashing import uniform_draw
+from versegate.sources.notes import read_note, write_note
 
 _REMEMBERED_STEPS = 10
 _SUFFICIENT_DECREASE = 1e-4
@@ -27,6 +29,20 @@ def bounded_sample(rows: DataFrame, max_rows: int, *key: str) -> DataFrame:
     return rows.where(draw < with_spare / max(rows.count(), 1)).orderBy(draw).limit(max_rows)
 
 
+def save_model(path: str, kind: str, **parameters) -> None:
+    """Write a model's arrays and other values as one JSON file, on any storage."""
+    plain = json.loads(json.dumps(parameters, default=np.ndarray.tolist))
+    write_note(SparkSession.active(), path, {"kind": kind, **plain})
+
+
+def load_model(path: str, kind: str) -> dict:
+    """The parameters that ``save_model`` wrote, with lists in place of arrays."""
+    parameters = read_note(SparkSession.active(), path)
+    if parameters.pop("kind", None) != kind:
+        raise FileNotFoundError(f"No completely saved {kind} at {path}.")
+    return parameters
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return np.exp(-np.logaddexp(0.0, -margins))

@@ -61,7 +61,7 @@ class Markers:
     FEATURES = "array<struct<column: int, value: double>>"
 
     def __init__(self, terms: pa.Array, evidence: np.ndarray):
-        self.terms, self.n_features = terms, 2 * len(terms)
+        self.terms, self.evidence, self.n_features = terms, evidence, 2 * len(terms)
         self._scales = np.sqrt(evidence / evidence.max(initial=MIN_EVIDENCE))
         self._markers_of_tokens = Memo(self._look_up)
 

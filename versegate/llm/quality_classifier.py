@@ -6,7 +6,7 @@ from the difference between its two log densities.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from versegate.llm.batches import text_or_empty, with_batch_fields, with_row_fields
-from versegate.llm.fitting import sigmoid
+from versegate.llm.fitting import load_model, save_model, sigmoid
 from versegate.llm.text_measures import Measured
 
 POOLING = 0.01
@@ -96,6 +96,16 @@ class QuadraticDiscriminant:
 
         return with_batch_fields(docs, scores, F.col("statistics"), "score double, predicted int")
 
+    def save(self, path: str) -> None:
+        """Create or replace a file. The factors are kept, so loading factorises nothing."""
+        save_model(path, type(self).__name__, classes=astuple(self))
+
+    @classmethod
+    def load(cls, path: str) -> "QuadraticDiscriminant":
+        """The model that ``save`` wrote."""
+        classes = load_model(path, cls.__name__)["classes"]
+        return cls(*(Gaussian(*map(np.array, arrays), weight) for *arrays, weight in classes))
+
 
 def train(
     examples: DataFrame, label_col: str, pooling: float = POOLING, shrinkage: float = SHRINKAGE

@@ -2,7 +2,8 @@
 
 A link of the chain sees a document's marker terms and the probabilities of all earlier categories.
 While training, those probabilities come from models that did not see the document (out of fold), so
-that a link learns how far to trust them on new text. The last category gives the verdict.
+that a link learns how far to trust them on new text. Only the choice of markers is shared by all
+folds. The last category gives the verdict.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from versegate.llm.batches import per_batch, text_or_empty, with_batch_fields
-from versegate.llm.fitting import bounded_sample, minimise, sigmoid
+from versegate.llm.fitting import bounded_sample, load_model, minimise, save_model, sigmoid
 from versegate.llm.marker_terms import Markers, SparseRows
 from versegate.sources.workspace import cut_lineage, job_scratch
 
@@ -72,6 +73,19 @@ class ClassifierChain:
             earlier = np.column_stack([earlier, sigmoid(_margins(weights, features, earlier))])
         return earlier
 
+    def save(self, path: str) -> None:
+        """Create or replace a file."""
+        markers = dict(zip(self.markers.terms.to_pylist(), self.markers.evidence.tolist()))
+        save_model(path, type(self).__name__, **vars(self) | {"markers": markers})
+
+    @classmethod
+    def load(cls, path: str) -> "ClassifierChain":
+        """The model that ``save`` wrote."""
+        saved = load_model(path, cls.__name__)
+        terms, evidence = list(saved["markers"]), list(saved["markers"].values())
+        markers = Markers(pa.array(terms, pa.string()), np.array(evidence))
+        return cls(markers, saved["categories"], [*map(np.array, saved["links"])])
+
 
 def train(
     docs: DataFrame,
