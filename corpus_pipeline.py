@@ -38,7 +38,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     masked = pii.redact(spread(docs).select(F.struct("*").alias("doc"), "text"))
     changed = F.col("doc").withField("text", F.col("redacted"))
     if "n_chars" in docs.columns:
-        changed = changed.withField("n_chars", F.length("redacted").cast("long"))
+        n_chars = F.length("redacted").cast(docs.schema["n_chars"].dataType)
+        changed = changed.withField("n_chars", n_chars)
     doc = F.when(F.size("spans") > 0, changed).otherwise(F.col("doc"))
     return masked.select(doc.alias("doc")).select("doc.*")
 
