@@ -28,6 +28,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """Another session on the same cluster, with the same SQL settings."""
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if sibling.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    return sibling
+
+
 @contextmanager
 def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one SQL setting for the duration of a block."""
