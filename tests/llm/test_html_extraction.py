@@ -83,8 +83,8 @@ def test_odd_pages(spark, model):
     lines = [f"{FIRST} {number}" for number in range(20_000)]
     long = f"<nav>{LINKS}</nav><article><p>{'<p>'.join(lines)}</article>"
     deep = "<div>" * 20_000 + f"<article>{ARTICLE}" + "<a " * 20_000
-    rows = pages(spark, None, "", "<", f"<nav>{LINKS}</nav>", ARTICLE, ARTICLE, deep, long)
-    wanted = ["", "", *extracted(pages(spark, "<"), model), "", *[MAIN_TEXT] * 3, "\n".join(lines)]
+    rows = pages(spark, None, "", "<", "<p>Hi", f"<nav>{LINKS}</nav>", ARTICLE, ARTICLE, deep, long)
+    wanted = ["", "", "<", "Hi", "", *[MAIN_TEXT] * 3, "\n".join(lines)]
     assert extracted(with_clashing_columns(rows).withColumn("text", rows.page_id), model) == wanted
 
 

@@ -10,8 +10,8 @@ import pyarrow.compute as pc
 from versegate.llm.batches import offsets_of
 from versegate.llm.fitting import load_model, minimise, save_model
 
-PENALTY = 1.0
-MAX_STEPS = 80
+PENALTY = 0.3
+MAX_STEPS = 150
 
 
 @dataclass(frozen=True)

@@ -40,10 +40,12 @@ class _PageWriter:
         self.main_text: list[str] = []
 
     def page(self) -> str:
-        """Furniture above, beside and below an article, which one page in twenty lacks."""
+        """Furniture around an article, which a few pages lack, or around a note of a few words."""
+        if self._maybe(0.2):
+            return self._note()
         above = self._some(self._notice, self._header, self._menu, self._advert)
         left = self._sidebar() if self._maybe(0.25) else ""
-        middle = self._article() if self._maybe(0.95) else ""
+        middle = "" if self._style == "semantic" and self._maybe(0.1) else self._article()
         middle += self._some(self._share, self._comments, self._form)
         right = self._some(self._sidebar)
         below = self._some(self._advert, self._footer, self._notice)
@@ -53,6 +55,14 @@ class _PageWriter:
             middle = self._part("main", middle)
         return self._perhaps_boxed(above + self._perhaps_boxed(left + middle + right) + below)
 
+    def _note(self) -> str:
+        self.main_text = [self._phrase(1, 6) for _ in self._times(1, 2)]
+        paragraph = self._chance.choice(["<p>{}</p>", "<div>{}</div>", "{}<br>", "<h1>{}</h1>"])
+        note = "".join(paragraph.format(html.escape(line)) for line in self.main_text)
+        if self._maybe(0.5):
+            note = self._part(self._chance.choice(["main", "article"]), note)
+        return self._some(self._menu) + note + self._some(self._footer)
+
     def _article(self) -> str:
         """A headline and sections, with furniture between them and with or without a container."""
         headline = self._headline() if self._maybe(0.9) else ""

@@ -21,7 +21,7 @@ from versegate.sources.workspace import cut_lineage
 MAX_TRAINING_PAGES = 2000
 MAX_TRAINING_BLOCKS = 500
 SAMPLED_PAGES = 300
-AUGMENTED_PAGES = 900
+AUGMENTED_PAGES = 1500
 
 _ITEMS = "items array<struct<features: array<string>, step: int, label: int>>"
 _LONGEST_WORD = 30

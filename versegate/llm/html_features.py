@@ -52,6 +52,7 @@ class Layout:
         """The names of each block's features."""
         side, paths = "before" if self._headline else "none", self._tag_paths()
         opening = self._opening.element if self._opening else self._elements[0]
+        n_rivals = min(sum(not _is_link(block) for block in self._candidates), 3)
         for place, block in enumerate(self.blocks):
             side = "at" if block is self._headline else "after" if side == "at" else side
             element, text, zone = block.element, block.text, self._zone(block)
@@ -64,15 +65,16 @@ class Layout:
             level = "same" if paths[element.place] == paths[opening.place] else deeper
             yield [
                 *self._ancestors[element.place],
-                f"zone={zone}",
+                f"zone={zone},alone={len(self.blocks) == 1}",
                 f"zone={zone},best={zone == self._best_zone}",
                 f"zone={zone},tag={kind}",
                 f"zone={zone},{links}",
+                f"furniture={zone == 'furniture'},{links},rivals={n_rivals}",
                 f"zone={zone},{region}",
                 f"headline={side},{region}",
                 f"level={level},{story}",
                 f"level={level},tag={kind}",
-                f"blocks={min(self._n_blocks[self._container(block).place], 4)},level={level}",
+                f"blocks={min(self._n_blocks[self._container(block).place], 4.0)},level={level}",
                 links,
                 f"length={length},sentence={text.endswith(_SENTENCE_ENDS)}",
                 f"copyright={'©' in text}",
@@ -151,7 +153,7 @@ class Layout:
             headline, following = blocks[places[0]], blocks[places[0] + 1 :]
         else:
             headline, following = None, [b for b in blocks if self._in_densest[b.element.place]]
-        return headline, next(filter(_is_prose, following), None)
+        return headline, max(following, key=_is_prose, default=None)
 
     def _story(self) -> Element | None:
         """The smallest container around the opening and the headline."""
