@@ -7,7 +7,9 @@ import pytest
 import corpus_pipeline
 from tests.llm.samples import ODD_DOCUMENTS, documents, prose, with_clashing_columns
 from tests.support.comparing import records, table
-from tests.test_lost_executors import repeated_losses
+from tests.test_lost_executors import lose_everything
+from versegate.sources import workspace
+from versegate.sources.tables import store
 
 TOXIC, CLEAN = range(100, 130), range(130, 230)
 ORIGINAL, NEAR_COPY, PRIVATE = 300, 301, 302
@@ -29,10 +31,17 @@ def write_tables(spark, folder, rows) -> str:
     return str(folder)
 
 
-def test_every_stage_takes_effect_although_executors_are_lost(spark, tmp_path, shared_folder):
+def test_every_stage_takes_effect_although_executors_are_lost(
+    spark, tmp_path, shared_folder, monkeypatch
+):
+    def store_after_a_loss(rows, path):
+        lose_everything(spark)
+        return store(rows, path)
+
+    for module in (corpus_pipeline, workspace):
+        monkeypatch.setattr(module, "store", store_after_a_loss)
     folder = write_tables(spark, tmp_path, ROWS)
-    with repeated_losses(spark):
-        tokens = records(corpus_pipeline.run(spark, folder))
+    tokens = records(corpus_pipeline.run(spark, folder))
     (output,) = shared_folder.iterdir()
     given = spark.read.parquet(f"{folder}/documents.parquet")
     stages = [spark.read.parquet(str(output / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
