@@ -46,6 +46,9 @@ def test_a_saved_detector_is_reused_with_another_threshold(planted, tmp_path):
     run("detect", planted.corpus.test, first, "--detector", "threshold", *model)
     run("detect", planted.corpus.test, second, "--saved", first, "--threshold", 0.99)
     assert [stored_document(each / "metrics")["f1_explicit"] for each in (first, second)] == [1, 0]
+    # Every planted song begins with a word that says nothing.
+    run("detect", planted.corpus.test, second, "--saved", first, "--max-tokens", 1)
+    assert stored_document(second / "metrics")["f1_explicit"] == 0
 
 
 def test_the_report_lists_unreadable_folders_and_carries_on(spark, tmp_path):
