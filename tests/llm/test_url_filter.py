@@ -6,6 +6,7 @@ from tests.support.comparing import table, tuples
 from versegate.llm import url_filter
 from versegate.llm.queries import SITE_RULES
 from versegate.llm.url_filter import ALLOW, BLOCK, GlobAutomaton, UrlRule
+from versegate.llm.urls import as_written
 
 
 def judged(spark, urls, rules, **options) -> list[tuple]:
@@ -45,7 +46,7 @@ def test_the_longest_site_rule_wins_and_unwanted_patterns_come_after(spark):
         "https://example.com:80/de/": (None, ALLOW),
         "https://example.org?/es/": (None, ALLOW),
     }
-    found = judged(spark, wanted, (*url_filter.UNWANTED, *SITE_RULES))
+    found = judged(spark, wanted, (*url_filter.UNWANTED, *SITE_RULES), split=as_written)
     assert found == [(*brute_force.host_and_path(url), *rest) for url, rest in wanted.items()]
 
 
@@ -53,7 +54,7 @@ def test_odd_urls_and_tied_rules(spark):
     rules = [UrlRule("é.a/", BLOCK), UrlRule("?.a/", ALLOW)]
     long_path = "/" + "x\n" * 20_000
     urls = [None, "", "é.a/", "://", "://É.A/", "://é.a/", "://é.a/", f"://é.a{long_path}"]
-    assert judged(spark, urls, rules, default="unknown") == [
+    assert judged(spark, urls, rules, default="unknown", split=as_written) == [
         *[("", "", None, "unknown")] * 4,
         ("É.a", "/", "?.a/", ALLOW),
         *[("é.a", "/", "é.a/", BLOCK)] * 2,
@@ -61,6 +62,13 @@ def test_odd_urls_and_tied_rules(spark):
     ]
 
 
+def test_another_spelling_does_not_evade_a_rule(spark):
+    spellings = ["https://me@Example.COM.:80/de/", "http://example.com//fr/../%64e/."]
+    spellings.append("http://example.com" + "/x/.." * 20_000 + "/de/")
+    found = judged(spark, [*spellings, None, "", "example.com/de/"], SITE_RULES)
+    assert found == [("example.com", "/de/", "com/de/", BLOCK)] * 3 + [("", "", None, ALLOW)] * 3
+
+
 def test_no_rules_and_no_rows(spark):
     assert judged(spark, ["a://b/c"], []) == [("b", "/c", None, ALLOW)]
     assert judged(spark, [], SITE_RULES) == []

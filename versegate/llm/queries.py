@@ -17,6 +17,7 @@ from versegate.llm import (
     recipe,
     simhash,
     url_filter,
+    urls,
 )
 from versegate.llm.pivot_search import PivotIndex, quantise
 from versegate.llm.recipe import table
@@ -114,19 +115,20 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Allow or block every page by its URL: by the site rules, or else by the unwanted patterns.
 
-    Per ``page_id``: ``host``, ``path``, the site ``rule`` that decided, the ``verdict``, and the
-    ``unwanted_pattern`` that blocked a URL which no site rule fits.
+    Per ``page_id``: ``host`` and ``path`` as they are written, the site ``rule`` that fits them,
+    the ``verdict``, and the ``unwanted_pattern`` that blocked the canonical form of a URL which no
+    site rule fits.
     """
-    judged = url_filter.judge(table(spark, sf_dir, "pages"), (*SITE_RULES, *url_filter.UNWANTED))
-    winner = F.col("rule")
-    is_site_rule = winner.isin([rule.pattern for rule in SITE_RULES])
-    return judged.select(
+    screened = url_filter.judge(table(spark, sf_dir, "pages"), url_filter.UNWANTED)
+    screened = screened.selectExpr("page_id", "url", "rule AS pattern", "verdict AS by_pattern")
+    has_no_rule = F.col("rule").isNull()
+    return url_filter.judge(screened, SITE_RULES, split=urls.as_written).select(
         "page_id",
         "host",
         "path",
-        F.when(is_site_rule, winner).alias("rule"),
-        "verdict",
-        F.when(~is_site_rule, winner).alias("unwanted_pattern"),
+        "rule",
+        F.when(has_no_rule, F.col("by_pattern")).otherwise(F.col("verdict")).alias("verdict"),
+        F.when(has_no_rule, F.col("pattern")).alias("unwanted_pattern"),
     )
 
 

@@ -2,29 +2,27 @@
 
 A rule reads ``host/path``. It fits that host and its subdomains if the URL's path starts with its
 own. ``*`` stands for any run of characters and ``?`` for one, within the host or within the path,
-and a final ``$`` means that the path ends there.
+and a final ``$`` means that the path ends there. Rules are matched against canonical URLs, so they
+are written without ports, escapes or Punycode.
 
 The rules are packed into one Shift-And automaton, with one bit for each character of each rule. A
 bit is set while the URL read so far fits the rule up to that character, so reading a character
 moves all rules at once by a shift and two masks over a few 64-bit words.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from versegate.llm.batches import text_or_empty, with_batch_fields
+from versegate.llm.urls import canonical, lower_ascii
 
 ALLOW, BLOCK = "allow", "block"
 MAX_MASK_BYTES = 64 * 1024 * 1024
 
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_LOWER_CASE = str.maketrans(_CAPITALS, _CAPITALS.lower())
-_HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # No host or path holds this character, so it marks the end of a canonical URL.
 _END = "#"
 _STATE_WORDS_AT_ONCE = 1 << 18
@@ -53,33 +51,29 @@ def judge(
     rules: Sequence[UrlRule] = UNWANTED,
     default: str = ALLOW,
     url_col: str = "url",
+    split: Callable[[str], tuple[str, str]] = canonical,
 ) -> DataFrame:
     """Add each URL's ``host`` and ``path``, the ``rule`` that wins (or null) and its ``verdict``.
 
-    The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A-Z lower-cased; a
-    user name or port is part of it. The path runs from there to ``?`` or ``#``. Both are empty if
-    the URL is null or has no ``://``. An empty path fits no rule, and a URL that fits no rule gets
-    the ``default``. Repeated rows are judged alike, and an empty table stays empty.
+    ``split`` gives the host and the path; ``urls.as_written`` leaves their spelling alone. Both
+    are empty if the URL is null or has no ``://``. An empty path fits no rule, and a URL that fits
+    no rule gets the ``default``. Repeated rows are judged alike, and an empty table stays empty.
     """
     ranked = sorted(rules, key=lambda rule: (-rule.priority, -len(rule.pattern)))
     automaton = GlobAutomaton([rule.pattern for rule in ranked])
     patterns = pa.array([*(rule.pattern for rule in ranked), None], pa.string())
     verdicts = pa.array([*(rule.verdict for rule in ranked), default])
 
-    def decide(urls: pa.StructArray) -> pa.StructArray:
-        hosts, paths = urls.flatten()
-        winners = automaton.first_fit(hosts.to_pylist(), paths.to_pylist())
-        columns = [hosts, paths, patterns.take(winners), verdicts.take(winners)]
+    def decide(urls: pa.Array) -> pa.StructArray:
+        parts = [split(url) for url in urls.to_pylist()]
+        hosts, paths = [host for host, _ in parts], [path for _, path in parts]
+        winners = automaton.first_fit(hosts, paths)
+        columns = [pa.array(hosts, pa.string()), pa.array(paths, pa.string())]
+        columns += [patterns.take(winners), verdicts.take(winners)]
         return pa.StructArray.from_arrays(columns, ["host", "path", "rule", "verdict"])
 
     fields = "host string, path string, rule string, verdict string"
-    return with_batch_fields(pages, decide, _host_and_path(text_or_empty(url_col)), fields)
-
-
-def _host_and_path(url: Column) -> Column:
-    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
-    lowered = F.translate(host, _CAPITALS, _CAPITALS.lower())
-    return F.struct(lowered.alias("host"), path.alias("path"))
+    return with_batch_fields(pages, decide, text_or_empty(url_col), fields)
 
 
 class GlobAutomaton:
@@ -153,7 +147,7 @@ def _signs(pattern: str) -> Iterator[tuple[str, bool]]:
     """A rule as a glob over whole canonical URLs; each sign with whether it is in the host."""
     host, _, path = pattern.partition("/")
     path = path[:-1] + _END if path.endswith("$") else f"{path}*{_END}"
-    yield from ((sign, True) for sign in f"*.{host.translate(_LOWER_CASE)}")
+    yield from ((sign, True) for sign in f"*.{lower_ascii(host)}")
     yield from ((sign, False) for sign in f"/{path}")
 
 
