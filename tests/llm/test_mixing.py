@@ -2,12 +2,11 @@ import math
 import random
 from collections import Counter
 
-import numpy as np
 import pytest
 
 from tests.llm import brute_force
 from tests.llm.samples import ODD_DOCUMENTS, documents, with_clashing_columns
-from tests.support.comparing import records, tuples
+from tests.support.comparing import records, table, tuples
 from versegate.llm import mixing, recipe
 from versegate.operators import ordering
 
@@ -58,6 +57,17 @@ def test_the_mix_does_not_depend_on_the_layout(docs, planned, monkeypatch):
     assert copies == {row["doc_id"]: row["copies"] for row in planned if row["copies"]}
 
 
+def test_too_many_sources_to_broadcast_give_the_same_mix(docs, planned, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_SOURCES", 3)
+    assert records(mixing.plan_mix(docs, WEIGHTS, budget=0.6).orderBy("doc_id")) == planned
+
+
+def test_weights_take_turns_by_code_point_with_null_last(spark):
+    names = ["", "Z", "a", "\uffff", "😀", None]
+    weighed = mixing.in_turn(3, 1, 2, 5)(table(spark, "source string", zip(reversed(names))))
+    assert dict(tuples(weighed.select("source", "weight"))) == dict(zip(names, [3, 1, 2, 5, 3, 1]))
+
+
 def test_without_a_length_power_a_source_has_one_rate(docs):
     rows = of_source(records(mixing.plan_mix(docs, WEIGHTS, 0.6, length_power=0)), "hot")
     (rate,) = {row["rate"] for row in rows}
@@ -78,7 +88,18 @@ def test_an_empty_table_stays_empty(spark):
     assert mixing.mix(documents(spark, []), **recipe.MIX).isEmpty()
 
 
-def test_an_excess_is_shared_out_until_no_limit_is_passed():
-    shares = mixing.share_out(100, np.array([6.0, 3, 1, 0]), np.array([10.0, 40, 99, 99]))
-    assert shares.tolist() == [10, 40, 50, 0]
-    assert mixing.share_out(100, np.array([1.0, 0]), np.array([10.0, 99])).tolist() == [10, 0]
+def shares(spark, total: float, weights: list[float], limits: list[int]) -> list[float]:
+    rows = [(n, float(weight), limit) for n, (weight, limit) in enumerate(zip(weights, limits))]
+    claims = table(spark, "n int, weight double, limit bigint", rows)
+    return [target for *_, target in tuples(mixing.share_out(total, claims))]
+
+
+def test_an_excess_is_shared_out_until_no_limit_is_passed(spark):
+    assert shares(spark, 100, [6, 3, 1, 0], [10, 40, 99, 99]) == [10, 40, 50, 0]
+    assert shares(spark, 100, [1, 0], [10, 99]) == [10, 0]
+
+
+@pytest.mark.parametrize("weight", [-1, math.inf, math.nan])
+def test_unusable_weights_are_refused(spark, weight):
+    with pytest.raises(ValueError, match="finite and not negative"):
+        shares(spark, 100, [1, weight], [10, 10])

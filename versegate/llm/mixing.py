@@ -6,38 +6,36 @@ form ``exp(tilt * size)``, cut off at the most copies allowed, with one dual var
 source. Newton's method finds the tilts, with gradient and curvature summed by Spark. The rates are
 then rounded into whole copies, so that the words taken meet the targets as well.
 
-Texts are never shuffled. The outcome is a few numbers per source, from which each document's copies
-follow where it is read.
+The outcome is a few numbers per source, from which each document's copies follow. Those numbers are
+a table throughout, so there may be as many sources as the web has hosts. While that table is small,
+it is broadcast and no text is shuffled; beyond that, only the texts of small sources are.
 """
 
 import math
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
-import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from versegate.functions.hashing import SEED, uniform_draw
+from versegate.functions.hashing import SEED, text_digest, uniform_draw
 from versegate.llm.batches import text_or_empty
 from versegate.operators.layout import with_computed
 from versegate.operators.ordering import first_rows, with_running_totals
-from versegate.sources.tables import collect_small
+from versegate.sources.tables import summary_table
 from versegate.sources.workspace import cut_lineage
 
-MAX_SOURCES = 200_000
+MAX_BROADCAST_SOURCES = 50_000
 MAX_NEWTON_STEPS = 100
 TOLERANCE = 1e-6
 FILL_CANDIDATES = 64
 
 _WORD = r"[^\x20\x09-\x0D]+"
-# Sums of decimals do not depend on the order of their terms, so every run takes the same steps.
-_EXACT = "decimal(38, 6)"
+_WEIGHT_DECIMALS = 18
+_DUAL = ("key", "source_size", "target", "tilt", "low", "high")
 
-Source = str | None
-Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
+Weights = Mapping[str | None, float] | Callable[[DataFrame], DataFrame]
 
 
 def plan_mix(
@@ -54,27 +52,26 @@ def plan_mix(
     """Add ``size`` (words), ``source_size``, the source's ``target``, ``rate`` and ``copies``.
 
     The sources share ``budget`` times all words by their ``weights``: a mapping, in which a missing
-    source weighs 0, or a function of all sources, sorted by code point with null last. No target
-    exceeds ``max_copies`` times its source; the excess is shared out again. Rates follow
-    ``size ** length_power``: at 1 long documents are repeated or left out first, and at 0 every
-    source keeps its distribution of lengths.
+    source weighs 0, or a function that adds ``weight`` to the table of all sources (``source``,
+    ``source_size``). No target exceeds ``max_copies`` times its source; the excess is shared out
+    again. Rates follow ``size ** length_power``: at 1 long documents are repeated or left out
+    first, and at 0 every source keeps its distribution of lengths.
 
     A null source is a source of its own. A null or empty text has no words and keeps one copy. Rows
-    that are equal in id and text get equal copies. An empty table stays empty, and one with more
-    than ``MAX_SOURCES`` sources is refused.
+    that are equal in id and text get equal copies, and an empty table stays empty.
     """
     if budget < 0 or max_copies < 1 or not 0 <= length_power <= 1:
         raise ValueError("Expected budget >= 0, max_copies >= 1 and length_power in [0, 1].")
     text, own = text_or_empty(text_col), f"own_{uuid.uuid4().hex}"
+    source = F.col(source_col).cast("string")
     facts = F.struct(
-        F.col(source_col).cast("string").alias("source"),
+        source.alias("source"),
         F.regexp_count(text, F.lit(_WORD)).cast("long").alias("size"),
         uniform_draw(id_col, text, purpose="mix", seed=seed).alias("draw"),
     )
     described = with_computed(docs, own, facts)
     balancer = _Balancer(cut_lineage(described.select(f"{own}.*")), max_copies, length_power)
-    plans = balancer.plans(weights, budget)
-    plans = F.broadcast(plans.select(F.struct(*plans.columns).alias(f"{own}_plan")))
+    planned = balancer.attach(described, source, balancer.plans(weights, budget), f"{own}_plan")
 
     doc, plan = F.col(own), F.col(f"{own}_plan")
     rate = balancer.rate(doc["size"], plan["tilt"])
@@ -87,7 +84,6 @@ def plan_mix(
         "rate": rate,
         "copies": (F.floor(rate) + F.when(rounds_up, 1).otherwise(0)).cast("int"),
     }
-    planned = described.join(plans, doc["source"].eqNullSafe(plan["source"]))
     return planned.withColumns(added).drop(own, f"{own}_plan")
 
 
@@ -98,17 +94,38 @@ def mix(docs: DataFrame, weights: Weights, **settings) -> DataFrame:
     return planned.select(F.inline(F.array_repeat(whole, F.col("copies"))))
 
 
-def share_out(total: float, weights: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """Shares of a total by weight, where what exceeds a limit is shared among the others."""
-    if not (np.isfinite(weights) & (weights >= 0)).all():
-        raise ValueError("Weights must be finite and not negative.")
-    is_full = np.zeros(len(weights), bool)
-    while open_weight := weights[~is_full].sum():
-        shares = np.where(is_full, limits, (total - limits[is_full].sum()) * weights / open_weight)
-        if (shares <= limits).all():
-            return shares
-        is_full |= shares > limits
-    return np.where(is_full, limits, 0.0)
+def in_turn(*weights: float) -> Weights:
+    """Weights that repeat along the sources, sorted by code point with null last."""
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        ranked = with_running_totals(sources, [], [F.asc_nulls_last("source")], place=F.lit(1))
+        turn = ((F.col("place") - 1) % len(weights)).cast("int")
+        return ranked.withColumn("weight", F.lit([*map(float, weights)])[turn])
+
+    return weigh
+
+
+def share_out(total: float, claims: DataFrame) -> DataFrame:
+    """To stored rows with a ``weight`` and a ``limit``, add their share of a total as ``target``.
+
+    What exceeds a limit is shared among the others: the share per unit of weight is raised, with
+    one aggregation each time, until no further row reaches its limit.
+    """
+    weight, limit = F.col("weight"), F.col("limit")
+    level, n_full_before = 0.0, -1
+    while True:
+        is_full = level * weight > limit
+        n_unusable, n_full, given, open_weight = claims.agg(
+            F.count_if(~((weight >= 0) & (weight < math.inf))),
+            F.count_if(is_full),
+            _exact_sum(F.when(is_full, limit)),
+            _exact_sum(F.when(~is_full, weight), _WEIGHT_DECIMALS),
+        ).first()
+        if n_unusable:
+            raise ValueError("Weights must be finite and not negative.")
+        if n_full <= n_full_before or not open_weight:
+            return claims.withColumn("target", F.least(level * weight, limit))
+        level, n_full_before = (total - given) / open_weight, n_full
 
 
 class _Balancer:
@@ -117,8 +134,11 @@ class _Balancer:
     def __init__(self, docs: DataFrame, max_copies: int, length_power: float):
         self._docs, self._max_copies, self._length_power = docs, max_copies, length_power
         # Documents of one source and size share their rate, so Newton's method needs only these.
-        lengths = docs.groupBy("source", "size").agg(F.sum("size").alias("words"))
-        self._lengths = cut_lineage(lengths)
+        lengths = docs.groupBy("source", "size").count()
+        self._lengths = cut_lineage(lengths.withColumn("words", F.col("size") * F.col("count")))
+        self._sources = cut_lineage(self._summaries())
+        totals = self._sources.agg(F.count("*"), F.sum("n_docs"), F.sum("source_size"))
+        self._n_sources, self._n_docs, self._n_words = totals.fillna(0).first()
 
     def rate(self, size: Column, tilt: Column) -> Column:
         """A document's expected copies."""
@@ -126,86 +146,126 @@ class _Balancer:
         return F.when(size > 0, tilted).otherwise(1.0)
 
     def plans(self, weights: Weights, budget: float) -> DataFrame:
-        """Per ``source``: ``source_size``, ``target``, ``tilt`` and which rates are rounded up."""
-        sources = self._sources()
-        names, sizes = sources["source"].tolist(), sources["source_size"].to_numpy(float)
-        given = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
-        limits = self._max_copies * sizes
-        sources["target"] = share_out(budget * sizes.sum(), np.array(given, float), limits)
-        plans = self._as_table(self._solve(sources))
-        roundings = self._roundings(plans)
-        return cut_lineage(plans.join(roundings, "place", "left").fillna({"cut_off": math.inf}))
+        """Per ``key``: ``source_size``, ``target``, ``tilt`` and which rates are rounded up."""
+        solved = self._solve(share_out(budget * self._n_words, self._claims(weights)))
+        plans = solved.select("key", "source_size", "target", "tilt")
+        plans = plans.join(self._roundings(solved), "key", "left")
+        return cut_lineage(plans.fillna({"cut_off": math.inf}))
+
+    def attach(self, rows: DataFrame, source: Column, table: DataFrame, name: str) -> DataFrame:
+        """Add each row's entry in a table with one ``key`` per source, as a struct of this name.
+
+        Of too many sources to broadcast, only those with more than a ``1 / MAX_BROADCAST_SOURCES``
+        share of the documents are. The others, none of which is hot, are joined by a shuffle.
+        """
+
+        def joined(some: DataFrame, entries: DataFrame, how: str = "inner") -> DataFrame:
+            entries = entries.select(F.struct(*table.columns).alias(name))
+            return some.join(entries, _key(source) == F.col(name)["key"], how)
+
+        if self._n_sources <= MAX_BROADCAST_SOURCES:
+            return joined(rows, F.broadcast(table))
+        large = self._sources.where(F.col("n_docs") * MAX_BROADCAST_SOURCES > self._n_docs)
+        hot = F.broadcast(table.join(large, "key", "left_semi"))
+        return joined(rows, hot).union(joined(joined(rows, hot, "left_anti"), table))
 
     def _lever(self, size: Column) -> Column:
         return F.when(size > 0, F.pow(size, self._length_power))
 
-    def _sources(self) -> pd.DataFrame:
+    def _summaries(self) -> DataFrame:
         lever = self._lever(F.col("size"))
         totals = self._lengths.groupBy("source").agg(
+            F.sum("count").alias("n_docs"),
             F.sum("words").alias("source_size"),
             F.min(lever).alias("shortest"),
             F.max(lever).alias("longest"),
             F.try_divide(F.sum("words"), _exact_sum(F.col("words") / lever)).alias("typical"),
         )
-        sources = collect_small(totals.fillna(1.0), MAX_SOURCES, "sources").sort_by("source")
-        return sources.to_pandas().reset_index(names="place")
+        return totals.fillna(1.0).withColumn("key", _key(F.col("source")))
+
+    def _claims(self, weights: Weights) -> DataFrame:
+        if callable(weights):
+            weighed = weights(self._sources)
+        else:
+            named = [{"source": name, "weight": float(weight)} for name, weight in weights.items()]
+            given = summary_table(self._docs.sparkSession, named, "source string, weight double")
+            given = given.select(_key(F.col("source")).alias("key"), "weight")
+            weighed = self._sources.join(given, "key", "left")
+        weight = F.coalesce(F.col("weight").cast("double"), F.lit(0.0))
+        limit = self._max_copies * F.col("source_size")
+        return cut_lineage(weighed.withColumns({"weight": weight, "limit": limit}))
+
+    def _solve(self, sources: DataFrame) -> DataFrame:
+        """Each source's ``tilt``, and the words that are ``missing`` if all rates round down."""
+        duals = self._first_guesses(sources)
+        for _ in range(MAX_NEWTON_STEPS):
+            duals = cut_lineage(self._newton_step(duals.select(*_DUAL)))
+            if not duals.where("is_open").count():
+                return duals
+        raise ArithmeticError(f"The rates did not settle in {MAX_NEWTON_STEPS} steps.")
 
-    def _solve(self, sources: pd.DataFrame) -> pd.DataFrame:
-        """Add each source's ``tilt``, and the words that are ``missing`` if all rates round down.
+    def _first_guesses(self, sources: DataFrame) -> DataFrame:
+        """A ``tilt`` for each source, between a ``low`` and a ``high`` that hold the solution."""
+        target, size = F.col("target"), F.col("source_size")
+        gain = F.coalesce(F.log(F.try_divide(target, size)), F.lit(0.0))
+        near = gain / F.col("longest")
+        far = F.when(gain > 0, math.log(self._max_copies)).otherwise(gain) / F.col("shortest")
+        low, high = F.least(near, far), F.greatest(near, far)
+        tilt = (
+            F.when(target == 0, -math.inf)
+            .when(target >= self._max_copies * size, math.inf)
+            .otherwise(F.least(F.greatest(gain / F.col("typical"), low), high))
+        )
+        return sources.withColumns({"tilt": tilt, "low": low, "high": high})
+
+    def _newton_step(self, duals: DataFrame) -> DataFrame:
+        """Move the tilt of every source that ``is_open``, which means not yet at its target.
 
-        A document has one source, so the dual's Hessian is diagonal. A Newton step that leaves the
+        A document has one source, so the dual's Hessian is diagonal. A step that leaves the
         interval known to hold the solution is replaced by the interval's geometric middle.
         """
-        target, size = sources["target"].to_numpy(), sources["source_size"].to_numpy()
-        ceiling = math.log(self._max_copies)
-        is_full, is_unused = target >= self._max_copies * size, target == 0
-        gain = np.log(np.where(is_unused, 1.0, target / np.maximum(size, 1)))
-        far = np.where(gain > 0, ceiling, gain) / sources["shortest"].to_numpy()
-        low, high = np.sort([gain / sources["longest"].to_numpy(), far], axis=0)
-        start = np.clip(gain / sources["typical"].to_numpy(), low, high)
-        tilt = np.select([is_unused, is_full], [-math.inf, math.inf], start)
-
-        for _ in range(MAX_NEWTON_STEPS):
-            expected, curvature, whole = self._sums(sources.assign(tilt=tilt))
-            gradient = expected - target
-            is_open = np.abs(gradient) > TOLERANCE * np.maximum(size, 1)
-            if not is_open.any():
-                return sources.assign(tilt=tilt, missing=target - whole)
-            low = np.where(is_open & (gradient < 0), tilt, low)
-            high = np.where(is_open & (gradient > 0), tilt, high)
-            newton = tilt - gradient / np.maximum(curvature, TOLERANCE)
-            middle = np.sign(gain) * np.sqrt(low * high)
-            tilt = np.select([~is_open, (low < newton) & (newton < high)], [tilt, newton], middle)
-        raise ArithmeticError(f"The rates did not settle in {MAX_NEWTON_STEPS} steps.")
-
-    def _sums(self, sources: pd.DataFrame) -> list[np.ndarray]:
-        """Per source: the words expected, their slope in the tilt, and those in whole copies."""
-        size, words = F.col("size"), F.col("words")
-        rate = self.rate(size, F.col("tilt"))
+        size, words, tilt, target = map(F.col, ("size", "words", "tilt", "target"))
+        rate = self.rate(size, tilt)
         slope = F.when(rate < self._max_copies, rate * self._lever(size))
-        sums = (_exact_sum(words * factor) for factor in (rate, slope, F.floor(rate)))
-        totals = _with_plans(self._lengths, self._as_table(sources)).groupBy("place").agg(*sums)
-        return [column.to_numpy() for column in totals.toArrow().sort_by("place").columns[1:]]
+        lengths = self.attach(self._lengths, F.col("source"), duals, "dual")
+        sums = lengths.select(size, words, "dual.*").groupBy(*_DUAL).agg(
+            (_exact_sum(words * rate) - target).alias("gradient"),
+            _exact_sum(words * slope).alias("curvature"),
+            (target - _exact_sum(words * F.floor(rate))).alias("missing"),
+        )
+
+        gradient = F.col("gradient")
+        is_open = F.abs(gradient) > TOLERANCE * F.greatest("source_size", F.lit(1))
+        low = F.when(gradient < 0, tilt).otherwise(F.col("low"))
+        high = F.when(gradient > 0, tilt).otherwise(F.col("high"))
+        newton = tilt - gradient / F.greatest("curvature", F.lit(TOLERANCE))
+        moved = (
+            F.when(~is_open, tilt)
+            .when((low < newton) & (newton < high), newton)
+            .otherwise(F.signum(tilt) * F.sqrt(low * high))
+        )
+        return sums.withColumns({"tilt": moved, "low": low, "high": high, "is_open": is_open})
 
-    def _roundings(self, plans: DataFrame) -> DataFrame:
+    def _roundings(self, solved: DataFrame) -> DataFrame:
         """Per source, the ``cut_off`` before which all turns round up, and the later ``fillers``.
 
         Running totals are taken in slices, so a source of any size is shared among tasks.
         """
-        turn = _turn(self.rate(F.col("size"), F.col("tilt")), F.col("draw")).alias("turn")
-        waiting = _with_plans(self._docs, plans).select("place", "missing", "size", turn).dropna()
-        queue = waiting.groupBy("place", "missing", "turn").agg(F.sum("size").alias("words"))
-        queue = with_running_totals(queue, ["place"], [F.col("turn")], so_far=F.col("words"))
+        docs = self.attach(self._docs, F.col("source"), solved, "plan")
+        turn = _turn(self.rate(F.col("size"), F.col("plan.tilt")), F.col("draw")).alias("turn")
+        waiting = docs.select("plan.key", "plan.missing", "size", turn).dropna()
+        queue = waiting.groupBy("key", "missing", "turn").agg(F.sum("size").alias("words"))
+        queue = with_running_totals(queue, ["key"], [F.col("turn")], so_far=F.col("words"))
         overshoot = F.col("so_far") - F.col("missing")
         sides = queue.withColumn("fits", overshoot <= 0)
-        candidates = first_rows(sides, ["place", "fits"], [F.abs(overshoot)], FILL_CANDIDATES)
-        schema = "place long, cut_off double, fillers array<double>"
-        return candidates.groupBy("place").applyInPandas(_fill_gap, schema)
+        candidates = first_rows(sides, ["key", "fits"], [F.abs(overshoot)], FILL_CANDIDATES)
+        schema = "key binary, cut_off double, fillers array<double>"
+        return candidates.groupBy("key").applyInPandas(_fill_gap, schema)
 
-    def _as_table(self, sources: pd.DataFrame) -> DataFrame:
-        numbers = pa.Table.from_pandas(sources.drop(columns="source"), preserve_index=False)
-        table = numbers.append_column("source", pa.array(sources["source"], pa.string()))
-        return self._docs.sparkSession.createDataFrame(table)
+
+def _key(source: Column) -> Column:
+    """Stands for a source in joins. It is never null, and never longer than a digest."""
+    return F.coalesce(text_digest(source), F.lit(b""))
 
 
 def _turn(rate: Column, draw: Column) -> Column:
@@ -241,12 +301,9 @@ def _fill_gap(candidates: pd.DataFrame) -> pd.DataFrame:
     _, taken = min([plain, *others], key=lambda outcome: outcome[0])
     cut_off = next((turn for at, turn in enumerate(turns) if at not in taken), math.inf)
     fillers = [turns[at] for at in sorted(taken) if turns[at] > cut_off]
-    return pd.DataFrame({"place": [first.place], "cut_off": [cut_off], "fillers": [fillers]})
-
-
-def _with_plans(rows: DataFrame, plans: DataFrame) -> DataFrame:
-    return rows.join(F.broadcast(plans), rows["source"].eqNullSafe(plans["source"]))
+    return pd.DataFrame({"key": [first.key], "cut_off": [cut_off], "fillers": [fillers]})
 
 
-def _exact_sum(terms: Column) -> Column:
-    return F.coalesce(F.sum(terms.cast(_EXACT)).cast("double"), F.lit(0.0))
+def _exact_sum(terms: Column, decimals: int = 6) -> Column:
+    """A sum that does not depend on the order of its terms, so every run takes the same steps."""
+    return F.coalesce(F.sum(terms.cast(f"decimal(38, {decimals})")).cast("double"), F.lit(0.0))

@@ -1,28 +1,18 @@
 """The production settings that the ready-made queries and the corpus pipeline share."""
 
 import os
-from collections.abc import Sequence
-from itertools import cycle, islice
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versegate.llm import bpe, toxicity
+from versegate.llm import bpe, mixing, toxicity
 from versegate.llm.bpe_vocabulary import Vocabulary
 from versegate.sources.tables import read_table, spread
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 TOXIC_KINDS = 4
-SOURCE_WEIGHTS = (3, 1, 2)
-
-
-def source_weights(sources: Sequence[str | None]) -> list[int]:
-    """``SOURCE_WEIGHTS``, repeated along the sorted sources."""
-    return list(islice(cycle(SOURCE_WEIGHTS), len(sources)))
-
-
-MIX = {"weights": source_weights, "budget": 1.5, "max_copies": 2}
+MIX = {"weights": mixing.in_turn(3, 1, 2), "budget": 1.5, "max_copies": 2}
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
