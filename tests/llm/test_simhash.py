@@ -3,11 +3,12 @@ from itertools import pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.samples import ODD_DOCUMENTS, documents, prose, with_clashing_columns
 from tests.support.comparing import table, tuples
-from versegate.llm import hamming, simhash
+from versegate.llm import crowds, hamming, simhash
 from versegate.llm.components import as_stars, smallest_reachable
 
 CODES = "node bigint, code bigint"
@@ -32,6 +33,38 @@ def test_links_connect_what_all_pairs_would(spark, distance, n_parts, tile_codes
     assert brute_force.components(codes, links) == brute_force.near_components(codes, distance)
 
 
+def test_thinning_crowds_loses_no_link_and_spares_most_pairs(spark, monkeypatch):
+    draw, compared, compare = random.Random(4), [], hamming._compare
+    flips = (draw.sample(range(63), draw.choice([2, 2, 3, 3, 4, 7])) for _ in range(1200))
+    centres = [0, 0, 0, 0, 0x3FF]
+    crowd = {draw.choice(centres) ^ sum(1 << bit for bit in bits) for bits in flips}
+    values = sorted({*crowd, *clustered_codes(200).values()})
+    codes = dict(enumerate(draw.sample(values, len(values))))
+
+    def counting(entries, *settings):
+        sides = entries.groupBy("part", "key").agg(F.count_if("probes"), F.count("*"))
+        compared.extend(asking * (total - asking) for *_, asking, total in tuples(sides))
+        return compare(entries, *settings)
+
+    monkeypatch.setattr(hamming, "_compare", counting)
+    hamming.spanning_links(table(spark, CODES, codes.items()), 4, tile_codes=100)
+    n_plain = sum(compared)
+    compared.clear()
+    monkeypatch.setattr(hamming, "CROWD_TILES", 2)
+    monkeypatch.setattr(crowds, "RUN_CODES", 100)
+    links = tuples(hamming.spanning_links(table(spark, CODES, codes.items()), 4, tile_codes=50))
+    assert brute_force.components(codes, links) == brute_force.near_components(codes, 4)
+    assert sum(compared) < 0.6 * n_plain
+
+
+def test_only_pairs_within_the_crowd_no_longer_meet(spark):
+    rows = [(0, node, probes, 1) for node in (1, 2) for probes in (False, True)]
+    entries = table(spark, "part int, node bigint, probes boolean, crowd bigint", rows)
+    placed = tuples(crowds.set_apart(entries))
+    meetings = [(a[1], b[1]) for a, b in product(placed, placed) if a[0] == b[0] and a[2] > b[2]]
+    assert sorted(meetings) == [(1, 2), (2, 1), (2, 2)]
+
+
 def test_correlated_bits_share_a_part_that_crowded_codes_skip(spark):
     draw, twins = random.Random(1), range(0, 64, 4)
     together = sum(1 << bit for bit in twins)

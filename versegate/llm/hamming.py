@@ -19,12 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from versegate.llm import crowds
 from versegate.llm.batches import bound_batches, offsets_of
 from versegate.llm.components import as_stars
 from versegate.sources.workspace import cut_lineage
 
 BITS = 64
 TILE_CODES = 1024
+# From a grid of this side on, grouping a bucket's codes first costs less than comparing them all.
+CROWD_TILES = 16
 MAX_BROADCAST_BUCKETS = 100_000
 # Shuffling one probe costs about as much as verifying so many candidates.
 PROBE_COST = 50
@@ -41,7 +44,8 @@ def spanning_links(
     """Links (``high``, ``low``) that connect the same nodes as all pairs within the distance would.
 
     ``codes`` has one row per ``node`` and is read several times; equal values of ``code`` should
-    have been merged. A bucket of more than ``tile_codes`` codes is shared among tasks in tiles.
+    have been merged. A bucket of more than ``tile_codes`` codes is shared among tasks in tiles. In
+    a far larger one, pairs that are known to be connected are not compared.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"The distance must lie between 0 and {BITS - 1}.")
@@ -51,13 +55,16 @@ def spanning_links(
     keys = _masked([part.bits for part in plan.parts])
     members = codes.select(keys.alias(*_BUCKET), "node", "code", F.lit(False).alias("probes"))
     probes = codes.mapInArrow(plan.probes, _ENTRY).withColumn("probes", F.lit(True))
+    entries = members.unionByName(probes)
+    grids = _grids(entries, tile_codes)
+    crowded = grids.where(F.least("n_rows", "n_columns") >= CROWD_TILES)
+    if crowded.isEmpty():
+        return _compare(entries, grids, max_distance)
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles in batches:
-            links = np.hstack([np.empty((2, 0), np.int64), *_verified(tiles, max_distance)])
-            yield pa.record_batch([*as_stars(links)], names=["high", "low"])
-
-    return _tiles(members.unionByName(probes), tile_codes).mapInArrow(verify, "high long, low long")
+    known, unsettled = _thinned(entries.join(crowded, [*_BUCKET], "left_semi"), max_distance)
+    ordinary = _compare(entries.join(crowded, [*_BUCKET], "left_anti"), grids, max_distance)
+    remaining = _compare(unsettled, _grids(unsettled, tile_codes), max_distance)
+    return known.unionByName(ordinary).unionByName(remaining)
 
 
 @dataclass(frozen=True)
@@ -224,23 +231,56 @@ def _keys_within(part: Part, codes: np.ndarray, thresholds: np.ndarray) -> Itera
             yield some.repeat(len(flips)), (own_keys[some, None] ^ flips).ravel()
 
 
-def _tiles(entries: DataFrame, tile_codes: int) -> DataFrame:
-    """Lists of ``askers`` and ``members``, such that each probe meets each member of its bucket.
+def _thinned(entries: DataFrame, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """For crowded buckets: the links that come cheaply, and the entries that are left to compare.
 
-    A crowded bucket becomes a grid: a probe joins all tiles of one row, a member all of one column.
+    An entry then goes under the smallest node that those links connect it to.
     """
-    probes, entry = F.col("probes"), F.struct("node", "code")
+    entries = cut_lineage(entries)
+    roots = crowds.rough_groups(entries.select("node", "code").distinct(), max_distance)
+    named = entries.join(roots, "node", "left").withColumn("node", F.coalesce("root", "node"))
+    named = cut_lineage(named.drop("root"))
+    largest = _per_bucket(crowds.largest_groups(named, _BUCKET))
+    return roots.toDF("high", "low"), crowds.set_apart(named.join(largest, [*_BUCKET]))
+
+
+def _grids(entries: DataFrame, tile_codes: int) -> DataFrame:
+    """The ``n_rows`` and ``n_columns`` of tiles for each bucket that needs more than one."""
+    probes = F.col("probes")
     grids = entries.groupBy(*_BUCKET).agg(
         F.ceil(F.count_if(probes) / tile_codes).alias("n_rows"),
         F.ceil(F.count_if(~probes) / tile_codes).alias("n_columns"),
     )
-    grids = cut_lineage(grids.where(F.greatest("n_rows", "n_columns") > 1))
-    if grids.count() <= MAX_BROADCAST_BUCKETS:
-        grids = F.broadcast(grids)
+    return _per_bucket(grids.where(F.greatest("n_rows", "n_columns") > 1))
+
+
+def _per_bucket(facts: DataFrame) -> DataFrame:
+    """A few numbers per bucket, stored, and marked for broadcast if the buckets are few."""
+    facts = cut_lineage(facts)
+    return F.broadcast(facts) if facts.count() <= MAX_BROADCAST_BUCKETS else facts
+
+
+def _compare(entries: DataFrame, grids: DataFrame, max_distance: int) -> DataFrame:
+    """Links that connect every probe to the members of its bucket that are within the distance."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tiles in batches:
+            links = np.hstack([np.empty((2, 0), np.int64), *_verified(tiles, max_distance)])
+            yield pa.record_batch([*as_stars(links)], names=["high", "low"])
+
+    return _tiles(entries, grids).mapInArrow(verify, "high long, low long")
+
+
+def _tiles(entries: DataFrame, grids: DataFrame) -> DataFrame:
+    """Lists of ``askers`` and ``members``, such that each probe meets each member of its bucket.
+
+    A crowded bucket becomes a grid: a probe joins all tiles of one row, a member all of one column.
+    """
+    probes, entry = F.col("probes"), F.struct("node", "code")
 
     def places(count: str, takes_one: Column) -> Column:
         n = F.greatest(count, F.lit(1))
-        own = F.array(F.pmod(F.xxhash64("node"), n))
+        own = F.array(F.pmod(F.xxhash64("node", "code"), n))
         return F.explode(F.when(takes_one, own).otherwise(F.sequence(F.lit(0), n - 1)))
 
     tiles = (
