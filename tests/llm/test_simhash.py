@@ -34,7 +34,7 @@ def test_links_connect_what_all_pairs_would(spark, distance, n_parts, tile_codes
 
 
 def test_thinning_crowds_loses_no_link_and_spares_most_pairs(spark, monkeypatch):
-    draw, compared, compare = random.Random(4), [], hamming._compare
+    draw, compared, names, compare = random.Random(4), [], set(), hamming._compare
     flips = (draw.sample(range(63), draw.choice([2, 2, 3, 3, 4, 7])) for _ in range(1200))
     centres = [0, 0, 0, 0, 0x3FF]
     crowd = {draw.choice(centres) ^ sum(1 << bit for bit in bits) for bits in flips}
@@ -44,16 +44,19 @@ def test_thinning_crowds_loses_no_link_and_spares_most_pairs(spark, monkeypatch)
     def counting(entries, *settings):
         sides = entries.groupBy("part", "key").agg(F.count_if("probes"), F.count("*"))
         compared.extend(asking * (total - asking) for *_, asking, total in tuples(sides))
+        names.update(tuples(entries.select("code", "node")))
         return compare(entries, *settings)
 
     monkeypatch.setattr(hamming, "_compare", counting)
     hamming.spanning_links(table(spark, CODES, codes.items()), 4, tile_codes=100)
     n_plain = sum(compared)
     compared.clear()
+    names.clear()
     monkeypatch.setattr(hamming, "CROWD_TILES", 2)
     monkeypatch.setattr(crowds, "RUN_CODES", 100)
     links = tuples(hamming.spanning_links(table(spark, CODES, codes.items()), 4, tile_codes=50))
     assert brute_force.components(codes, links) == brute_force.near_components(codes, 4)
+    assert len(names) == len(codes), "a code has different names in different buckets"
     assert sum(compared) < 0.6 * n_plain
 
 

@@ -21,7 +21,7 @@ RUN_CODES = 512
 
 
 def rough_groups(codes: DataFrame, max_distance: int) -> DataFrame:
-    """For rows of ``node`` and ``code``: each ``node`` that reaches a smaller one, with its ``root``.
+    """Of rows (``node``, ``code``), each ``node`` that reaches a smaller one, with its ``root``.
 
     Every link that is followed is within the distance, but not every such link is followed.
     """
@@ -46,10 +46,12 @@ def largest_groups(entries: DataFrame, bucket: Sequence[str]) -> DataFrame:
 def set_apart(entries: DataFrame) -> DataFrame:
     """Give the probes of each bucket's ``crowd`` a bucket of their own, with a negative ``part``.
 
-    Only members outside the crowd follow them there. All other probes still meet all members.
+    Only members outside the crowd follow them there. All other probes still meet all members, and
+    a bucket whose ``crowd`` is null stays as it is.
     """
     part, probes, in_crowd = F.col("part"), F.col("probes"), F.col("node") == F.col("crowd")
-    parts = F.array(F.when(~(probes & in_crowd), part), F.when(probes == in_crowd, -1 - part))
+    own = F.when(probes & in_crowd, None).otherwise(part)
+    parts = F.array(own, F.when(probes == in_crowd, -1 - part))
     return entries.withColumn("part", F.explode(F.array_compact(parts))).drop("crowd")
 
 

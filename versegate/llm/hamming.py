@@ -52,19 +52,21 @@ def spanning_links(
     bound_batches(codes.sparkSession)
     codes = codes.select("node", "code")
     plan = ProbePlan.fit(codes, max_distance, n_parts)
-    keys = _masked([part.bits for part in plan.parts])
-    members = codes.select(keys.alias(*_BUCKET), "node", "code", F.lit(False).alias("probes"))
-    probes = codes.mapInArrow(plan.probes, _ENTRY).withColumn("probes", F.lit(True))
-    entries = members.unionByName(probes)
+    entries = _entries(codes, plan)
     grids = _grids(entries, tile_codes)
     crowded = grids.where(F.least("n_rows", "n_columns") >= CROWD_TILES)
     if crowded.isEmpty():
         return _compare(entries, grids, max_distance)
 
-    known, unsettled = _thinned(entries.join(crowded, [*_BUCKET], "left_semi"), max_distance)
-    ordinary = _compare(entries.join(crowded, [*_BUCKET], "left_anti"), grids, max_distance)
-    remaining = _compare(unsettled, _grids(unsettled, tile_codes), max_distance)
-    return known.unionByName(ordinary).unionByName(remaining)
+    in_crowds = entries.join(crowded, [*_BUCKET], "left_semi").select("node", "code").distinct()
+    roots = crowds.rough_groups(in_crowds, max_distance)
+    # Only the larger node of a pair reports it, so a code must go under one name in all buckets.
+    renamed = codes.join(roots, "node", "left").selectExpr("coalesce(root, node) AS node", "code")
+    entries = _entries(cut_lineage(renamed), plan)
+    largest = crowds.largest_groups(entries.join(crowded, [*_BUCKET], "left_semi"), _BUCKET)
+    entries = crowds.set_apart(entries.join(_per_bucket(largest), [*_BUCKET], "left"))
+    remaining = _compare(entries, _grids(entries, tile_codes), max_distance)
+    return roots.toDF("high", "low").unionByName(remaining)
 
 
 @dataclass(frozen=True)
@@ -231,17 +233,12 @@ def _keys_within(part: Part, codes: np.ndarray, thresholds: np.ndarray) -> Itera
             yield some.repeat(len(flips)), (own_keys[some, None] ^ flips).ravel()
 
 
-def _thinned(entries: DataFrame, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """For crowded buckets: the links that come cheaply, and the entries that are left to compare.
-
-    An entry then goes under the smallest node that those links connect it to.
-    """
-    entries = cut_lineage(entries)
-    roots = crowds.rough_groups(entries.select("node", "code").distinct(), max_distance)
-    named = entries.join(roots, "node", "left").withColumn("node", F.coalesce("root", "node"))
-    named = cut_lineage(named.drop("root"))
-    largest = _per_bucket(crowds.largest_groups(named, _BUCKET))
-    return roots.toDF("high", "low"), crowds.set_apart(named.join(largest, [*_BUCKET]))
+def _entries(codes: DataFrame, plan: ProbePlan) -> DataFrame:
+    """A row for each bucket that a code is a member of, and for each that it ``probes``."""
+    keys = _masked([part.bits for part in plan.parts])
+    members = codes.select(keys.alias(*_BUCKET), "node", "code", F.lit(False).alias("probes"))
+    probes = codes.mapInArrow(plan.probes, _ENTRY).withColumn("probes", F.lit(True))
+    return members.unionByName(probes)
 
 
 def _grids(entries: DataFrame, tile_codes: int) -> DataFrame:
@@ -302,7 +299,7 @@ def _verified(tiles: pa.RecordBatch, max_distance: int) -> Iterator[np.ndarray]:
     """Each tile's links. Every pair is found from both ends, so only the larger node reports it."""
     for (askers, asked), (members, held) in zip(*map(_nodes_and_codes, tiles.columns)):
         is_near = np.bitwise_count(asked[:, None] ^ held) <= max_distance
-        rows, columns = np.nonzero(is_near & (askers[:, None] > members))
+        rows, columns = divmod(np.flatnonzero(is_near & (askers[:, None] > members)), len(members))
         if len(rows):
             links = np.stack([askers[rows], members[columns]])
             yield as_stars(links) if len(rows) > len(askers) else links
