@@ -26,7 +26,7 @@ from versegate.sources.workspace import cut_lineage
 
 BITS = 64
 TILE_CODES = 1024
-# From a grid of this side on, grouping a bucket's codes first costs less than comparing them all.
+# Crowds are thinned once a bucket needs so many tiles each way. This changes only the work.
 CROWD_TILES = 16
 MAX_BROADCAST_BUCKETS = 100_000
 # Shuffling one probe costs about as much as verifying so many candidates.
@@ -44,8 +44,8 @@ def spanning_links(
     """Links (``high``, ``low``) that connect the same nodes as all pairs within the distance would.
 
     ``codes`` has one row per ``node`` and is read several times; equal values of ``code`` should
-    have been merged. A bucket of more than ``tile_codes`` codes is shared among tasks in tiles. In
-    a far larger one, pairs that are known to be connected are not compared.
+    have been merged. A bucket of more than ``tile_codes`` codes is shared among tasks in tiles.
+    Where there are far larger ones, pairs that are known to be connected are not compared.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"The distance must lie between 0 and {BITS - 1}.")
@@ -54,16 +54,15 @@ def spanning_links(
     plan = ProbePlan.fit(codes, max_distance, n_parts)
     entries = _entries(codes, plan)
     grids = _grids(entries, tile_codes)
-    crowded = grids.where(F.least("n_rows", "n_columns") >= CROWD_TILES)
-    if crowded.isEmpty():
+    if grids.where(F.least("n_rows", "n_columns") >= CROWD_TILES).isEmpty():
         return _compare(entries, grids, max_distance)
 
-    in_crowds = entries.join(crowded, [*_BUCKET], "left_semi").select("node", "code").distinct()
+    in_crowds = entries.join(grids, [*_BUCKET], "left_semi").select("node", "code").distinct()
     roots = crowds.rough_groups(in_crowds, max_distance)
     # Only the larger node of a pair reports it, so a code must go under one name in all buckets.
     renamed = codes.join(roots, "node", "left").selectExpr("coalesce(root, node) AS node", "code")
     entries = _entries(cut_lineage(renamed), plan)
-    largest = crowds.largest_groups(entries.join(crowded, [*_BUCKET], "left_semi"), _BUCKET)
+    largest = crowds.largest_groups(entries.join(grids, [*_BUCKET], "left_semi"), _BUCKET)
     entries = crowds.set_apart(entries.join(_per_bucket(largest), [*_BUCKET], "left"))
     remaining = _compare(entries, _grids(entries, tile_codes), max_distance)
     return roots.toDF("high", "low").unionByName(remaining)
