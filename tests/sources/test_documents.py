@@ -1,5 +1,7 @@
 import json
 
+import pytest
+
 from tests.support.comparing import stored_document, table, tuples
 from versegate.sources import documents
 
@@ -19,6 +21,26 @@ def test_a_document_is_joined_from_its_parts_and_is_none_if_cut_off(spark, tmp_p
     assert documents.read_document(spark, str(tmp_path)) == {"accuracy": 0.5}
 
 
+def test_a_folder_too_large_to_fetch_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(documents, "MAX_FETCHED_BYTES", 5)
+    (tmp_path / "part-00000").write_text('{"accuracy": 0.5}')
+    with pytest.raises(ValueError, match="more than 5 bytes"):
+        documents.read_document(spark, str(tmp_path))
+
+
+def test_every_matching_folder_shows_up_but_no_matching_file(spark, tmp_path):
+    for name in ("é +1", "no data"):
+        (tmp_path / name).mkdir()
+    for name in ("é +1/part-00000", "no data/_SUCCESS", "notes.txt", "_SUCCESS"):
+        (tmp_path / name).write_text("{}")
+    assert tuples(documents.read_metric_files(spark, f"{tmp_path}/*")) == [
+        (f"file:{tmp_path}/no data", ".", None),
+        (f"file:{tmp_path}/é +1", ".", None),
+        (f"file:{tmp_path}/é +1", "part-00000", "{}"),
+    ]
+    assert documents.read_metric_files(spark, f"{tmp_path}/*/absent").isEmpty()
+
+
 def test_publishing_a_model_again_leaves_the_other_models_alone(spark, tmp_path):
     def publish(*rows):
         records = table(spark, "model string, auc_roc double", rows)

@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from versegate.session import listing_in_bulk
 from versegate.sources import filesystem
 from versegate.sources.tables import summary_table
 
 MAX_NAME_LENGTH = 100
+MAX_FETCHED_BYTES = 64 * 1024 * 1024
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 _FILES = "folder string, file_name string, content string"
@@ -22,8 +24,14 @@ def write_document(spark: SparkSession, folder: str, document: dict | list) -> N
 
 
 def read_document(spark: SparkSession, folder: str) -> dict | list | None:
-    """The JSON document of one run's folder, or None if it is missing, empty or broken."""
-    parts = sorted(_data_files(spark, folder).select("file_name", "content").collect())
+    """The JSON document of one run's folder, or None if it is missing, empty or broken.
+
+    A folder that is too large to be one run's metrics is refused; ``read_metric_files`` reads any.
+    """
+    files = _data_files(spark, folder).select("file_name", "content")
+    if (files.agg(F.sum(F.octet_length("content"))).first()[0] or 0) > MAX_FETCHED_BYTES:
+        raise ValueError(f"{folder} holds more than {MAX_FETCHED_BYTES} bytes of metrics.")
+    parts = sorted(files.collect())
     try:
         return json.loads("\n".join(part.content for part in parts))
     except ValueError:
@@ -35,9 +43,8 @@ def read_metric_files(spark: SparkSession, pattern: str) -> DataFrame:
 
     Each folder also gets a row for itself, named ``.``, so that those without data show up.
     """
-    names = filesystem.matching_folders(spark, pattern)
-    entries = [{"folder": name, "file_name": "."} for name in names]
-    return summary_table(spark, entries, _FILES).unionByName(_data_files(spark, pattern))
+    folders = filesystem.matching_folders(spark, pattern).withColumn("file_name", F.lit("."))
+    return folders.unionByName(_data_files(spark, pattern), allowMissingColumns=True)
 
 
 def write_model_documents(records: DataFrame, folder: str) -> DataFrame:
@@ -98,9 +105,10 @@ def _data_files(spark: SparkSession, path: str, recursive: bool = False) -> Data
     """The ``part-`` files in the folders that match a path; no rows if there is no such folder."""
     if not filesystem.matches_anything(spark, path):
         return summary_table(spark, [], _FILES)
-    files = spark.read.text(
-        path, wholetext=True, pathGlobFilter="part-*", recursiveFileLookup=recursive
-    )
+    with listing_in_bulk(spark):
+        files = spark.read.text(
+            path, wholetext=True, pathGlobFilter="part-*", recursiveFileLookup=recursive
+        )
     location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return files.select(
         F.regexp_replace(location, "/[^/]*$", "").alias("folder"),

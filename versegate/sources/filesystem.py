@@ -3,6 +3,7 @@
 from contextlib import closing
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,8 +67,7 @@ def fingerprint(spark: SparkSession, path: str) -> dict:
 
     It covers each file's name, length and time of modification; no content is read.
     """
-    with listing_in_bulk(spark):
-        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    files = _listed_files(spark, path)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return dict(zip(("path", "files", "digest"), (path, *files.agg(F.count("*"), digest).first())))
 
@@ -78,11 +78,20 @@ def matches_anything(spark: SparkSession, pattern: str) -> bool:
     return bool(storage.globStatus(location))
 
 
-def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """The full names of the folders that match a glob pattern, sorted."""
+def matching_folders(spark: SparkSession, pattern: str) -> DataFrame:
+    """The full name of each ``folder`` that matches a glob pattern and is not hidden.
+
+    The names leave the JVM in one call. Which of them are files is told by Spark's own listing.
+    """
     storage, location = locate(spark, pattern)
-    matches = storage.globStatus(location) or []
-    return sorted(match.getPath().toString() for match in matches if match.isDirectory())
+    matches = storage.globStatus(location)
+    if not matches:
+        return spark.createDataFrame([], "folder string")
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
+    names = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
+    matched = spark.createDataFrame(pa.table({"folder": names}))
+    files = _listed_files(spark, pattern).select(F.col("path").alias("folder"))
+    return matched.where(~F.col("folder").rlike("/[_.][^/]*$")).join(files, "folder", "left_anti")
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -116,3 +125,8 @@ def read_small_file(spark: SparkSession, path: str) -> bytes:
     storage, location = locate(spark, path)
     with closing(storage.open(location)) as stream:
         return bytes(stream.readAllBytes())
+
+
+def _listed_files(spark: SparkSession, path: str) -> DataFrame:
+    with listing_in_bulk(spark):
+        return spark.read.load(path, "binaryFile", recursiveFileLookup=True).drop("content")
