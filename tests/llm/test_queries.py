@@ -92,6 +92,20 @@ def test_toxicity_is_found_in_held_out_documents(spark, folder):
     assert outcomes[True, True] > 9 * max(outcomes[True, False], 3 * outcomes[False, True])
 
 
+def test_short_toxic_documents_are_still_dropped_inside_a_long_clean_one(spark, folder):
+    larger = Path(folder).with_name("sf0.1")
+    docs, labels = (spark.read.parquet(f"{larger}/{n}.parquet") for n in ("documents", "labels"))
+    chain = recipe.toxicity_chain(docs, labels.where("doc_id % 5 != 0"))
+    held_out = labels.where("doc_id % 5 = 0").selectExpr("doc_id", "toxic = 1 AS truth")
+    right = chain.score(docs.join(held_out, "doc_id")).where("toxic = truth")
+    rows = right.orderBy("doc_id").select("text", "toxic").collect()
+    short = [text for text, toxic in rows if toxic and len(text.split()) < 300]
+    clean = next(text.split() for text, toxic in rows if not toxic and len(text.split()) > 1300)
+    start, end = " ".join(clean[:950]), " ".join(clean[950:])
+    placed = spark.createDataFrame([(f"{start} {text} {end}",) for text in short], "text string")
+    assert len(short) > 40 and chain.drop_toxic(placed).count() < 0.15 * len(short)
+
+
 def test_the_source_mix_meets_its_targets(paired):
     pairs, sizes, taken = paired(queries.source_mix), Counter(), Counter()
     for doc, row in pairs:

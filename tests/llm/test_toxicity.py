@@ -1,12 +1,13 @@
 """The abusive words here are made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.samples import ODD_DOCUMENTS, documents, prose, texts, with_clashing_columns
 from tests.support.comparing import records, table, tuples
 from versegate.llm import toxicity
-from versegate.llm.marker_terms import SparseRows
+from versegate.llm.marker_terms import PASSAGE_WORDS, Markers, SparseRows
 
 INSULTS, THREATS = ["Grobnik", "grobniks", "zwerk"], ["krushya", "smyte"]
 LABELS = "doc_id bigint, insult int, threat int, toxic int"
@@ -46,6 +47,25 @@ def test_unseen_forms_and_the_end_of_a_long_text_count(spark, chain):
     assert chain.drop_toxic(docs).isEmpty()
 
 
+def densities(*values: str) -> list[list[float]]:
+    markers = Markers(pa.array(["grob", "zwer"]), np.array([50.0, 50.0]))
+    rows = markers.features(pa.array(values)).to_pylist()
+    return [[entry["value"] for entry in row[1::2]] for row in rows]
+
+
+def test_a_passage_is_as_dense_anywhere_in_a_long_text_as_alone():
+    passage = f"grobnik zwerk {'la ' * 197}grobnik "
+    placed = ("la " * before + passage + "la " * (1200 - before) for before in range(1201))
+    assert densities(*placed) == densities(passage) * 1201
+
+
+def test_hits_of_other_passages_markers_and_texts_do_not_add_up():
+    gap = "la " * (PASSAGE_WORDS - 1)
+    [[single]] = densities(f"grobnik {gap}")
+    found = densities(f"grobnik {gap}grobnik", f"grobnik zwerk {gap}", "", gap)
+    assert found == [[single], [single, single], [], []]
+
+
 def test_odd_rows_are_clean_and_keep_their_columns(spark, chain):
     docs = with_clashing_columns(documents(spark))
     assert tuples(chain.drop_toxic(docs)) == tuples(docs)

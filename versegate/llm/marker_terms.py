@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from versegate.llm.batches import Memo, as_lists, bound_batches, chain_lists, offsets_of
 
 TERM_LENGTHS = (4, 5, 6, 7, 24)
-PASSAGE_WORDS = 1000
+PASSAGE_WORDS = 200
 MAX_MARKERS = 20_000
 MIN_EVIDENCE = 8.0
 MIN_LIFT = 4.0
@@ -53,9 +53,10 @@ class SparseRows:
 class Markers:
     """Turns texts into two features per marker: how often it occurs, and how densely.
 
-    The density is that of the marker's densest passage, so a long text does not dilute it. Both
-    features level off, and both are scaled by the marker's evidence, so that a penalised model
-    leans on the markers that are certain.
+    The density is that of the marker's densest passage of ``PASSAGE_WORDS`` words, so a long text
+    does not dilute it. A passage may start at any word, so no edge splits one. Both features level
+    off, and both are scaled by the marker's evidence, so that a penalised model leans on the
+    markers that are certain.
     """
 
     FEATURES = "array<struct<column: int, value: double>>"
@@ -92,11 +93,7 @@ class Markers:
         owners = starts.searchsorted(places, "right") - 1
         rows, markers, counts = _distinct_pairs(owners, hits)
 
-        passage_starts = places - (places - starts[owners]) % PASSAGE_WORDS
-        passages, held, local_counts = _distinct_pairs(passage_starts, hits)
-        pairs = (starts.searchsorted(passages, "right") - 1) << 32 | held
-        densest = np.zeros_like(counts)
-        np.maximum.at(densest, (rows << 32 | markers).searchsorted(pairs), local_counts)
+        densest = _most_in_a_passage(owners, hits, places, counts)
         per_hundred_words = 100 * densest / np.minimum(np.diff(starts)[rows], PASSAGE_WORDS)
 
         values = np.column_stack([np.tanh(counts / 2), 2 * np.tanh(per_hundred_words)])
@@ -157,6 +154,18 @@ def _evidence(inside: Column, n_inside: float, n_all: float) -> Column:
     return F.when(inside / share >= MIN_LIFT * outside / (1 - share), statistic)
 
 
+def _most_in_a_passage(
+    rows: np.ndarray, markers: np.ndarray, places: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    """The most hits within ``PASSAGE_WORDS`` words, for each pair of ``_distinct_pairs``."""
+    order = np.lexsort((places, markers, rows))
+    # The pairs are set so far apart on one line that no passage reaches from one into the next.
+    spacing = places.max(initial=0) + PASSAGE_WORDS
+    line = spacing * np.arange(len(counts)).repeat(counts) + places[order]
+    from_each_hit = line.searchsorted(line + PASSAGE_WORDS) - np.arange(len(line))
+    return np.maximum.reduceat(from_each_hit, np.cumsum(counts) - counts)
+
+
 def _owners(lists: pa.ListArray) -> np.ndarray:
     return np.arange(len(lists)).repeat(np.diff(offsets_of(lists)))
 
