@@ -94,6 +94,30 @@ def test_without_pages_nothing_is_learned_or_extracted(spark):
     assert extracted(pages(spark, ARTICLE), untrained) == [""]
 
 
+def test_copies_of_pages_do_not_change_what_is_learned(spark):
+    once = pages(spark, *(f"<article><p>{prose(n)}</article>" for n in range(5)))
+    copied = once.crossJoin(spark.range(4000))
+    plain, repeated = (html_extraction.self_labelled(rows) for rows in (once, copied))
+    assert extracted(pages(spark, ARTICLE), html_extraction.train(repeated)) == [MAIN_TEXT]
+    assert tuples(repeated) == tuples(plain)
+
+
+def test_copies_of_labelled_pages_count_once(spark):
+    once = table(spark, "html string, text string", [(page, MAIN_TEXT) for page in LAYOUTS])
+    copied = once.crossJoin(spark.range(2000))
+    assert html_extraction.train(copied, max_pages=4) == html_extraction.train(once, max_pages=4)
+
+
+def test_text_without_a_page_to_learn_from_is_an_error(spark):
+    blank = [f"<script>{number}</script>" for number in range(500)]
+    assert html_extraction.self_labelled(pages(spark, *blank)).isEmpty()
+    with pytest.raises(ValueError, match="No page to learn from"):
+        html_extraction.self_labelled(pages(spark, ARTICLE, *blank), n_sampled=2)
+    for unusable in ((ARTICLE, None), ("<p>a" * (html_extraction.MAX_TRAINING_BLOCKS + 1), "a")):
+        with pytest.raises(ValueError, match="No page to learn from"):
+            html_extraction.train(table(spark, "html string, text string", [unusable]))
+
+
 def test_viterbi_finds_the_best_of_all_labellings():
     draw = np.random.default_rng(0)
     for _ in range(30):

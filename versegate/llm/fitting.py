@@ -25,8 +25,18 @@ def bounded_sample(rows: DataFrame, max_rows: int, *key: str) -> DataFrame:
     send its own best ``max_rows`` to the one that picks the sample.
     """
     draw = uniform_draw(*key, purpose="fitting")
-    with_spare = (max_rows**0.5 + _SPARE_DEVIATIONS / 2) ** 2
-    return rows.where(draw < with_spare / max(rows.count(), 1)).orderBy(draw).limit(max_rows)
+    return rows.where(draw < _share_to_read(max_rows, rows.count())).orderBy(draw).limit(max_rows)
+
+
+def distinct_sample(rows: DataFrame, max_rows: int) -> DataFrame:
+    """A ``bounded_sample`` of the distinct rows, however often each is repeated.
+
+    Copies share their hash, so it is the hashes that are counted. Only they and the few rows with a
+    real chance are shuffled.
+    """
+    draw = uniform_draw(*rows.columns, purpose="fitting")
+    share = _share_to_read(max_rows, rows.select(draw).distinct().count())
+    return rows.where(draw < share).distinct().orderBy(draw).limit(max_rows)
 
 
 def save_model(path: str, kind: str, **parameters) -> None:
@@ -72,6 +82,10 @@ def minimise(
     return point
 
 
+def _share_to_read(max_rows: int, n_rows: int) -> float:
+    return (max_rows**0.5 + _SPARE_DEVIATIONS / 2) ** 2 / max(n_rows, 1)
+
+
 def _inverse_curvature_times(gradient: np.ndarray, history: deque) -> np.ndarray:
     if not history:
         return gradient / max(np.linalg.norm(gradient), 1.0)

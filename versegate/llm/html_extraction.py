@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from versegate.llm.batches import text_or_empty, with_row_fields
 from versegate.llm.crf import ChainCrf
-from versegate.llm.fitting import bounded_sample
+from versegate.llm.fitting import distinct_sample
 from versegate.llm.html_augmentation import laid_out_anew
+from versegate.llm.html_blocks import Page
 from versegate.llm.html_features import N_STEPS, Layout
 from versegate.sources.workspace import cut_lineage
 
@@ -44,11 +45,11 @@ def extract(pages: DataFrame, model: ChainCrf, html_col: str = "html") -> DataFr
 
 
 def train(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> ChainCrf:
-    """Fit the model to at most ``max_pages`` rows of ``html`` and its true main ``text``.
+    """Fit the model to at most ``max_pages`` distinct rows of ``html`` and its true main ``text``.
 
     A block is article if it aligns with a line of that text. Rows with a null text and pages of
-    more than ``MAX_TRAINING_BLOCKS`` blocks are not learned from. A model that has seen no page
-    extracts nothing.
+    more than ``MAX_TRAINING_BLOCKS`` blocks are not learned from. It is an error if that leaves
+    none of the pages with text. Without any such page, the model extracts nothing.
     """
 
     def items(page: dict) -> tuple:
@@ -63,10 +64,15 @@ def train(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> ChainCrf:
 
     known = labelled.where(F.col("text").isNotNull())
     known = known.select(*(text_or_empty(name).alias(name) for name in ("html", "text")))
-    sample = bounded_sample(known, max_pages, "html")
+    sample = distinct_sample(known, max_pages)
     described = with_row_fields(sample, items, F.struct("html", "text"), _ITEMS)
     sequences = described.select(F.xxhash64("html").alias("draw"), "items").toArrow()
-    return ChainCrf.fit(sequences.sort_by("draw")["items"].combine_chunks(), N_STEPS)
+    sequences = sequences.sort_by("draw")["items"].combine_chunks()
+    if not len(sequences.flatten()) and _has_text(labelled):
+        raise ValueError(
+            f"No page to learn from: one needs a known text and 1 to {MAX_TRAINING_BLOCKS} blocks."
+        )
+    return ChainCrf.fit(sequences, N_STEPS)
 
 
 def self_labelled(
@@ -77,11 +83,13 @@ def self_labelled(
 ) -> DataFrame:
     """Rows for ``train``, for a crawl that nobody has labelled.
 
-    Of ``n_sampled`` pages, those that declare their article are labelled by that declaration. The
-    words of all sampled pages are also set in about ``n_augmented`` other layouts.
+    Of ``n_sampled`` distinct pages, those that declare their article are labelled by that
+    declaration. The words of all sampled pages are also set in about ``n_augmented`` other layouts.
+    It is an error if the crawl has text and the sample has none.
     """
     markup = pages.select(text_or_empty(html_col).alias("html"))
-    n_layouts = math.ceil(n_augmented / max(min(pages.count(), n_sampled), 1))
+    sample = cut_lineage(distinct_sample(markup, n_sampled))
+    n_layouts = math.ceil(n_augmented / max(sample.count(), 1))
 
     def labelled(page: dict) -> tuple:
         layout = Layout(page["html"])
@@ -93,5 +101,16 @@ def self_labelled(
 
     seeded = F.struct("html", F.xxhash64("html").alias("seed"))
     fields = "pages array<struct<html: string, text: string>>"
-    made = with_row_fields(bounded_sample(markup, n_sampled, "html"), labelled, seeded, fields)
-    return cut_lineage(made.select(F.inline("pages")).where(F.col("text").isNotNull()))
+    made = with_row_fields(sample, labelled, seeded, fields)
+    examples = cut_lineage(made.select(F.inline("pages")).where(F.col("text").isNotNull()))
+    if examples.where(F.col("text") != "").isEmpty() and _has_text(markup):
+        raise ValueError(f"No page to learn from among {n_sampled} sampled ones: sample more.")
+    return examples
+
+
+def _has_text(pages: DataFrame) -> bool:
+    def shows_text(markup: str) -> tuple:
+        return (bool(Page(markup).blocks),)
+
+    shown = with_row_fields(pages, shows_text, text_or_empty("html"), "shows_text boolean")
+    return not shown.where("shows_text").isEmpty()
