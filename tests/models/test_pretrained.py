@@ -1,4 +1,5 @@
 import math
+import re
 
 import pytest
 
@@ -46,6 +47,17 @@ def test_every_window_is_framed_by_the_special_tokens(spark, tmp_path):
     assert tuples(embedded.select("embedding")) == [([0.25, 0.25, 0.5],)]
 
 
+def test_the_windows_of_a_long_text_are_shared_among_tasks(spark, tmp_path, capsys):
+    folder = write_lookup_model(tmp_path, {"a": [1, 0], "b": [0, 1]})
+    mostly_a, only_b = (7, "a " * 300 + "b " * 100), (7, "b " * 400)
+    rows = table(spark, "song_id bigint, text string", [mostly_a, mostly_a, only_b, (7, "a")])
+    embedded = PretrainedEncoder(folder, dimension=2, max_tokens=7).embed(rows)
+    expected = [(7, [0, 1]), (7, [0.75, 0.25]), (7, [0.75, 0.25]), (7, [1, 0])]
+    assert sorted(tuples(embedded)) == expected
+    embedded.explain()
+    assert re.search(r"Exchange hashpartitioning\(\S+, place#", capsys.readouterr().out)
+
+
 def test_a_binary_classifier_feeds_the_toxicity_rule(spark, tmp_path):
     classes = {"id2label": {0: "neutral", 1: "toxic"}}
     folder = write_lookup_model(tmp_path, {"sun": [2, 0], "grr": [0, 2]}, **classes)
@@ -72,6 +84,15 @@ def test_zero_shot_pairs_every_window_with_each_hypothesis(spark, tmp_path):
     assert decisions == [(1.0, "explicit", probability((16 - 8) / 8))] * 2
 
 
+def test_hypotheses_of_different_lengths_meet_the_same_windows(spark, tmp_path):
+    classes = {"id2label": {0: "contradiction", 1: "entailment"}}
+    folder = write_lookup_model(tmp_path, {"explicit": [0, 16], "clean": [0, 9]}, **classes)
+    network = PretrainedClassifier(folder, ("explicit", "very clean"), max_tokens=9)
+    # Each window holds three tokens of the song and the five or six of a hypothesis.
+    decisions = decided(network, ZeroShotRule(), songs(spark, "la " * 12, "la " * 60))
+    assert decisions == [(1.0, "explicit", probability(16 / 8 - 9 / 9))] * 2
+
+
 @pytest.mark.parametrize("name", ["zero_shot_onnx", "toxicity_onnx", "threshold_onnx"])
 def test_a_trial_in_batches_decides_as_the_saved_detector_does(spark, planted, tmp_path, name):
     classes = {"id2label": {0: "entailment", 1: "toxic"}}

@@ -5,33 +5,46 @@ A model is a folder with ``model.onnx`` and ``tokenizer.json``. A classifier als
 ``hypothesis_template`` there. The packages ``onnxruntime`` and ``tokenizers`` must be installed on
 the executors.
 
-A text longer than the model's input is cut into windows, and all of them are run.
+A text longer than the model's input is cut into windows, and all of them are run. Python only
+tokenises and calls the model. Spark shares a long text's windows among tasks and combines them.
 """
 
 import json
 import os
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property, partial
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.ml.functions import predict_batch_udf
+from pyspark.ml.model_cache import ModelCache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
+from pyspark.sql.pandas.types import from_arrow_type
 
+from versegate.functions.hashing import text_digest
 from versegate.functions.labels import name_of_largest
 from versegate.functions.text import MODEL_INPUT_TOKENS
-from versegate.functions.vectors import EMBEDDING_DIMENSION, sigmoid, softmax
+from versegate.functions.vectors import EMBEDDING_DIMENSION, to_lists
 from versegate.models.encoders import DenseEncoder
+from versegate.operators.layout import with_computed
 from versegate.sources import filesystem
 from versegate.sources.workspace import ship_file
 
 HYPOTHESIS = "This example is {}."
 SONGS_PER_BATCH = 256
 WINDOWS_PER_RUN = 16
+# A text is long beyond so many characters per token of the model's input: about two windows.
+LONG_CHARS_PER_TOKEN = 8
+
+_INPUT = pa.struct({"ids": pa.list_(pa.int32()), "type_ids": pa.list_(pa.int32())})
+_WINDOW = pa.struct({"length": pa.int32(), "inputs": pa.list_(_INPUT)})
+_ANSWER = pa.struct({"length": pa.int32(), "outputs": pa.list_(pa.list_(pa.float32()))})
+
+Combination = Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
@@ -43,8 +56,8 @@ class PretrainedEncoder(DenseEncoder):
     max_tokens: int = MODEL_INPUT_TOKENS
 
     def embed(self, songs: DataFrame) -> DataFrame:
-        run = _model_output(songs.sparkSession, self.folder, self.max_tokens, _mean_output)
-        return songs.withColumn("embedding", run).drop("text")
+        network = _ship(songs.sparkSession, self.folder, self.max_tokens)
+        return _with_output(songs, "embedding", network, _mean_output)
 
     def save(self, folder: str) -> dict:
         return {"model": asdict(self)}
@@ -67,117 +80,200 @@ class PretrainedClassifier:
 
         These are the answers that the rules of ``operators.decisions`` read.
         """
-        classes, run = self._classes_and_output
+        classes, network, combine = self._prepared
         probabilities = F.col("annotations")
         metadata = F.map_from_arrays(F.lit(classes), probabilities.cast("array<string>"))
         result = name_of_largest(classes, probabilities)
         answer = F.struct(result.alias("result"), metadata.alias("metadata"))
-        scored = songs.withColumn("annotations", run).drop("text")
+        scored = _with_output(songs, "annotations", network, combine)
         return scored.withColumn("annotations", F.array(answer))
 
     @cached_property
-    def _classes_and_output(self) -> tuple[list[str], Column]:
+    def _prepared(self) -> tuple[list[str], "_Network", Combination]:
         """Kept, so that the model is sent and loaded once however many batches it is given."""
         spark = SparkSession.active()
         filesystem.require(spark, f"{self.folder}/config.json", "Model file")
         config = json.loads(filesystem.read_small_file(spark, f"{self.folder}/config.json"))
         classes = [config["id2label"][str(index)] for index in range(len(config["id2label"]))]
+        hypotheses = []
         if self.candidate_labels:
             entailment = [name.lower() for name in classes].index("entailment")
             classes = list(self.candidate_labels)
             template = config.get("hypothesis_template", HYPOTHESIS)
-            predict = partial(_zero_shot, [template.format(name) for name in classes], entailment)
+            hypotheses = [template.format(name) for name in classes]
+            combine = partial(_zero_shot, entailment)
         elif config.get("problem_type") == "multi_label_classification":
-            predict = _any_window
+            combine = _any_window
         else:
-            predict = _one_of_classes
-        return classes, _model_output(spark, self.folder, self.max_tokens, predict)
+            combine = _one_of_classes
+        return classes, _ship(spark, self.folder, self.max_tokens, *hypotheses), combine
 
 
+@dataclass(frozen=True)
 class _Network:
-    """A tokenizer and a model, loaded once per Python worker."""
+    """A model and a tokenizer, by their names in ``SparkFiles``.
+
+    A window has one input per hypothesis, or just one without any. Its answer has as many outputs.
+    """
+
+    model: str
+    tokenizer: str
+    max_tokens: int
+    hypotheses: Sequence[str]
+
+    def cut(self, texts: pa.Array) -> pa.ListArray:
+        """The windows of each text."""
+        tokenizer, _ = self._loaded()
+        encode = partial(tokenizer.encode, add_special_tokens=False)
+        seconds = [encode(hypothesis) for hypothesis in self.hypotheses]
+        n_special = tokenizer.num_special_tokens_to_add(bool(seconds))
+        width = self.max_tokens - n_special - max(map(len, seconds), default=0)
+
+        def window(first) -> tuple:
+            framed = [tokenizer.post_process(first, second) for second in seconds or [None]]
+            return max(len(framed[0]), 1), [(one.ids, one.type_ids) for one in framed]
+
+        def windows(text: str) -> list[tuple]:
+            first = encode(text)
+            first.truncate(width)
+            return [window(part) for part in (first, *first.overflowing)]
+
+        return pa.array([windows(text) for text in texts.to_pylist()], pa.list_(_WINDOW))
+
+    def run(self, windows: pa.ListArray) -> pa.ListArray:
+        """The answers for each list of windows."""
+        _, session = self._loaded()
+        lengths, per_window = windows.flatten().flatten()
+        inputs = per_window.flatten()
+        # Inputs of similar length run together, so little time goes into padding.
+        order = np.argsort(inputs.field("ids").value_lengths().to_numpy(), kind="stable")
+        runs = (order[at : at + WINDOWS_PER_RUN] for at in range(0, len(order), WINDOWS_PER_RUN))
+        outputs = np.concatenate([_outputs(session, inputs.take(run)) for run in runs])
+        outputs = _grouped_like(per_window, to_lists(outputs[np.argsort(order)].astype(np.float32)))
+        answers = pa.StructArray.from_arrays([lengths, outputs], fields=list(_ANSWER))
+        return _grouped_like(windows, answers)
 
-    def __init__(self, model: str, tokenizer: str, max_tokens: int):
+    def _loaded(self) -> tuple:
+        """The tokenizer and the model's session, loaded once per Python worker."""
         import onnxruntime
         import tokenizers
 
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = int(os.environ.get("OMP_NUM_THREADS", 1))
-        self._session = onnxruntime.InferenceSession(model, options)
-        self._tokenizer = tokenizers.Tokenizer.from_file(tokenizer)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self._max_tokens = max_tokens
-
-    def run(
-        self, texts: np.ndarray, pair: str | None = None
-    ) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Per text: the model's output for each of its windows, and the windows' lengths."""
-        per_text = [self._windows(text, pair) for text in texts]
-        windows = [window for own in per_text for window in own]
-        lengths = np.array([max(len(window), 1) for window in windows])
-        # Windows of similar length run together, so little time goes into padding.
-        order = np.argsort(lengths, kind="stable")
-        runs = (order[at : at + WINDOWS_PER_RUN] for at in range(0, len(order), WINDOWS_PER_RUN))
-        outputs = np.concatenate([self._run_windows([windows[i] for i in run]) for run in runs])
-        cuts = np.cumsum([len(own) for own in per_text])[:-1]
-        return list(zip(np.split(outputs[np.argsort(order)], cuts), np.split(lengths, cuts)))
-
-    def _windows(self, text: str, pair: str | None) -> list:
-        tokenizer = self._tokenizer
-        first = tokenizer.encode(text, add_special_tokens=False)
-        second = tokenizer.encode(pair, add_special_tokens=False) if pair else None
-        reserved = tokenizer.num_special_tokens_to_add(bool(pair)) + len(second or ())
-        first.truncate(self._max_tokens - reserved)
-        return [tokenizer.post_process(window, second) for window in (first, *first.overflowing)]
-
-    def _run_windows(self, windows: list) -> np.ndarray:
-        inputs = np.zeros((3, len(windows), max(1, *map(len, windows))), np.int64)
-        for row, window in enumerate(windows):
-            inputs[:, row, : len(window)] = window.ids, window.attention_mask, window.type_ids
-        offered = dict(zip(("input_ids", "attention_mask", "token_type_ids"), inputs))
-        feed = {wanted.name: offered[wanted.name] for wanted in self._session.get_inputs()}
-        output = self._session.run([self._session.get_outputs()[0].name], feed)[0]
-        if output.ndim == 2:
-            return output
-        mask = offered["attention_mask"].astype(output.dtype)
-        return (mask[:, None] @ output)[:, 0] / np.maximum(mask.sum(axis=1, keepdims=True), 1)
-
-
-Prediction = Callable[[_Network, np.ndarray], np.ndarray]
-
-
-def _model_output(spark: SparkSession, folder: str, max_tokens: int, predict: Prediction) -> Column:
-    """An array of numbers for the lower-cased ``text`` of each row."""
+        key = uuid.uuid5(uuid.NAMESPACE_URL, f"{self.model}/{self.tokenizer}")
+        if not (loaded := ModelCache.get(key)):
+            tokenizer = tokenizers.Tokenizer.from_file(SparkFiles.get(self.tokenizer))
+            tokenizer.no_padding()
+            tokenizer.no_truncation()
+            options = onnxruntime.SessionOptions()
+            options.intra_op_num_threads = int(os.environ.get("OMP_NUM_THREADS", 1))
+            loaded = tokenizer, onnxruntime.InferenceSession(SparkFiles.get(self.model), options)
+            ModelCache.add(key, loaded)
+        return loaded
+
+
+def _ship(spark: SparkSession, folder: str, max_tokens: int, *hypotheses: str) -> _Network:
     model = ship_file(spark, f"{folder}/model.onnx", "Model file")
     tokenizer = ship_file(spark, f"{folder}/tokenizer.json", "Model file")
+    return _Network(model, tokenizer, max_tokens, hypotheses)
+
+
+def _with_output(songs: DataFrame, name: str, network: _Network, combine: Combination) -> DataFrame:
+    """Replace ``text`` by the numbers that ``combine`` makes of its windows' answers.
+
+    The windows of a long text become rows under its digest, which no task retry can change.
+    Other songs stay where they are: an embedding is more to shuffle than a short text.
+    """
+    cut, run = _per_batch(network.cut, _WINDOW), _per_batch(network.run, _ANSWER)
+    key, answers, result = (f"column_{uuid.uuid4().hex}" for _ in range(3))
+    text = F.lower(F.coalesce("text", F.lit("")))
+    is_long = F.length(text) > LONG_CHARS_PER_TOKEN * network.max_tokens
+
+    def combined(rows: DataFrame) -> DataFrame:
+        numbers = combine(F.col(answers)).cast("array<float>")
+        return with_computed(rows, result, numbers).drop(answers)
+
+    short = combined(with_computed(songs.where(~is_long), answers, run(cut(text))))
+
+    keyed = songs.where(is_long).withColumn(key, text_digest(text))
+    texts = keyed.select(key, text.alias("text")).distinct()
+    windows = texts.select(key, F.posexplode(cut("text")).alias("place", "window"))
+    cores = songs.sparkSession.sparkContext.defaultParallelism
+    shared = windows.repartition(cores, key, "place")
+    answered = shared.withColumn("answer", run(F.array("window"))[0])
+    in_order = F.sort_array(F.collect_list(F.struct("place", "answer")))["answer"]
+    long = keyed.join(combined(answered.groupBy(key).agg(in_order.alias(answers))), key)
+
+    both = short.unionByName(long.drop(key))
+    return both.withColumn(name, F.col(result)).drop(result, "text")
+
 
-    def load() -> Callable[[np.ndarray], np.ndarray]:
-        network = _Network(SparkFiles.get(model), SparkFiles.get(tokenizer), max_tokens)
-        return lambda texts: predict(network, texts)
+def _outputs(session, inputs: pa.StructArray) -> np.ndarray:
+    """One vector per input. A model's vectors per token are averaged."""
+    lengths = inputs.field("ids").value_lengths().to_numpy()
+    is_token = np.arange(lengths.max(initial=1)) < lengths[:, None]
+    padded = np.zeros((3, *is_token.shape), np.int64)
+    padded[0] = is_token
+    padded[1:, is_token] = [field.flatten().to_numpy() for field in inputs.flatten()]
+    offered = dict(zip(("attention_mask", "input_ids", "token_type_ids"), padded))
+    feed = {wanted.name: offered[wanted.name] for wanted in session.get_inputs()}
+    output = session.run([session.get_outputs()[0].name], feed)[0]
+    if output.ndim == 2:
+        return output
+    mask = is_token.astype(output.dtype)
+    return (mask[:, None] @ output)[:, 0] / np.maximum(mask.sum(axis=1, keepdims=True), 1)
 
-    run = predict_batch_udf(load, return_type=ArrayType(FloatType()), batch_size=SONGS_PER_BATCH)
-    return run(F.lower(F.coalesce("text", F.lit(""))))
 
+def _grouped_like(lists: pa.ListArray, items: pa.Array) -> pa.ListArray:
+    offsets = lists.offsets.to_numpy()
+    return pa.ListArray.from_arrays(offsets - offsets[0], items)
 
-def _mean_output(network: _Network, texts: np.ndarray) -> np.ndarray:
-    results = network.run(texts)
-    return np.stack([np.average(outputs, axis=0, weights=lengths) for outputs, lengths in results])
 
+def _per_batch(compute: Callable[[pa.Array], pa.ListArray], item: pa.DataType) -> Callable:
+    """A UDF that gives a list of such items per row, for ``SONGS_PER_BATCH`` rows at a time."""
 
-def _one_of_classes(network: _Network, texts: np.ndarray) -> np.ndarray:
-    return softmax(_mean_output(network, texts))
+    def apply(batch: pa.Array) -> pa.Array:
+        starts = range(0, len(batch), SONGS_PER_BATCH)
+        return pa.concat_arrays([compute(batch.slice(at, SONGS_PER_BATCH)) for at in starts])
 
+    return F.arrow_udf(apply, from_arrow_type(pa.list_(item)))
 
-def _any_window(network: _Network, texts: np.ndarray) -> np.ndarray:
+
+def _mean_output(answers: Column) -> Column:
+    """The mean over the windows, weighted by their lengths."""
+    total = F.aggregate(answers["length"], F.lit(0.0), lambda so_far, length: so_far + length)
+
+    def add(sums: Column, answer: Column) -> Column:
+        length = answer["length"].cast("double")
+        return F.zip_with(sums, answer["outputs"][0], lambda so_far, own: so_far + length * own)
+
+    zeros = F.array_repeat(F.lit(0.0), F.size(answers[0]["outputs"][0]))
+    return F.transform(F.aggregate(answers, zeros, add), lambda weighted: weighted / total)
+
+
+def _one_of_classes(answers: Column) -> Column:
+    return F.transform(F.array(_mean_output(answers)), _softmax)[0]
+
+
+def _any_window(answers: Column) -> Column:
     """Independent classes: a song is as toxic as its most toxic passage."""
-    return sigmoid(np.stack([outputs.max(axis=0) for outputs, _ in network.run(texts)]))
 
+    def higher(logits: Column, answer: Column) -> Column:
+        return F.zip_with(logits, answer["outputs"][0], lambda one, other: F.greatest(one, other))
 
-def _zero_shot(
-    hypotheses: Sequence[str], entailment: int, network: _Network, texts: np.ndarray
-) -> np.ndarray:
+    highest = F.aggregate(answers, answers[0]["outputs"][0], higher)
+    return F.transform(highest, lambda logit: 1 / (1 + F.exp(-logit)))
+
+
+def _zero_shot(entailment: int, answers: Column) -> Column:
     """The labels' shares in the passage that supports the first of them most."""
-    answers = zip(*(network.run(texts, hypothesis) for hypothesis in hypotheses))
-    support = (np.column_stack([outputs[:, entailment] for outputs, _ in own]) for own in answers)
-    return np.stack([shares[shares[:, 0].argmax()] for shares in map(softmax, support)])
+
+    def shares(answer: Column) -> Column:
+        return _softmax(F.transform(answer["outputs"], lambda logits: logits[entailment]))
+
+    return F.array_max(F.transform(answers, shares))
+
+
+def _softmax(logits: Column) -> Column:
+    def share(own: Column) -> Column:
+        return 1 / F.aggregate(logits, F.lit(0.0), lambda total, other: total + F.exp(other - own))
+
+    return F.transform(logits, share)
