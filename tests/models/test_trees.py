@@ -1,5 +1,8 @@
+import pickle
+
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.linalg import Vectors
 
 from tests.support.comparing import tuples
@@ -48,3 +51,34 @@ def test_an_interaction_is_learned_whatever_the_partitioning(songs, estimator, m
     found = scores(estimator, songs)
     assert ((found > 0.5) == LABELS).all()
     assert (scores(estimator, songs.repartition(3)) == found).all()
+
+
+@pytest.fixture(scope="module")
+def wordy_songs(spark):
+    """Each has 40 terms of its own, and the explicit ones share two that split equally well."""
+
+    def sparse(at):
+        terms = [*([3, 4] if at % 2 else []), *range(40 * at + 10, 40 * at + 50)]
+        return Vectors.sparse(N_FEATURES, terms, [1.0] * len(terms))
+
+    rows = [(sparse(at), at % 2) for at in range(300)]
+    return spark.createDataFrame(rows, ["features", "label"]).repartition(6).cache()
+
+
+@pytest.fixture
+def fetched_bytes(monkeypatch) -> list[int]:
+    sizes, collect = [], RDD.collect
+
+    def measured(rdd):
+        results = collect(rdd)
+        sizes.append(len(pickle.dumps(results)))
+        return results
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    return sizes
+
+
+def test_boosting_fetches_the_best_splits_and_not_the_sums(wordy_songs, fetched_bytes):
+    model = BoostedTrees(maxIter=1, maxDepth=1).fit(wordy_songs)
+    assert set(model.getOrDefault(model.nodes)["feature"]) == {tree_growing.LEAF, 3}
+    assert max(fetched_bytes) < 5_000

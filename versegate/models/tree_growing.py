@@ -6,13 +6,14 @@ below a split is the node's total less what lies above it, so zeros are never vi
 value is its pull over its weight, and a split gains what it adds to the sum of pull² over weight.
 
 Memory per song follows its own terms, and a pass sends at most ``MAX_CANDIDATES`` pairs of node and
-feature to one place, whatever the number of songs.
+feature to one place, whatever the number of songs. The sums stay on the executors: they are
+shuffled into shards by feature, and only each shard's best split per node is fetched.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 # Bin 0 holds zeros and less. The others each span half an octave, from 2⁻⁴ upwards.
 BINS = 32
 MAX_CANDIDATES = 1_000_000
-MERGE_FAN_IN = 16
+TASKS_PER_SHARD = 4
 LEAF = -1
 
 _LOWEST_OCTAVE = -4
@@ -119,6 +120,59 @@ class Sums(NamedTuple):
         """The sums of both."""
         return Sums.of(np.append(self.keys, other.keys), np.hstack([self.amounts, other.amounts]))
 
+    def shards(self, n_shards: int) -> Iterator["Sums"]:
+        """Parts that each hold all nodes' totals, and all bins of some of their features."""
+        owners, is_total = self.keys // BINS % n_shards, self.keys % BINS == 0
+        for shard in range(n_shards):
+            own = np.flatnonzero(is_total | (owners == shard))
+            yield Sums(self.keys[own], self.amounts[:, own])
+
+
+class Splits(NamedTuple):
+    """Possible splits by their keys, the amounts ``above`` each, and the ``totals`` per node."""
+
+    keys: np.ndarray
+    above: np.ndarray
+    totals: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Judge:
+    """Values the splits of ``n_nodes`` nodes, each of which owns ``span`` consecutive keys."""
+
+    n_nodes: int
+    span: int
+    penalty: float
+    step: float
+
+    def best_in(self, sums: Sums) -> Splits:
+        """The ``best_of`` all splits of one shard."""
+        cells, bins = np.divmod(sums.keys, BINS)
+        totals = np.zeros((2, self.n_nodes))
+        totals[:, sums.keys[bins == 0] // self.span] = sums.amounts[:, bins == 0]
+        running = sums.amounts.cumsum(axis=1)
+        above = running[:, cells.searchsorted(cells, "right") - 1] - running + sums.amounts
+        return self.best_of(Splits(sums.keys[bins > 0], above[:, bins > 0], totals))
+
+    def best_of(self, *offers: Splits) -> Splits:
+        """Per node the split that gains most, if any gains anything; the lowest key on ties."""
+        keys = np.hstack([offer.keys for offer in offers])
+        above = np.hstack([offer.above for offer in offers])
+        places, totals = keys // self.span, offers[0].totals
+        below = totals[:, places] - above
+        gain = self._merit(above) + self._merit(below) - self._merit(totals)[places]
+        useful = np.flatnonzero((np.minimum(above[1], below[1]) > _MIN_WEIGHT) & (gain > _MIN_GAIN))
+        ranked = useful[np.lexsort((keys[useful], -gain[useful]))]
+        best = ranked[np.unique(places[ranked], return_index=True)[1]]
+        return Splits(keys[best], above[:, best], totals)
+
+    def value(self, amounts: np.ndarray) -> np.ndarray:
+        """The values of leaves with these pulls and weights."""
+        return self.step * amounts[0] / np.maximum(amounts[1] + self.penalty, _MIN_WEIGHT)
+
+    def _merit(self, amounts: np.ndarray) -> np.ndarray:
+        return amounts[0] * self.value(amounts)
+
 
 @dataclass(frozen=True)
 class Grower:
@@ -154,34 +208,32 @@ class Grower:
         group_of[self.features] = self.chance.permutation(len(self.features)) % self.n_groups
         groups = self.chance.integers(self.n_groups, size=len(nodes))
         count = partial(_histogram, self.trees, self.amounts, nodes[0], groups, group_of)
-        levels = max(math.ceil(math.log(self.blocks.getNumPartitions(), MERGE_FAN_IN)), 1)
-        sums = self.blocks.map(count).treeReduce(Sums.merged, levels)
+        judge = _Judge(len(nodes), len(group_of) * BINS, self.penalty, self.step)
+        n_shards = math.ceil(self.blocks.getNumPartitions() / TASKS_PER_SHARD)
+        parts = self.blocks.map(count).mapPartitions(partial(_sharded, n_shards))
+        shards = parts.partitionBy(n_shards, int).values().mapPartitions(_merged)
+        keys, above, totals = judge.best_of(*shards.map(judge.best_in).collect())
 
-        cells, bins = np.divmod(sums.keys, BINS)
+        cells, bins = np.divmod(keys, BINS)
         places, features = np.divmod(cells, len(group_of))
-        totals = np.zeros((2, len(nodes)))
-        totals[:, places[bins == 0]] = sums.amounts[:, bins == 0]
-        running = sums.amounts.cumsum(axis=1)
-        above = running[:, cells.searchsorted(cells, "right") - 1] - running + sums.amounts
-        below = totals[:, places] - above
-        gain = self._merit(above) + self._merit(below) - self._merit(totals)[places]
-        useful = (bins > 0) & (np.minimum(above[1], below[1]) > _MIN_WEIGHT) & (gain > _MIN_GAIN)
-        ranked = np.flatnonzero(useful)[np.argsort(-gain[useful], kind="stable")]
-        best = ranked[np.unique(places[ranked], return_index=True)[1]]
-
-        trees, split = self.trees, nodes[places[best]]
-        values = np.column_stack([self._value(below[:, best]), self._value(above[:, best])])
+        trees, split = self.trees, nodes[places]
+        values = np.column_stack([judge.value(totals[:, places] - above), judge.value(above)])
         children = trees.add_leaves(values.ravel())
-        trees.value[nodes] = self._value(totals)
-        trees.feature[split], trees.bin[split] = features[best], bins[best]
+        trees.value[nodes] = judge.value(totals)
+        trees.feature[split], trees.bin[split] = features, bins
         trees.lower[split] = children[::2]
         return children
 
-    def _value(self, amounts: np.ndarray) -> np.ndarray:
-        return self.step * amounts[0] / np.maximum(amounts[1] + self.penalty, _MIN_WEIGHT)
 
-    def _merit(self, amounts: np.ndarray) -> np.ndarray:
-        return amounts[0] * self._value(amounts)
+def _merged(parts: Iterator[Sums]) -> Iterator[Sums]:
+    """The sum of a task's parts, if it has any."""
+    if first := next(parts, None):
+        yield reduce(Sums.merged, parts, first)
+
+
+def _sharded(n_shards: int, parts: Iterator[Sums]) -> Iterator[tuple[int, Sums]]:
+    for sums in _merged(parts):
+        yield from enumerate(sums.shards(n_shards))
 
 
 def _histogram(
