@@ -44,3 +44,12 @@ def test_uneven_partitions_are_shuffled_only_for_a_costly_training(spark, family
     training = TrainingSet.of(uneven.selectExpr("id AS features", "id % 2 AS label"))
     sizes = {n for _, n in tuples(rows_per_partition(training.in_tasks(FAMILIES[family])))}
     assert (len(sizes) == 1) == evened
+
+
+def tasks_for(spark, family, n_rows: int) -> int:
+    rows = spark.range(1, numPartitions=1).selectExpr("id AS features", "id AS label")
+    return TrainingSet(rows, n_rows, n_rows // 4, 1, n_rows).in_tasks(family).rdd.getNumPartitions()
+
+
+def test_boosting_shuffles_one_set_of_sums_for_very_many_songs(spark):
+    assert 100_000 <= 5_000_000 / tasks_for(spark, FAMILIES["boosted_trees"], 5_000_000) <= 128_000

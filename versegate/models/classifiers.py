@@ -85,7 +85,8 @@ FAMILIES = {
     "boosted_trees": Family(
         BoostedTrees,
         {"maxIter": 50, "maxDepth": 5, "stepSize": 0.1, "seed": SEED},
-        min_rows_per_task=2_000,
+        # Every task shuffles its sums for each level of each tree, so they should be few and long.
+        min_rows_per_task=8_000,
     ),
 }
 
