@@ -4,7 +4,13 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 
 from tests.support.comparing import table, tuples
-from versegate.models.classifiers import FAMILIES, TrainingSet, fit_classifier, with_scores
+from versegate.models.classifiers import (
+    FAMILIES,
+    TrainingSet,
+    fit_classifier,
+    perceptron,
+    with_scores,
+)
 from versegate.operators.layout import rows_per_partition
 
 
@@ -53,3 +59,10 @@ def tasks_for(spark, family, n_rows: int) -> int:
 
 def test_boosting_shuffles_one_set_of_sums_for_very_many_songs(spark):
     assert 100_000 <= 5_000_000 / tasks_for(spark, FAMILIES["boosted_trees"], 5_000_000) <= 128_000
+
+
+@pytest.mark.parametrize("n_rows", [800_000, 4_800_000])
+def test_a_pass_shuffles_far_less_in_gradients_than_it_reads_in_songs(spark, n_rows):
+    n_weights = 513 * 256 + 257 * 128 + 129 * 2
+    tasks = tasks_for(spark, perceptron([512, 256, 128, 2], n_rows), n_rows)
+    assert tasks * n_weights < n_rows * 512 / 100
