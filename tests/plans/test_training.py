@@ -7,6 +7,7 @@ from tests.support.brute_force import is_plausible_draw
 from tests.support.comparing import assert_same_rows, records, stored_document, table, tuples
 from tests.support.planted import DIMENSION, N_TEST, N_TRAIN
 from versegate.functions.metrics import QUALITY_MEASURES
+from versegate.models import classifiers
 from versegate.models.song_model import SongModel
 from versegate.plans import comparison, training
 from versegate.plans.inference import rescore, store_classified
@@ -39,6 +40,14 @@ def test_a_training_stores_a_complete_model_and_its_metrics(
     assert_same_rows(records(again), records(result.predictions))
 
 
+def test_a_network_trained_with_numpy_rescores_as_it_scored(spark, planted, tmp_path, monkeypatch):
+    monkeypatch.setattr(classifiers, "MIN_ROWS_FOR_NUMPY", N_TRAIN)
+    result = training.train_network(planted.corpus, str(tmp_path), "pooled", planted.given)
+    assert (result.document["train_rows"], result.document["accuracy"]) == (N_TRAIN, 1)
+    cells = tuples(rescore(spark, planted.corpus.test, str(tmp_path)))
+    assert cells == [(0, 0, 40), (0, 1, 0), (1, 0, 0), (1, 1, 20)]
+
+
 def test_a_sampled_training_records_its_true_sizes(spark, planted, tmp_path, job_log):
     output = str(tmp_path)
     training.train_network_on_sample(planted.corpus, output, "pooled", planted.given, 0.25)
