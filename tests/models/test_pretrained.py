@@ -1,10 +1,12 @@
 import math
 import re
 
+import pyarrow as pa
 import pytest
 
 from tests.support.comparing import table, tuples
 from tests.support.onnx_models import write_lookup_model
+from versegate.models import pretrained
 from versegate.models.detectors import PretrainedDetector, load_detector
 from versegate.models.pretrained import PretrainedClassifier, PretrainedEncoder
 from versegate.operators.decisions import ThresholdRule, ToxicityRule, ZeroShotRule
@@ -58,6 +60,22 @@ def test_the_windows_of_a_long_text_are_shared_among_tasks(spark, tmp_path, caps
     assert re.search(r"Exchange hashpartitioning\(\S+, place#", capsys.readouterr().out)
 
 
+def test_the_model_gets_few_tokens_at_a_time(spark, tmp_path, monkeypatch):
+    network = pretrained._ship(spark, write_lookup_model(tmp_path, {"a": [1], "b": [0]}), 512)
+    _, session = network._loaded()
+    lengths, positions, run = [500, 10, 100, 20] * 10, [], session.run
+
+    def counted(names, feed):
+        positions.append(feed["input_ids"].size)
+        return run(names, feed)
+
+    monkeypatch.setattr(session, "run", counted)
+    answers = network.run(network.cut(pa.array(["a" + " b" * (n - 1) for n in lengths])))
+    shares = [window["outputs"][0][0] for (window,) in answers.to_pylist()]
+    assert shares == pytest.approx([1 / n for n in lengths])
+    assert max(positions) < 1000
+
+
 def test_a_binary_classifier_feeds_the_toxicity_rule(spark, tmp_path):
     classes = {"id2label": {0: "neutral", 1: "toxic"}}
     folder = write_lookup_model(tmp_path, {"sun": [2, 0], "grr": [0, 2]}, **classes)

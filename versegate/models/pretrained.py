@@ -37,6 +37,8 @@ from versegate.sources.workspace import ship_file
 HYPOTHESIS = "This example is {}."
 SONGS_PER_BATCH = 256
 WINDOWS_PER_RUN = 16
+# For models that give a vector per token: those of more tokens overflow a core's cache.
+TOKENS_PER_CALL = 768
 # A text is long beyond so many characters per token of the model's input: about two windows.
 LONG_CHARS_PER_TOKEN = 8
 
@@ -213,12 +215,19 @@ def _outputs(session, inputs: pa.StructArray) -> np.ndarray:
     padded = np.zeros((3, *is_token.shape), np.int64)
     padded[0] = is_token
     padded[1:, is_token] = [field.flatten().to_numpy() for field in inputs.flatten()]
+    is_pooled = len(session.get_outputs()[0].shape) == 2
+    size = len(inputs) if is_pooled else max(TOKENS_PER_CALL // is_token.shape[1], 1)
+    calls = (padded[:, at : at + size] for at in range(0, len(inputs), size))
+    return np.concatenate([_call(session, some) for some in calls])
+
+
+def _call(session, padded: np.ndarray) -> np.ndarray:
     offered = dict(zip(("attention_mask", "input_ids", "token_type_ids"), padded))
     feed = {wanted.name: offered[wanted.name] for wanted in session.get_inputs()}
     output = session.run([session.get_outputs()[0].name], feed)[0]
     if output.ndim == 2:
         return output
-    mask = is_token.astype(output.dtype)
+    mask = offered["attention_mask"].astype(output.dtype)
     return (mask[:, None] @ output)[:, 0] / np.maximum(mask.sum(axis=1, keepdims=True), 1)
 
 
@@ -238,15 +247,17 @@ def _per_batch(compute: Callable[[pa.Array], pa.ListArray], item: pa.DataType) -
 
 
 def _mean_output(answers: Column) -> Column:
-    """The mean over the windows, weighted by their lengths."""
+    """The mean over the windows, weighted by their lengths. Most songs have just one."""
     total = F.aggregate(answers["length"], F.lit(0.0), lambda so_far, length: so_far + length)
 
     def add(sums: Column, answer: Column) -> Column:
         length = answer["length"].cast("double")
         return F.zip_with(sums, answer["outputs"][0], lambda so_far, own: so_far + length * own)
 
-    zeros = F.array_repeat(F.lit(0.0), F.size(answers[0]["outputs"][0]))
-    return F.transform(F.aggregate(answers, zeros, add), lambda weighted: weighted / total)
+    first = answers[0]["outputs"][0]
+    zeros = F.array_repeat(F.lit(0.0), F.size(first))
+    mean = F.transform(F.aggregate(answers, zeros, add), lambda weighted: weighted / total)
+    return F.when(F.size(answers) == 1, first).otherwise(mean)
 
 
 def _one_of_classes(answers: Column) -> Column:
