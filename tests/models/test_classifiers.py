@@ -66,3 +66,10 @@ def test_a_pass_shuffles_far_less_in_gradients_than_it_reads_in_songs(spark, n_r
     n_weights = 513 * 256 + 257 * 128 + 129 * 2
     tasks = tasks_for(spark, perceptron([512, 256, 128, 2], n_rows), n_rows)
     assert tasks * n_weights < n_rows * 512 / 100
+
+
+@pytest.mark.parametrize(
+    ("n_rows", "cores", "tasks"), [(80_000, 6, 6), (800_000, 12, 12), (4_800_000, 12, 36)]
+)
+def test_a_large_perceptron_runs_in_few_full_waves_of_the_cores(spark, n_rows, cores, tasks):
+    assert tasks_for(spark, perceptron([512, 256, 128, 2], n_rows, cores), n_rows) == tasks
