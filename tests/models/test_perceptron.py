@@ -3,10 +3,12 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from tests.support.comparing import table, tuples
+from tests.support.traffic import traffic
 from versegate.models import perceptron as network
-from versegate.models.classifiers import perceptron, with_scores
+from versegate.models.classifiers import TrainingSet, fit_classifier, perceptron, with_scores
 from versegate.models.descent import descend
 from versegate.models.perceptron import Perceptron
 
@@ -41,6 +43,22 @@ def test_a_large_training_set_goes_to_numpy_with_the_same_settings():
     assert large.with_settings(tol=0.1).settings == small.with_settings(tol=0.1).settings
 
 
+def test_uneven_songs_are_shuffled_as_floats_and_all_take_part(spark):
+    n_rows, width = 20_000, 32
+    numbers = F.array(*(F.rand(seed) for seed in range(width)))
+    rows = spark.range(n_rows, numPartitions=3).select(
+        array_to_vector(numbers).alias("features"), (F.col("id") < 5000).cast("int").alias("label")
+    )
+    training = TrainingSet.of(rows)
+    family = perceptron([width, 4, 2], n_rows).with_settings(maxIter=2)
+    with traffic(spark) as moved:
+        (dealt,) = fit_classifier(family, training).stages
+    assert 0 < moved["shuffleWriteBytes"] < 1.1 * 4 * n_rows * width
+
+    in_place = Perceptron(**family.settings).fit(rows)
+    assert dealt.weights.toArray() == pytest.approx(in_place.weights.toArray(), abs=1e-5)
+
+
 def test_a_first_layer_of_another_width_is_refused(songs):
     with pytest.raises(Exception, match="The first layer takes 3 numbers, not 6"):
         Perceptron(layers=[3, 2]).fit(songs)

@@ -147,19 +147,28 @@ class TrainingSet:
         """Whether there are explicit rows and clean ones."""
         return 0 < self.n_explicit < self.n_rows
 
+    def n_tasks(self, family: Family) -> int:
+        """How many tasks these rows are worth in each iteration."""
+        worthwhile = min(max(2, math.ceil(self.n_rows / family.min_rows_per_task)), MAX_TASKS)
+        if family.is_light:
+            return worthwhile
+        per_wave = family.min_rows_per_task * family.max_task_stretch * family.task_multiple
+        return min(worthwhile, family.task_multiple * math.ceil(self.n_rows / per_wave))
+
+    def is_even(self, tasks: int) -> bool:
+        """Whether the rows already lie in so many partitions of about one size."""
+        return self.n_partitions == tasks and self.n_largest * tasks <= MAX_SKEW * self.n_rows
+
     def in_tasks(self, family: Family) -> DataFrame:
         """The rows in no more partitions than are worth a task.
 
         Every iteration waits for its slowest task, so where iterations are costly, one shuffle into
         equal tasks pays off many times.
         """
-        worthwhile = min(max(2, math.ceil(self.n_rows / family.min_rows_per_task)), MAX_TASKS)
+        tasks = self.n_tasks(family)
         if family.is_light:
-            return self.rows.coalesce(worthwhile)
-        per_wave = family.min_rows_per_task * family.max_task_stretch * family.task_multiple
-        tasks = min(worthwhile, family.task_multiple * math.ceil(self.n_rows / per_wave))
-        is_even = self.n_partitions == tasks and self.n_largest * tasks <= MAX_SKEW * self.n_rows
-        return self.rows if is_even else self.rows.repartition(max(tasks, 1))
+            return self.rows.coalesce(tasks)
+        return self.rows if self.is_even(tasks) else self.rows.repartition(max(tasks, 1))
 
 
 def fit_classifier(family: Family, training: TrainingSet) -> PipelineModel:
@@ -180,6 +189,9 @@ def fit_classifier(family: Family, training: TrainingSet) -> PipelineModel:
         training = replace(training, rows=varying)
         estimator.setFeaturesCol("varying")
         stages.append(selector)
+    tasks = training.n_tasks(family)
+    if isinstance(estimator, Perceptron) and not training.is_even(tasks):
+        return PipelineModel([*stages, estimator.fit_in_tasks(training.rows, tasks)])
     return PipelineModel([*stages, estimator.fit(training.in_tasks(family))])
 
 

@@ -5,6 +5,7 @@ matrices of floats, which tasks multiply with NumPy. The network, its seeded fir
 and the optimiser are MLlib's, and so is the model that comes out. Every pass reads every song.
 """
 
+import itertools
 import math
 import operator
 from collections.abc import Iterator, Sequence
@@ -34,13 +35,31 @@ MERGE_FAN_IN = 16
 class Perceptron(MultilayerPerceptronClassifier):
     """The estimator for large training sets. It takes the parameters of MLlib's."""
 
+    def fit_in_tasks(
+        self, dataset: DataFrame, n_tasks: int
+    ) -> MultilayerPerceptronClassificationModel:
+        """Fit on stored songs, after dealing them into equal tasks.
+
+        Whole matrices are shuffled. Single songs would travel as doubles, and be sorted first.
+        The songs must come in the same order whenever a partition is read, as those of files do.
+        """
+        if self.getSolver() != "l-bfgs":
+            return self.fit(dataset.repartition(n_tasks))
+        return self._fit_packed(_dealt(self._pack(dataset), n_tasks))
+
     def _fit(self, dataset: DataFrame) -> MultilayerPerceptronClassificationModel:
-        """Each pass reads the songs as cached matrices; a lost partition is packed again."""
         if self.getSolver() != "l-bfgs":
             return super()._fit(dataset)
-        spark, numbers = dataset.sparkSession, F.col(self.getFeaturesCol())
-        songs = dataset.select(vector_to_array(numbers, "float32"), self.getLabelCol())
-        packed = songs.mapInArrow(partial(_packed, self.getLayers()[0]), "block binary")
+        return self._fit_packed(self._pack(dataset))
+
+    def _pack(self, dataset: DataFrame) -> DataFrame:
+        numbers = vector_to_array(F.col(self.getFeaturesCol()), "float32")
+        songs = dataset.select(numbers, self.getLabelCol())
+        return songs.mapInArrow(partial(_packed, self.getLayers()[0]), "block binary, place bigint")
+
+    def _fit_packed(self, packed: DataFrame) -> MultilayerPerceptronClassificationModel:
+        """Each pass reads the songs as cached matrices; a lost partition is packed again."""
+        spark = packed.sparkSession
         blocks = packed.rdd.map(operator.itemgetter(0)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
             loss = partial(_mean_loss, blocks, self.getLayers())
@@ -64,14 +83,22 @@ class Perceptron(MultilayerPerceptronClassifier):
 
 
 def _packed(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of matrices with one row per song: its features, then its label."""
+    """The numbered bytes of matrices with one row per song: its features, then its label."""
+    places = itertools.count()
     for batch in batches:
         for start in range(0, len(batch), BLOCK_ROWS):
             vectors, labels = batch.slice(start, BLOCK_ROWS).columns
             block = np.column_stack([to_matrix(vectors), labels.to_numpy().astype(np.float32)])
             if block.shape[1] != width + 1:
                 raise ValueError(f"The first layer takes {width} numbers, not {len(vectors[0])}.")
-            yield pa.record_batch({"block": [block.tobytes()]})
+            yield pa.record_batch({"block": [block.tobytes()], "place": [next(places)]})
+
+
+def _dealt(packed: DataFrame, n_tasks: int) -> DataFrame:
+    """Each partition deals its matrices in turn. They start at tasks spread evenly over all."""
+    spacing = n_tasks / max(packed.rdd.getNumPartitions(), 1)
+    turn = F.floor(F.spark_partition_id() * spacing) + F.col("place")
+    return packed.withColumn("task", (turn % n_tasks).cast("int")).repartitionById(n_tasks, "task")
 
 
 def _mean_loss(blocks: RDD, layers: Sequence[int], weights: np.ndarray) -> tuple[float, np.ndarray]:
