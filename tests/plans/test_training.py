@@ -6,6 +6,7 @@ import pytest
 from tests.support.brute_force import is_plausible_draw
 from tests.support.comparing import assert_same_rows, records, stored_document, table, tuples
 from tests.support.planted import DIMENSION, N_TEST, N_TRAIN
+from tests.support.traffic import traffic
 from versegate.functions.metrics import QUALITY_MEASURES
 from versegate.models import classifiers
 from versegate.models.song_model import SongModel
@@ -40,6 +41,20 @@ def test_a_training_stores_a_complete_model_and_its_metrics(
     assert_same_rows(records(again), records(result.predictions))
 
 
+def test_embeddings_are_stored_without_being_held_for_a_sort(spark, planted, tmp_path, monkeypatch):
+    writes, store = {}, training.store
+
+    def measured_store(rows, path, *partition_by):
+        with traffic(spark) as writes[Path(path).name]:
+            return store(rows, path, *partition_by)
+
+    monkeypatch.setattr(training, "store", measured_store)
+    features = training.build_features(planted.corpus, str(tmp_path), "pooled", planted.given)
+    assert features.count() == N_TRAIN + N_TEST
+    assert writes["embeddings"]["resultSize"] > 0
+    assert writes["embeddings"]["peakExecutionMemory"] == 0
+
+
 def test_a_network_trained_with_numpy_rescores_as_it_scored(spark, planted, tmp_path, monkeypatch):
     monkeypatch.setattr(classifiers, "MIN_ROWS_FOR_NUMPY", N_TRAIN)
     result = training.train_network(planted.corpus, str(tmp_path), "pooled", planted.given)

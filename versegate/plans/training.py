@@ -34,6 +34,7 @@ from versegate.operators.sampling import (
 from versegate.operators.terms import MIN_DOCUMENT_FREQUENCY
 from versegate.plans.resources import REPRESENTATIONS, Resources
 from versegate.plans.runs import Corpus, Outputs, Result, Stopwatch, evaluate, read_songs
+from versegate.session import writing_unsorted
 from versegate.sources import filesystem
 from versegate.sources.tables import read_table, store
 from versegate.sources.workspace import job_scratch
@@ -169,7 +170,9 @@ def _embed(
     So the encoder runs once per song, however often they are read and whichever executors are lost.
     """
     encoder = REPRESENTATIONS[representation](train, given)
-    stored = store(encoder.embed(both_splits(train, test)), f"{scratch}/embeddings", ["split"])
+    embedded = encoder.embed(both_splits(train, test))
+    with writing_unsorted(given.spark, len(SPLITS)):
+        stored = store(embedded, f"{scratch}/embeddings", ["split"])
     features = as_features(stored, encoder.dimension)
     sides = (features.where(F.col("split") == split).drop("split") for split in SPLITS)
     return _Embedded(encoder, *sides)

@@ -54,6 +54,15 @@ def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_setting(spark, tasks, str(spark.sparkContext.defaultParallelism))
 
 
+def writing_unsorted(spark: SparkSession, n_folders: int) -> AbstractContextManager[None]:
+    """Let tasks write to so many partition folders at once during a block.
+
+    Spark would sort each task's rows by folder first, which spills wide rows to disk. It goes back
+    to sorting as soon as all allowed files are open, so one more is allowed than needed.
+    """
+    return temporary_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(n_folders + 1))
+
+
 @contextmanager
 def labelled(spark: SparkSession, label: str) -> Iterator[None]:
     """Name the Spark jobs started in a block. Nested labels read ``outer | inner``."""
