@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from tests.support.comparing import table, tuples
@@ -59,6 +59,14 @@ def test_uneven_songs_are_shuffled_as_floats_and_all_take_part(spark):
     assert dealt.weights.toArray() == pytest.approx(in_place.weights.toArray(), abs=1e-5)
 
 
+@pytest.mark.parametrize("solver", ["l-bfgs", "gd"])
+def test_arrays_of_floats_train_the_same_model_as_vectors(songs, solver):
+    estimator = Perceptron(**SETTINGS | {"maxIter": 2, "solver": solver})
+    flat = songs.withColumn("features", vector_to_array(songs.features, "float32"))
+    expected = estimator.fit(songs).weights.toArray()
+    assert estimator.fit_in_tasks(flat, 7).weights.toArray() == pytest.approx(expected, abs=1e-5)
+
+
 def test_a_first_layer_of_another_width_is_refused(songs):
     with pytest.raises(Exception, match="The first layer takes 3 numbers, not 6"):
         Perceptron(layers=[3, 2]).fit(songs)

@@ -22,6 +22,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from versegate.functions.vectors import to_matrix
 from versegate.models.descent import descend
@@ -33,7 +34,10 @@ MERGE_FAN_IN = 16
 
 
 class Perceptron(MultilayerPerceptronClassifier):
-    """The estimator for large training sets. It takes the parameters of MLlib's."""
+    """The estimator for large training sets. It takes the parameters of MLlib's.
+
+    Features may be MLlib vectors or plain arrays.
+    """
 
     def fit_in_tasks(
         self, dataset: DataFrame, n_tasks: int
@@ -48,13 +52,21 @@ class Perceptron(MultilayerPerceptronClassifier):
         return self._fit_packed(_dealt(self._pack(dataset), n_tasks))
 
     def _fit(self, dataset: DataFrame) -> MultilayerPerceptronClassificationModel:
-        if self.getSolver() != "l-bfgs":
-            return super()._fit(dataset)
-        return self._fit_packed(self._pack(dataset))
+        if self.getSolver() == "l-bfgs":
+            return self._fit_packed(self._pack(dataset))
+        if self._has_arrays(dataset):
+            features = self.getFeaturesCol()
+            dataset = dataset.withColumn(features, array_to_vector(F.col(features)))
+        return super()._fit(dataset)
+
+    def _has_arrays(self, dataset: DataFrame) -> bool:
+        return isinstance(dataset.schema[self.getFeaturesCol()].dataType, ArrayType)
 
     def _pack(self, dataset: DataFrame) -> DataFrame:
-        numbers = vector_to_array(F.col(self.getFeaturesCol()), "float32")
-        songs = dataset.select(numbers, self.getLabelCol())
+        numbers = F.col(self.getFeaturesCol())
+        if not self._has_arrays(dataset):
+            numbers = vector_to_array(numbers, "float32")
+        songs = dataset.select(numbers.cast("array<float>"), self.getLabelCol())
         return songs.mapInArrow(partial(_packed, self.getLayers()[0]), "block binary, place bigint")
 
     def _fit_packed(self, packed: DataFrame) -> MultilayerPerceptronClassificationModel:

@@ -25,7 +25,12 @@ def dimension_audit(
     return counts.withColumn("accepted", F.col("dimension") == dimension)
 
 
+def only_sound(embedded: DataFrame, dimension: int = EMBEDDING_DIMENSION) -> DataFrame:
+    """The rows whose ``embedding`` is exactly ``dimension`` finite numbers."""
+    return embedded.where(is_sound_vector("embedding", dimension))
+
+
 def as_features(embedded: DataFrame, dimension: int = EMBEDDING_DIMENSION) -> DataFrame:
     """Turn ``embedding`` into the MLlib vector ``features``, leaving out unsound vectors."""
-    sound = embedded.where(is_sound_vector("embedding", dimension))
+    sound = only_sound(embedded, dimension)
     return sound.withColumn("features", array_to_vector(F.col("embedding"))).drop("embedding")

@@ -5,6 +5,7 @@ change MLlib parameters of the classifier, such as ``{"maxIter": 20}``.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,10 +22,11 @@ from versegate.models.classifiers import (
     with_scores,
 )
 from versegate.models.encoders import DenseEncoder
+from versegate.models.perceptron import Perceptron
 from versegate.models.song_model import SongModel, load_encoder, save_encoder
 from versegate.models.term_weights import term_weights
 from versegate.models.tfidf import fitted_tfidf
-from versegate.operators.embeddings import as_features
+from versegate.operators.embeddings import as_features, only_sound
 from versegate.operators.sampling import (
     BY_ID_AND_TEXT,
     SMALL_SAMPLE_FRACTION,
@@ -46,6 +48,8 @@ class _Embedded(NamedTuple):
     encoder: DenseEncoder
     train: DataFrame
     test: DataFrame
+    # The training songs with ``features`` as the stored arrays, which NumPy reads as they are.
+    flat_train: DataFrame | None = None
 
 
 def build_features(corpus: Corpus, output: str, representation: str, given: Resources) -> DataFrame:
@@ -175,7 +179,8 @@ def _embed(
         stored = store(embedded, f"{scratch}/embeddings", ["split"])
     features = as_features(stored, encoder.dimension)
     sides = (features.where(F.col("split") == split).drop("split") for split in SPLITS)
-    return _Embedded(encoder, *sides)
+    flat = only_sound(stored, encoder.dimension).where("split = 'train'")
+    return _Embedded(encoder, *sides, flat.selectExpr("embedding AS features", "label"))
 
 
 def _train_and_score(
@@ -199,6 +204,8 @@ def _fit_network(embedded: _Embedded, settings: Mapping[str, object]) -> tuple[S
     training = TrainingSet.of(embedded.train)
     cores = embedded.train.sparkSession.sparkContext.defaultParallelism
     family = perceptron(layers, training.n_rows, cores).with_settings(**settings)
+    if family.estimator is Perceptron and embedded.flat_train is not None:
+        training = replace(training, rows=embedded.flat_train)
     classifier = fit_classifier(family, training)
     facts = {"embedding_dim": width, "mlp_layers": layers, "train_rows": training.n_rows}
     return SongModel(embedded.encoder, classifier), {**settings, **facts}
