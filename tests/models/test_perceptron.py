@@ -67,6 +67,17 @@ def test_arrays_of_floats_train_the_same_model_as_vectors(songs, solver):
     assert estimator.fit_in_tasks(flat, 7).weights.toArray() == pytest.approx(expected, abs=1e-5)
 
 
+def test_numpy_scores_as_mllib_does_and_equal_songs_alike(songs):
+    model = MultilayerPerceptronClassifier(**SETTINGS).fit(songs)
+    scored = with_scores(PipelineModel([model]), songs)
+    assert "ArrowEvalPython" in scored._jdf.queryExecution().executedPlan().toString()
+
+    theirs = model.transform(songs).withColumn("score", vector_to_array(F.col("probability"))[1])
+    expected = np.array(tuples(theirs.select(scored.columns)))
+    assert np.array(tuples(scored)) == pytest.approx(expected, abs=1e-12)
+    assert tuples(with_scores(PipelineModel([model]), songs.repartition(7))) == tuples(scored)
+
+
 def test_a_first_layer_of_another_width_is_refused(songs):
     with pytest.raises(Exception, match="The first layer takes 3 numbers, not 6"):
         Perceptron(layers=[3, 2]).fit(songs)

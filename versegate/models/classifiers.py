@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from versegate.functions.hashing import SEED
 from versegate.functions.labels import CLEAN, EXPLICIT, LABELS, as_prediction
-from versegate.models.perceptron import Perceptron
+from versegate.models.perceptron import Perceptron, class_chance
 from versegate.models.trees import BoostedTrees, RandomForest
+from versegate.operators.layout import with_computed
 
 log = logging.getLogger(__name__)
 
@@ -200,7 +201,7 @@ def with_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
     The score is the probability of being explicit, or the margin of a model that has no such thing.
     """
-    scored = model.transform(rows)
+    scored = _transformed(model, rows)
     if "rawPrediction" in scored.columns:
         has_probability = "probability" in scored.columns
         output, cut = ("probability", 0.5) if has_probability else ("rawPrediction", 0.0)
@@ -209,6 +210,16 @@ def with_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.select(*rows.drop("features").columns, "prediction", "score")
 
 
+def _transformed(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """The model applied to rows. NumPy does a perceptron's products, which are slow in MLlib."""
+    *earlier, last = model.stages
+    if not isinstance(last, ml.MultilayerPerceptronClassificationModel):
+        return model.transform(rows)
+    features = PipelineModel(earlier).transform(rows)
+    scored = with_computed(features, "score", class_chance(last, EXPLICIT))
+    return scored.withColumn("prediction", as_prediction(F.col("score") > 0.5))
+
+
 def naive_bayes_log_odds(train: DataFrame, rows: DataFrame, n_features: int) -> DataFrame:
     """Fit naive Bayes and replace the ``features`` of rows by ``prediction`` and ``log_odds``.
 

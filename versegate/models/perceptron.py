@@ -9,7 +9,7 @@ import itertools
 import math
 import operator
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -94,6 +94,27 @@ class Perceptron(MultilayerPerceptronClassifier):
         return model
 
 
+def class_chance(model: MultilayerPerceptronClassificationModel, label: int) -> Column:
+    """The probability that a model gives to one class, in doubles as MLlib computes it.
+
+    Each song is a product of its own, so that its score never depends on the others of its batch.
+    """
+    network = _by_layer(model.getLayers(), model.weights.toArray())
+
+    def chances(vectors: pa.Array) -> pa.Array:
+        songs = to_matrix(vectors)[:, None, :]
+        blocks = np.split(songs, range(BLOCK_ROWS, len(songs), BLOCK_ROWS))
+        return pa.array(np.concatenate([_chances(network, block)[:, 0, label] for block in blocks]))
+
+    return F.arrow_udf(chances, "double")(vector_to_array(F.col(model.getFeaturesCol())))
+
+
+def _chances(network: list[np.ndarray], inputs: np.ndarray) -> np.ndarray:
+    logits = reduce(_activations, network[:-1], inputs) @ network[-1][:-1] + network[-1][-1]
+    odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
+    return odds / odds.sum(axis=-1, keepdims=True)
+
+
 def _packed(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The numbered bytes of matrices with one row per song: its features, then its label."""
     places = itertools.count()
