@@ -59,6 +59,19 @@ def test_uneven_songs_are_shuffled_as_floats_and_all_take_part(spark):
     assert dealt.weights.toArray() == pytest.approx(in_place.weights.toArray(), abs=1e-5)
 
 
+def test_small_gradients_give_the_same_model_without_a_shuffle(spark, songs, monkeypatch):
+    songs.count()
+    with traffic(spark) as moved:
+        fetched = Perceptron(**SETTINGS).fit(songs)
+    assert moved["shuffleWriteBytes"] == 0
+
+    monkeypatch.setattr(network, "MAX_FETCHED_NUMBERS", len(fetched.weights))
+    with traffic(spark) as moved:
+        shuffled = Perceptron(**SETTINGS).fit(songs)
+    assert moved["shuffleWriteBytes"] > 0
+    assert fetched.weights == shuffled.weights
+
+
 @pytest.mark.parametrize("solver", ["l-bfgs", "gd"])
 def test_arrays_of_floats_train_the_same_model_as_vectors(songs, solver):
     estimator = Perceptron(**SETTINGS | {"maxIter": 2, "solver": solver})

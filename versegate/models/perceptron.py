@@ -8,7 +8,7 @@ and the optimiser are MLlib's, and so is the model that comes out. Every pass re
 import itertools
 import math
 import operator
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
@@ -31,6 +31,8 @@ from versegate.models.descent import descend
 BLOCK_ROWS = 512
 # Gradients are added up in slices, so that a task receives about this many gradients' worth.
 MERGE_FAN_IN = 16
+# Gradients of so many numbers in all, 600 KB, are fetched faster than a second stage could start.
+MAX_FETCHED_NUMBERS = 150_000
 
 
 class Perceptron(MultilayerPerceptronClassifier):
@@ -135,12 +137,16 @@ def _dealt(packed: DataFrame, n_tasks: int) -> DataFrame:
 
 
 def _mean_loss(blocks: RDD, layers: Sequence[int], weights: np.ndarray) -> tuple[float, np.ndarray]:
-    """The mean cross-entropy and its gradient. However many tasks there are, one sum is fetched."""
-    n_slices = math.ceil(blocks.getNumPartitions() / MERGE_FAN_IN)
+    """The mean cross-entropy and its gradient. Executors add up all but a few small gradients."""
+    n_tasks = blocks.getNumPartitions()
+    n_slices = math.ceil(n_tasks / MERGE_FAN_IN)
     shared = blocks.context.broadcast(weights.astype(np.float32))
     try:
         parts = blocks.mapPartitions(partial(_task_sums, layers, shared, n_slices))
-        sums = parts.partitionBy(n_slices, int).mapPartitions(_added).collectAsMap()
+        if n_slices == 1 and n_tasks * len(weights) <= MAX_FETCHED_NUMBERS:
+            sums = dict(_added(parts.collect()))
+        else:
+            sums = parts.partitionBy(n_slices, int).mapPartitions(_added).collectAsMap()
     finally:
         shared.destroy()
     *slices, (total, n_rows) = (sums[place] for place in sorted(sums))
@@ -160,7 +166,7 @@ def _task_sums(
     return enumerate([*np.array_split(gradient, n_slices), totals])
 
 
-def _added(parts: Iterator[tuple[int, np.ndarray]]) -> Iterator[tuple[int, np.ndarray]]:
+def _added(parts: Iterable[tuple[int, np.ndarray]]) -> Iterator[tuple[int, np.ndarray]]:
     """Floats are added as doubles, so the order in which they arrive hardly shows in the sum."""
     sums, types = {}, {}
     for place, part in parts:
