@@ -82,3 +82,15 @@ def test_boosting_fetches_the_best_splits_and_not_the_sums(wordy_songs, fetched_
     model = BoostedTrees(maxIter=1, maxDepth=1).fit(wordy_songs)
     assert set(model.getOrDefault(model.nodes)["feature"]) == {tree_growing.LEAF, 3}
     assert max(fetched_bytes) < 5_000
+
+
+def test_a_forest_fetches_no_more_from_many_shards_than_from_one(songs, fetched_bytes, monkeypatch):
+    forest, in_six = RandomForest(numTrees=500, maxDepth=2), songs.repartition(6)
+    nodes, fetched = {}, {}
+    for n_shards in (1, 6):
+        monkeypatch.setattr(tree_growing, "TASKS_PER_SHARD", 6 // n_shards)
+        fetched_bytes.clear()
+        model = forest.fit(in_six)
+        nodes[n_shards], fetched[n_shards] = model.getOrDefault(model.nodes), sum(fetched_bytes)
+    assert nodes[6] == nodes[1]
+    assert fetched[6] < 1.1 * fetched[1]

@@ -7,7 +7,8 @@ value is its pull over its weight, and a split gains what it adds to the sum of
 
 Memory per song follows its own terms, and a pass sends at most ``MAX_CANDIDATES`` pairs of node and
 feature to one place, whatever the number of songs. The sums stay on the executors: they are
-shuffled into shards by feature, and only each shard's best split per node is fetched.
+shuffled into shards by feature, and each shard offers its best split per node. Unless the offers
+are few, the executors compare those too, so that only one split per node is fetched.
 """
 
 import math
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 BINS = 32
 MAX_CANDIDATES = 1_000_000
 TASKS_PER_SHARD = 4
+# So many offered splits, 80 KB, are not worth another stage to compare them.
+MAX_FETCHED_SPLITS = 2_000
 LEAF = -1
 
 _LOWEST_OCTAVE = -4
@@ -166,6 +169,13 @@ class _Judge:
         best = ranked[np.unique(places[ranked], return_index=True)[1]]
         return Splits(keys[best], above[:, best], totals)
 
+    def choose(self, shards: RDD) -> Splits:
+        """The ``best_of`` the splits of all shards. What is fetched does not grow with them."""
+        offers, n_shards = shards.map(self.best_in), shards.getNumPartitions()
+        if n_shards > 1 and n_shards * self.n_nodes > MAX_FETCHED_SPLITS:
+            offers = offers.repartition(1).mapPartitions(lambda some: [reduce(self.best_of, some)])
+        return self.best_of(*offers.collect())
+
     def value(self, amounts: np.ndarray) -> np.ndarray:
         """The values of leaves with these pulls and weights."""
         return self.step * amounts[0] / np.maximum(amounts[1] + self.penalty, _MIN_WEIGHT)
@@ -212,7 +222,7 @@ class Grower:
         n_shards = math.ceil(self.blocks.getNumPartitions() / TASKS_PER_SHARD)
         parts = self.blocks.map(count).mapPartitions(partial(_sharded, n_shards))
         shards = parts.partitionBy(n_shards, int).values().mapPartitions(_merged)
-        keys, above, totals = judge.best_of(*shards.map(judge.best_in).collect())
+        keys, above, totals = judge.choose(shards)
 
         cells, bins = np.divmod(keys, BINS)
         places, features = np.divmod(cells, len(group_of))
