@@ -1,3 +1,7 @@
+import os
+import subprocess
+import sys
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -107,3 +111,22 @@ def test_the_descent_follows_a_curved_valley():
 
 def test_the_descent_stays_where_no_step_lowers_the_loss():
     assert descend(lambda _: (1.0, np.ones(2)), np.zeros(2), 100, 1e-6).tolist() == [0, 0]
+
+
+def test_the_descent_does_not_share_its_sums_among_blas_threads():
+    """Threads would show in the rounding. Their number is fixed when NumPy is first imported."""
+    script = """
+import hashlib
+import numpy as np
+from versegate.models.descent import descend
+
+bends = np.linspace(1, 1000, 50_000)
+end = descend(lambda x: ((bends * x * x).sum(), 2 * bends * x), np.cos(bends), 15, 1e-9)
+print(hashlib.sha256(end).hexdigest())
+"""
+
+    def end_with(threads: str) -> bytes:
+        settings = {"OPENBLAS_NUM_THREADS": threads, "PYTHONPATH": os.pathsep.join(sys.path)}
+        return subprocess.check_output([sys.executable, "-c", script], env=os.environ | settings)
+
+    assert end_with("1") == end_with("4")

@@ -34,11 +34,11 @@ def descend(loss: Loss, start: np.ndarray, max_iterations: int, tolerance: float
     while (
         iteration < max_iterations
         and max(recent) - value > min_progress
-        and np.linalg.norm(gradient) > max(tolerance * abs(value), _MIN_GRADIENT)
+        and _length(gradient) > max(tolerance * abs(value), _MIN_GRADIENT)
     ):
         direction = _direction(gradient, history)
-        here = _Trial(0.0, value, gradient @ direction, gradient)
-        first_step = 1.0 if iteration else 1 / np.linalg.norm(direction)
+        here = _Trial(0.0, value, _dot(gradient, direction), gradient)
+        first_step = 1.0 if iteration else 1 / _length(direction)
         if found := _search(loss, point, direction, here, first_step):
             history.append((found.step * direction, found.gradient - gradient))
             point, value, gradient = point + found.step * direction, found.value, found.gradient
@@ -55,13 +55,13 @@ def _direction(gradient: np.ndarray, history: Sequence[tuple]) -> np.ndarray:
     """The Newton step as estimated from the last moves and the gradient's change in each."""
     direction, shares = -gradient, []
     for move, change in reversed(history):
-        shares.append(move @ direction / (move @ change))
+        shares.append(_dot(move, direction) / _dot(move, change))
         direction -= shares[-1] * change
     if history:
         move, change = history[-1]
-        direction *= move @ change / (change @ change)
+        direction *= _dot(move, change) / _dot(change, change)
     for (move, change), share in zip(history, reversed(shares)):
-        direction += (share - change @ direction / (move @ change)) * move
+        direction += (share - _dot(change, direction) / _dot(move, change)) * move
     return direction
 
 
@@ -72,7 +72,7 @@ def _search(
     best, beyond = here, None
     for _ in range(MAX_TRIALS):
         value, gradient = loss(point + step * direction)
-        trial = _Trial(step, value, gradient @ direction, gradient)
+        trial = _Trial(step, value, _dot(gradient, direction), gradient)
         if not (value <= here.value + _DECREASE * step * here.slope and value < best.value):
             beyond = trial
         elif abs(trial.slope) <= _FLATNESS * abs(here.slope):
@@ -94,3 +94,16 @@ def _between(one: _Trial, other: _Trial) -> float:
         root = np.sqrt(bend**2 - left.slope * right.slope)
         back = (right.slope + root - bend) / (right.slope - left.slope + 2 * root)
     return right.step - width * np.clip(np.nan_to_num(back, nan=0.5), 0.1, 0.9)
+
+
+def _dot(one: np.ndarray, other: np.ndarray) -> float:
+    """The inner product, in the calling thread.
+
+    For long vectors ``@`` wakes a BLAS thread per core. That takes far longer than the product, and
+    the threads then spin on cores that the tasks of the next pass may need.
+    """
+    return (one * other).sum()
+
+
+def _length(vector: np.ndarray) -> float:
+    return np.sqrt(_dot(vector, vector))
